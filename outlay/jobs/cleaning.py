@@ -15,9 +15,9 @@ from outlay.plans.checkpoints import materialize
 from outlay.plans.joins import join_on, lookup
 from outlay.plans.totals import stack
 from outlay.schema import CLEAN_SCHEMA
-from outlay.sources.store import PartitionedTable, Store
+from outlay.sources.store import Store, Table
 
-CLEAN = PartitionedTable("clean", CLEAN_SCHEMA, "payment_month")
+CLEAN = Table("clean", CLEAN_SCHEMA, partition_column="payment_month")
 QUARANTINE = "quarantine"
 CONTROL_TOTALS = "control_totals"
 PUBLISHED = "published"
@@ -89,6 +89,7 @@ def publish_sound_files(raw: DataFrame, store: Store, fail_on_refusal: bool = Fa
 
 def in_months_of(rows: DataFrame) -> Column:
     """A filter that prunes a table partitioned by ``payment_month`` to the months of ``rows``."""
-    months = [month for (month,) in rows.select("payment_month").distinct().collect()]
-    dated = F.col("payment_month").isin([month for month in months if month])
-    return dated | F.col("payment_month").isNull() if None in months else dated
+    months = rows.select(F.col("payment_month").cast("string")).distinct().collect()
+    listed = ", ".join(["NULL", *[f"DATE '{month}'" for (month,) in months if month]])
+    undated = " OR payment_month IS NULL" if (None,) in months else ""
+    return F.expr(f"payment_month IN ({listed}){undated}")

@@ -1,28 +1,41 @@
 """Loading a drop folder into the stored raw table, at once or a batch of files at a time."""
 
-from collections.abc import Sequence
-from itertools import batched, islice
+from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from outlay.operators.column_types import apply_column_types, infer_column_types
 from outlay.plans.checkpoints import cached, materialize
-from outlay.sources.csv_files import align_columns, header_names, malformed_records, raw_lines
+from outlay.sources.csv_files import (
+    align_columns,
+    header_names,
+    is_csv,
+    malformed_records,
+    raw_lines,
+)
 from outlay.sources.drop_folder import DropFolder
-from outlay.sources.store import Change, Store
+from outlay.sources.store import Change, Store, Table
 
 RAW = "raw"
 MALFORMED = "malformed_records"
-LOADED_FILES = "loaded_files"
 COLUMN_TYPES = "column_types"
 TYPED = "typed"
+LOADED_FILES = Table(
+    "loaded_files",
+    StructType()
+    .add("filename", "string")
+    .add("size_bytes", "long")
+    .add("loaded_rows", "long")
+    .add("malformed_records", "long"),
+)
 
 
 def load_folder(folder: DropFolder, store: Store) -> None:
     """Replace the raw table by the lines of all ``.csv`` files, and record each file loaded."""
     with store.replace() as change:
-        _load_and_record(change, folder, folder.listing())
+        _load_and_record(change, _csv_files(folder), folder.parse())
 
 
 def load_new_files(
@@ -33,17 +46,17 @@ def load_new_files(
     A batch's lines and its entries in the record are one commit. Wherever the job stops, a file
     is either loaded and on record or neither, so the next run simply takes what is left.
     """
-    pending = folder.listing().where(F.col("filename").endswith(".csv"))
-    if store.commits():
-        pending = pending.join(store.read(LOADED_FILES), "filename", "left_anti")
-    pending = materialize(pending)
-    names = (row.filename for row in pending.orderBy("filename").toLocalIterator())
-    loaded = 0
-    for filenames in islice(batched(names, files_per_batch), max_batches):
-        files = pending.where(F.col("filename").between(filenames[0], filenames[-1]))
+    on_record = store.read(LOADED_FILES)
+    pending = materialize(_csv_files(folder).join(on_record, "filename", "left_anti"))
+    name, last_name, loaded = F.col("filename"), "", 0
+    for _ in islice(count(), max_batches):
+        batch = pending.where(name > last_name).orderBy(name).limit(files_per_batch)
+        filenames = [row.filename for row in batch.collect()]
+        if not filenames:
+            break
         with store.append() as change:
-            _load_and_record(change, folder, files, filenames)
-        loaded += len(filenames)
+            _load_and_record(change, batch, folder.parse(filenames))
+        last_name, loaded = filenames[-1], loaded + len(filenames)
     return loaded
 
 
@@ -62,12 +75,13 @@ def load_typed(pieces: DataFrame, store: Store) -> None:
         change.write(TYPED, apply_column_types(lines, change.read(COLUMN_TYPES)))
 
 
-def _load_and_record(
-    change: Change, folder: DropFolder, files: DataFrame, filenames: Sequence[str] | None = None
-) -> None:
-    write_raw(change, folder.parse(filenames))
-    record = files.where(F.col("filename").endswith(".csv"))
+def _csv_files(folder: DropFolder) -> DataFrame:
+    return folder.listing().where(is_csv("filename"))
+
+
+def _load_and_record(change: Change, files: DataFrame, pieces: DataFrame) -> None:
+    write_raw(change, pieces)
     for table, figure in ((RAW, "loaded_rows"), (MALFORMED, "malformed_records")):
         written = change.read(table).groupBy("filename").agg(F.count("*").alias(figure))
-        record = record.join(written, "filename", "left")
-    change.write(LOADED_FILES, record.fillna(0))
+        files = files.join(written, "filename", "left")
+    change.write(LOADED_FILES, files.fillna(0))

@@ -13,13 +13,13 @@ from outlay.plans.checkpoints import materialize
 from outlay.plans.joins import lookup
 from outlay.plans.totals import stack
 from outlay.schema import CLEAN_SCHEMA, DELIVERY_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-from outlay.sources.store import Change, Commit, PartitionedTable, Store
+from outlay.sources.store import Change, Commit, Store, Table
 
 VERSIONS = "versions"
-LINES = PartitionedTable(
+LINES = Table(
     "lines",
     StructType([*RAW_SCHEMA, DELIVERY_SCHEMA["delivery_id"], CLEAN_SCHEMA["payment_month"]]),
-    "payment_month",
+    partition_column="payment_month",
 )
 
 

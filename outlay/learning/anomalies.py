@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from outlay.plans.checkpoints import materialize
 from outlay.plans.joins import join_on, lookup
-from outlay.plans.ranking import running_totals
+from outlay.plans.ranking import numbered
 from outlay.schema import CLEAN_COLUMNS
 
 SURPRISES = ("amount", "timing", "coding")
@@ -51,7 +51,7 @@ def score_unusual_payments(clean: DataFrame) -> DataFrame:
         .withColumn("reason", F.when(largest > 0, F.coalesce(*reasons)))
     )
     order = [F.desc("score"), F.desc("amount"), F.xxhash64(*CLEAN_COLUMNS)]
-    return running_totals(scored, order, position=F.lit(1))
+    return numbered(scored, order)
 
 
 def _norms(lines: DataFrame) -> DataFrame:

@@ -10,15 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.text import has_text, name_stem
-from outlay.learning.naive_bayes import NaiveBayes, value_clue, word_clues
+from outlay.learning.naive_bayes import NaiveBayes, whole_value, words_of
 from outlay.plans.checkpoints import materialize
 from outlay.schema import UNKNOWN_SUPPLIER_TYPE
 
 
 def predict_expense_types(clean: DataFrame, train_before: date) -> DataFrame:
     """Add ``predicted_type``, the expense type that a line's description and supplier suggest."""
-    clues = word_clues("description", "description"), value_clue(name_stem("supplier"), "supplier")
-    return _fit_and_predict(clean, "expense_type", has_text("expense_type"), train_before, clues)
+    fields = words_of("description"), whole_value(name_stem("supplier"))
+    return _fit_and_predict(clean, "expense_type", has_text("expense_type"), train_before, fields)
 
 
 def predict_supplier_types(clean: DataFrame, train_before: date) -> DataFrame:
@@ -27,20 +27,20 @@ def predict_supplier_types(clean: DataFrame, train_before: date) -> DataFrame:
     A supplier never seen with a type is judged by the words in its name, such as TRUST or
     COUNCIL, by its post code and by what it is paid for.
     """
-    clues = (
-        value_clue(name_stem("supplier"), "supplier"),
-        word_clues("supplier", "name"),
-        value_clue("supplier_post_code", "post code"),
-        value_clue("expense_type", "expense type"),
+    fields = (
+        whole_value(name_stem("supplier")),
+        words_of("supplier"),
+        whole_value("supplier_post_code"),
+        whole_value("expense_type"),
     )
     is_coded = F.col("supplier_type") != UNKNOWN_SUPPLIER_TYPE
-    return _fit_and_predict(clean, "supplier_type", is_coded, train_before, clues)
+    return _fit_and_predict(clean, "supplier_type", is_coded, train_before, fields)
 
 
 def _fit_and_predict(
-    clean: DataFrame, label: str, is_coded: Column, train_before: date, clues: tuple[Column, ...]
+    clean: DataFrame, label: str, is_coded: Column, train_before: date, fields: tuple[Column, ...]
 ) -> DataFrame:
     clean = materialize(clean)
     is_example = (is_coded & (F.col("payment_date") < train_before)).eqNullSafe(True)
-    model = NaiveBayes.fit(clean.where(is_example), label, *clues)
+    model = NaiveBayes.fit(clean.where(is_example), label, *fields)
     return model.predict(clean.where(~is_example), "predicted_type")

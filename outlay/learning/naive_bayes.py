@@ -13,62 +13,56 @@ from pyspark.sql import functions as F
 from outlay.functions.columns import ColumnOrName, column
 from outlay.plans.checkpoints import materialize
 from outlay.plans.joins import broadcast_if_small, join_on, lookup
+from outlay.plans.partitions import shuffle_partitions
 from outlay.plans.ranking import top
 from outlay.plans.totals import with_overall
 
-# A clue that moves the label's distribution by less than this many nats, such as the word "for",
+# A clue that moves the label's distribution by less than this many nats, such as the word "ref",
 # is left out of the model. It would hardly change a score, and it occurs with every label.
 _MIN_INFORMATION = 0.1
 
+# Scores are summed as whole millionths, so that near ties fall the same way in every run.
+_SCORE_UNIT = 1e-6
 
-def value_clue(value: ColumnOrName, kind: str) -> Column:
-    """A whole value as an array of one clue, or of none if the value is null or empty."""
-    return _clues(F.array_compact(F.array(F.nullif(column(value), F.lit("")))), kind)
 
+def whole_value(value: ColumnOrName) -> Column:
+    """A field that gives its value as one clue."""
+    return F.array(column(value))
 
-def word_clues(text: ColumnOrName, kind: str) -> Column:
-    """The distinct words of a text as an array of clues. Case, digits and order are ignored."""
-    words = F.regexp_extract_all(F.lower(F.coalesce(column(text), F.lit(""))), F.lit(r"\p{L}+"), 0)
-    return _clues(F.sort_array(F.array_distinct(words)), kind)
 
-
-def _clues(values: Column, kind: str) -> Column:
-    return F.array(F.struct(F.lit(kind).alias("kind"), values.alias("values")))
-
-
-def _each_clue(cases: DataFrame, *keep: str) -> DataFrame:
-    # The words of one text repeat each other's evidence, so together they count for less.
-    return cases.select(*keep, F.inline("clues")).select(
-        *keep, "kind", (1 / F.sqrt(F.size("values"))).alias("strength"), F.explode("values").alias("value")
-    ).select(*keep, F.xxhash64("kind", "value").alias("clue"), "strength")
+def words_of(text: ColumnOrName) -> Column:
+    """A field that gives each of its distinct words as a clue. Case and digits are ignored."""
+    words = F.regexp_extract_all(F.lower(column(text)), F.lit(r"\p{L}+"), 0)
+    return F.sort_array(F.array_distinct(words))
 
 
 @dataclass(frozen=True)
 class NaiveBayes:
     """``weights`` has ``(clue, label, weight, log_prior)``; ``commonest`` is the fallback label."""
 
-    clues: Column
+    fields: Column
     weights: DataFrame
     commonest: str | None
 
     @classmethod
-    def fit(cls, examples: DataFrame, label: str, *clues: Column) -> "NaiveBayes":
-        """Learn the column ``label`` from arrays of clues, in one pass over the examples."""
-        all_clues = F.concat(*clues)
-        cases = materialize(
-            examples.groupBy(all_clues.alias("clues"), F.col(label).alias("label")).count()
-        )
+    def fit(cls, examples: DataFrame, label: str, *fields: Column) -> "NaiveBayes":
+        """Learn the column ``label`` from the fields' clues, in one pass over the examples."""
+        all_fields = F.array(*fields).alias("fields")
+        cases = materialize(examples.groupBy(all_fields, F.col(label).alias("label")).count())
         labels = cases.groupBy("label").agg(F.sum("count").alias("lines"))
-        priors = with_overall(labels, total=F.sum("lines")).selectExpr("label", "lines / total prior")
-        pairs = (
-            _each_clue(cases, "label", "count").groupBy("clue", "label").agg(F.sum("count").alias("n"))
+        priors = with_overall(labels, total=F.sum("lines"))
+        pairs = materialize(
+            _each_clue(cases, "label", "count")
+            .groupBy("clue", "label")
+            .agg(F.sum("count").alias("n"))
+            .transform(join_on, priors.selectExpr("label", "lines / total AS prior"), ["label"])
         )
-        pairs = materialize(join_on(pairs, priors, ["label"]))
 
         n, prior = F.col("n"), F.col("prior")
-        information = F.sum(n * F.log(n / prior)) / F.sum(n) - F.log(F.sum(n))
-        informative = pairs.groupBy("clue").agg(information.alias("information")).where(
-            F.col("information") >= _MIN_INFORMATION
+        informative = (
+            pairs.groupBy("clue")
+            .agg((F.sum(n * F.log(n / prior)) / F.sum(n) - F.log(F.sum(n))).alias("information"))
+            .where(F.col("information") >= _MIN_INFORMATION)
         )
         # Smoothed by one example spread like the prior. A pair never seen then weighs exactly 0,
         # and needs no row.
@@ -76,21 +70,37 @@ class NaiveBayes:
             "clue", "label", F.log1p(n / prior).alias("weight"), F.log(prior).alias("log_prior")
         )
         commonest = labels.orderBy(F.desc("lines"), "label").first()
-        return cls(all_clues, broadcast_if_small(weights), commonest.label if commonest else None)
+        return cls(all_fields, broadcast_if_small(weights), commonest.label if commonest else None)
 
     def predict(self, lines: DataFrame, output: str) -> DataFrame:
         """Add the likeliest label as ``output``. Lines with the same clues are scored once."""
-        cases = materialize(
-            lines.withColumn("clues", self.clues).withColumn("case", F.xxhash64("clues"))
+        case = F.xxhash64(F.col("fields").cast("string"))
+        cases = materialize(lines.select("*", self.fields).withColumn("case", case))
+        # A case grows into a row per candidate label. Partitioning by case beforehand, at full
+        # width, lets those rows be summed and ranked where they arise.
+        distinct_cases = (
+            cases.select("case", "fields")
+            .distinct()
+            .repartition(shuffle_partitions(lines.sparkSession), "case")
         )
-        evidence = _each_clue(cases.select("case", "clues").distinct().repartition("case"), "case")
-        score = F.max("log_prior") + F.sum(F.col("weight") * F.col("strength"))
+        evidence = F.floor(F.col("weight") * F.col("strength") / _SCORE_UNIT)
         scores = (
-            join_on(evidence, self.weights, ["clue"])
+            join_on(_each_clue(distinct_cases, "case"), self.weights, ["clue"])
             .groupBy("case", "label")
-            .agg(score.alias("score"))
+            .agg((F.max("log_prior") + F.sum(evidence) * _SCORE_UNIT).alias("score"))
         )
         best = top(scores, [F.desc("score"), F.asc("label")], 1, per=["case"])
-        return lookup(cases.drop("clues"), best.select("case", "label"), ["case"]).select(
+        return lookup(cases.drop("fields"), best.select("case", "label"), ["case"]).select(
             *lines.columns, F.coalesce("label", F.lit(self.commonest)).alias(output)
         )
+
+
+def _each_clue(cases: DataFrame, *keep: str) -> DataFrame:
+    # The words of one text repeat each other's evidence, so together they count for less.
+    strength = (1 / F.sqrt(F.size("values"))).alias("strength")
+    return (
+        cases.select(*keep, F.posexplode("fields").alias("field", "values"))
+        .select(*keep, "field", strength, F.explode("values").alias("value"))
+        .where("value != ''")
+        .select(*keep, F.xxhash64("field", "value").alias("clue"), "strength")
+    )

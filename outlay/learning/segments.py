@@ -36,7 +36,8 @@ def cluster_suppliers(clean: DataFrame, segments: int = 5, seed: int = 0) -> Dat
         for measure, (mean, spread) in zip(measures, moments)
     ]
     points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01).fit(points)
+    # The default block solver fails where there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, solver="row").fit(points)
     sizes = [centre[1] for centre in model.clusterCenters()]
     by_size = sorted(range(len(sizes)), key=sizes.__getitem__)
     segment = (F.array_position(F.lit(by_size), F.col("prediction")) - 1).cast("int")

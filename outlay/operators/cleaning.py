@@ -1,6 +1,6 @@
 """From raw text to the clean ledger: type and normalize each line, then drop only full repeats."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -16,14 +16,18 @@ from outlay.schema import CLEAN_COLUMNS, USED_COLUMNS
 LINE_IDENTITY = tuple(name for name in CLEAN_COLUMNS if name != "payment_month")
 
 
-def adopt_columns(table: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    """Make a ledger with its own column names or types usable as a raw ledger.
+def adopt_columns(
+    table: DataFrame, names: Mapping[str, str], date_formats: Sequence[str] = ()
+) -> DataFrame:
+    """Make a ledger with its own column names, types or date formats usable as a raw ledger.
 
     ``names`` gives the table's name for each source column that it calls differently, for example
-    ``{"amount": "Net Value"}``.
+    ``{"amount": "Net Value"}``. Dates in one of Spark's ``date_formats`` are rewritten year first.
     """
     adopted = {name: column(names.get(name, name)).cast("string") for name in USED_COLUMNS}
-    return table.withColumns(adopted)
+    written = adopted["date_of_payment"]
+    dates = [F.try_to_date(trim_text(written), form).cast("string") for form in date_formats]
+    return table.withColumns(adopted | {"date_of_payment": F.coalesce(*dates, written)})
 
 
 def with_readings(raw: DataFrame) -> DataFrame:

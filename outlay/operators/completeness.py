@@ -1,21 +1,35 @@
 """Whether every month is there: gaps in the calendar, absent files and lines published late."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.functions.dates import file_month, month_bucket, month_number, parse_date
 from outlay.functions.money import parse_money, percentage, pounds
-from outlay.plans.totals import with_overall
+from outlay.plans.totals import stack, with_overall
 
 
 def period_completeness(
-    raw: DataFrame, date_column: str = "date_of_payment", low: float = 0.5, high: float = 1.5
+    raw: DataFrame,
+    date_column: str = "date_of_payment",
+    expected: Sequence[date] = (),
+    low: float = 0.5,
+    high: float = 1.5,
 ) -> DataFrame:
-    """Each month from the first payment to the last: missing, or its volume against the median."""
-    months = raw.groupBy(month_bucket(parse_date(date_column)).alias("month")).agg(
-        F.count("*").alias("rows")
+    """Each month from the first payment to the last: missing, or its volume against the median.
+
+    The period is widened to take in the ``expected`` dates, to show months missing at its ends.
+    """
+    ends = raw.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(expected)).cast("array<date>")).alias("date")
+    )
+    lines = raw.select(parse_date(date_column).alias("date"), F.lit(1).alias("line"))
+    months = (
+        (stack(lines, ends) if expected else lines)
+        .groupBy(month_bucket("date").alias("month"))
+        .agg(F.count("line").alias("rows"))
     )
     rows, usual = F.col("rows"), F.col("usual_rows")
     status = (
@@ -66,9 +80,10 @@ def _fill_calendar(months: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """
     series = Window.partitionBy(*per)
     to_next = month_number(F.lead("month").over(series.orderBy("month"))) - month_number("month")
+    usual_rows = F.median(F.nullifzero("rows")).over(series)
     return (
         months.where("month IS NOT NULL")
-        .withColumns({"usual_rows": F.median("rows").over(series), "gap": F.zeroifnull(to_next - 1)})
+        .withColumns({"usual_rows": usual_rows, "gap": F.zeroifnull(to_next - 1)})
         .withColumn("step", F.explode(F.sequence(F.lit(0), "gap")))
         .select(
             *per,

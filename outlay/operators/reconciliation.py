@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from outlay.functions.money import pounds, pounds_or_zero, rounded_ratio
 from outlay.operators.cleaning import LINE_IDENTITY, standardize
+from outlay.operators.duplicates import repeated_groups
+from outlay.plans.joins import lookup
 from outlay.plans.totals import side_by_side
 from outlay.schema import RAW_COLUMNS, SOURCE_COLUMNS, USED_COLUMNS
 
@@ -52,16 +54,20 @@ def reconcile(raw: DataFrame) -> DataFrame:
 def duplicate_causes(raw: DataFrame) -> DataFrame:
     """The lines and spend that de-duplication removes, by :data:`DUPLICATE_CAUSES`.
 
-    Lines are collapsed on fewer and fewer columns. Each step counts what it merged and carries the
-    earlier counts along, so the ledger is read once.
+    A first pass shuffles only a hash of each line, to find the few that may repeat. Those are then
+    collapsed on fewer and fewer columns, each step carrying the earlier steps' counts along.
     """
     same_file, other_file, dropped_column, formatting = DUPLICATE_CAUSES
+    hashed = standardize(raw.withColumn("source", F.struct(*RAW_COLUMNS)), "source").select(
+        F.xxhash64(*LINE_IDENTITY).alias("line_hash"), "source.*"
+    )
+    repeated = repeated_groups(hashed, ["line_hash"]).drop("n")
 
     def collapse(lines: DataFrame, keys: tuple[str, ...], cause: str) -> DataFrame:
         earlier = [F.sum(name).alias(name) for name in DUPLICATE_CAUSES if name in lines.columns]
         return lines.groupBy(*keys).agg((F.count("*") - 1).alias(cause), *earlier)
 
-    lines = collapse(raw, RAW_COLUMNS, same_file)
+    lines = collapse(lookup(hashed, repeated, ["line_hash"], "semi"), RAW_COLUMNS, same_file)
     lines = collapse(lines, SOURCE_COLUMNS, other_file)
     lines = collapse(lines, USED_COLUMNS, dropped_column)
     lines = standardize(lines, same_file, other_file, dropped_column)

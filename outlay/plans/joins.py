@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, StructType
 
 from outlay.functions.columns import column
 from outlay.plans.checkpoints import materialize
@@ -12,6 +13,7 @@ BROADCAST_LIMIT_SETTING = "spark.outlay.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 _BYTES_PER_FIELD = 16
+_FIXED_WIDTH = (NumericType, DateType, BooleanType)
 
 
 def join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,11 +36,22 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     """
     table = materialize(table)
     limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(table.columns)
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    size = table.agg(F.sum(_bytes_of(F.struct("*"), table.schema))).first()[0] or 0
     return F.broadcast(table) if size <= int(limit) else table.hint("merge")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """:func:`join_on`, leaving ``rows`` unshuffled whenever ``table`` measures small."""
     return join_on(rows, broadcast_if_small(table), keys, how)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the memory that a value takes in a broadcast table."""
+    if not isinstance(kind, StructType):
+        return F.zeroifnull(F.octet_length(value.cast("string")))
+    variable = [
+        _bytes_of(value[field.name], field.dataType)
+        for field in kind
+        if not isinstance(field.dataType, _FIXED_WIDTH)
+    ]
+    return sum(variable, F.lit(_BYTES_PER_FIELD * len(kind)))

@@ -23,6 +23,21 @@ def top(rows: DataFrame, order: Sequence[Column], n: int, per: Sequence[str] = (
     return rows.withColumn("position", position).where(F.col("position") <= n)
 
 
+def numbered(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """All rows with their ``position`` in ``order``, for the price of one distributed sort."""
+    places = {_SLICE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    sliced = materialize(rows.orderBy(*order).withColumns(places))
+    rows_before = F.sum("rows").over(Window.orderBy(_SLICE)) - F.col("rows")
+    # One row per slice: the shift that turns its running ids into overall positions.
+    shifts = (
+        sliced.groupBy(_SLICE)
+        .agg(F.count("*").alias("rows"), F.min("_place").alias("first_place"))
+        .select(_SLICE, (rows_before - F.col("first_place") + 1).alias("_shift"))
+    )
+    position = (F.col("_place") + F.col("_shift")).alias("position")
+    return sliced.join(F.broadcast(shifts), _SLICE).select(*rows.columns, position)
+
+
 def running_totals(
     rows: DataFrame, order: Sequence[Column], per: Sequence[str] = (), **measures: Column
 ) -> DataFrame:

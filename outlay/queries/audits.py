@@ -90,18 +90,15 @@ def amount_sanity(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.amount_sanity(standardized(spark, data_dir))
 
 
-AMOUNT_SANITY_SQL = f"""{STAGES_SQL}
-SELECT
-    stage,
+_AMOUNT_CHECKS_SQL = """
     count(*) AS rows,
     sum(amount)::DOUBLE AS total_spend,
     round(100 * sum(amount) / count(amount)) / 100 AS avg_amount,
-    count(*) FILTER (amount <= 0) AS non_positive_amounts
-FROM (
-    SELECT 'standardized' AS stage, amount FROM standardized
-    UNION ALL SELECT 'clean', amount FROM clean
-)
-GROUP BY stage"""
+    count(*) FILTER (amount <= 0) AS non_positive_amounts"""
+
+AMOUNT_SANITY_SQL = f"""{STAGES_SQL}
+SELECT 'standardized' AS stage, {_AMOUNT_CHECKS_SQL} FROM standardized
+UNION ALL SELECT 'clean', {_AMOUNT_CHECKS_SQL} FROM clean"""
 
 
 def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

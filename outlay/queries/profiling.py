@@ -6,11 +6,16 @@ from outlay.jobs.profiling import COLUMN_DECISIONS, PROFILE_SUMMARY, narrow_tabl
 from outlay.operators import completeness, profiling
 from outlay.queries.stages import STAGES_SQL, new_store, raw
 
+# Defines ``cells``. A row without a line number keeps every column present in an empty table.
 _CELLS_SQL = """
-WITH cells AS (
-    SELECT * FROM (SELECT row_number() OVER () AS line, * FROM payment_lines)
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (line, filename))))
-)"""
+WITH every_cell AS (
+    SELECT * FROM (
+        SELECT row_number() OVER () AS line, filename AS file, * FROM payment_lines
+        UNION ALL BY NAME SELECT NULL AS line
+    )
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (line, file))))
+),
+cells AS (SELECT * FROM every_cell WHERE column_name <> 'filename')"""
 
 _FILE_MONTH_SQL = r"TRY_CAST(regexp_extract(filename, '^[^_]*_(\d{4}-\d\d)', 1) || '-01' AS DATE)"
 
@@ -94,8 +99,8 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 NULL_PROFILE_SQL = f"""{_CELLS_SQL}
 SELECT
     column_name,
-    count(*) - count(value) AS null_count,
-    round_even(1000 * null_count / count(*), 0) / 10 AS null_pct
+    count(line) - count(value) AS null_count,
+    round_even(1000 * null_count / nullif(count(line), 0), 0) / 10 AS null_pct
 FROM cells GROUP BY column_name"""
 
 
@@ -120,13 +125,13 @@ def null_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NULL_PATTERNS_SQL = f"""{_CELLS_SQL},
 patterns AS (
-    SELECT filename, string_agg(column_name, ',' ORDER BY column_name) FILTER (value IS NULL) AS names
-    FROM cells GROUP BY line, filename
+    SELECT file, string_agg(column_name, ',' ORDER BY column_name) FILTER (value IS NULL) AS names
+    FROM cells WHERE line IS NOT NULL GROUP BY line, file
 )
 SELECT
     coalesce(names, '') AS null_columns,
     count(*) AS rows,
-    count(DISTINCT filename) AS files,
+    count(DISTINCT file) AS files,
     100 * count(*) / (SELECT count(*) FROM patterns) AS share_pct
 FROM patterns GROUP BY names"""
 
@@ -138,13 +143,12 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(COLUMN_DECISIONS)
 
 
-SPARSE_COLUMN_DECISIONS_SQL = """
+SPARSE_COLUMN_DECISIONS_SQL = f"""{_CELLS_SQL}
 SELECT
     column_name,
-    (count(*) - count(value)) / count(*) AS null_fraction,
-    100 * count(value) > 15 * count(*) AS kept
-FROM payment_lines UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-GROUP BY column_name"""
+    (count(line) - count(value)) / nullif(count(line), 0) AS null_fraction,
+    count(line) = 0 OR 100 * count(value) > 15 * count(line) AS kept
+FROM every_cell GROUP BY column_name"""
 
 
 def uncastable_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

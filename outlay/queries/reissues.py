@@ -8,26 +8,11 @@ from outlay.jobs.cleaning import CLEAN, build_clean_ledger, merge_lines
 from outlay.jobs.reissues import VersionedLedger
 from outlay.jobs.supplier_months import SupplierMonths
 from outlay.operators import reissues
-from outlay.queries.stages import STAGES_SQL, new_store, raw, stages_sql
+from outlay.queries.stages import STAGES_SQL, new_store, raw, reissued_stages_sql, stages_sql
 from outlay.sources.tables import read_table
 
 REPORTED_AT = datetime(2023, 7, 1)
 
-
-def reissued_stages_sql(prefix: str, known: str = "true") -> str:
-    """SQL that defines ``versions``, ``lines`` and the stages after the ``known`` deliveries."""
-    return f"""
-{prefix}versions AS (
-    SELECT DISTINCT ON (filename) filename, delivery_id FROM deliveries WHERE {known}
-    ORDER BY received_at DESC, delivery_id DESC
-),
-{prefix}lines AS (
-    SELECT * FROM payment_lines ANTI JOIN {prefix}versions USING (filename)
-    UNION ALL BY NAME
-    SELECT * FROM delivery_lines JOIN {prefix}versions USING (delivery_id)
-),{stages_sql(f"{prefix}lines", prefix)}"""
-
-
 _FIRST_AND_CURRENT_SQL = f"{STAGES_SQL},{reissued_stages_sql('current_')}"
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outlay.jobs.loading import COLUMN_TYPES, load_typed
 from outlay.operators import source_files
 from outlay.queries.stages import new_store
+from outlay.sources.archive import parse_archive
 from outlay.sources.csv_files import SOURCE_HEADERS, parse_files
 from outlay.sources.tables import read_table
 
@@ -75,7 +76,7 @@ FROM compared GROUP BY header, expected"""
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lines of the source files with inferred types, and return each column's type."""
     store = new_store(spark, "typed")
-    load_typed(parse_files(read_table(spark, data_dir, "ledger_files")), store)
+    load_typed(parse_archive(read_table(spark, data_dir, "ledger_files")), store)
     return store.read(COLUMN_TYPES)
 
 

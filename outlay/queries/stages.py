@@ -68,4 +68,18 @@ def stages_sql(source: str, prefix: str = "") -> str:
 {prefix}clean AS (SELECT DISTINCT * FROM {prefix}standardized)"""
 
 
+def reissued_stages_sql(prefix: str, known: str = "true") -> str:
+    """SQL that defines ``versions``, ``lines`` and the stages after the ``known`` deliveries."""
+    return f"""
+{prefix}versions AS (
+    SELECT DISTINCT ON (filename) filename, delivery_id FROM deliveries WHERE {known}
+    ORDER BY received_at DESC, delivery_id DESC
+),
+{prefix}lines AS (
+    SELECT * FROM payment_lines ANTI JOIN {prefix}versions USING (filename)
+    UNION ALL BY NAME
+    SELECT * FROM delivery_lines JOIN {prefix}versions USING (delivery_id)
+),{stages_sql(f"{prefix}lines", prefix)}"""
+
+
 STAGES_SQL = "WITH" + stages_sql("payment_lines")

@@ -7,10 +7,21 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Every job starts with the same cleaning code. These let jobs share it once it is compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # De-duplication has nearly as many groups as lines, so a small first hash map only overflows.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Parsing costs far more than opening a file, so even a small input is worth splitting.
+    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # A table has a folder for each month; so few are listed faster without a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -29,10 +29,14 @@ _CHARSETS = {"iso8859-1": LATIN_1, "utf-8": "UTF-8", "ascii": "US-ASCII"}
 
 # A quote opens a quoted field only at the start of a field. No quantifier gives anything back,
 # so matching takes linear time and no stack, however long a field is.
-_QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
-_FIELD = rf"{_QUOTED}[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
-_NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
-_NEXT_FIELD = rf"\G({_QUOTED}[^,]*+),"
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_NEXT_RECORD = rf'\G(?:\r?\n)*+((?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++)'
+_NEXT_FIELD = rf"\G((?:{_QUOTED})?+[^,]*+),"
+
+
+def is_csv(filename: ColumnOrName) -> Column:
+    """Whether a file is to be loaded. Publishers also drop notes and spreadsheets."""
+    return column(filename).endswith(".csv")
 
 
 def decode(content: ColumnOrName, encoding: str = LATIN_1) -> Column:
@@ -66,9 +70,9 @@ def _fields_of(record: Column) -> Column:
 
 
 def parse_files(files: DataFrame, encoding: str = LATIN_1) -> DataFrame:
-    """The parsed pieces of the ``.csv`` files in a table of ``(filename, file_bytes)``."""
+    """One parsed piece for each ``.csv`` file in a table of ``(filename, file_bytes)``."""
     return (
-        files.where(F.col("filename").endswith(".csv"))
+        files.where(is_csv("filename"))
         .select("filename", decode("file_bytes", encoding).alias("text"))
         .select(
             "filename",
@@ -96,13 +100,12 @@ def align_columns(pieces: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         F.lit(list(columns)).cast("array<string>"),
         lambda name: F.array_position("header", name).cast("int") - 1,
     )
-    values = F.transform("places", lambda place: F.nullif(F.get("fields", place), F.lit("")))
+    values = [f"nullif(get(fields, places[{index}]), '')" for index in range(len(columns))]
     return (
-        pieces.select("filename", places.alias("places"), F.size("header").alias("width"), "records")
+        pieces.withColumns({"places": places, "width": F.size("header")})
         .select("filename", "places", "width", F.explode_outer("records").alias("fields"))
         .where(F.array_size("fields") == F.col("width"))
-        .select("filename", values.alias("values"))
-        .selectExpr("filename", *[f"values[{index}]" for index in range(len(columns))])
+        .selectExpr("filename", *values)
         .toDF("filename", *columns.values())
     )
 

@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outlay.sources.csv_files import LATIN_1, decode, parse_files
+from outlay.sources.csv_files import LATIN_1, decode, is_csv, parse_files
 from outlay.sources.filesystem import literal_path
-from outlay.sources.large_files import parse_lines
+from outlay.sources.large_files import LINES_PER_PIECE, WHOLE_FILE_BYTES, parse_lines
 
 
 def source_filename() -> Column:
@@ -32,8 +32,8 @@ class DropFolder:
         spark: SparkSession,
         path: str,
         encoding: str = LATIN_1,
-        whole_file_bytes: int = 8 * 1024 * 1024,
-        lines_per_piece: int = 10_000,
+        whole_file_bytes: int = WHOLE_FILE_BYTES,
+        lines_per_piece: int = LINES_PER_PIECE,
     ):
         self.spark = spark
         self.path = str(path)
@@ -63,7 +63,7 @@ class DropFolder:
 
     def parse(self, filenames: Sequence[str] | None = None) -> DataFrame:
         """The parsed pieces of all ``.csv`` files, or of the named ones. No other file is opened."""
-        wanted = source_filename().endswith(".csv")
+        wanted = is_csv(source_filename())
         if filenames is not None:
             wanted &= source_filename().isin(*filenames)
         is_large = F.col("_metadata.file_size") > self.whole_file_bytes

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outlay.plans.partitions import shuffle_partitions
 from outlay.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from outlay.sources.filesystem import literal_path
 
@@ -17,6 +18,7 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -36,7 +38,7 @@ def write_extract(clean: DataFrame, folder: str, single_file: bool = False) -> i
         if lines.count() > MAX_SINGLE_FILE_ROWS:
             raise ValueError(f"A single file takes {MAX_SINGLE_FILE_ROWS:,} rows; export in parts")
         parts = lines.repartition(1)
-    elif _shuffle_partitions(spark) > _MAX_PARTS:
+    elif shuffle_partitions(spark) > _MAX_PARTS:
         parts = lines.repartitionByRange(_MAX_PARTS, *order)
     else:
         parts = lines.repartitionByRange(*order)
@@ -48,8 +50,3 @@ def read_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of an extract, typed again. CSV cannot tell empty text from null: both are null."""
     reader = spark.read.schema(CLEAN_SCHEMA).options(**_DIALECT, multiLine=True, mode="FAILFAST")
     return reader.csv(literal_path(folder))
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

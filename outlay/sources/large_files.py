@@ -16,6 +16,10 @@ from outlay.plans.checkpoints import materialize
 from outlay.plans.joins import lookup
 from outlay.sources.csv_files import header_of, records_of
 
+# A file of up to this size is parsed whole by one task; a larger one in pieces of so many lines.
+WHOLE_FILE_BYTES = 8 * 1024 * 1024
+LINES_PER_PIECE = 10_000
+
 
 def parse_lines(lines: DataFrame, lines_per_run: int) -> DataFrame:
     """The parsed pieces of files given as ``(filename, split, line, text)``.

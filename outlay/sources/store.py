@@ -21,24 +21,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from outlay.plans.concurrency import run_together
+from outlay.plans.partitions import cluster_by
 from outlay.sources.filesystem import create_empty_file, list_names, literal_path
 
 _APPEND, _REPLACE = "append", "replace"
 
 
 @dataclass(frozen=True)
-class PartitionedTable:
-    """A table with one folder per value of ``partition_column``. Other tables go by name alone.
+class Table:
+    """A table's declaration. Where there is nothing to declare, its name alone will do.
 
-    It declares its schema because an empty partitioned write leaves no file to read one from.
+    With a ``schema``, a table reads as empty before its first commit. A partitioned table needs
+    one, because an empty partitioned write leaves no file to take it from.
     """
 
     name: str
-    schema: StructType
-    partition_column: str
+    schema: StructType | None = None
+    partition_column: str | None = None
 
-
-Table = str | PartitionedTable
+    @classmethod
+    def of(cls, table: "Table | str") -> "Table":
+        return table if isinstance(table, cls) else cls(table)
 
 
 @dataclass(frozen=True)
@@ -81,21 +84,24 @@ class Store:
         commits = self.commits()
         return commits[-1].progress if commits else 0
 
-    def read(self, table: Table, commits: list[Commit] | None = None) -> DataFrame:
+    def read(self, table: Table | str, commits: list[Commit] | None = None) -> DataFrame:
         """A table as it stands now, or the part of it that the given commits wrote."""
+        table = Table.of(table)
         commits = self.commits() if commits is None else commits
-        if not commits:
-            raise FileNotFoundError(f"Nothing has been committed to {self.root}")
         folders = [literal_path(self.folder(table, commit)) for commit in commits]
-        if isinstance(table, PartitionedTable):
-            reader = self.spark.read.schema(table.schema).option("basePath", self.root)
-            return reader.parquet(*folders).select(*table.schema.names)
-        return self.spark.read.parquet(*folders, mergeSchema=len(folders) > 1)
-
-    def folder(self, table: Table, commit: Commit | None = None) -> str:
+        if table.schema is None:
+            if not folders:
+                raise FileNotFoundError(f"Nothing has been committed to {self.root}")
+            return self.spark.read.parquet(*folders, mergeSchema=len(folders) > 1)
+        reader = self.spark.read.schema(table.schema)
+        if table.partition_column and folders:
+            reader = reader.option("basePath", self.root)
+        return reader.parquet(*folders).select(*table.schema.names)
+
+    def folder(self, table: Table | str, commit: Commit | None = None) -> str:
         """Where a commit, by default the last one, keeps its files of a table."""
-        name = table.name if isinstance(table, PartitionedTable) else table
-        return f"{self.root}/commit={(commit or self.commits()[-1]).name}/table={name}"
+        commit = commit or self.commits()[-1]
+        return f"{self.root}/commit={commit.name}/table={Table.of(table).name}"
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and unfinished commits; they may be expired between runs."""
@@ -130,23 +136,20 @@ class Change:
     store: Store
     commit: Commit
 
-    def folder(self, table: Table) -> str:
+    def folder(self, table: Table | str) -> str:
         """Where this change keeps a table, for output that is not Parquet."""
         return self.store.folder(table, self.commit)
 
-    def write(self, table: Table, rows: DataFrame) -> None:
+    def write(self, table: Table | str, rows: DataFrame) -> None:
         """Write this change's rows of one table."""
-        if isinstance(table, PartitionedTable):
-            # Rebalancing gives small partitions one file each and splits large ones among tasks.
-            key = table.partition_column
-            rows.hint("rebalance", key).write.partitionBy(key).parquet(self.folder(table))
-        else:
-            rows.write.parquet(self.folder(table))
-
-    def write_all(self, tables: Mapping[Table, DataFrame]) -> None:
+        key = Table.of(table).partition_column
+        writer = cluster_by(rows, key).write.partitionBy(key) if key else rows.write
+        writer.parquet(self.folder(table))
+
+    def write_all(self, tables: Mapping[Table | str, DataFrame]) -> None:
         """Write several tables concurrently."""
         run_together(self.store.spark, *[partial(self.write, *entry) for entry in tables.items()])
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table | str) -> DataFrame:
         """The rows this change has written to a table, for its later steps to build on."""
         return self.store.read(table, [self.commit])

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from outlay.jobs.loading import RAW, write_raw
 from outlay.jobs.reissues import VersionedLedger
@@ -9,10 +10,19 @@ from outlay.operators.source_files import file_quality
 from outlay.schema import DELIVERY_SCHEMA
 from outlay.sources.csv_files import LATIN_1
 from outlay.sources.drop_folder import DropFolder, source_filename
-from outlay.sources.store import Store
+from outlay.sources.store import Store, Table
 from outlay.streaming.feed import Feed
 
-FILE_QUALITY = "file_quality"
+FILE_QUALITY = Table(
+    "file_quality",
+    StructType()
+    .add("filename", "string")
+    .add("rows", "long")
+    .add("bad_rows", "long")
+    .add("earliest", "date")
+    .add("latest", "date")
+    .add("spend", "double"),
+)
 
 # The fixed schema of Spark's binary file source.
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
