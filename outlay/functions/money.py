@@ -90,7 +90,7 @@ def percentage(part: ColumnOrName, whole: ColumnOrName, places: int | None = Non
 def _nearest_integer(dividend: ColumnOrName, divisor: ColumnOrName, scale: int) -> Column:
     """``scale * dividend / divisor``, rounded once.
 
-    Decimal division already rounds its quotient, which can push a value just under a half over
+    A decimal quotient is itself rounded, which can push a value from just under a half to over
     it. Taking the remainder off first leaves a division with nothing to round.
     """
     dividend, divisor = column(dividend).cast(_SUM), column(divisor).cast(_SUM)

@@ -83,7 +83,8 @@ def publish_sound_files(raw: DataFrame, store: Store, fail_on_refusal: bool = Fa
     sound = lookup(raw, refused.select("filename"), ["filename"], "anti")
     with store.replace() as change:
         change.write(PUBLISHED, standardize(sound, "filename").distinct())
-        written = change.read(PUBLISHED).groupBy("filename").agg(F.count("*").alias("published_rows"))
+        published_rows = F.count("*").alias("published_rows")
+        written = change.read(PUBLISHED).groupBy("filename").agg(published_rows)
         change.write(FILE_VERDICTS, verdicts.join(written, "filename", "left").fillna(0))
 
 

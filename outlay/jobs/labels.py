@@ -10,7 +10,7 @@ REJECTED_LABELS = "rejected_labels"
 
 
 def publish_labelled(clean: DataFrame, labels: DataFrame, store: Store) -> None:
-    """Replace the labelled lines, and the conflicting entries that the list's keeper must settle."""
+    """Replace the labelled lines, and the conflicting entries for the list's keeper to settle."""
     with store.replace() as change:
         change.write_all(
             {LABELLED: map_labels(clean, labels), REJECTED_LABELS: rejected_labels(labels)}

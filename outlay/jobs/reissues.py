@@ -38,11 +38,12 @@ class VersionedLedger:
         """Store the ledger as first published, unless an earlier run has done so."""
         if self.store.commits():
             return
+        first_published = raw.withColumn("delivery_id", F.lit(None).cast("long"))
         no_versions = raw.limit(0).select(
             *[F.lit(None).cast(field.dataType).alias(field.name) for field in DELIVERY_SCHEMA]
         )
         with self.store.replace() as change:
-            self._write(change, raw.withColumn("delivery_id", F.lit(None).cast("long")), no_versions)
+            self._write(change, first_published, no_versions)
 
     def apply(
         self, deliveries: DataFrame, delivery_lines: DataFrame, progress: int | None = None
@@ -75,8 +76,10 @@ class VersionedLedger:
     def files(self) -> DataFrame:
         """Each file's version in force, with that version's lines and readable spend."""
         commits = self.store.commits()
-        filled = self.lines(commits).groupBy("filename", "delivery_id").agg(
-            F.count("*").alias("rows"), F.sum(parse_money("amount")).alias("spend")
+        filled = (
+            self.lines(commits)
+            .groupBy("filename", "delivery_id")
+            .agg(F.count("*").alias("rows"), F.sum(parse_money("amount")).alias("spend"))
         )
         return (
             stack(filled, latest_versions(self.store.read(VERSIONS, commits)))
@@ -88,19 +91,23 @@ class VersionedLedger:
         """Rewrite the ledger without its superseded lines. What it reads as does not change."""
         versions = latest_versions(self.store.read(VERSIONS))
         with self.store.replace() as change:
-            change.write_all({LINES: self.lines(), VERSIONS: versions, QUARANTINE: self.quarantine()})
+            change.write_all(
+                {LINES: self.lines(), VERSIONS: versions, QUARANTINE: self.quarantine()}
+            )
 
     def _in_force(self, lines: DataFrame, commits: list[Commit]) -> DataFrame:
         versions = latest_versions(self.store.read(VERSIONS, commits))
         current = versions.selectExpr("filename", "delivery_id AS in_force")
-        return lookup(lines, current, ["filename"]).where("delivery_id <=> in_force").drop("in_force")
+        tagged = lookup(lines, current, ["filename"])
+        return tagged.where("delivery_id <=> in_force").drop("in_force")
 
     @staticmethod
     def _write(change: Change, lines: DataFrame, versions: DataFrame) -> None:
         lines = lines.select(*RAW_COLUMNS, "delivery_id")
+        month = month_bucket(parse_date("date_of_payment"))
         change.write_all(
             {
-                LINES: lines.withColumn("payment_month", month_bucket(parse_date("date_of_payment"))),
+                LINES: lines.withColumn("payment_month", month),
                 VERSIONS: versions,
                 QUARANTINE: unreadable_lines(lines),
             }

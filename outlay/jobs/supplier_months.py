@@ -55,7 +55,7 @@ class SupplierMonths:
         if commits[0].number <= reflected:
             touched = broadcast_if_small(self._touched_groups(commits, after=reflected))
             lines = lines.where(in_months_of(touched))
-            lines = join_on(lines.withColumn("supplier", normalize_name("supplier")), touched, GROUP, "semi")
+            lines = join_on(_with_group(lines), touched, GROUP, "semi")
             stored = join_on(stored, touched, GROUP, "semi")
         changes = _differences(stored, _summarize(lines))
         self.table.upsert(changes, latest, delete_when=F.col("state") == "deleted")
@@ -64,8 +64,14 @@ class SupplierMonths:
         """The groups with a line in any version of a file reissued since commit ``after``."""
         source = self.ledger.store
         reissued = source.read(VERSIONS, [commit for commit in commits if commit.number > after])
-        lines = lookup(source.read(LINES, commits), reissued.select("filename"), ["filename"], "semi")
-        return lines.select(normalize_name("supplier").alias("supplier"), "payment_month").distinct()
+        lines = _with_group(source.read(LINES, commits))
+        touched = lookup(lines, reissued.select("filename"), ["filename"], "semi")
+        return touched.select(*GROUP).distinct()
+
+
+def _with_group(stored_lines: DataFrame) -> DataFrame:
+    """Stored lines already have their month; this makes their supplier comparable too."""
+    return stored_lines.withColumn("supplier", normalize_name("supplier"))
 
 
 def _summarize(raw: DataFrame) -> DataFrame:

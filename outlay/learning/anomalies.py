@@ -3,7 +3,7 @@
 Three surprises, each on the scale of a log-likelihood, add up to a line's score:
 
 * **amount**: how far its size lies from the supplier's usual size, given how much that varies;
-* **timing**: how rarely the supplier is paid on that weekday and in that month of the year;
+* **timing**: how rarely the supplier is paid on that weekday, and the category in that month;
 * **coding**: how much rarer its expense type is for the supplier than the supplier's usual one.
 
 A line is compared with all lines but itself, so an outlier cannot hide by shifting its own norm.
@@ -18,8 +18,6 @@ from outlay.plans.joins import join_on, lookup
 from outlay.plans.ranking import numbered
 from outlay.schema import CLEAN_COLUMNS
 
-SURPRISES = ("amount", "timing", "coding")
-
 # A category's norm counts as much as this many of the supplier's own lines.
 _CATEGORY_WEIGHT = 5
 
@@ -29,76 +27,89 @@ _MIN_VARIANCE = 0.1**2
 # Amounts have heavy tails: they are scored by a Student t with this many degrees of freedom.
 _TAIL_DEGREES = 8
 
-# Each cycle of the calendar with its length and the date's place in it, from 1.
-_CYCLES = {"weekday": (7, F.dayofweek), "month": (12, F.month)}
+_CYCLE_LENGTHS = {"weekday": 7, "month": 12}
 
 
 def score_unusual_payments(clean: DataFrame) -> DataFrame:
-    """Every line with its three surprises, their sum ``score``, the main ``reason`` and its rank."""
-    places = {cycle: place("payment_date") for cycle, (_, place) in _CYCLES.items()}
-    lines = materialize(clean.withColumns({"size": F.log(F.abs("amount")), **places}))
+    """Every line with its three surprises, their sum ``score``, the main ``reason`` and a rank."""
+    traits = {
+        "size": F.log(F.abs("amount")),
+        "weekday": F.dayofweek("payment_date"),
+        "month": F.month("payment_date"),
+    }
     surprises = {
         "amount_surprise": _amount_surprise(),
-        "timing_surprise": _cycle_surprise("weekday") + _cycle_surprise("month"),
+        "timing_surprise": _timing_surprise(),
         "coding_surprise": F.log(F.col("own.commonest_coding") / F.col("same_coding")),
     }
     largest = F.greatest(*surprises)
-    reasons = [F.when(F.col(f"{name}_surprise") == largest, name) for name in SURPRISES]
+    reasons = [F.when(F.col(name) == largest, name.removesuffix("_surprise")) for name in surprises]
     scored = (
-        lookup(lines, _norms(lines), ["supplier", "expense_type"])
-        .select(*CLEAN_COLUMNS, *[F.round(F.zeroifnull(s), 3).alias(n) for n, s in surprises.items()])
+        _with_norms(materialize(clean.withColumns(traits)))
+        .withColumns({name: F.round(F.zeroifnull(value), 3) for name, value in surprises.items()})
+        .select(*CLEAN_COLUMNS, *surprises)
         .withColumn("score", F.round(sum(map(F.col, surprises)), 3))
         .withColumn("reason", F.when(largest > 0, F.coalesce(*reasons)))
     )
-    order = [F.desc("score"), F.desc("amount"), F.xxhash64(*CLEAN_COLUMNS)]
-    return numbered(scored, order)
+    return numbered(scored, [F.desc("score"), F.desc("amount"), F.xxhash64(*CLEAN_COLUMNS)])
 
 
-def _norms(lines: DataFrame) -> DataFrame:
-    """For each supplier and expense type: its lines, and the tallies of both as a whole."""
-    size = F.col("size")
-    tallies = {"sized": F.count(size), "total": F.sum(size), "squares": F.sum(size * size)}
-    tallies["dated"] = F.count("payment_date")
-    for cycle, (length, _) in _CYCLES.items():
-        tallies |= {f"{cycle}{i}": F.expr(f"count_if({cycle} = {i})") for i in range(1, length + 1)}
+def _with_norms(lines: DataFrame) -> DataFrame:
+    """Add the tallies of each line's ``own`` supplier and its ``category``, and of their pair."""
+    tallies = {
+        "sized": "count(size)",
+        "total": "sum(size)",
+        "squares": "sum(size * size)",
+        "dated": "count(payment_date)",
+    }
+    for cycle, length in _CYCLE_LENGTHS.items():
+        tallies |= {f"{cycle}{n}": f"count_if({cycle} = {n})" for n in range(1, length + 1)}
+    counted = [F.expr(tally).alias(name) for name, tally in tallies.items()]
     pairs = materialize(
-        lines.groupBy("supplier", "expense_type").agg(
-            F.count("*").alias("same_coding"), *[t.alias(name) for name, t in tallies.items()]
-        )
+        lines.groupBy("supplier", "expense_type").agg(F.count("*").alias("same_coding"), *counted)
     )
-    merged = F.struct(
+
+    sums = {name: F.sum(name).alias(name) for name in tallies}
+    own = F.struct(
         F.max("same_coding").alias("commonest_coding"),
-        *[F.expr(f"sum({name}) {name}") for name in tallies],
+        *[total for name, total in sums.items() if not name.startswith("month")],
     )
-    norms = pairs.select("supplier", "expense_type", "same_coding")
-    for key, name in (("supplier", "own"), ("expense_type", "category")):
-        norms = join_on(norms, pairs.groupBy(key).agg(merged.alias(name)), [key])
-    return norms
+    suppliers = pairs.groupBy("supplier").agg(own.alias("own"))
+    categories = pairs.groupBy("expense_type").agg(F.struct(*sums.values()).alias("category"))
+    pair_norms = join_on(pairs.drop(*tallies), suppliers, ["supplier"])
+    lines = lookup(lines, pair_norms, ["supplier", "expense_type"])
+    return lookup(lines, categories, ["expense_type"])
 
 
 def _amount_surprise() -> Column:
     size = F.col("size")
 
     def mean_of_others(tally: str, value: Column) -> Column:
+        own_sum, own_lines = F.col("own")[tally] - value, F.col("own.sized") - 1
         category = F.try_divide(F.col("category")[tally] - value, F.col("category.sized") - 1)
-        pooled = F.col("own")[tally] - value + _CATEGORY_WEIGHT * category
-        alone = F.try_divide(F.col("own")[tally] - value, F.col("own.sized") - 1)
-        return F.coalesce(pooled / (F.col("own.sized") - 1 + _CATEGORY_WEIGHT), alone)
+        pooled = (own_sum + _CATEGORY_WEIGHT * category) / (own_lines + _CATEGORY_WEIGHT)
+        return F.coalesce(pooled, F.try_divide(own_sum, own_lines))
 
     mean = mean_of_others("total", size)
-    variance = F.greatest(mean_of_others("squares", size * size) - mean * mean, F.lit(_MIN_VARIANCE))
-    return (_TAIL_DEGREES + 1) / 2 * F.log1p((size - mean) ** 2 / variance / _TAIL_DEGREES)
+    variance = mean_of_others("squares", size * size) - mean * mean
+    squared_distance = (size - mean) ** 2 / F.greatest(variance, F.lit(_MIN_VARIANCE))
+    return (_TAIL_DEGREES + 1) / 2 * F.log1p(squared_distance / _TAIL_DEGREES)
 
 
-def _cycle_surprise(cycle: str) -> Column:
-    """How much rarer the line's place in the cycle is than an even spread would make it."""
-    length, _ = _CYCLES[cycle]
+def _timing_surprise() -> Column:
+    """How much rarer the line's weekday and month are than an even spread would make them."""
 
-    def share_of_others(norm: str, expected: Column | float, weight: int) -> Column:
-        counts = ", ".join(f"{norm}.{cycle}{i}" for i in range(1, length + 1))
+    def share_of_others(norm: str, cycle: str, expected: Column | float, weight: int) -> Column:
+        counts = ", ".join(f"{norm}.{cycle}{n}" for n in range(1, _CYCLE_LENGTHS[cycle] + 1))
         alike = F.expr(f"element_at(array({counts}), {cycle})")
         return (alike - 1 + weight * expected) / (F.col(f"{norm}.dated") - 1 + weight)
 
-    in_category = share_of_others("category", 1 / length, length)
-    share = share_of_others("own", in_category, _CATEGORY_WEIGHT + length)
-    return F.greatest(-F.log(share * length), F.lit(0.0))
+    shares = {
+        cycle: share_of_others("category", cycle, 1 / length, length)
+        for cycle, length in _CYCLE_LENGTHS.items()
+    }
+    shares["weekday"] = share_of_others("own", "weekday", shares["weekday"], _CATEGORY_WEIGHT)
+    return sum(
+        F.greatest(-F.log(shares[cycle] * length), F.lit(0.0))
+        for cycle, length in _CYCLE_LENGTHS.items()
+    )

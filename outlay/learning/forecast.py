@@ -34,17 +34,17 @@ def forecast_monthly_spend(clean: DataFrame, start: date, by: str = "supplier_ty
     """
     first_month, offset = F.lit(start.replace(day=1)), F.col("offset")
     lines = clean.dropna(subset=["payment_date", "amount"])
-    months = materialize(
-        spend_by(lines, by, (month_number("payment_month") - month_number(first_month)).alias("offset"))
-    )
+    months_after_start = month_number("payment_month") - month_number(first_month)
+    months = materialize(spend_by(lines, by, months_after_start.alias("offset")))
     history = _complete_months(months)
     season = _seasonal_factors(history)
     weights = {month: _YEARLY_DECAY ** (-1 - month // 12) for month in history}
-    weight_list = [weights.get(month, 0.0) for month in range(-_MONTHS_OF_HISTORY, 0)]
-    weighted = pounds("spend") * F.get(F.lit(weight_list), offset + _MONTHS_OF_HISTORY)
+    weight_list = F.lit([weights.get(month, 0.0) for month in range(-_MONTHS_OF_HISTORY, 0)])
+    # As decimals, the weighted sums do not depend on the order in which rows are added.
+    weight = F.get(weight_list, offset + _MONTHS_OF_HISTORY).cast("decimal(9,8)")
 
     def mean_spend(included: Column, total_weight: float) -> Column:
-        total = F.zeroifnull(F.sum(F.when(included, F.col("weighted"))))
+        total = pounds_or_zero(F.sum(F.when(included, F.col("weighted"))))
         return F.try_divide(total, F.lit(float(total_weight)))
 
     level = mean_spend(offset < 0, sum(w * season[month % 12] for month, w in weights.items()))
@@ -60,7 +60,7 @@ def forecast_monthly_spend(clean: DataFrame, start: date, by: str = "supplier_ty
         )
 
     return (
-        months.withColumn("weighted", weighted)
+        months.withColumn("weighted", F.col("spend") * weight)
         .groupBy(by)
         .agg(F.min(offset).alias("earliest"), F.array(*map(forecast, range(12))).alias("year"))
         .where("earliest < 0")

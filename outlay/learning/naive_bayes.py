@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from outlay.functions.columns import ColumnOrName, column
 from outlay.plans.checkpoints import materialize
 from outlay.plans.joins import broadcast_if_small, join_on, lookup
-from outlay.plans.partitions import shuffle_partitions
+from outlay.plans.partitions import spread_by
 from outlay.plans.ranking import top
 from outlay.plans.totals import with_overall
 
@@ -76,13 +76,8 @@ class NaiveBayes:
         """Add the likeliest label as ``output``. Lines with the same clues are scored once."""
         case = F.xxhash64(F.col("fields").cast("string"))
         cases = materialize(lines.select("*", self.fields).withColumn("case", case))
-        # A case grows into a row per candidate label. Partitioning by case beforehand, at full
-        # width, lets those rows be summed and ranked where they arise.
-        distinct_cases = (
-            cases.select("case", "fields")
-            .distinct()
-            .repartition(shuffle_partitions(lines.sparkSession), "case")
-        )
+        # A case grows into a row per candidate label, to be summed and ranked where it arises.
+        distinct_cases = spread_by(cases.select("case", "fields").distinct(), "case")
         evidence = F.floor(F.col("weight") * F.col("strength") / _SCORE_UNIT)
         scores = (
             join_on(_each_clue(distinct_cases, "case"), self.weights, ["clue"])

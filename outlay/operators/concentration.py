@@ -15,7 +15,9 @@ from outlay.plans.totals import stack, with_overall
 CUTOFFS = (10, 50)
 
 
-def top_shares(by_supplier: DataFrame, cutoffs: Sequence[int], per: Sequence[str] = ()) -> DataFrame:
+def top_shares(
+    by_supplier: DataFrame, cutoffs: Sequence[int], per: Sequence[str] = ()
+) -> DataFrame:
     """From sums per supplier: each segment's totals, ``top_supplier`` and ``top<n>_pct`` shares.
 
     Only the leaders are ranked. They are then aggregated together with all suppliers, so the

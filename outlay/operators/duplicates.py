@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.money import pounds
+from outlay.plans.checkpoints import materialize
 
 # Lines that agree on these look like one payment recorded twice.
 PAYMENT_KEYS = ("supplier", "payment_date", "amount", "transaction_number")
@@ -25,8 +26,11 @@ def duplicate_candidates(
 ) -> DataFrame:
     """The groups of lines that share supplier, date, amount and number, largest first."""
     order = [F.desc("n"), *map(F.asc_nulls_last, keys)]
-    groups = repeated_groups(standardized, keys).orderBy(*order)
-    return groups if limit is None else groups.limit(limit)
+    groups = repeated_groups(standardized, keys)
+    if limit is None:
+        # A full sort reads its input twice, so it gets the few groups and not all the lines.
+        return materialize(groups).orderBy(*order)
+    return groups.orderBy(*order).limit(limit)
 
 
 def duplicate_candidates_raw(raw: DataFrame) -> DataFrame:

@@ -27,9 +27,15 @@ SIZE_BANDS = {
     "10m_and_over": 10_000_000,
 }
 
+_PAYMENT = ("supplier", "payment_date", "transaction_number", "amount")
+
+# One sum paid to one supplier, at any time and on one day.
+_SUM = ("supplier", "amount")
+_SUM_AND_DAY = (*_SUM, "payment_date")
+
 
 def big_ticket_payments(clean: DataFrame, n: int = 5) -> DataFrame:
-    """Each month's ``n`` largest transactions, split payments taken whole, and their share of it."""
+    """Each month's ``n`` largest transactions, split payments taken whole, and their shares."""
     lines = clean.dropna(subset=["payment_date", "amount"])
     transactions = spend_by(lines, "payment_month", *TRANSACTION_KEYS)
     largest = top(transactions, largest_first(*TRANSACTION_KEYS), n, per=["payment_month"])
@@ -68,9 +74,7 @@ def transaction_size_bands(clean: DataFrame, bands: Mapping[str, float] = SIZE_B
 
 def amount_outliers(clean: DataFrame, by: str = "expense_type", fence: float = 3) -> DataFrame:
     """Payments more than ``fence`` interquartile ranges above their category's upper quartile."""
-    payments = materialize(
-        clean.where("amount > 0").select(by, "supplier", "payment_date", "transaction_number", "amount")
-    )
+    payments = materialize(clean.where("amount > 0").select(by, *_PAYMENT))
     quartiles = exact_quantiles(payments, [by], "amount", q1=Fraction(1, 4), q3=Fraction(3, 4))
     q1, q3 = F.col("q1"), F.col("q3")
     return lookup(payments, quartiles, [by]).where(F.col("amount") > q3 + exact(fence) * (q3 - q1))
@@ -83,34 +87,31 @@ def repeat_payments(clean: DataFrame, days: int = 7) -> DataFrame:
     No pairs are formed: the count is the payments of the days before, less those with the same
     number, plus the payment's place within its own day.
     """
-    sum_paid, day = ["supplier", "amount"], ["supplier", "amount", "payment_date"]
     payments = materialize(
         clean.where(has_text("supplier") & (F.col("amount") > 0))
-        .select(*day, "transaction_number")
+        .select(*_SUM_AND_DAY, "transaction_number")
         .dropna()
         .distinct()
     )
     # Both windows have at most one row per calendar day.
     by_date = F.unix_date("payment_date")
-    daily = Window.partitionBy(*sum_paid).orderBy(by_date)
-    same_number = Window.partitionBy(*sum_paid, "transaction_number").orderBy(by_date)
+    daily = Window.partitionBy(*_SUM).orderBy(by_date)
+    same_number = Window.partitionBy(*_SUM, "transaction_number").orderBy(by_date)
     crowded_days = (
-        payments.groupBy(*day)
+        payments.groupBy(*_SUM_AND_DAY)
         .count()
         .select(
-            *day,
+            *_SUM_AND_DAY,
             F.zeroifnull(F.sum("count").over(daily.rangeBetween(-days, -1))).alias("days_before"),
             F.sum("count").over(daily.rangeBetween(-days, days)).alias("nearby"),
         )
         .where("nearby > 1")
     )
-    suspects = lookup(payments, crowded_days, day, "inner")
-    numbered = running_totals(suspects, [F.col("transaction_number")], per=day, place=F.lit(1))
+    suspects = lookup(payments, crowded_days, _SUM_AND_DAY, "inner")
+    placed = running_totals(suspects, [F.col("transaction_number")], _SUM_AND_DAY, place=F.lit(1))
     own_before = F.count("*").over(same_number.rangeBetween(-days, -1))
-    earlier = F.col("days_before") - own_before + F.col("place") - 1
-    return numbered.select(*payments.columns, earlier.alias("earlier_payments")).where(
-        "earlier_payments > 0"
-    )
+    earlier = (F.col("days_before") - own_before + F.col("place") - 1).alias("earlier_payments")
+    return placed.select(*payments.columns, earlier).where("earlier_payments > 0")
 
 
 def match_credits(clean: DataFrame) -> DataFrame:
@@ -119,27 +120,33 @@ def match_credits(clean: DataFrame) -> DataFrame:
     This is an as-of join without pairs: payments and credits are reduced to one row per day, set
     on one timeline per supplier and amount, and each credit takes the last payment it has seen.
     """
-    sum_paid, day = ["supplier", "amount"], ["supplier", "amount", "payment_date"]
-    columns = ["supplier", "payment_date", "transaction_number", "amount"]
-    traceable = has_text("supplier") & F.col("payment_date").isNotNull()
-    credits = materialize(clean.where("amount < 0").select(*columns))
-    credit_days = credits.where(traceable).select(*day).distinct()
-    payments = clean.where("amount > 0").select(*columns).distinct().withColumn("amount", -F.col("amount"))
-    payment_days = (
-        lookup(payments.where(traceable), credit_days.select(*sum_paid).distinct(), sum_paid, "semi")
-        .groupBy(*day)
-        .agg(F.struct("payment_date", F.min("transaction_number").alias("number")).alias("paid"))
-    )
-    timeline = Window.partitionBy(*sum_paid).orderBy("payment_date", F.col("paid").isNull())
+    credit_lines = materialize(clean.where("amount < 0").select(*_PAYMENT))
+    credit_days = credit_lines.where(has_text("supplier")).select(*_SUM_AND_DAY).dropna().distinct()
+    payments_first = F.col("paid").isNull()
+    timeline = Window.partitionBy(*_SUM).orderBy("payment_date", payments_first)
     matches = (
-        stack(payment_days, credit_days)
+        stack(_reversible_days(clean, credit_days), credit_days)
         .withColumn("original", F.last("paid", ignorenulls=True).over(timeline))
         .where("paid IS NULL AND original IS NOT NULL")
-        .drop("paid")
     )
-    return join_on(credits, matches, day, "left").select(
-        *columns,
+    return join_on(credit_lines, matches, _SUM_AND_DAY, "left").select(
+        *_PAYMENT,
         F.col("original.payment_date").alias("original_date"),
         F.col("original.number").alias("original_transaction_number"),
         F.datediff("payment_date", "original.payment_date").alias("days_since"),
     )
+
+
+def _reversible_days(clean: DataFrame, credit_days: DataFrame) -> DataFrame:
+    """Each day's first payment of a sum that is ever credited, keyed by the credit's amount."""
+    payments = (
+        clean.where("amount > 0 AND payment_date IS NOT NULL")
+        .select(*_PAYMENT)
+        .distinct()
+        .withColumn("amount", -F.col("amount"))
+    )
+    return (
+        lookup(payments, credit_days.select(*_SUM).distinct(), _SUM, "semi")
+        .groupBy(*_SUM_AND_DAY)
+        .agg(F.struct("payment_date", F.min("transaction_number").alias("number")).alias("paid"))
+    )

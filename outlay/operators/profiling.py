@@ -65,7 +65,7 @@ def null_counts(table: DataFrame, columns: Mapping[str, str] = WATCHED_NULLS) ->
 
 
 def null_profile(table: DataFrame, exclude: Collection[str] = ("filename",)) -> DataFrame:
-    """How empty each column is. Blank text is not null; the percentage rounds halves to even."""
+    """How empty each column is. Blank text is not null; in the percentage, halves go to even."""
     tenths = F.bround(F.try_divide(F.col("null_count") * 1000, F.col("total_rows")))
     return _nulls_by_column(table, exclude).select(
         "column_name", "null_count", (tenths / 10).alias("null_pct")
@@ -159,39 +159,34 @@ def column_value_profile(table: DataFrame) -> DataFrame:
     )
 
 
-def profile_summary(raw: DataFrame) -> DataFrame:
-    """The state of a raw ledger in one row: coverage, gaps, unreadable values and repeats.
-
-    Each part reads only its own few columns, which costs less than one wide shuffle for all.
-    """
-    line_checks = raw.withColumn("date", parse_date("date_of_payment")).agg(
-        *_coverage(),
-        F.count_distinct("filename").alias("files"),
-        (F.count("date_of_payment") - F.count("date")).alias("unreadable_dates"),
-        *_null_counters(WATCHED_NULLS),
-        F.count_if(parse_money("amount").isNull()).alias("uncastable_amounts"),
-    )
-    leading = ["total_rows", "files"]
-    return side_by_side(
-        line_checks.select(*leading, *data_columns(line_checks, exclude=leading)),
-        distinct_count(raw),
-        duplicate_candidates_raw(raw).agg(F.count("*").alias("duplicate_groups")),
-        split_payments_raw(raw),
-    )
-
-
 def profile_reports(raw: DataFrame) -> dict[str, DataFrame]:
-    """The reports to read before trusting a new load, by name."""
+    """The reports to read before trusting a new load, by name, led by a one-row summary."""
+    duplicates = duplicate_candidates_raw(raw)
     return {
-        "profile_summary": profile_summary(raw),
+        "profile_summary": _summary(raw, duplicates),
         "raw_columns": describe_schema(raw),
         "rows_per_file": rows_per_file(raw),
         "null_profile": null_profile(raw),
         "uncastable_amounts": uncastable_amounts(raw),
-        "duplicate_candidates_raw": duplicate_candidates_raw(raw),
+        "duplicate_candidates_raw": duplicates,
     }
 
 
+def _summary(raw: DataFrame, duplicates: DataFrame) -> DataFrame:
+    # Each part reads only its own few columns, which costs less than one wide shuffle for all.
+    total_rows, *date_range = _coverage()
+    line_checks = raw.withColumn("date", parse_date("date_of_payment")).agg(
+        total_rows,
+        F.count_distinct("filename").alias("files"),
+        *date_range,
+        (F.count("date_of_payment") - F.count("date")).alias("unreadable_dates"),
+        *_null_counters(WATCHED_NULLS),
+        F.count_if(parse_money("amount").isNull()).alias("uncastable_amounts"),
+    )
+    duplicate_groups = duplicates.agg(F.count("*").alias("duplicate_groups"))
+    return side_by_side(line_checks, distinct_count(raw), duplicate_groups, split_payments_raw(raw))
+
+
 def _coverage() -> list[Column]:
     return [
         F.count("*").alias("total_rows"),

@@ -95,5 +95,5 @@ def _amount_checks(copies: Column) -> list[Column]:
 def _removed(repeats: Column) -> list[Column]:
     return [
         F.zeroifnull(F.sum(repeats)).alias("rows_removed"),
-        pounds_or_zero(F.sum(F.when(repeats > 0, F.col("amount") * repeats))).alias("spend_removed"),
+        pounds_or_zero(F.sum(F.col("amount") * repeats)).alias("spend_removed"),
     ]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from outlay.functions.money import pounds
 from outlay.operators.cleaning import LINE_IDENTITY, standardize, with_month
 from outlay.plans.joins import lookup
+from outlay.plans.totals import stack
 from outlay.schema import USED_COLUMNS
 
 
@@ -76,10 +77,10 @@ def _then_and_now(
         "delivery_id", F.explode(F.array_distinct(F.array_compact(F.array("id_then", "id_now"))))
     )
     # First-published lines have no delivery, and count for as long as their file has none.
-    first = lookup(raw, versions, ["filename"]).withColumn("delivery_id", F.lit(None).cast("long"))
+    first = lookup(raw, versions, ["filename"])
     delivered = lookup(delivery_lines, in_force, ["delivery_id"], "inner")
     flags = ["delivery_id <=> id_then AS in_then", "delivery_id <=> id_now AS in_now"]
-    lines = first.selectExpr(*USED_COLUMNS, *flags).union(delivered.selectExpr(*USED_COLUMNS, *flags))
+    lines = stack(first, delivered).selectExpr(*USED_COLUMNS, *flags)
     return (
         standardize(lines.where("in_then OR in_now"), "in_then", "in_now")
         .groupBy(*LINE_IDENTITY)

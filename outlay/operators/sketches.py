@@ -82,13 +82,16 @@ def approx_frequent_suppliers(standardized: DataFrame, min_share: float = 0.005)
     )
 
 
-def approx_supplier_reach(lines: DataFrame, by: str = "expense_area", months: int = 12) -> DataFrame:
+def approx_supplier_reach(
+    lines: DataFrame, by: str = "expense_area", months: int = 12
+) -> DataFrame:
     """How many suppliers each area paid in each month, and in the ``months`` up to it.
 
     Monthly sketches are merged for the trailing figure, so no line is counted twelve times.
     Repeats cannot change a distinct count: standardized lines serve as well as clean ones.
     """
-    trailing = Window.partitionBy(by).orderBy(month_number("payment_month")).rangeBetween(1 - months, 0)
+    by_month = Window.partitionBy(by).orderBy(month_number("payment_month"))
+    trailing = F.hll_union_agg("sketch").over(by_month.rangeBetween(1 - months, 0))
     return (
         lines.dropna(subset=["payment_date", "supplier"])
         .groupBy(by, "payment_month")
@@ -97,7 +100,7 @@ def approx_supplier_reach(lines: DataFrame, by: str = "expense_area", months: in
             by,
             "payment_month",
             F.hll_sketch_estimate("sketch").alias("month_suppliers"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch").over(trailing)).alias("trailing_suppliers"),
+            F.hll_sketch_estimate(trailing).alias("trailing_suppliers"),
         )
     )
 

@@ -52,6 +52,7 @@ def audit_source_files(files: DataFrame) -> DataFrame:
 def header_layouts(pieces: DataFrame) -> DataFrame:
     """Each header layout among the parsed files, with the source columns it lacks and adds."""
     expected = F.lit(list(SOURCE_HEADERS))
+    missing, extra = F.array_except(expected, "header"), F.array_except("header", expected)
     return (
         pieces.where("header IS NOT NULL")
         .groupBy("header")
@@ -61,8 +62,8 @@ def header_layouts(pieces: DataFrame) -> DataFrame:
             "files",
             "first_file",
             F.size("header").cast("long").alias("n_columns"),
-            F.concat_ws("|", F.sort_array(F.array_except(expected, "header"))).alias("missing_columns"),
-            F.concat_ws("|", F.sort_array(F.array_except("header", expected))).alias("extra_columns"),
+            F.concat_ws("|", F.sort_array(missing)).alias("missing_columns"),
+            F.concat_ws("|", F.sort_array(extra)).alias("extra_columns"),
         )
     )
 

@@ -15,6 +15,7 @@ from outlay.operators.spend import largest_first, spend_by
 from outlay.plans.checkpoints import materialize
 from outlay.plans.components import connected_components
 from outlay.plans.joins import join_on
+from outlay.plans.partitions import spread_by
 from outlay.plans.ranking import top
 from outlay.plans.totals import with_overall
 
@@ -24,32 +25,33 @@ _NAMES_PER_BLOCK = 256
 
 def supplier_spellings(raw: DataFrame) -> DataFrame:
     """The raw spellings that normalization merges into one name, to check it does not overdo it."""
-    spellings = (
+    spellings = materialize(
         raw.where("supplier IS NOT NULL")
         .groupBy(F.col("supplier").alias("raw_supplier"))
         .agg(F.count("*").alias("rows"))
         .select("raw_supplier", normalize_name("raw_supplier").alias("supplier"), "rows")
-        .transform(materialize)
     )
-    merged = spellings.groupBy("supplier").agg(F.count("*").alias("spellings")).where("spellings > 1")
-    return join_on(spellings, merged, ["supplier"])
+    names = spellings.groupBy("supplier").agg(F.count("*").alias("spellings"))
+    return join_on(spellings, names.where("spellings > 1"), ["supplier"])
 
 
 def supplier_name_variants(clean: DataFrame) -> DataFrame:
-    """Every pair of names that are variants, once, with the ``edits`` between their stems."""
+    """Every pair of names that are variants, once, with the ``edits`` between their stems.
+
+    No pair is formed only to be rejected by its distance, so the work follows the result's size.
+    """
     names = _with_stems(clean.select("supplier").distinct())
     stems = materialize(_stems(names))
-    shortened = _shortened_stems(stems)
-    other = shortened.toDF("other_stem_id", "other_cut", "key")
+    meetings = materialize(_meetings(stems))
     replaced = (F.col("cut") == F.col("other_cut")) & (F.col("stem_id") < F.col("other_stem_id"))
     inserted = (F.col("cut") == 0) & (F.col("other_cut") > 0)
     one_edit = (
-        shortened.join(other.hint("merge"), "key")
+        meetings.join(meetings.toDF("other_stem_id", "other_cut", "key"), "key")
         .where(replaced | inserted)
         .selectExpr("stem_id", "other_stem_id", "1 AS edits")
         .distinct()
     )
-    no_edit = stems.where("names > 1").selectExpr("stem_id", "stem_id AS other_stem_id", "0 AS edits")
+    no_edit = stems.where("names > 1").selectExpr("stem_id", "stem_id other_stem_id", "0 edits")
     return _name_pairs(one_edit.unionByName(no_edit), names, stems)
 
 
@@ -64,7 +66,7 @@ def supplier_entities(clean: DataFrame) -> DataFrame:
 
 def top_supplier_entities(clean: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` largest recipients with variants merged, and the spend the variants had hidden."""
-    entities = (
+    entities = materialize(
         _with_components(clean)
         .groupBy("component")
         .agg(
@@ -75,7 +77,6 @@ def top_supplier_entities(clean: DataFrame, n: int = 50) -> DataFrame:
             F.zeroifnull(_canonical("spend")).alias("own_spend"),
         )
         .where("spend IS NOT NULL")
-        .transform(materialize)
     )
     return top(with_overall(entities, total=F.sum("spend")), largest_first("entity"), n).select(
         "entity",
@@ -107,18 +108,25 @@ def _stems(names: DataFrame) -> DataFrame:
     )
 
 
-def _shortened_stems(stems: DataFrame) -> DataFrame:
-    """``(stem_id, cut, key)`` for each stem as it is (cut 0) and without its character at ``cut``.
+def _meetings(stems: DataFrame) -> DataFrame:
+    """``(stem_id, cut, key)`` wherever a stem, whole (cut 0) or less one character, meets another.
 
-    The key is a 128-bit hash, so a long name shuffles bytes in proportion to its length.
+    The key is a 128-bit hash of the text, so a long name shuffles bytes in proportion to its
+    length. No key is hot: it has at most one stem for each position and letter of the alphabet.
     """
     stem, cut = F.col("stem"), F.col("cut")
     text = F.when(cut == 0, stem).otherwise(F.overlay(stem, F.lit(""), cut, 1))
     key = F.struct(F.xxhash64("text").alias("high"), F.xxhash64(F.lit(1), "text").alias("low"))
+    same_key = Window.partitionBy("key.high", "key.low")
+    shared = F.min("stem_id").over(same_key) < F.max("stem_id").over(same_key)
     return (
-        stems.select("stem_id", stem, F.explode(F.sequence(F.lit(0), F.length(stem))).alias("cut"))
+        spread_by(stems, "stem_id")
+        .select("stem_id", stem, F.explode(F.sequence(F.lit(0), F.length(stem))).alias("cut"))
         .withColumn("text", text)
         .select("stem_id", cut, key.alias("key"))
+        .withColumn("shared", shared)
+        .where("shared")
+        .drop("shared")
     )
 
 
@@ -126,17 +134,19 @@ def _name_pairs(stem_pairs: DataFrame, names: DataFrame, stems: DataFrame) -> Da
     """Turn pairs of stems into the pairs of their names, one block of names at a time."""
     blocks = F.ceil(F.col("names") / _NAMES_PER_BLOCK)
     members = join_on(names, stems, ["stem"]).select(
-        "stem_id", F.pmod(F.xxhash64("supplier"), blocks).alias("block"), "supplier"
+        "stem_id", F.pmod(F.xxhash64("supplier"), blocks), "supplier"
     )
-    stem_blocks = stems.select("stem_id", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
-    sides = [("stem_id", "block", "name"), ("other_stem_id", "other_block", "other_name")]
-    pairs = stem_pairs
-    for stem_id, block, _ in sides:
-        pairs = pairs.join(stem_blocks.toDF(stem_id, block), stem_id)
-    for stem_id, block, name in sides:
-        pairs = pairs.join(members.toDF(stem_id, block, name), [stem_id, block])
-    return pairs.where("edits = 1 OR name < other_name").selectExpr(
-        "least(name, other_name) AS name_a", "greatest(name, other_name) AS name_b", "edits"
+    stem_blocks = stems.select("stem_id", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    block_pairs = stem_pairs.join(stem_blocks.toDF("stem_id", "block"), "stem_id").join(
+        stem_blocks.toDF("other_stem_id", "other_block"), "other_stem_id"
+    )
+    one, other = ["stem_id", "block"], ["other_stem_id", "other_block"]
+    return (
+        spread_by(block_pairs, *one, *other)
+        .join(members.toDF(*one, "name"), one)
+        .join(members.toDF(*other, "other_name"), other)
+        .where("edits = 1 OR name < other_name")
+        .selectExpr("least(name, other_name) name_a", "greatest(name, other_name) name_b", "edits")
     )
 
 
@@ -151,11 +161,12 @@ def _with_components(clean: DataFrame) -> DataFrame:
     whole_stem = F.min(F.when(F.col("cut") == 0, F.col("stem_id"))).over(Window.partitionBy("key"))
     first_with_cut = F.min("stem_id").over(Window.partitionBy("key", "cut"))
     links = (
-        _shortened_stems(stems)
+        _meetings(stems)
         .select(F.col("stem_id").alias("a"), F.coalesce(whole_stem, first_with_cut).alias("b"))
         .where("a != b")
     )
     components = connected_components(links).withColumnRenamed("node", "stem_id")
+    component = F.coalesce("component", "stem_id", "name_id").alias("component")
     return join_on(names, stems.join(components, "stem_id", "left"), ["stem"], "left").select(
-        "supplier", "txns", "spend", F.coalesce("component", "stem_id", "name_id").alias("component")
+        "supplier", "txns", "spend", component
     )

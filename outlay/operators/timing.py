@@ -39,7 +39,8 @@ def year_end_surge(clean: DataFrame, by: str = "expense_area") -> DataFrame:
     """For each spending area and fiscal year, March against the mean of its other active months."""
     in_march = F.month("payment_month") == MARCH
     march_spend = pounds_or_zero(F.sum(F.when(in_march, F.col("spend"))))
-    usual_spend = F.try_divide(pounds(F.sum(F.when(~in_march, F.col("spend")))), F.count_if(~in_march))
+    other_spend = pounds(F.sum(F.when(~in_march, F.col("spend"))))
+    usual_spend = F.try_divide(other_spend, F.count_if(~in_march))
     comparable = (F.count_if(in_march) > 0) & (usual_spend > 0)
     return (
         spend_by(clean.where("payment_date IS NOT NULL"), by, "payment_month")
@@ -58,7 +59,8 @@ def year_over_year(clean: DataFrame, by: str = "expense_area") -> DataFrame:
     """Each area's month beside the same month a year before, with the fiscal year to date."""
     months = spend_by(clean.dropna(subset=["payment_date", "amount"]), by, "payment_month")
     # Frames go by calendar month and not by row, so an empty month never shifts the comparison.
-    year_before = Window.partitionBy(by).orderBy(month_number("payment_month")).rangeBetween(-12, -12)
+    by_month = Window.partitionBy(by).orderBy(month_number("payment_month"))
+    year_before = by_month.rangeBetween(-12, -12)
     year_to_date = Window.partitionBy(by, fiscal_year("payment_month")).orderBy("payment_month")
     spend, prior = F.col("spend"), F.col("prior")
     return months.withColumn("prior", F.max(spend).over(year_before)).select(

@@ -10,13 +10,15 @@ from outlay.functions.columns import column
 from outlay.plans.checkpoints import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.outlay.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-_BYTES_PER_FIELD = 16
+_BYTES_PER_ROW, _BYTES_PER_FIELD = 32, 8
 _FIXED_WIDTH = (NumericType, DateType, BooleanType)
 
 
-def join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on equal ``keys``, nulls being equal, and keep the key columns of ``rows`` only.
 
     Unless one side is broadcast, a null-safe join shuffles both sides itself, also straight after
@@ -54,4 +56,4 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
         for field in kind
         if not isinstance(field.dataType, _FIXED_WIDTH)
     ]
-    return sum(variable, F.lit(_BYTES_PER_FIELD * len(kind)))
+    return sum(variable, F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(kind)))

@@ -12,6 +12,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply, without merging partitions that look small now."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def cluster_by(rows: DataFrame, key: str) -> DataFrame:
     """Bring each key's rows together for writing few files, but split a large key among tasks."""
     if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":

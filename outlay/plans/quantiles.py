@@ -31,6 +31,7 @@ def exact_quantiles(
     bucketed = rows.select(*per, amount, bucket)
     group = Window.partitionBy(*per)
     through = F.sum("count").over(group.orderBy("_bucket"))
+    holds_quantile = [reaches("_through", q) & ~reaches("_before", q) for q in quantiles.values()]
     wanted = (
         bucketed.groupBy(*per, "_bucket")
         .count()
@@ -41,7 +42,7 @@ def exact_quantiles(
                 "_size": F.sum("count").over(group),
             }
         )
-        .where(reduce(or_, [reaches("_through", q) & ~reaches("_before", q) for q in quantiles.values()]))
+        .where(reduce(or_, holds_quantile))
         .select(*per, "_bucket", "_before", "_size")
     )
     in_bucket = Window.partitionBy(*per, "_bucket").orderBy(amount)

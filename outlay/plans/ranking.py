@@ -71,6 +71,5 @@ def running_totals(
         for name, measure in measures.items()
     }
     # Only the first group of a slice can continue, so ``carried`` has at most one row per slice.
-    return join_on(sliced, F.broadcast(carried), keys, "left").withColumns(totals).drop(
-        _SLICE, "_carried"
-    )
+    continued = join_on(sliced, F.broadcast(carried), keys, "left")
+    return continued.withColumns(totals).drop(_SLICE, "_carried")

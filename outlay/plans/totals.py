@@ -20,9 +20,9 @@ def with_overall(summary: DataFrame, **figures: Column) -> DataFrame:
 
 def side_by_side(*single_rows: DataFrame) -> DataFrame:
     """Combine one-row aggregates with different columns into one row."""
-    first, *others = single_rows
-    parts = {f"_part{i}": row.select(F.struct("*")).scalar() for i, row in enumerate(others)}
-    return first.withColumns(parts).select(*first.columns, *[f"{name}.*" for name in parts])
+    # Stacked, each column has its one value among nulls; the parts are computed concurrently.
+    stacked = stack(*single_rows)
+    return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
 
 
 def stack(*tables: DataFrame) -> DataFrame:

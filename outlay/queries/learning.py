@@ -14,12 +14,16 @@ from outlay.sources.tables import read_table
 HELD_OUT_FROM = date(2024, 1, 1)
 
 
-def learn_expense_type(spark: SparkSession, data_dir: str, split: date = HELD_OUT_FROM) -> DataFrame:
+def learn_expense_type(
+    spark: SparkSession, data_dir: str, split: date = HELD_OUT_FROM
+) -> DataFrame:
     """The uncoded and the recent lines, each with the expense type that earlier coding suggests."""
     return coding.predict_expense_types(clean(spark, data_dir), split)
 
 
-def learn_supplier_type(spark: SparkSession, data_dir: str, split: date = HELD_OUT_FROM) -> DataFrame:
+def learn_supplier_type(
+    spark: SparkSession, data_dir: str, split: date = HELD_OUT_FROM
+) -> DataFrame:
     """The lines of unknown supplier type and the recent ones, each with its likeliest type."""
     return coding.predict_supplier_types(clean(spark, data_dir), split)
 

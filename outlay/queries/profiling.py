@@ -44,7 +44,8 @@ SELECT
     count(DISTINCT [transaction_number]) FILTER (amounts > 1) AS txn_numbers_with_varied_amounts
 FROM (
     SELECT *,
-        count(*) OVER (PARTITION BY supplier, date_of_payment, amount, transaction_number) AS copies,
+        count(*) OVER (PARTITION BY supplier, date_of_payment, amount, transaction_number)
+            AS copies,
         count(DISTINCT amount) OVER (PARTITION BY transaction_number) AS amounts
     FROM readings
 )"""

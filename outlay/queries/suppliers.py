@@ -78,11 +78,13 @@ NAME_VARIANTS_SQL = rf"""{STAGES_SQL},
 stems AS (
     SELECT DISTINCT
         supplier,
-        regexp_replace(regexp_replace(supplier, '[^\p{{L}}0-9]', '', 'g'), 'LIMITED$', 'LTD') AS stem
+        regexp_replace(regexp_replace(supplier, '[^\p{{L}}0-9]', '', 'g'), 'LIMITED$', 'LTD')
+            AS stem
     FROM clean WHERE stem <> ''
 ),
 alphabet AS (
-    SELECT list(DISTINCT letter) AS letters FROM (SELECT unnest(split(stem, '')) AS letter FROM stems)
+    SELECT list(DISTINCT letter) AS letters
+    FROM (SELECT unnest(split(stem, '')) AS letter FROM stems)
 ),
 coded AS (
     SELECT supplier,

@@ -43,7 +43,7 @@ def decode(content: ColumnOrName, encoding: str = LATIN_1) -> Column:
     """Bytes as text. The encoding may go by any of its usual names, such as ``latin-1``."""
     charset = _CHARSETS.get(codecs.lookup(encoding).name)
     if charset is None:
-        raise ValueError(f"Unsupported encoding {encoding!r}; use one of {list(_CHARSETS.values())}")
+        raise ValueError(f"Unsupported encoding {encoding!r}; use one of {list(_CHARSETS)}")
     return F.decode(column(content), charset)
 
 

@@ -1,5 +1,6 @@
 """The folder into which publishers drop their CSV files."""
 
+import logging
 from collections.abc import Sequence
 from functools import cached_property
 from urllib.parse import unquote
@@ -9,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlay.sources.csv_files import LATIN_1, decode, is_csv, parse_files
-from outlay.sources.filesystem import literal_path
+from outlay.sources.filesystem import list_names, literal_path
 from outlay.sources.large_files import LINES_PER_PIECE, WHOLE_FILE_BYTES, parse_lines
 
+_log = logging.getLogger(__name__)
+
 
 def source_filename() -> Column:
     """The name of the file that a row of a file source came from."""
@@ -43,6 +46,8 @@ class DropFolder:
 
     @cached_property
     def _scan(self) -> DataFrame:
+        if hidden := list_names(self.spark, self.path, "[_.]*.csv"):
+            _log.warning("Skipping %d hidden CSV file(s), such as %s", len(hidden), hidden[0])
         return self.spark.read.format("binaryFile").load(literal_path(self.path))
 
     def listing(self) -> DataFrame:
@@ -62,7 +67,7 @@ class DropFolder:
         ).union(empty)
 
     def parse(self, filenames: Sequence[str] | None = None) -> DataFrame:
-        """The parsed pieces of all ``.csv`` files, or of the named ones. No other file is opened."""
+        """The parsed pieces of all ``.csv`` files, or of the named ones alone."""
         wanted = is_csv(source_filename())
         if filenames is not None:
             wanted &= source_filename().isin(*filenames)

@@ -10,12 +10,10 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a small folder; none if the folder does not exist."""
-    file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if there is no such folder."""
+    file_system, path = _resolve(spark, f"{literal_path(folder)}/{pattern}")
+    return sorted(match.getPath().getName() for match in file_system.globStatus(path) or ())
 
 
 def create_empty_file(spark: SparkSession, location: str) -> None:

@@ -27,8 +27,8 @@ class KeyedTable:
     def read(self, with_revision: bool = False) -> DataFrame:
         """The current rows, optionally with the number of the commit that wrote each."""
         commits = self.store.commits()
-        revisions = self.store.read(self.name, commits)
-        current = self._current(revisions) if len(commits) > 1 else revisions.where(~F.col(_DELETED))
+        stored = self.store.read(self.name, commits)
+        current = self._current(stored) if len(commits) > 1 else stored.where(~F.col(_DELETED))
         return current.drop(_DELETED) if with_revision else current.drop(_DELETED, REVISION)
 
     def upsert(

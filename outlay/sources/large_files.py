@@ -74,10 +74,11 @@ def _lines_to_hand_back(runs: DataFrame, lines_per_run: int) -> DataFrame:
     # with a quote that never closes.
     never_closes = F.col("first_odd").isNull() & (F.col("size") == lines_per_run)
     opens_records = ~F.col("inside") | F.col("first_odd").isNotNull()
+    handed_back = F.coalesce("first_odd", "size").alias("handed_back")
     return (
         runs.select("filename", "run", "odd_lines", "first_odd", F.size("lines").alias("size"))
         .withColumn("inside", quote_is_open & ~never_closes)
         .withColumn("opened_in", F.last(F.when(opens_records, F.col("run")), True).over(earlier))
         .where("inside")
-        .select("filename", "run", "opened_in", F.coalesce("first_odd", "size").alias("handed_back"))
+        .select("filename", "run", "opened_in", handed_back)
     )

@@ -11,6 +11,7 @@ Nothing is ever deleted or overwritten, so readers are not disturbed by a writer
 writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
@@ -26,6 +27,8 @@ from outlay.sources.filesystem import create_empty_file, list_names, literal_pat
 
 _APPEND, _REPLACE = "append", "replace"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -69,11 +72,12 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._markers = f"{self.root}/_commits"
 
     def commits(self) -> list[Commit]:
         """The commits that make up the tables now: the last replacement and the appends since."""
         live: list[Commit] = []
-        for commit in map(Commit.parse, list_names(self.spark, f"{self.root}/_commits")):
+        for commit in map(Commit.parse, list_names(self.spark, self._markers)):
             if commit.kind == _REPLACE:
                 live.clear()
             live.append(commit)
@@ -103,11 +107,15 @@ class Store:
         commit = commit or self.commits()[-1]
         return f"{self.root}/commit={commit.name}/table={Table.of(table).name}"
 
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced and unfinished commits; they may be expired between runs."""
-        live = {f"commit={commit.name}" for commit in self.commits()}
-        names = list_names(self.spark, self.root)
-        return [f"{self.root}/{n}" for n in names if n.startswith("commit=") and n not in live]
+    def unused_paths(self) -> list[str]:
+        """What replaced and unfinished commits have left. It may be expired between runs."""
+        live = {commit.name for commit in self.commits()}
+        return [
+            f"{folder}/{name}"
+            for folder, prefix in ((self.root, "commit="), (self._markers, ""))
+            for name in list_names(self.spark, folder, f"{prefix}*")
+            if name.removeprefix(prefix) not in live
+        ]
 
     def append(self, progress: int | None = None) -> AbstractContextManager["Change"]:
         """Add rows to the tables when the block ends. It must write every table of the store."""
@@ -126,7 +134,8 @@ class Store:
         yield Change(self, commit)
         if self.commits() != commits:
             raise RuntimeError(f"Another writer has changed {self.root}; nothing was committed")
-        create_empty_file(self.spark, f"{self.root}/_commits/{commit.name}")
+        create_empty_file(self.spark, f"{self._markers}/{commit.name}")
+        _log.info("Committed %s to %s", commit.name, self.root)
 
 
 @dataclass(frozen=True)

@@ -39,7 +39,9 @@ class Feed:
     interval: str | None = None
     state_partitions: int | None = None
 
-    def read(self, spark: SparkSession, schema: StructType | str, source: str = "parquet") -> DataFrame:
+    def read(
+        self, spark: SparkSession, schema: StructType | str, source: str = "parquet"
+    ) -> DataFrame:
         """The folder's files as a stream of rows with the declared ``schema``."""
         reader = spark.readStream.format(source).schema(schema)
         reader = reader.option("maxFilesPerTrigger", self.files_per_batch)

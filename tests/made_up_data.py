@@ -46,7 +46,10 @@ DESCRIPTIONS = [*BLANKS, " padded ", 'say "yes", twice', "back\\slash\\", "two\n
 # Deliberately corrupted values, made up for the tests.
 BAD_DATES = ["", " ", "31/02/2023", "1/2/23", "2023-2-1", "01/02/2023 00:00", "45000", "soon"]
 BAD_AMOUNTS = ["", " ", "£", "n/a", "(5)", "NaN", "12d", "1e16", "1 000"]
-AMOUNTS = "0|100|100.00|£100|1e2|-100|-£100.00|250.5|-250.50|1.005|24,999.99|25,000|99999.995".split("|")
+AMOUNTS = [
+    *["100", "100.00", "£100", "1e2", "-100", "-£100.00", "250.5", "-250.50"],
+    *["0", "1.005", "24,999.99", "25,000", "99999.995"],
+]
 LARGE_AMOUNTS = ["1,000,000", "10,000,000.00", "£150,000,000", "-2,500,000"]
 
 
@@ -109,7 +112,7 @@ def _skewed(rng: random.Random, values: list):
 def _date(rng: random.Random) -> str | None:
     if rng.random() < 0.1:
         return rng.choice([None, None, None, *BAD_DATES])
-    around = rng.choice([date(2020, 3, 25), date(2022, 3, 25), date(2023, 3, 25), date(2023, 6, 25)])
+    around = date(*rng.choice([(2020, 3), (2022, 3), (2023, 3), (2023, 6)]), 25)
     day = around + timedelta(rng.choice([*range(16), 200, 300, 366]))
     written = [f"{day:%d/%m/%Y}", f"{day.day}/{day.month}/{day.year}", f"{day}", f"\xa0{day} "]
     return rng.choice(written)
@@ -147,7 +150,8 @@ def _files(rng: random.Random, times: list[datetime]) -> list[tuple]:
         header = [spell(name.replace("_", " ")) for name in names]
         return csv_bytes([header, *records], rng.choice(["\n", "\r\n"]), encoding)
 
-    files = {name: content() for name in ("a.csv", "b +late.csv", "c 100%25.csv", "d [1] {x,y}.csv")}
+    plain = ["a.csv", "b +late.csv", "c 100%25.csv", "d [1] {x,y}.csv"]
+    files = {name: content() for name in plain}
     files |= {
         "copy (1).csv": files["a.csv"],
         "notes.txt": files["a.csv"],

@@ -16,7 +16,8 @@ from tests.builders import bag, raw_ledger, rows, table
 
 
 def test_a_line_is_typed_and_normalized(spark):
-    line = dict.fromkeys(USED_COLUMNS, " a b\xa0") | {"date_of_payment": "3/4/2024", "amount": "£1,000"}
+    line = dict.fromkeys(USED_COLUMNS, " a b\xa0")
+    line |= {"date_of_payment": "3/4/2024", "amount": "£1,000"}
     clean = clean_lines(raw_ledger(spark, [line, dict.fromkeys(USED_COLUMNS)]))
     assert clean.schema.simpleString() == CLEAN_SCHEMA.simpleString()
     april = date(2024, 4, 3), date(2024, 4, 1)

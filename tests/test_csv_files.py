@@ -25,7 +25,8 @@ fields = st.lists(st.sampled_from(TRICKY), max_size=5).map("".join)
 
 
 def archive(spark, files: dict[str, bytes], **options):
-    return parse_archive(table(spark, "filename string, file_bytes binary", files.items()), **options)
+    stored = table(spark, "filename string, file_bytes binary", files.items())
+    return parse_archive(stored, **options)
 
 
 def as_loaded(records: list) -> Counter:
@@ -49,7 +50,8 @@ def test_columns_are_aligned_by_header_name(spark, tmp_path):
         "notes.txt": b"Supplier\nnot loaded\n",
     }
     lines = raw_lines(DropFolder(spark, write_files(tmp_path / "in [1]", files)).parse())
-    filled = [{k: v for k, v in row.asDict().items() if v} for row in lines.sort("amount").collect()]
+    loaded = lines.sort("amount").toArrow().to_pylist()
+    filled = [{name: value for name, value in line.items() if value} for line in loaded]
     assert filled == [
         {
             "filename": "b +100% [x].csv",
@@ -76,7 +78,7 @@ def test_a_stray_quote_spoils_no_other_record(spark):
     assert rows(align_columns(pieces, ABC), "a", "b") == expected
 
 
-@given(st.lists(st.lists(fields, min_size=3, max_size=3), min_size=20), st.sampled_from(["\n", "\r\n"]))
+@given(st.lists(st.tuples(fields, fields, fields), min_size=20), st.sampled_from(["\n", "\r\n"]))
 def test_any_values_survive_loading(spark, records, line_end):
     pieces = archive(spark, {"f.csv": csv_bytes([list(ABC), *records], line_end)})
     assert bag(align_columns(pieces, ABC), *ABC) == as_loaded(records)

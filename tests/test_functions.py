@@ -62,8 +62,8 @@ def test_a_stem_keeps_letters_and_digits_and_shortens_a_final_limited(spark):
 def test_dates_are_read_day_first_or_year_first(spark, any_ansi_mode):
     readable = ["03/04/2024", "3/4/2024", "2024-04-03", "\xa003/4/2024 "]
     unreadable = ["", "29/02/2023", "3/4/24", "2024-4-3", "3/4/2024 00:00", "3/4/2024\n", "45385"]
-    unreadable += ["\t3/4/2024", "1/13/2024", "0/1/2024", "1/1/0000", "٣/4/2024", "2024/04/03", None]
-    cases = dict.fromkeys(readable, date(2024, 4, 3)) | dict.fromkeys(unreadable)
+    unreadable += ["\t3/4/2024", "1/13/2024", "0/1/2024", "1/1/0000", "٣/4/2024", "2024/04/03"]
+    cases = dict.fromkeys(readable, date(2024, 4, 3)) | dict.fromkeys([*unreadable, None])
     check(spark, parse_date, cases)
 
 
@@ -121,7 +121,8 @@ def test_any_amount_rounds_half_away_from_zero(spark, amounts):
 def test_millions_and_billions_round_the_exact_sum(spark):
     halves = {Decimal("1150000"): 1.2, Decimal("-1150000"): -1.2, Decimal("1149999.99"): 1.1}
     check(spark, millions, halves | {None: None}, "decimal(38,2)")
-    check(spark, billions, {Decimal(1005000000): 1.01, Decimal("1004999999.99"): 1.0}, "decimal(38,2)")
+    halves = {Decimal("1005000000"): 1.01, Decimal("1004999999.99"): 1.0}
+    check(spark, billions, halves, "decimal(38,2)")
 
 
 @given(st.lists(st.tuples(st.integers(-(10**12), 10**12), st.integers(-4000, 4000)), min_size=30))

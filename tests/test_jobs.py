@@ -31,7 +31,7 @@ from tests.builders import (
 )
 
 FILES = {
-    "a.csv": b"Supplier,Amount,Date of Payment\nAcme,5,1/1/2024\nacme ,5.00,2024-01-01\nBolt,n/a,\n",
+    "a.csv": b"Supplier,Amount,Date of Payment\nAcme,5,1/1/2024\nacme ,5.00,2024-01-01\nBolt,?,\n",
     "b.csv": b"Amount,Supplier,VAT Rate\n15,Bolt,20\ncut short\n",
     "c.csv": b"",
     "d.csv": b"Supplier\n",
@@ -48,7 +48,8 @@ def test_the_analysis_run_is_complete_after_a_stop(spark, store, tmp_path):
 
     summary = run_spend_analysis(spark, folder, store.root)
     assert rows(summary) == [(2, 4, 1, 1, 2, 2, 0.0, 10.0, 100.0, 100.0, 2)]
-    sizes = {"raw": 4, "malformed_records": 1, "quarantine": 1, "raw_columns": 20, "rows_per_file": 2}
+    sizes = {"raw": 4, "malformed_records": 1, "quarantine": 1}
+    sizes |= {"raw_columns": 20, "rows_per_file": 2, "duplicate_candidates_raw": 0}
     sizes |= {"null_profile": 19, "uncastable_amounts": 1, "duplicate_candidates": 1}
     sizes |= {"split_payments": 1, "top_suppliers": 2, "monthly_trend": 2, "expense_tiers": 1}
     assert {name: store.read(name).count() for name in sizes} == sizes

@@ -50,7 +50,7 @@ def test_coding_makes_a_quarter_of_the_errors_of_guessing(spark, sample_dir, que
 
 
 @pytest.mark.parametrize("query, label, uncoded", CODING)
-def test_coding_scores_every_awkward_line(spark, awkward_dir, like_a_cluster, query, label, uncoded):
+def test_coding_scores_awkward_lines(spark, awkward_dir, like_a_cluster, query, label, uncoded):
     coding_results(spark, awkward_dir, query, label, uncoded)
 
 
@@ -71,7 +71,8 @@ def test_without_examples_there_is_no_prediction(spark):
 
 
 def test_the_name_matcher_makes_a_quarter_of_the_errors_of_guessing(spark, sample_dir):
-    verdicts = dict(rows(read_table(spark, sample_dir, "name_reviews"), "review_id", "same_supplier"))
+    reviews = read_table(spark, sample_dir, "name_reviews")
+    verdicts = dict(rows(reviews, "review_id", "same_supplier"))
     training = {n: same for n, same in verdicts.items() if same is not None and n % 5}
     scored = rows(learning.learn_name_matcher(spark, sample_dir))
     assert sorted(n for n, *_ in scored) == sorted(verdicts.keys() - training.keys())
@@ -93,7 +94,8 @@ def test_order_case_and_padding_of_names_do_not_matter(spark, sample_dir, awkwar
 
 @pytest.mark.parametrize("verdict", [True, False, None])
 def test_verdicts_that_are_all_alike_are_simply_repeated(spark, verdict):
-    reviews = table(spark, "name_a string, name_b string, same_supplier boolean", [("A", None, verdict)])
+    schema = "name_a string, name_b string, same_supplier boolean"
+    reviews = table(spark, schema, [("A", None, verdict)])
     assert rows(NameMatcher.fit(reviews).score(reviews), "predicted_same") == [(bool(verdict),)]
 
 
@@ -123,7 +125,8 @@ def test_the_forecast_keeps_the_march_surge_and_skips_an_unpublished_month(spark
 def test_later_lines_never_change_a_forecast(spark, awkward_dir):
     clean = stages.clean(spark, awkward_dir)
     ledgers = clean, clean.where(F.col("payment_date") < SPLIT)
-    forecasts = [rows(forecast_monthly_spend(lines, SPLIT).drop("actual_spend")) for lines in ledgers]
+    results = [forecast_monthly_spend(lines, SPLIT) for lines in ledgers]
+    forecasts = [rows(result.drop("actual_spend")) for result in results]
     assert_same_rows(*forecasts)
     assert np.isfinite([forecast for *_, forecast in forecasts[0]]).all()
 
@@ -142,7 +145,9 @@ def test_segments_are_tight_and_each_supplier_is_nearest_its_own(spark, sample_d
     assert ((points - centres[result.segment]) ** 2).sum() <= 0.35 * (points**2).sum()
 
 
-@pytest.mark.parametrize("amounts, segments", [([7], [0]), ([7, 7], [0, 0]), ([9, 7, 9], [1, 0, 1])])
+@pytest.mark.parametrize(
+    "amounts, segments", [([7], [0]), ([7, 7], [0, 0]), ([9, 7, 9], [1, 0, 1])]
+)
 def test_fewer_habits_than_segments(spark, amounts, segments):
     lines = [*zip("ABC", amounts), (None, 5), ("D", -5), ("E", None)]
     result = cluster_suppliers(clean_ledger(spark, "supplier amount", lines)).sort("supplier")

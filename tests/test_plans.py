@@ -50,7 +50,8 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_lookup_broadcasts_only_a_table_that_measures_small(spark, configure, limit, join):
     configure({BROADCAST_LIMIT_SETTING: limit})
     lines = table(spark, "key string, n int", [("a", 1), (None, 2), ("", 3), ("a", 4)])
-    labels = table(spark, "key string, label string", [("a", "A"), (None, "none"), ("z", "z" * 900)])
+    entries = [("a", "A"), (None, "none"), ("z", "z" * 900)]
+    labels = table(spark, "key string, label string", entries)
     result = lookup(lines, labels, ["key"])
     assert join in final_plan(result)
     assert bag(result) == Counter([("a", 1, "A"), (None, 2, "none"), ("", 3, None), ("a", 4, "A")])
@@ -90,7 +91,7 @@ def test_running_totals_split_a_hot_group_and_carry_across_its_slices(spark, lik
         total=F.col("value"),
     )
     assert bag(result, "key", "position", "total") == Counter(
-        (key, *entry) for key, values in groups.items() for entry in enumerate(accumulate(values), 1)
+        (key, *entry) for key in groups for entry in enumerate(accumulate(groups[key]), 1)
     )
     assert largest_task_share(result) < 0.5
 

@@ -44,7 +44,8 @@ def test_amount_quantiles(spark, data_dir):
         ordered = amounts.pop(expense_type)
         assert n == len(ordered)
         for q, estimate in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            positions = range(bisect_left(ordered, estimate) + 1, bisect_right(ordered, estimate) + 1)
+            first, last = bisect_left(ordered, estimate) + 1, bisect_right(ordered, estimate)
+            positions = range(first, last + 1)
             assert min(abs(position - q * n) for position in positions) <= 0.001 * n + 1
     assert not amounts
 

@@ -13,11 +13,14 @@ from tests.builders import bag, rows, stopped_at_commit, table
 
 
 def test_appends_add_up_and_a_replacement_starts_anew(spark, store):
-    for begin, size, expected in [(store.append, 1, 1), (store.append, 2, 3), (store.replace, 4, 4)]:
+    steps = [(store.append, 1, 1), (store.append, 2, 3), (store.replace, 4, 4)]
+    for begin, size, expected in steps:
         with begin() as change:
             change.write_all({"a": spark.range(size), "b": spark.range(size)})
         assert store.read("a").count() == store.read("b").count() == expected
-    assert len(store.unused_folders()) == 2
+    unused = [Path(path) for path in store.unused_paths()]
+    assert [path.is_dir() for path in unused] == [True, True, False, False]
+    assert all("-append-" in path.name and path.exists() for path in unused)
 
 
 def test_an_unfinished_change_is_never_seen(spark, store):
@@ -68,7 +71,8 @@ def test_a_partitioned_table_spans_commits_under_any_folder_name(spark, tmp_path
 
 def test_a_keyed_table_follows_upserts_and_deletes_through_folding(spark, store):
     totals, expected = KeyedTable(store, "totals", ["key"], max_revisions=3), {}
-    batches = [{"a": 1, None: 1}, {"b": 2, None: 2}, {"a": None}, {"b": 4}, {}, {"a": 6, None: None}]
+    batches = [{"a": 1, None: 1}, {"b": 2, None: 2}, {"a": None}]
+    batches += [{"b": 4}, {}, {"a": 6, None: None}]
     for batch in batches:
         totals.upsert(table(spark, "key string, n int", batch.items()), delete_when=F.isnull("n"))
         expected = {key: n for key, n in (expected | batch).items() if n is not None}

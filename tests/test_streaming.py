@@ -88,7 +88,7 @@ def test_a_watching_stream_alerts_with_the_second_copy(spark, store, tmp_path):
 
 def test_files_are_ingested_once_whatever_their_layout(spark, store, tmp_path, run_interrupted):
     # Broken on purpose: made up for the test.
-    first = {"a.csv": b"Amount\n5\nn/a\n1,2\n", "b +1%.csv": b"Supplier\nAcme\n", "c.txt": b"a\n1\n"}
+    first = {"a.csv": b"Amount\n5\nn/a\n1,2\n", "b +1%.csv": b"Supplier\nAcme", "c.txt": b"a\n1"}
     feed = Feed(write_files(tmp_path / "in", first), files_per_batch=1)
     run_interrupted(files.start_file_ingest, feed, store)
     write_files(tmp_path / "in", {"d.csv": b"VAT,Date of Payment,Amount\n20,3/4/2024,\xa37\n"})
@@ -103,7 +103,7 @@ def test_files_are_ingested_once_whatever_their_layout(spark, store, tmp_path, r
     assert rows(store.read(MALFORMED), "filename", "fields") == [("a.csv", ["1", "2"])]
 
 
-def test_a_notice_that_comes_late_does_not_undo_a_newer_one(spark, store, tmp_path, run_interrupted):
+def test_a_late_notice_does_not_undo_a_newer_one(spark, store, tmp_path, run_interrupted):
     ledger = VersionedLedger(store)
     ledger.initialize(raw_ledger(spark, [{"filename": name} for name in "abc"]))
     feed, lines_path = Feed(str(tmp_path / "notices"), files_per_batch=1), str(tmp_path / "lines")
