@@ -3,32 +3,38 @@
 import argparse
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from outlay import queries
 from outlay.jobs.analysis_run import run_spend_analysis
-from outlay.jobs.cleaning import CLEAN, CONTROL_TOTALS, build_clean_ledger, merge_lines
-from outlay.jobs.loading import RAW, load_new_files
+from outlay.jobs.cleaning import CLEAN, CONTROL_TOTALS, update_clean_ledger
+from outlay.jobs.loading import load_new_files
 from outlay.jobs.publishing import EXTRACT, REPORT_ITEMS, export_extract, publish_kpis
+from outlay.jobs.reissues import LINES
 from outlay.session import build_session
 from outlay.sources.csv_files import LATIN_1
 from outlay.sources.drop_folder import DropFolder
+from outlay.sources.extract import read_extract
 from outlay.sources.store import Store
 
 _ROWS_SHOWN = 50
+_PARTITIONED = {table.name: table for table in (CLEAN, LINES)}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
     options = vars(_parser().parse_args(argv))
     command = options.pop("command")
-    if command is _list:
-        command()
-    else:
-        command(SparkSession.getActiveSession() or build_session(), **options)
+    if command is not _list:
+        options["spark"] = SparkSession.getActiveSession() or build_session()
+    try:
+        command(**options)
+    except (AnalysisException, FileNotFoundError) as error:
+        raise SystemExit(f"outlay: {str(error).splitlines()[0]}") from error
 
 
 def query_catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -46,9 +52,9 @@ def query_catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _run(spark: SparkSession, folder: str, output: str, encoding: str, single_file: bool) -> None:
     """Load, profile, clean, audit, report and export a folder of CSV files."""
     summary = run_spend_analysis(spark, folder, output, encoding, single_file)
-    for report in REPORT_ITEMS:
-        _show(spark, output, report)
+    _show(spark, output, REPORT_ITEMS)
     summary.show(vertical=True)
+    _show(spark, output, [])
     print(f"Extract: {Store(spark, output).folder(EXTRACT)}")
 
 
@@ -59,34 +65,36 @@ def _load(spark: SparkSession, folder: str, output: str, encoding: str) -> None:
 
 
 def _clean(spark: SparkSession, raw_store: str, output: str) -> None:
-    """Build a clean store from a raw store."""
-    build_clean_ledger(Store(spark, raw_store).read(RAW), Store(spark, output))
-    _show(spark, output, CONTROL_TOTALS)
-
-
-def _merge(spark: SparkSession, raw_store: str, clean_store: str) -> None:
-    """Add the lines of a raw store that a clean store lacks."""
-    merge_lines(Store(spark, raw_store).read(RAW), Store(spark, clean_store))
-    _show(spark, clean_store, CONTROL_TOTALS)
+    """Build a clean store from a raw store, or merge the loads that came since."""
+    update_clean_ledger(Store(spark, raw_store), Store(spark, output))
+    _show(spark, output, [CONTROL_TOTALS])
 
 
 def _kpis(spark: SparkSession, clean_store: str, output: str) -> None:
     """Publish the five KPI reports of a clean store."""
-    publish_kpis(Store(spark, clean_store).read(CLEAN), Store(spark, output))
-    _show(spark, output, "headline_kpis")
+    publish_kpis(_stored_ledger(spark, clean_store), Store(spark, output))
+    _show(spark, output, ["headline_kpis"])
 
 
 def _export(spark: SparkSession, clean_store: str, output: str, single_file: bool) -> None:
     """Export a clean store as date-ordered CSV."""
     store = Store(spark, output)
-    rows = export_extract(Store(spark, clean_store).read(CLEAN), store, single_file)
+    rows = export_extract(_stored_ledger(spark, clean_store), store, single_file)
     print(f"Exported {rows:,} rows to {store.folder(EXTRACT)}")
 
 
-def _show(spark: SparkSession, store: str, table: str) -> None:
-    """Print the first rows of a stored table."""
-    print(table)
-    Store(spark, store).read(CLEAN if table == CLEAN.name else table).show(_ROWS_SHOWN, False)
+def _show(spark: SparkSession, store: str, tables: Iterable[str]) -> None:
+    """Print the first rows of the named tables of a store; without a name, list its tables."""
+    source = Store(spark, store)
+    if not tables:
+        print("Tables:", ", ".join(source.table_names()))
+    for name in tables:
+        print(name)
+        if name == EXTRACT:
+            table = read_extract(spark, source.folder(EXTRACT))
+        else:
+            table = source.read(_PARTITIONED.get(name, name))
+        table.show(_ROWS_SHOWN, truncate=False)
 
 
 def _query(spark: SparkSession, name: str, data_dir: str, save_to: str | None) -> None:
@@ -95,7 +103,7 @@ def _query(spark: SparkSession, name: str, data_dir: str, save_to: str | None) -
     if save_to:
         result.write.parquet(save_to)
     else:
-        result.show(_ROWS_SHOWN, False)
+        result.show(_ROWS_SHOWN, truncate=False)
 
 
 def _list() -> None:
@@ -104,11 +112,20 @@ def _list() -> None:
         print(f"{name:<28}{inspect.getdoc(function)}")
 
 
+def _stored_ledger(spark: SparkSession, clean_store: str) -> DataFrame:
+    # A mistyped folder would read as an empty ledger, and replace good reports by empty ones.
+    store = Store(spark, clean_store)
+    if not store.commits():
+        raise FileNotFoundError(f"Nothing has been committed to {clean_store}")
+    return store.read(CLEAN)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("outlay", description="Analyse published payment ledgers.")
     commands = parser.add_subparsers(required=True)
     settings = {
         "name": {"choices": query_catalog(), "metavar": "name"},
+        "tables": {"nargs": "*"},
         "--encoding": {"default": LATIN_1, "help": "of the CSV files (default: %(default)s)"},
         "--single-file": {"action": "store_true", "help": "write the extract as one file"},
         "--save-to": {"help": "write the whole result to this new Parquet folder"},
@@ -117,10 +134,9 @@ def _parser() -> argparse.ArgumentParser:
         _run: ["folder", "output", "--encoding", "--single-file"],
         _load: ["folder", "output", "--encoding"],
         _clean: ["raw_store", "output"],
-        _merge: ["raw_store", "clean_store"],
         _kpis: ["clean_store", "output"],
         _export: ["clean_store", "output", "--single-file"],
-        _show: ["store", "table"],
+        _show: ["store", "tables"],
         _query: ["name", "data_dir", "--save-to"],
         _list: [],
     }

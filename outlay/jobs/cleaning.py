@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from outlay.jobs.loading import RAW
 from outlay.operators.cleaning import (
     LINE_IDENTITY,
     clean_lines,
@@ -30,14 +31,14 @@ class RefusedFiles(ValueError):
     """Strict cleaning met files with a date or amount that cannot be read."""
 
 
-def build_clean_ledger(raw: DataFrame, store: Store) -> None:
+def build_clean_ledger(raw: DataFrame, store: Store, progress: int = 0) -> None:
     """Replace the clean table and its quarantine, with control totals taken from the new table."""
-    with store.replace() as change:
+    with store.replace(progress) as change:
         change.write_all({CLEAN: clean_lines(raw), QUARANTINE: unreadable_lines(raw)})
         change.write(CONTROL_TOTALS, control_totals(change.read(CLEAN)))
 
 
-def merge_lines(raw: DataFrame, store: Store) -> None:
+def merge_lines(raw: DataFrame, store: Store, progress: int | None = None) -> None:
     """Add to a stored clean ledger the lines of ``raw`` that it lacks. Nothing else changes.
 
     Only the months that the new lines fall in are read, and of those only the lines with a
@@ -51,16 +52,29 @@ def merge_lines(raw: DataFrame, store: Store) -> None:
 
     unreadable = unreadable_lines(raw)
     set_aside = stack(unreadable.limit(0), store.read(QUARANTINE)).to(unreadable.schema)
-    with store.append() as change:
+    with store.append(progress) as change:
         change.write_all(
             {
                 CLEAN: join_on(incoming, alike, LINE_IDENTITY, "anti"),
-                QUARANTINE: unreadable.exceptAll(set_aside),
+                QUARANTINE: join_on(unreadable, set_aside.distinct(), unreadable.columns, "anti"),
             }
         )
         change.write(CONTROL_TOTALS, control_totals(change.read(CLEAN)))
 
 
+def update_clean_ledger(raw_store: Store, store: Store) -> None:
+    """Bring a clean store up to date with the loads of a raw store that it has not seen.
+
+    Appended loads are merged. A raw table that was loaded anew is cleaned anew.
+    """
+    loads, reached = raw_store.commits(), store.progress()
+    unseen = [load for load in loads if load.number > reached]
+    if unseen == loads:
+        build_clean_ledger(raw_store.read(RAW, loads), store, loads[-1].number)
+    elif unseen:
+        merge_lines(raw_store.read(RAW, unseen), store, loads[-1].number)
+
+
 def quarantine_lines(raw: DataFrame, store: Store) -> None:
     """Store only the unreadable lines, with every raw column and the reason, for correction."""
     with store.replace() as change:

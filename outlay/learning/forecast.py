@@ -1,12 +1,13 @@
-"""A twelve-month spend forecast: each category's recent level times a seasonal pattern.
+"""A twelve-month spend forecast: each category's recent level, grown and given a seasonal pattern.
 
-A few very large payments make any one category's months noisy. The pattern, with its year-end
-surge, is therefore taken mostly from the whole ledger and only in part from the category itself.
-Months are numbered by their ``offset`` from the first forecast month, so history is negative.
+A few very large payments make any one category's months noisy. Growth, and most of the pattern with
+its year-end surge, are therefore taken from the whole ledger. Months are numbered by their
+``offset`` from the first forecast month, so history is negative.
 """
 
+import math
 from datetime import date
-from statistics import fmean, median
+from statistics import fmean, median, variance
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ _OWN_PATTERN_SHARE = 0.3
 # A month with under this part of the median lines was not fully published, and teaches nothing.
 _COMPLETE_MONTH = 0.5
 
+# A larger yearly change in log spend means that publishers joined or left, which will not recur.
+_MAX_GROWTH = 0.1
+
 
 def forecast_monthly_spend(clean: DataFrame, start: date, by: str = "supplier_type") -> DataFrame:
     """Forecast the twelve months from that of ``start``, beside the spend recorded for them.
@@ -36,38 +40,49 @@ def forecast_monthly_spend(clean: DataFrame, start: date, by: str = "supplier_ty
     lines = clean.dropna(subset=["payment_date", "amount"])
     months_after_start = month_number("payment_month") - month_number(first_month)
     months = materialize(spend_by(lines, by, months_after_start.alias("offset")))
+
     history = _complete_months(months)
-    season = _seasonal_factors(history)
     weights = {month: _YEARLY_DECAY ** (-1 - month // 12) for month in history}
     weight_list = F.lit([weights.get(month, 0.0) for month in range(-_MONTHS_OF_HISTORY, 0)])
     # As decimals, the weighted sums do not depend on the order in which rows are added.
     weight = F.get(weight_list, offset + _MONTHS_OF_HISTORY).cast("decimal(9,8)")
-
-    def mean_spend(included: Column, total_weight: float) -> Column:
-        total = pounds_or_zero(F.sum(F.when(included, F.col("weighted"))))
-        return F.try_divide(total, F.lit(float(total_weight)))
-
-    level = mean_spend(offset < 0, sum(w * season[month % 12] for month, w in weights.items()))
-
-    def forecast(ahead: int) -> Column:
-        shared = F.zeroifnull(level * season[ahead])
-        same_month = sum(w for month, w in weights.items() if month % 12 == ahead)
-        own = F.coalesce(mean_spend(F.pmod(offset, F.lit(12)) == ahead, same_month), shared)
-        return F.struct(
+    year = [
+        F.struct(
             F.add_months(first_month, ahead).alias("payment_month"),
-            (shared + _OWN_PATTERN_SHARE * (own - shared)).alias("forecast_spend"),
+            forecast.alias("forecast_spend"),
             pounds_or_zero(F.sum(F.when(offset == ahead, F.col("spend")))).alias("actual_spend"),
         )
-
+        for ahead, forecast in enumerate(_forecasts(history, weights))
+    ]
     return (
         months.withColumn("weighted", F.col("spend") * weight)
         .groupBy(by)
-        .agg(F.min(offset).alias("earliest"), F.array(*map(forecast, range(12))).alias("year"))
+        .agg(F.min(offset).alias("earliest"), F.array(*year).alias("year"))
         .where("earliest < 0")
         .select(by, F.inline("year"))
     )
 
 
+def _forecasts(history: dict[int, float], weights: dict[int, float]) -> list[Column]:
+    """Twelve aggregates over a category's ``weighted`` monthly spend."""
+    season, growth = _seasonal_factors(history), _yearly_growth(history)
+    # What each past month would have contributed at a forecast level of one pound.
+    unit = {month: weight * growth ** (month // 12) for month, weight in weights.items()}
+
+    def level(included: Column, units: float) -> Column:
+        total = pounds_or_zero(F.sum(F.when(included, F.col("weighted"))))
+        return F.try_divide(total, F.lit(float(units)))
+
+    yearly = level(F.lit(True), sum(unit[month] * season[month % 12] for month in unit))
+    forecasts = []
+    for ahead in range(12):
+        shared = F.zeroifnull(yearly * season[ahead])
+        same_month = sum(unit[month] for month in unit if month % 12 == ahead)
+        own = F.coalesce(level(F.pmod("offset", F.lit(12)) == ahead, same_month), shared)
+        forecasts.append(shared + _OWN_PATTERN_SHARE * (own - shared))
+    return forecasts
+
+
 def _complete_months(months: DataFrame) -> dict[int, float]:
     """The whole ledger's spend in each fully published month of the history: 60 at most."""
     totals = (
@@ -88,3 +103,16 @@ def _seasonal_factors(history: dict[int, float]) -> list[float]:
         if year_mean > 0:
             ratios[month % 12].append(spend / year_mean)
     return [fmean(seen) if seen else 1.0 for seen in ratios]
+
+
+def _yearly_growth(history: dict[int, float]) -> float:
+    """The factor by which months exceed the year before, shrunk to 1 as far as it may be chance."""
+    changes = [
+        math.log(spend / history[month - 12])
+        for month, spend in history.items()
+        if spend > 0 and history.get(month - 12, 0) > 0
+    ]
+    if len(changes) < 6 or (mean := fmean(changes)) == 0:
+        return 1.0
+    trusted = mean * max(0.0, 1 - variance(changes) / len(changes) / mean**2)
+    return math.exp(max(-_MAX_GROWTH, min(trusted, _MAX_GROWTH)))

@@ -3,6 +3,9 @@
 The best clue to how a line is coded is its supplier, and the suppliers grow with the ledger.
 MLlib's classifiers hold a dense matrix of labels by features in one process. Here the model keeps
 only the pairs of clue and label that occur, stays distributed, and is applied with a join.
+
+A line has *fields*, each an array of text. Ledgers are full of stock phrases, so a field that was
+seen often as a whole counts as one clue, a sharp one. Any other field gives a clue per element.
 """
 
 from dataclasses import dataclass
@@ -17,7 +20,10 @@ from outlay.plans.partitions import spread_by
 from outlay.plans.ranking import top
 from outlay.plans.totals import with_overall
 
-# A clue that moves the label's distribution by less than this many nats, such as the word "ref",
+# The number of examples from which a field of several words is a stock phrase.
+_MIN_PHRASE_LINES = 5
+
+# A clue that moves the label's distribution by less than this many nats, such as "see remittance",
 # is left out of the model. It would hardly change a score, and it occurs with every label.
 _MIN_INFORMATION = 0.1
 
@@ -26,12 +32,12 @@ _SCORE_UNIT = 1e-6
 
 
 def whole_value(value: ColumnOrName) -> Column:
-    """A field that gives its value as one clue."""
+    """A field of one element, the value itself."""
     return F.array(column(value))
 
 
 def words_of(text: ColumnOrName) -> Column:
-    """A field that gives each of its distinct words as a clue. Case and digits are ignored."""
+    """A field of the distinct words in a text. Case, order and digits are ignored."""
     words = F.regexp_extract_all(F.lower(column(text)), F.lit(r"\p{L}+"), 0)
     return F.sort_array(F.array_distinct(words))
 
@@ -41,46 +47,45 @@ class NaiveBayes:
     """``weights`` has ``(clue, label, weight, log_prior)``; ``commonest`` is the fallback label."""
 
     fields: Column
+    stock_phrases: DataFrame
     weights: DataFrame
     commonest: str | None
 
     @classmethod
     def fit(cls, examples: DataFrame, label: str, *fields: Column) -> "NaiveBayes":
-        """Learn the column ``label`` from the fields' clues, in one pass over the examples."""
+        """Learn the column ``label`` from the fields, in one pass over the examples."""
         all_fields = F.array(*fields).alias("fields")
-        cases = materialize(examples.groupBy(all_fields, F.col(label).alias("label")).count())
-        labels = cases.groupBy("label").agg(F.sum("count").alias("lines"))
-        priors = with_overall(labels, total=F.sum("lines"))
-        pairs = materialize(
-            _each_clue(cases, "label", "count")
-            .groupBy("clue", "label")
-            .agg(F.sum("count").alias("n"))
-            .transform(join_on, priors.selectExpr("label", "lines / total AS prior"), ["label"])
+        counts = materialize(
+            _each_field(examples.select(all_fields, F.col(label).alias("label")))
+            .groupBy("field", "elements", "phrase", "label")
+            .agg(F.count("*").alias("n"))
         )
-
-        n, prior = F.col("n"), F.col("prior")
-        informative = (
-            pairs.groupBy("clue")
-            .agg((F.sum(n * F.log(n / prior)) / F.sum(n) - F.log(F.sum(n))).alias("information"))
-            .where(F.col("information") >= _MIN_INFORMATION)
+        stock_phrases = broadcast_if_small(
+            _lines_by(counts.where(F.size("elements") > 1), "phrase")
+            .where(F.col("n") >= _MIN_PHRASE_LINES)
+            .select("phrase", F.lit(True).alias("as_phrase"))
         )
-        # Smoothed by one example spread like the prior. A pair never seen then weighs exactly 0,
-        # and needs no row.
-        weights = join_on(pairs, informative, ["clue"], "semi").select(
-            "clue", "label", F.log1p(n / prior).alias("weight"), F.log(prior).alias("log_prior")
+        # Words are learned from stock phrases too, for the texts in which they turn up anew.
+        clues = _each_clue(
+            counts.withColumn("as_phrase", F.lit(False)).unionByName(
+                join_on(counts, stock_phrases, ["phrase"])
+            )
         )
-        commonest = labels.orderBy(F.desc("lines"), "label").first()
-        return cls(all_fields, broadcast_if_small(weights), commonest.label if commonest else None)
+        labels = _lines_by(counts.where("field = 0"), "label")
+        weights = broadcast_if_small(_weigh(_lines_by(clues, "clue", "label"), labels))
+        commonest = labels.orderBy(F.desc("n"), "label").first()
+        return cls(all_fields, stock_phrases, weights, commonest.label if commonest else None)
 
     def predict(self, lines: DataFrame, output: str) -> DataFrame:
-        """Add the likeliest label as ``output``. Lines with the same clues are scored once."""
+        """Add the likeliest label as ``output``. Lines with the same fields are scored once."""
         case = F.xxhash64(F.col("fields").cast("string"))
         cases = materialize(lines.select("*", self.fields).withColumn("case", case))
         # A case grows into a row per candidate label, to be summed and ranked where it arises.
-        distinct_cases = spread_by(cases.select("case", "fields").distinct(), "case")
+        fields = _each_field(spread_by(cases.select("case", "fields").distinct(), "case"))
+        clues = _each_clue(join_on(fields, self.stock_phrases, ["phrase"], "left"))
         evidence = F.floor(F.col("weight") * F.col("strength") / _SCORE_UNIT)
         scores = (
-            join_on(_each_clue(distinct_cases, "case"), self.weights, ["clue"])
+            join_on(clues, self.weights, ["clue"])
             .groupBy("case", "label")
             .agg((F.max("log_prior") + F.sum(evidence) * _SCORE_UNIT).alias("score"))
         )
@@ -90,12 +95,42 @@ class NaiveBayes:
         )
 
 
-def _each_clue(cases: DataFrame, *keep: str) -> DataFrame:
+def _lines_by(counts: DataFrame, *keys: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(F.sum("n").alias("n"))
+
+
+def _each_field(cases: DataFrame) -> DataFrame:
+    return (
+        cases.select("*", F.posexplode("fields").alias("field", "elements"))
+        .drop("fields")
+        .withColumn("phrase", F.xxhash64("field", "elements"))
+    )
+
+
+def _each_clue(fields: DataFrame) -> DataFrame:
+    joined = F.array(F.array_join("elements", " "))
+    texts = F.when(F.col("as_phrase"), joined).otherwise(F.col("elements"))
     # The words of one text repeat each other's evidence, so together they count for less.
-    strength = (1 / F.sqrt(F.size("values"))).alias("strength")
     return (
-        cases.select(*keep, F.posexplode("fields").alias("field", "values"))
-        .select(*keep, "field", strength, F.explode("values").alias("value"))
-        .where("value != ''")
-        .select(*keep, F.xxhash64("field", "value").alias("clue"), "strength")
+        fields.withColumn("strength", 1 / F.sqrt(F.greatest(F.size(texts), F.lit(1))))
+        .withColumn("text", F.explode(texts))
+        .where("text != ''")
+        .withColumn("clue", F.xxhash64("field", "text"))
+    )
+
+
+def _weigh(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The weights of the informative clues, from the lines ``n`` of each pair and each label."""
+    priors = with_overall(labels, total=F.sum("n")).selectExpr("label", "n / total AS prior")
+    pairs = materialize(join_on(pairs, priors, ["label"]))
+    n, prior = F.col("n"), F.col("prior")
+    informative = (
+        pairs.groupBy("clue")
+        .agg((F.sum(n * F.log(n / prior)) / F.sum(n) - F.log(F.sum(n))).alias("information"))
+        .where(F.col("information") >= _MIN_INFORMATION)
+    )
+    # Smoothed by one example spread like the prior. A pair never seen then weighs exactly 0, and
+    # needs no row.
+    return join_on(pairs, informative, ["clue"], "semi").select(
+        "clue", "label", F.log1p(n / prior).alias("weight"), F.log(prior).alias("log_prior")
     )

@@ -1,8 +1,10 @@
 """From raw text to the clean ledger: type and normalize each line, then drop only full repeats."""
 
 from collections.abc import Mapping, Sequence
-from functools import cache
+from functools import lru_cache
+from typing import NamedTuple
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,12 +38,14 @@ def with_readings(raw: DataFrame) -> DataFrame:
     The reason is ``date``, ``amount`` or ``both``, and null for a sound line. A missing value is
     no fault; blank or garbled text is.
     """
-    return raw.select("*", _readings()).select("*", _reason())
+    rules = _rules(raw.sparkSession.sparkContext)
+    return raw.select("*", rules.readings).select("*", rules.reason)
 
 
 def readable_lines(readings: DataFrame, *keep: str) -> DataFrame:
     """The sound lines of :func:`with_readings`, standardized, followed by the ``keep`` columns."""
-    return readings.where("reason IS NULL").select(*_standard_columns(), *keep)
+    rules = _rules(readings.sparkSession.sparkContext)
+    return readings.where("reason IS NULL").select(*rules.standard_columns, *keep)
 
 
 def standardize(raw: DataFrame, *keep: str, strict: bool = False) -> DataFrame:
@@ -105,7 +109,18 @@ def file_verdicts(raw: DataFrame) -> DataFrame:
     )
 
 
-@cache
+class _Rules(NamedTuple):
+    readings: Column
+    reason: Column
+    standard_columns: tuple[Column, ...]
+
+
+@lru_cache(maxsize=1)
+def _rules(_application: SparkContext) -> _Rules:
+    """The cleaning expressions, built once for each application: that takes many JVM calls."""
+    return _Rules(_readings(), _reason(), _standard_columns())
+
+
 def _readings() -> Column:
     # Catalyst copies a projected expression into every filter that tests it. Emitting the two
     # values from a one-row generator instead has each line parsed once.
@@ -113,7 +128,6 @@ def _readings() -> Column:
     return F.inline(F.array(F.struct(date.alias("read_date"), amount.alias("read_amount"))))
 
 
-@cache
 def _reason() -> Column:
     bad_date = F.col("date_of_payment").isNotNull() & F.col("read_date").isNull()
     bad_amount = F.col("amount").isNotNull() & F.col("read_amount").isNull()
@@ -121,7 +135,6 @@ def _reason() -> Column:
     return reason.alias("reason")
 
 
-@cache
 def _standard_columns() -> tuple[Column, ...]:
     values = {
         "payment_date": F.col("read_date"),

@@ -41,7 +41,7 @@ def approx_amount_quantiles(
     clean: DataFrame,
     by: str = "expense_type",
     percentiles: Sequence[int] = (50, 90, 99),
-    accuracy: int = 10_000,
+    accuracy: int = 2_000,
 ) -> DataFrame:
     """Typical and extreme amounts per category, each off by at most ``1 / accuracy`` in rank."""
     estimates = F.percentile_approx(

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outlay.plans.joins import lookup
 from outlay.sources.csv_files import LATIN_1, decode, is_csv, parse_files
 from outlay.sources.filesystem import list_names, literal_path
 from outlay.sources.large_files import LINES_PER_PIECE, WHOLE_FILE_BYTES, parse_lines
@@ -17,9 +18,10 @@ _log = logging.getLogger(__name__)
 
 
 def source_filename() -> Column:
-    """The name of the file that a row of a file source came from."""
+    """As ``filename``, the name of the file that a row of a file source came from."""
     # Spark percent-encodes the name but leaves plus signs, which decoding would turn into spaces.
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("filename")
 
 
 class DropFolder:
@@ -52,7 +54,7 @@ class DropFolder:
 
     def listing(self) -> DataFrame:
         """``(filename, size_bytes)`` of every file, without reading any."""
-        sizes = self._scan.select(source_filename().alias("filename"), "length")
+        sizes = self._scan.select(source_filename(), "length")
         return self._with_empty_files(sizes).select(
             "filename", F.zeroifnull("length").alias("size_bytes")
         )
@@ -61,7 +63,7 @@ class DropFolder:
         """``(filename, received_at, file_bytes)`` of every file; an empty one has no time."""
         empty = self.listing().where("size_bytes = 0").select("filename", F.lit(None), F.lit(b""))
         return self._scan.select(
-            source_filename().alias("filename"),
+            source_filename(),
             F.col("modificationTime").alias("received_at"),
             F.col("content").alias("file_bytes"),
         ).union(empty)
@@ -74,12 +76,15 @@ class DropFolder:
         is_large = F.col("_metadata.file_size") > self.whole_file_bytes
 
         small_files = self._scan.where(wanted & ~is_large).select(
-            source_filename().alias("filename"), F.col("content").alias("file_bytes")
+            source_filename(), F.col("content").alias("file_bytes")
         )
         pieces = parse_files(small_files, self.encoding)
-        if self._scan.where(wanted & is_large).isEmpty():
+        large_files = self._scan.where(wanted & is_large).select(source_filename())
+        if large_files.isEmpty():
             return pieces
-        return pieces.unionByName(parse_lines(self._lines(wanted & is_large), self.lines_per_piece))
+        # Reading by line lists the folder again. A file that has arrived meanwhile must wait.
+        split = parse_lines(self._lines(wanted & is_large), self.lines_per_piece)
+        return pieces.unionByName(lookup(split, large_files, ["filename"], "semi"))
 
     def _lines(self, wanted: Column) -> DataFrame:
         # The text source passes bytes through undecoded, and numbers a split's lines in order.
@@ -87,7 +92,7 @@ class DropFolder:
             self.spark.read.text(literal_path(self.path), lineSep="\n")
             .where(wanted)
             .select(
-                source_filename().alias("filename"),
+                source_filename(),
                 F.col("_metadata.file_block_start").alias("split"),
                 F.monotonically_increasing_id().alias("line"),
                 decode(F.col("value").cast("binary"), self.encoding).alias("text"),
@@ -95,7 +100,7 @@ class DropFolder:
         )
 
     def _with_empty_files(self, scanned: DataFrame) -> DataFrame:
-        # A scan gives no row for a file of zero bytes; only Spark's file list has it.
+        # A scan gives no row for a file of zero bytes; only the list it was planned from has it.
         names = [unquote(uri.rpartition("/")[2]) for uri in self._scan.inputFiles()]
         listed = self.spark.createDataFrame(pa.table({"filename": pa.array(names, pa.string())}))
         return listed.join(scanned, "filename", "left")

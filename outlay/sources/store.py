@@ -107,6 +107,14 @@ class Store:
         commit = commit or self.commits()[-1]
         return f"{self.root}/commit={commit.name}/table={Table.of(table).name}"
 
+    def table_names(self) -> list[str]:
+        """The tables that the last commit wrote."""
+        return [
+            name.removeprefix("table=")
+            for commit in self.commits()[-1:]
+            for name in list_names(self.spark, f"{self.root}/commit={commit.name}", "table=*")
+        ]
+
     def unused_paths(self) -> list[str]:
         """What replaced and unfinished commits have left. It may be expired between runs."""
         live = {commit.name for commit in self.commits()}
@@ -125,6 +133,14 @@ class Store:
         """Replace all tables, when the block ends, by the ones written in it."""
         return self._change(_REPLACE, progress)
 
+    def compact(self, *partitioned: Table) -> None:
+        """Rewrite many appends as one commit with the same rows, so that reads list less."""
+        commits = self.commits()
+        declared = {table.name: table for table in partitioned}
+        tables = [declared.get(name, name) for name in self.table_names()]
+        with self.replace() as change:
+            change.write_all({table: self.read(table, commits) for table in tables})
+
     @contextmanager
     def _change(self, kind: str, progress: int | None) -> Iterator["Change"]:
         commits = self.commits()

@@ -1,14 +1,14 @@
 """Running a file stream into a store so that every batch takes effect exactly once."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from outlay.session import temporary_settings
 from outlay.sources.filesystem import literal_path
 from outlay.sources.store import Store
 
@@ -48,13 +48,9 @@ class Feed:
         return reader.load(literal_path(str(self.folder)))
 
     def start(
-        self,
-        rows: DataFrame,
-        store: Store,
-        commit_batch: Callable[[DataFrame, int], None],
-        output_mode: str = "append",
+        self, rows: DataFrame, store: Store, commit_batch: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Start passing each batch of ``rows`` to ``commit_batch``, with the progress to record.
+        """Start passing new and updated ``rows`` to ``commit_batch``, with the progress to record.
 
         Spark replays the batch that was running when a stream stopped. If that batch had already
         committed, the store's progress shows it and it is not applied again. The stream's
@@ -72,28 +68,12 @@ class Feed:
         settings = dict(STATE_SETTINGS)
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        with _settings_for_new_stream(rows.sparkSession, settings):
+        # A stream copies the session's settings as it starts.
+        with _starting, temporary_settings(rows.sparkSession, settings):
             return (
-                rows.writeStream.outputMode(output_mode)
+                rows.writeStream.outputMode("update")
                 .foreachBatch(once)
                 .option("checkpointLocation", f"{store.root}/_stream")
                 .trigger(**trigger)
                 .start()
             )
-
-
-@contextmanager
-def _settings_for_new_stream(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts; the session gets its own back after."""
-    with _starting:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)

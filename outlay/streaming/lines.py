@@ -4,6 +4,8 @@ Their results depend on neither the order of the lines nor the batches they come
 too late: it revises the month and the supplier it belongs to.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,10 +15,10 @@ from outlay.jobs.cleaning import CLEAN, QUARANTINE
 from outlay.operators.cleaning import LINE_IDENTITY, standardize, unreadable_lines
 from outlay.operators.duplicates import PAYMENT_KEYS, repeated_groups
 from outlay.operators.kpis import trend_report
-from outlay.operators.spend import spend_by, spend_measures
-from outlay.plans.checkpoints import cached
+from outlay.plans.checkpoints import cached, materialize
+from outlay.plans.joins import lookup
 from outlay.plans.totals import stack
-from outlay.schema import RAW_SCHEMA
+from outlay.schema import CLEAN_COLUMNS, RAW_SCHEMA
 from outlay.sources.keyed_table import KeyedTable
 from outlay.sources.store import Store
 from outlay.streaming.feed import Feed
@@ -26,7 +28,7 @@ def start_clean_ledger(feed: Feed, store: Store) -> StreamingQuery:
     """Append each line to the clean table the first time it comes; quarantine unreadable ones."""
     raw = feed.read(store.spark, RAW_SCHEMA)
     outcomes = stack(
-        _first_copies(raw).select(F.struct("*").alias("clean")),
+        _first_copies(standardize(raw), CLEAN_COLUMNS).select(F.struct("*").alias("clean")),
         unreadable_lines(raw).select(F.struct("*").alias("unreadable")),
     )
 
@@ -40,8 +42,7 @@ def start_clean_ledger(feed: Feed, store: Store) -> StreamingQuery:
 
 def start_monthly_trend(feed: Feed, store: Store) -> StreamingQuery:
     """After each batch, update the stored spend and lines of the months it has added to."""
-    by_month = spend_by(_first_copies(feed.read(store.spark, RAW_SCHEMA)), "payment_month")
-    return feed.start(by_month, store, _months(store).upsert, "update")
+    return _start_totals(feed, _months(store))
 
 
 def monthly_trend(store: Store) -> DataFrame:
@@ -51,26 +52,19 @@ def monthly_trend(store: Store) -> DataFrame:
 
 def start_supplier_totals(feed: Feed, store: Store) -> StreamingQuery:
     """After each batch, upsert the running totals of the suppliers it has added to."""
-    totals = (
-        _first_copies(feed.read(store.spark, RAW_SCHEMA))
-        .groupBy("supplier")
-        .agg(*spend_measures(), F.max("payment_date").alias("last_payment"))
-    )
-    return feed.start(totals, store, _suppliers(store).upsert, "update")
+    return _start_totals(feed, _suppliers(store))
 
 
 def supplier_totals(store: Store) -> DataFrame:
     """Each supplier's lines, spend and latest payment date, from :func:`start_supplier_totals`."""
-    spend = pounds("spend").alias("spend")
-    return _suppliers(store).read().select("supplier", "txns", spend, "last_payment")
+    return _suppliers(store).read().withColumn("spend", pounds("spend"))
 
 
 def start_duplicate_alerts(feed: Feed, store: Store) -> StreamingQuery:
     """Store an alert in the batch that repeats a payment, and update it with each further copy."""
     lines = standardize(feed.read(store.spark, RAW_SCHEMA), "filename")
     files = F.min("filename").alias("first_file"), F.max("filename").alias("last_file")
-    alerts = repeated_groups(lines, PAYMENT_KEYS, *files)
-    return feed.start(alerts, store, _alerts(store).upsert, "update")
+    return feed.start(repeated_groups(lines, PAYMENT_KEYS, *files), store, _alerts(store).upsert)
 
 
 def duplicate_alerts(store: Store) -> DataFrame:
@@ -78,10 +72,46 @@ def duplicate_alerts(store: Store) -> DataFrame:
     return _alerts(store).read()
 
 
-def _first_copies(raw: DataFrame) -> DataFrame:
-    """The stream of clean lines. The state holds a 32-byte digest for each line, not its text."""
+def _first_copies(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each value of ``keys`` once, in the batch that brings it first.
+
+    On a stream, ``dropDuplicates`` shuffles all copies of a line to one task, whereas an aggregate
+    merges them first. It emits the values that a batch has touched, and such a value is new if all
+    its copies so far carry the timestamp of one batch.
+    """
+    return (
+        lines.withColumn("batch", F.current_timestamp())
+        .groupBy(*keys)
+        .agg((F.min("batch") == F.max("batch")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
+def _start_totals(feed: Feed, table: KeyedTable) -> StreamingQuery:
+    """Add each batch's new clean lines to the stored totals of their keys."""
+    store, keys = table.store, table.keys
+    # In the state, a digest stands for the line's text.
     digest = F.unhex(F.sha2(F.to_json(F.struct(*LINE_IDENTITY)), 256))
-    return standardize(raw).withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
+    lines = standardize(feed.read(store.spark, RAW_SCHEMA)).withColumn("digest", digest)
+    new_lines = _first_copies(lines, ["digest", *keys, "amount", "payment_date"]).selectExpr(
+        *keys, "1 AS txns", "amount AS spend", "payment_date AS last_payment"
+    )
+
+    def add_up(figures: DataFrame) -> DataFrame:
+        return figures.groupBy(*keys).agg(
+            F.sum("txns").alias("txns"),
+            F.sum("spend").cast("decimal(38,2)").alias("spend"),
+            F.max("last_payment").alias("last_payment"),
+        )
+
+    def commit_batch(batch: DataFrame, progress: int) -> None:
+        totals = materialize(add_up(batch))
+        if store.commits():
+            totals = add_up(stack(totals, lookup(table.read(), totals.select(*keys), keys, "semi")))
+        table.upsert(totals, progress)
+
+    return feed.start(new_lines, store, commit_batch)
 
 
 def _months(store: Store) -> KeyedTable:
