@@ -1,13 +1,18 @@
-"""Whether every month is there: gaps in the calendar, absent files and lines published late."""
+"""Whether everything was published, and on time: gaps in the calendar, absent files, late lines.
+
+Publisher and month of publication come from file names of the form ``<publisher>_<yyyy-MM>...``.
+"""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.functions.dates import file_month, month_bucket, month_number, parse_date
 from outlay.functions.money import parse_money, percentage, pounds
+from outlay.functions.text import has_text
+from outlay.operators.cleaning import LINE_IDENTITY, standardize
 from outlay.plans.totals import stack, with_overall
 
 
@@ -42,17 +47,11 @@ def period_completeness(
 
 
 def missing_monthly_files(raw: DataFrame, low: float = 0.5) -> DataFrame:
-    """The months in which a publisher sent nothing, or under ``low`` times its median of lines.
-
-    Publisher and month come from file names of the form ``<publisher>_<yyyy-MM>...``.
-    """
+    """The months in which a publisher sent nothing, or under ``low`` times its median of lines."""
     months = (
         raw.groupBy("filename")
         .count()
-        .groupBy(
-            F.substring_index("filename", "_", 1).alias("publisher"),
-            file_month("filename").alias("month"),
-        )
+        .groupBy(_publisher().alias("publisher"), file_month("filename").alias("month"))
         .agg(F.sum("count").alias("rows"))
     )
     return (
@@ -73,6 +72,39 @@ def publication_lag(raw: DataFrame) -> DataFrame:
     )
 
 
+def publisher_quality(raw: DataFrame) -> DataFrame:
+    """Whom to ask for better files: each publisher's lines, and how many have each shortcoming.
+
+    ``bad_rows`` are unreadable. Of the others, ``repeated_rows`` repeat a line of the same
+    publisher, ``incomplete_rows`` lack a date, amount or supplier, and ``late_rows`` came in a
+    later month's file.
+    """
+    raw = raw.withColumns({"publisher": _publisher(), "published": file_month("filename")})
+    sent = raw.groupBy("publisher").agg(
+        F.count_distinct("filename").alias("files"), F.count("*").alias("rows")
+    )
+    is_late = F.col("published") > F.col("payment_month")
+    complete = has_text("supplier") & F.expr("payment_date IS NOT NULL AND amount IS NOT NULL")
+    readable = (
+        standardize(raw, "publisher", "published")
+        .groupBy("publisher", *LINE_IDENTITY)
+        .agg(F.count("*").alias("copies"), F.count_if(is_late).alias("late"))
+        .groupBy("publisher")
+        .agg(
+            F.sum("copies").alias("readable_rows"),
+            F.sum(F.col("copies") - 1).alias("repeated_rows"),
+            F.sum(F.when(~complete, F.col("copies"))).alias("incomplete_rows"),
+            F.sum("late").alias("late_rows"),
+        )
+    )
+    faults = ("rows - readable_rows AS bad_rows", "repeated_rows", "incomplete_rows", "late_rows")
+    return sent.join(readable, "publisher", "left").fillna(0).selectExpr(*sent.columns, *faults)
+
+
+def _publisher() -> Column:
+    return F.substring_index("filename", "_", 1)
+
+
 def _fill_calendar(months: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Add the empty months between those given, and the median ``usual_rows`` of the others.
 

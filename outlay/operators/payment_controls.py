@@ -1,4 +1,4 @@
-"""Single payments that deserve a second look: large, outlying, paid twice or reversed."""
+"""Payments that deserve a second look: large, cut up, outlying, paid twice or reversed."""
 
 from collections.abc import Mapping
 from fractions import Fraction
@@ -18,10 +18,13 @@ from outlay.plans.totals import stack, with_overall
 # The lines of a split payment share these, and together make one transaction.
 TRANSACTION_KEYS = ("payment_date", "supplier", "transaction_number")
 
-# Each size band with the amount in pounds at which it starts; 25,000 is the publication floor.
+# Offices must publish their transactions from this many pounds.
+PUBLICATION_FLOOR = 25_000
+
+# Each size band with the amount in pounds at which it starts.
 SIZE_BANDS = {
     "under_25k": 0.01,
-    "25k_to_100k": 25_000,
+    "25k_to_100k": PUBLICATION_FLOOR,
     "100k_to_1m": 100_000,
     "1m_to_10m": 1_000_000,
     "10m_and_over": 10_000_000,
@@ -72,6 +75,29 @@ def transaction_size_bands(clean: DataFrame, bands: Mapping[str, float] = SIZE_B
     )
 
 
+def threshold_splitting(
+    clean: DataFrame, threshold: float = PUBLICATION_FLOOR, days: int = 7
+) -> DataFrame:
+    """Where a purchase may have been cut up to keep each transaction under ``threshold``.
+
+    One row for each spending area, supplier and day on which that area's smaller transactions with
+    the supplier, over that day and the ``days`` before it, add up to the threshold or more.
+    """
+    buyer_and_seller = ("expense_area", "supplier")
+    lines = clean.where(has_text("supplier") & F.col("payment_date").isNotNull())
+    by_date = Window.partitionBy(*buyer_and_seller).orderBy(F.unix_date("payment_date"))
+    recent = by_date.rangeBetween(-days, 0)
+    return (
+        spend_by(lines, "expense_area", *TRANSACTION_KEYS)
+        .where((F.col("spend") > 0) & (F.col("spend") < exact(threshold)))
+        .groupBy(*buyer_and_seller, "payment_date")
+        .agg(F.count("*").alias("transactions"), F.sum("spend").alias("spend"))
+        .withColumns({name: F.sum(name).over(recent) for name in ("transactions", "spend")})
+        .where(F.col("spend") >= exact(threshold))
+        .withColumn("spend", pounds("spend"))
+    )
+
+
 def amount_outliers(clean: DataFrame, by: str = "expense_type", fence: float = 3) -> DataFrame:
     """Payments more than ``fence`` interquartile ranges above their category's upper quartile."""
     payments = materialize(clean.where("amount > 0").select(by, *_PAYMENT))

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from outlay.functions.dates import MARCH, fiscal_year, month_number
 from outlay.functions.money import exact, millions, percentage, pounds, pounds_or_zero
-from outlay.operators.spend import spend_by
+from outlay.operators.spend import merge_spend, spend_by
+from outlay.plans.checkpoints import materialize
+from outlay.plans.joins import lookup
+from outlay.plans.ranking import top
 from outlay.plans.totals import with_overall
 
 
@@ -19,19 +22,33 @@ def spend_spikes(clean: DataFrame, factor: float = 1.25) -> DataFrame:
     A spike is ``broad`` if the number of lines rises as much, which is a budgeting matter. It is
     ``lumpy`` if a few large payments cause it, which is a matter of approval control.
     """
-    months = spend_by(clean.where("payment_date IS NOT NULL"), "payment_month").drop("priced_txns")
+    months = spend_by(clean.where("payment_date IS NOT NULL"), "payment_month")
+    return _with_kind(months, factor).select(
+        "payment_month", millions("spend").alias("spend_m"), "txns", "kind"
+    )
 
-    def peaks(measure: str) -> Column:
-        return F.col(measure) * 2 >= F.col(f"middle_{measure}") * exact(factor)
 
-    kind = F.when(peaks("spend") & peaks("txns"), "broad").when(peaks("spend"), "lumpy")
-    return with_overall(
-        months, middle_spend=_twice_median("spend"), middle_txns=_twice_median("txns")
-    ).select(
+def spike_contributors(clean: DataFrame, factor: float = 1.25, n: int = 5) -> DataFrame:
+    """For each spike, the ``n`` recipients paid most above their mean of all the other months."""
+    sums = materialize(
+        spend_by(clean.where("payment_date IS NOT NULL"), "payment_month", "supplier")
+    )
+    months = _with_kind(sums.groupBy("payment_month").agg(*merge_spend()), factor)
+    spikes = months.where("kind != 'normal'").select("payment_month", "kind", "months")
+    elsewhere = F.sum("spend").over(Window.partitionBy("supplier")) - F.col("spend")
+    other_months = F.col("months") - 1
+    # The excess times the number of other months ranks alike, and is exact.
+    scaled_excess = F.col("spend") * other_months.cast("decimal(6,0)") - F.col("elsewhere")
+    paid = lookup(sums.withColumn("elsewhere", elsewhere), spikes, ["payment_month"], "inner")
+    order = [scaled_excess.desc(), F.asc_nulls_last("supplier")]
+    return top(paid.where(scaled_excess > 0), order, n, per=["payment_month"]).select(
         "payment_month",
-        millions("spend").alias("spend_m"),
+        "kind",
+        "position",
+        "supplier",
         "txns",
-        kind.otherwise("normal").alias("kind"),
+        pounds("spend").alias("spend"),
+        (pounds(scaled_excess) / other_months).alias("excess_spend"),
     )
 
 
@@ -73,6 +90,21 @@ def year_over_year(clean: DataFrame, by: str = "expense_area") -> DataFrame:
     )
 
 
+def _with_kind(months: DataFrame, factor: float) -> DataFrame:
+    """Add each month's ``kind``, and the number of ``months`` that it was compared among."""
+
+    def peaks(measure: str) -> Column:
+        return F.col(measure) * 2 >= F.col(f"middle_{measure}") * exact(factor)
+
+    kind = F.when(peaks("spend") & peaks("txns"), "broad").when(peaks("spend"), "lumpy")
+    return with_overall(
+        months.select("payment_month", "spend", "txns"),
+        months=F.count("*"),
+        middle_spend=_twice_median("spend"),
+        middle_txns=_twice_median("txns"),
+    ).withColumn("kind", kind.otherwise("normal"))
+
+
 def _twice_median(measure: str) -> Column:
     """The sum of the two middle values. Unlike Spark's median, it keeps decimals exact."""
     values, n = F.sort_array(F.collect_list(measure)), F.count(measure)

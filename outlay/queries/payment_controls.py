@@ -55,6 +55,24 @@ SELECT
 FROM transactions GROUP BY band"""
 
 
+def threshold_splitting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which transactions under the publication floor together reach it."""
+    return payment_controls.threshold_splitting(clean(spark, data_dir))
+
+
+THRESHOLD_SPLITTING_SQL = f"""{STAGES_SQL},
+small AS (
+    SELECT expense_area, supplier, payment_date, transaction_number, sum(amount) AS paid
+    FROM clean WHERE supplier <> '' GROUP BY ALL HAVING paid > 0 AND paid < 25000
+)
+SELECT day.*, count(*) AS transactions, sum(paid)::DOUBLE AS spend
+FROM (SELECT DISTINCT expense_area, supplier, payment_date FROM small) AS day JOIN small
+    ON small.expense_area IS NOT DISTINCT FROM day.expense_area
+    AND small.supplier = day.supplier
+    AND day.payment_date - small.payment_date BETWEEN 0 AND 7
+GROUP BY ALL HAVING sum(paid) >= 25000"""
+
+
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines far above the usual amounts of their expense type, with its quartiles."""
     return payment_controls.amount_outliers(clean(spark, data_dir))

@@ -241,3 +241,27 @@ SELECT
     sum(read_amount)::DOUBLE AS spend,
     100 * count(*) / (SELECT count(*) FROM readings) AS share_pct
 FROM readings GROUP BY lag_months"""
+
+
+def publisher_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each publisher's unreadable, repeated, incomplete and late lines."""
+    return completeness.publisher_quality(raw(spark, data_dir))
+
+
+PUBLISHER_QUALITY_SQL = f"""{STAGES_SQL},
+sent AS (SELECT split_part(filename, '_', 1) AS publisher, * FROM readings),
+kept AS (SELECT split_part(filename, '_', 1) AS publisher, * FROM with_origin),
+repeats AS (
+    SELECT * EXCLUDE (filename) FROM kept EXCEPT ALL SELECT DISTINCT * EXCLUDE (filename) FROM kept
+)
+SELECT
+    publisher,
+    count(DISTINCT filename) AS files,
+    count(*) AS rows,
+    count(*) FILTER (NOT sound) AS bad_rows,
+    (SELECT count(*) FROM repeats WHERE repeats.publisher = lines.publisher) AS repeated_rows,
+    count(*) FILTER (
+        sound AND (read_date IS NULL OR read_amount IS NULL OR coalesce(trim(supplier), '') = '')
+    ) AS incomplete_rows,
+    count(*) FILTER (sound AND {_FILE_MONTH_SQL} > read_date) AS late_rows
+FROM (SELECT *, NOT (bad_date OR bad_amount) AS sound FROM sent) AS lines GROUP BY publisher"""

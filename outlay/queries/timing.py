@@ -24,6 +24,31 @@ FROM (
 )"""
 
 
+def spike_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five recipients that did most to make each peak month a peak."""
+    return timing.spike_contributors(clean(spark, data_dir))
+
+
+SPIKE_CONTRIBUTORS_SQL = f"""{STAGES_SQL},
+months AS ({SPEND_SPIKES_SQL}),
+recipients AS (
+    SELECT payment_month, supplier, count(*) AS txns, sum(amount) AS paid,
+        (sum(paid) OVER (PARTITION BY supplier) - paid) / (SELECT count(*) - 1 FROM months) AS usual
+    FROM clean WHERE payment_month IS NOT NULL GROUP BY payment_month, supplier
+)
+SELECT
+    payment_month,
+    kind,
+    row_number() OVER (PARTITION BY payment_month ORDER BY paid - usual DESC, supplier)::INT
+        AS position,
+    supplier,
+    recipients.txns,
+    paid::DOUBLE AS spend,
+    paid - usual AS excess_spend
+FROM recipients JOIN months USING (payment_month)
+WHERE kind <> 'normal' AND paid > usual QUALIFY position <= 5"""
+
+
 def year_end_surge(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each spending area pays out in March than in its other months."""
     return timing.year_end_surge(clean(spark, data_dir))

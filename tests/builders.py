@@ -17,6 +17,13 @@ from pyspark.sql.types import StructType
 from outlay.schema import CLEAN_SCHEMA, DELIVERY_SCHEMA, RAW_SCHEMA
 from outlay.sources.filesystem import create_empty_file
 
+# Settings that plan small data as large data is planned: in many tasks, with nothing broadcast.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.outlay.broadcastLimitBytes": "-1",
+}
+
 RAW_LINE = {
     "filename": "north_2024-01.csv",
     "date_of_payment": "15/01/2024",

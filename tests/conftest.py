@@ -1,11 +1,13 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, Phase, settings
 
-from outlay.session import build_session
+from outlay.session import build_session, temporary_settings
 from outlay.sources.store import Store
+from tests.builders import LIKE_A_CLUSTER
 from tests.made_up_data import write_awkward_folder, write_folder
 
 # Each example is a list of many values and costs a Spark job, so there are few and no shrinking.
@@ -27,6 +29,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -39,31 +42,13 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    before = {}
-
-    def change(changes: dict):
-        for key, value in changes.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(temporary_settings(spark, values))
 
 
 @pytest.fixture
 def like_a_cluster(configure):
-    """Plan small data as large data is planned: in many partitions, with nothing broadcast."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.outlay.broadcastLimitBytes": "-1",
-        }
-    )
+    configure(LIKE_A_CLUSTER)
 
 
 @pytest.fixture

@@ -8,7 +8,7 @@ from outlay.cli import main
 from tests.builders import write_files
 
 JANUARY = {"2024-01.csv": b'Date of Payment,Supplier,Amount\n9/1/2024,Caf\xe9,"\xa32,500,000"\n'}
-FEBRUARY = {"2024-02.csv": b"Supplier,Date of Payment,Amount\nBolt,1/2/2024,500000\n"}
+FEBRUARY = {"2024-02.csv": b"Supplier,Ref. No,Amount\nBolt,7,500000\nBolt,8,n/a\n"}
 
 
 @pytest.fixture
@@ -36,7 +36,8 @@ def test_the_steps_can_be_run_as_files_arrive(outlay, tmp_path):
     outlay("load", write_files(tmp_path / "in", JANUARY), raw)
     outlay("clean", raw, clean)
     assert "Loaded 1 new" in outlay("load", write_files(tmp_path / "in", FEBRUARY), raw)
-    outlay("merge", raw, clean)
+    assert outlay("clean", raw, clean) == outlay("clean", raw, clean)
+    assert outlay("show", clean) == "Tables: clean, control_totals, quarantine\n"
     assert "BOLT" in outlay("show", clean, "clean")
     assert "1500000.0" in outlay("kpis", clean, tmp_path / "kpis")
     assert len(extract_text(outlay("export", clean, tmp_path / "extract", "--single-file"))) == 2
@@ -48,3 +49,10 @@ def test_queries_are_listed_and_run_by_name(spark, outlay, awkward_dir, tmp_path
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10
     with pytest.raises(SystemExit):
         outlay("query", "no_such_query", awkward_dir)
+
+
+def test_a_wrong_path_is_reported_in_one_line(outlay, tmp_path):
+    with pytest.raises(SystemExit, match="^outlay: .*Path does not exist.*missing"):
+        outlay("run", tmp_path / "missing", tmp_path / "out")
+    with pytest.raises(SystemExit, match="^outlay: Nothing has been committed"):
+        outlay("kpis", tmp_path / "missing", tmp_path / "out")

@@ -107,6 +107,14 @@ def test_large_files_are_split_among_tasks_without_cutting_a_record(spark, confi
     assert bag(header_layouts(pieces), "layout", "files") == Counter([("a|b|c", 2), ("c|b|a", 1)])
 
 
+def test_a_file_that_arrives_after_the_listing_is_left_for_the_next_load(spark, tmp_path):
+    content = csv_bytes([list(ABC), *random_records(20)])
+    folder = DropFolder(spark, write_files(tmp_path / "in", {"a.csv": content}), whole_file_bytes=9)
+    assert rows(folder.listing()) == [("a.csv", len(content))]
+    write_files(tmp_path / "in", {"large.csv": content, "small.csv": b"a\n1\n"})
+    assert bag(align_columns(folder.parse(), ABC), "filename") == {("a.csv",): 20}
+
+
 def test_a_large_archived_file_is_split_even_after_a_stray_quote(spark):
     records = [[str(number), "x", "y"] for number in range(300)]
     content = b'a,b,c\n0,5" pipe,z\n' + csv_bytes(records)

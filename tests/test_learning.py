@@ -122,6 +122,13 @@ def test_the_forecast_keeps_the_march_surge_and_skips_an_unpublished_month(spark
     assert forecasts == pytest.approx([100, 100, 300] + [100] * 9, rel=0.01)
 
 
+def test_the_forecast_continues_steady_growth(spark):
+    spend = {2021: 10_000, 2022: 10_500, 2023: 11_025}
+    lines = [(date(year, month, 9), spend[year]) for year in spend for month in range(1, 13)]
+    result = forecast_monthly_spend(clean_ledger(spark, "payment_date amount", lines), SPLIT)
+    assert rows(result, "forecast_spend") == [(pytest.approx(11_576.25),)] * 12
+
+
 def test_later_lines_never_change_a_forecast(spark, awkward_dir):
     clean = stages.clean(spark, awkward_dir)
     ledgers = clean, clean.where(F.col("payment_date") < SPLIT)

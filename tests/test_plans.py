@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from outlay.plans.checkpoints import shared_folder
 from outlay.plans.components import connected_components
 from outlay.plans.concurrency import run_together
-from outlay.plans.joins import BROADCAST_LIMIT_SETTING, lookup
+from outlay.plans.joins import BROADCAST_LIMIT_SETTING, join_on, lookup
 from outlay.plans.partitions import cluster_by
 from outlay.plans.quantiles import exact_quantiles
 from outlay.plans.ranking import numbered, running_totals, top
@@ -57,16 +57,18 @@ def test_a_lookup_broadcasts_only_a_table_that_measures_small(spark, configure,
     assert bag(result) == Counter([("a", 1, "A"), (None, 2, "none"), ("", 3, None), ("a", 4, "A")])
 
 
-def test_a_large_lookup_splits_a_hot_key_among_tasks(spark, like_a_cluster, configure):
+@pytest.mark.parametrize("join, how", [(lookup, "left"), (lookup, "semi"), (join_on, "inner")])
+def test_a_large_join_splits_a_hot_key_among_tasks(spark, like_a_cluster, configure, join, how):
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.shuffle.partitions": 32,
         }
     )
     lines = spark.range(60_000, numPartitions=12).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
-    result = lookup(lines, spark.range(60_000).selectExpr("id AS key", "-id AS label"), ["key"])
+    result = join(lines, lines.groupBy("key").count(), ["key"], how)
     assert "skew=true" in final_plan(result)
     assert largest_task_share(result) < 0.1
 

@@ -1,5 +1,7 @@
 """Every exact query against the SQL that states its result, on realistic, awkward and no data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from outlay.cli import query_catalog
@@ -16,6 +18,8 @@ from outlay.queries import (
     suppliers,
     timing,
 )
+from outlay.session import temporary_settings
+from tests.builders import LIKE_A_CLUSTER
 from tests.comparison import assert_matches_sql
 
 STATEMENTS = {
@@ -37,6 +41,7 @@ STATEMENTS = {
     profiling.period_completeness: profiling.PERIOD_COMPLETENESS_SQL,
     profiling.missing_monthly_files: profiling.MISSING_MONTHLY_FILES_SQL,
     profiling.publication_lag: profiling.PUBLICATION_LAG_SQL,
+    profiling.publisher_quality: profiling.PUBLISHER_QUALITY_SQL,
     cleaning.standardize_ledger: cleaning.STANDARDIZED_LINES_SQL,
     cleaning.clean_ledger: cleaning.CLEAN_LINES_SQL,
     cleaning.quarantine_bad_lines: cleaning.UNREADABLE_LINES_SQL,
@@ -68,10 +73,12 @@ STATEMENTS = {
     concentration.vendor_dependence: concentration.VENDOR_DEPENDENCE_SQL,
     concentration.supplier_pareto: concentration.SUPPLIER_PARETO_SQL,
     timing.spend_spikes: timing.SPEND_SPIKES_SQL,
+    timing.spike_contributors: timing.SPIKE_CONTRIBUTORS_SQL,
     timing.year_end_surge: timing.YEAR_END_SURGE_SQL,
     timing.year_over_year: timing.YEAR_OVER_YEAR_SQL,
     payment_controls.big_ticket_payments: payment_controls.BIG_TICKET_PAYMENTS_SQL,
     payment_controls.transaction_size_bands: payment_controls.TRANSACTION_SIZE_BANDS_SQL,
+    payment_controls.threshold_splitting: payment_controls.THRESHOLD_SPLITTING_SQL,
     payment_controls.amount_outliers: payment_controls.AMOUNT_OUTLIERS_SQL,
     payment_controls.repeat_payments: payment_controls.REPEAT_PAYMENTS_SQL,
     payment_controls.match_credits: payment_controls.CREDIT_MATCHES_SQL,
@@ -98,29 +105,31 @@ ORDERED = {
     kpis.expense_tiers,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-
-
-def check(spark, query, data_dir):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir, query in ORDERED)
+# Each data folder with the session settings under which it is queried.
+CASES = {
+    "sample_dir": {},
+    "awkward_dir": LIKE_A_CLUSTER | {"spark.sql.session.timeZone": "Pacific/Kiritimati"},
+    "empty_dir": {},
+}
 
 
-@each_query
-def test_on_the_sample_ledger(spark, sample_dir, query):
-    check(spark, query, sample_dir)
+@pytest.fixture(scope="module", params=CASES)
+def comparisons(request, spark):
+    """The selected queries' comparisons on one folder, with several running at a time."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = [t.callspec.params for t in request.session.items if "comparisons" in t.fixturenames]
+    selected = [case["query"] for case in cases if case["comparisons"] == request.param]
 
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir, query in ORDERED)
 
-@each_query
-def test_on_awkward_data_in_another_kind_of_session(
-    spark, awkward_dir, like_a_cluster, configure, query
-):
-    configure({"spark.sql.session.timeZone": "Pacific/Kiritimati"})
-    check(spark, query, awkward_dir)
+    with temporary_settings(spark, CASES[request.param]), ThreadPoolExecutor(6) as pool:
+        yield {query: pool.submit(compare, query) for query in selected}
 
 
-@each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    check(spark, query, empty_dir)
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_the_query_matches_its_statement(comparisons, query):
+    comparisons[query].result()
 
 
 def test_only_estimates_and_models_have_no_statement():

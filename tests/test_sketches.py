@@ -50,6 +50,14 @@ def test_amount_quantiles(spark, data_dir):
     assert not amounts
 
 
+def test_quantiles_of_a_large_group_merged_from_many_tasks(spark):
+    n = 1_000_003
+    amounts = spark.range(n, numPartitions=100).selectExpr(f"id * 7919 % {n} + 1 amount", "1 kind")
+    ((_, txns, *quantiles),) = rows(sketches.approx_amount_quantiles(amounts, by="kind"))
+    assert txns == n
+    assert quantiles == pytest.approx([0.5 * n, 0.9 * n, 0.99 * n], abs=0.001 * n)
+
+
 def check_frequent(result, lines):
     exact = Counter(lines.select("supplier").toArrow()["supplier"].drop_null().to_pylist())
     found, total = dict(rows(result)), exact.total()

@@ -60,13 +60,17 @@ def test_only_a_declared_table_can_be_read_before_a_commit(store):
         store.read("a")
 
 
-def test_a_partitioned_table_spans_commits_under_any_folder_name(spark, tmp_path):
+def test_a_partitioned_table_spans_commits_and_survives_compaction(spark, tmp_path):
     store = Store(spark, tmp_path / "run=1" / "100% [draft] {a,b}")
     parts = Table("parts", StructType().add("key", "long").add("n", "long"), partition_column="key")
     for lines in ([(1, 1), (None, 2)], [], [(1, 3)]):
-        with store.append() as change:
-            change.write(parts, table(spark, parts.schema, lines))
-    assert bag(store.read(parts)) == Counter([(1, 1), (None, 2), (1, 3)])
+        with store.append(progress=7) as change:
+            change.write_all({parts: table(spark, parts.schema, lines), "log": spark.range(1)})
+    for commits in (3, 1):
+        assert bag(store.read(parts)) == Counter([(1, 1), (None, 2), (1, 3)])
+        assert store.read("log").count() == 3
+        assert (len(store.commits()), store.progress()) == (commits, 7)
+        store.compact(parts)
 
 
 def test_a_keyed_table_follows_upserts_and_deletes_through_folding(spark, store):

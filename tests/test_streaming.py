@@ -26,14 +26,13 @@ from tests.builders import (
 )
 
 
-@pytest.fixture(params=[False, True], ids=["stopped before a commit", "stopped after a commit"])
-def run_interrupted(request):
-    def run(start, *arguments):
-        with stopped_at_commit(2, after=request.param):
-            start(*arguments).awaitTermination()
+def run_interrupted(start, *arguments):
+    """Stop a stream before its second batch commits, again just after it has, then finish."""
+    with stopped_at_commit(2):
         start(*arguments).awaitTermination()
-
-    return run
+    with stopped_at_commit(1, after=True):
+        start(*arguments).awaitTermination()
+    start(*arguments).awaitTermination()
 
 
 @pytest.fixture(scope="module")
@@ -48,30 +47,40 @@ def feed(raw, tmp_path_factory):
     return Feed(folder, files_per_batch=1, state_partitions=2)
 
 
-def test_each_clean_line_is_appended_once(raw, feed, store, run_interrupted):
+def test_each_clean_line_is_appended_once(raw, feed, store):
     run_interrupted(lines.start_clean_ledger, feed, store)
     assert bag(store.read(CLEAN)) == bag(clean_lines(raw))
     assert bag(store.read(QUARANTINE)) == bag(unreadable_lines(raw))
 
 
-def test_the_trend_ends_as_the_batch_report(raw, feed, store, run_interrupted):
+def test_the_trend_ends_as_the_batch_report(raw, feed, store):
     run_interrupted(lines.start_monthly_trend, feed, store)
     assert rows(lines.monthly_trend(store)) == rows(kpis.monthly_trend(clean_lines(raw)))
 
 
-def test_supplier_totals_end_as_the_batch_sums(raw, feed, store, run_interrupted):
+def test_supplier_totals_end_as_the_batch_sums(raw, feed, store):
     run_interrupted(lines.start_supplier_totals, feed, store)
     figures = F.count("*"), F.sum("amount").cast("double"), F.max("payment_date")
     expected = clean_lines(raw).groupBy("supplier").agg(*figures)
     assert bag(lines.supplier_totals(store)) == bag(expected)
 
 
-def test_alerts_end_as_the_duplicate_candidates(raw, feed, store, run_interrupted):
+def test_alerts_end_as_the_duplicate_candidates(raw, feed, store):
     run_interrupted(lines.start_duplicate_alerts, feed, store)
     expected = duplicate_candidates(standardize(raw), limit=None)
     assert bag(lines.duplicate_alerts(store), *expected.columns) == bag(expected)
 
 
+def test_copies_of_one_line_are_merged_before_they_are_shuffled(spark, store, tmp_path, capsys):
+    feed = Feed(str(tmp_path / "feed"), state_partitions=2)
+    raw_ledger(spark, [{}] * 5000).write.parquet(feed.folder)
+    stream = lines.start_supplier_totals(feed, store)
+    stream.awaitTermination()
+    stream.explain()
+    assert "partial_min" in capsys.readouterr().out.split("Exchange")[-1]
+    assert rows(lines.supplier_totals(store)) == [("ACME LTD", 1, 100, date(2024, 1, 15))]
+
+
 def test_a_watching_stream_alerts_with_the_second_copy(spark, store, tmp_path):
     feed = Feed(write_files(tmp_path / "feed", {}), interval="100 milliseconds", state_partitions=2)
     settings = spark.conf.getAll
@@ -86,7 +95,7 @@ def test_a_watching_stream_alerts_with_the_second_copy(spark, store, tmp_path):
         stream.stop()
 
 
-def test_files_are_ingested_once_whatever_their_layout(spark, store, tmp_path, run_interrupted):
+def test_files_are_ingested_once_whatever_their_layout(spark, store, tmp_path):
     # Broken on purpose: made up for the test.
     first = {"a.csv": b"Amount\n5\nn/a\n1,2\n", "b +1%.csv": b"Supplier\nAcme", "c.txt": b"a\n1"}
     feed = Feed(write_files(tmp_path / "in", first), files_per_batch=1)
@@ -103,7 +112,7 @@ def test_files_are_ingested_once_whatever_their_layout(spark, store, tmp_path, r
     assert rows(store.read(MALFORMED), "filename", "fields") == [("a.csv", ["1", "2"])]
 
 
-def test_a_late_notice_does_not_undo_a_newer_one(spark, store, tmp_path, run_interrupted):
+def test_a_late_notice_does_not_undo_a_newer_one(spark, store, tmp_path):
     ledger = VersionedLedger(store)
     ledger.initialize(raw_ledger(spark, [{"filename": name} for name in "abc"]))
     feed, lines_path = Feed(str(tmp_path / "notices"), files_per_batch=1), str(tmp_path / "lines")
