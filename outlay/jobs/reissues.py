@@ -4,21 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from outlay.functions.dates import month_bucket, parse_date
-from outlay.functions.money import parse_money, pounds
+from outlay.functions.dates import month_bucket
+from outlay.functions.money import pounds
 from outlay.jobs.cleaning import QUARANTINE
-from outlay.operators.cleaning import clean_lines, unreadable_lines
+from outlay.operators.cleaning import deduplicate, readable_lines, with_readings
 from outlay.operators.reissues import latest_versions
 from outlay.plans.checkpoints import materialize
 from outlay.plans.joins import lookup
 from outlay.plans.totals import stack
-from outlay.schema import CLEAN_SCHEMA, DELIVERY_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from outlay.schema import DELIVERY_SCHEMA, MONEY, RAW_COLUMNS, RAW_SCHEMA
 from outlay.sources.store import Change, Commit, Store, Table
 
-VERSIONS = "versions"
+VERSIONS = Table("versions", DELIVERY_SCHEMA)
+
+# Lines are stored with their readings, so that no later job has to parse them again.
 LINES = Table(
     "lines",
-    StructType([*RAW_SCHEMA, DELIVERY_SCHEMA["delivery_id"], CLEAN_SCHEMA["payment_month"]]),
+    StructType([*RAW_SCHEMA])
+    .add("delivery_id", "long")
+    .add("read_date", "date")
+    .add("read_amount", MONEY)
+    .add("reason", "string")
+    .add("payment_month", "date"),
     partition_column="payment_month",
 )
 
@@ -39,11 +46,8 @@ class VersionedLedger:
         if self.store.commits():
             return
         first_published = raw.withColumn("delivery_id", F.lit(None).cast("long"))
-        no_versions = raw.limit(0).select(
-            *[F.lit(None).cast(field.dataType).alias(field.name) for field in DELIVERY_SCHEMA]
-        )
         with self.store.replace() as change:
-            self._write(change, first_published, no_versions)
+            _write(change, first_published, versions=self.store.read(VERSIONS))
 
     def apply(
         self, deliveries: DataFrame, delivery_lines: DataFrame, progress: int | None = None
@@ -53,25 +57,23 @@ class VersionedLedger:
         Older and repeated notices change nothing, so they may come in any order, and twice.
         """
         known = self.store.read(VERSIONS)
-        newest = latest_versions(known.unionByName(deliveries.select(*DELIVERY_SCHEMA.names)))
+        newest = latest_versions(known.unionByName(deliveries.to(DELIVERY_SCHEMA)))
         accepted = materialize(newest.join(known, "delivery_id", "left_anti"))
         lines = lookup(delivery_lines, accepted.drop("received_at"), ["delivery_id"], "inner")
         with self.store.append(progress) as change:
-            self._write(change, lines, accepted)
+            _write(change, lines, accepted)
 
     def lines(self, commits: list[Commit] | None = None) -> DataFrame:
-        """The raw lines in force, with ``payment_month``, and ``delivery_id`` if reissued."""
-        commits = commits or self.store.commits()
-        return self._in_force(self.store.read(LINES, commits), commits)
+        """The lines in force, now or as of ``commits``. Only reissued ones have a delivery id."""
+        return self._in_force(LINES, commits or self.store.commits())
 
     def clean(self) -> DataFrame:
         """The current clean ledger."""
-        return clean_lines(self.lines())
+        return deduplicate(readable_lines(self.lines()))
 
     def quarantine(self) -> DataFrame:
         """The unreadable lines of the versions in force."""
-        commits = self.store.commits()
-        return self._in_force(self.store.read(QUARANTINE, commits), commits)
+        return self._in_force(QUARANTINE, self.store.commits())
 
     def files(self) -> DataFrame:
         """Each file's version in force, with that version's lines and readable spend."""
@@ -79,7 +81,7 @@ class VersionedLedger:
         filled = (
             self.lines(commits)
             .groupBy("filename", "delivery_id")
-            .agg(F.count("*").alias("rows"), F.sum(parse_money("amount")).alias("spend"))
+            .agg(F.count("*").alias("rows"), F.sum("read_amount").alias("spend"))
         )
         return (
             stack(filled, latest_versions(self.store.read(VERSIONS, commits)))
@@ -89,26 +91,21 @@ class VersionedLedger:
 
     def compact(self) -> None:
         """Rewrite the ledger without its superseded lines. What it reads as does not change."""
-        versions = latest_versions(self.store.read(VERSIONS))
         with self.store.replace() as change:
-            change.write_all(
-                {LINES: self.lines(), VERSIONS: versions, QUARANTINE: self.quarantine()}
-            )
+            _write(change, self.lines(), latest_versions(self.store.read(VERSIONS)))
 
-    def _in_force(self, lines: DataFrame, commits: list[Commit]) -> DataFrame:
+    def _in_force(self, table: Table | str, commits: list[Commit]) -> DataFrame:
         versions = latest_versions(self.store.read(VERSIONS, commits))
         current = versions.selectExpr("filename", "delivery_id AS in_force")
-        tagged = lookup(lines, current, ["filename"])
+        tagged = lookup(self.store.read(table, commits), current, ["filename"])
         return tagged.where("delivery_id <=> in_force").drop("in_force")
 
-    @staticmethod
-    def _write(change: Change, lines: DataFrame, versions: DataFrame) -> None:
-        lines = lines.select(*RAW_COLUMNS, "delivery_id")
-        month = month_bucket(parse_date("date_of_payment"))
-        change.write_all(
-            {
-                LINES: lines.withColumn("payment_month", month),
-                VERSIONS: versions,
-                QUARANTINE: unreadable_lines(lines),
-            }
-        )
+
+def _write(change: Change, lines: DataFrame, versions: DataFrame) -> None:
+    tagged_raw = [*RAW_COLUMNS, "delivery_id"]
+    readings = with_readings(lines.select(*tagged_raw))
+    change.write_all(
+        {LINES: readings.withColumn("payment_month", month_bucket("read_date")), VERSIONS: versions}
+    )
+    unreadable = change.read(LINES).where("reason IS NOT NULL")
+    change.write(QUARANTINE, unreadable.select(*tagged_raw, "reason"))

@@ -7,7 +7,7 @@ from outlay.functions.money import pounds
 from outlay.functions.text import normalize_name
 from outlay.jobs.cleaning import in_months_of
 from outlay.jobs.reissues import LINES, VERSIONS, VersionedLedger
-from outlay.operators.cleaning import clean_lines
+from outlay.operators.cleaning import deduplicate, readable_lines
 from outlay.operators.spend import spend_by
 from outlay.plans.joins import broadcast_if_small, join_on, lookup
 from outlay.plans.totals import stack
@@ -74,8 +74,9 @@ def _with_group(stored_lines: DataFrame) -> DataFrame:
     return stored_lines.withColumn("supplier", normalize_name("supplier"))
 
 
-def _summarize(raw: DataFrame) -> DataFrame:
-    return spend_by(clean_lines(raw), *GROUP).select(*GROUP, "txns", "spend")
+def _summarize(stored_lines: DataFrame) -> DataFrame:
+    clean = deduplicate(readable_lines(stored_lines))
+    return spend_by(clean, *GROUP).select(*GROUP, "txns", "spend")
 
 
 def _differences(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:

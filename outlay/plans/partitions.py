@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outlay.functions.columns import column
-
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with, before small ones are merged."""
@@ -19,7 +17,6 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
 
 def cluster_by(rows: DataFrame, key: str) -> DataFrame:
     """Bring each key's rows together for writing few files, but split a large key among tasks."""
-    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-        return rows.hint("rebalance", key)
-    # Rebalancing needs adaptive execution, which stateful streams run without.
-    return rows.repartitionByRange(key, F.xxhash64(*map(column, rows.columns)))
+    # Cutting by the task that a row comes from parts even rows that are equal in every column.
+    origin = F.spark_partition_id()
+    return rows.withColumn("_origin", origin).repartitionByRange(key, "_origin").drop("_origin")

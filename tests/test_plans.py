@@ -130,9 +130,8 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert all(component in nodes for component, nodes in members.items())
 
 
-def test_clustering_splits_a_large_key_without_adaptive_execution(spark, configure):
-    configure({"spark.sql.adaptive.enabled": "false"})
-    lines = spark.range(4000).selectExpr("if(id < 3000, 0, id % 5) AS key", "id")
+def test_clustering_splits_a_large_key_even_of_equal_rows(spark, like_a_cluster):
+    lines = spark.range(4000, numPartitions=20).selectExpr("if(id % 4 > 0, 0, id % 5) AS key")
     assert largest_task_share(cluster_by(lines, "key")) < 0.3
 
 
