@@ -26,16 +26,16 @@ def with_computed(
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns for a slice of ``source`` values.
 
-    ``source`` holds texts or arrays and no nulls. A slice is never empty, and holds about
-    ``slice_length`` bytes or elements unless one value is longer.
+    ``source`` holds texts, arrays or structs that begin with one, and no nulls. A slice is never
+    empty, and holds about ``slice_length`` bytes or elements unless one value is longer.
     """
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_schema(fields))
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for values in _slices(batch, slice_length):
-                columns = zip(compute(values), arrow_fields, strict=True)
+            for start, end in _bounds(batch, slice_length):
+                columns = zip(compute(batch[start:end]), arrow_fields, strict=True)
                 arrays = [pa.array(column, field.type) for column, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 
@@ -58,26 +58,35 @@ def once_per_worker(spark: SparkSession, build: Callable, data: Any) -> Callable
     return built
 
 
-def adjacent_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
-    """The runs of rows that agree on the integer columns ``keys``, one run in memory at a time."""
-    pending, pending_key = [], None
+def bounded_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that hold a few megabytes of ``column`` and are never empty."""
+    for batch in batches:
+        for start, end in _bounds(batch[column], _SLICE_LENGTH):
+            yield batch[start:end]
+
+
+def adjacent_groups(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[dict[str, list]]:
+    """The runs of rows that agree on ``keys``, as lists by column name. There must be no nulls."""
+    group: dict[str, list] = {}
     for batch in filter(len, batches):
-        values = np.column_stack([batch[key].to_numpy() for key in keys])
-        changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
-        for start, end in pairwise([0, *changes.tolist(), len(batch)]):
-            key = values[start].tolist()
-            if pending and key != pending_key:
-                yield pa.Table.from_batches(pending)
-                pending = []
-            pending.append(batch.slice(start, end - start))
-            pending_key = key
-    if pending:
-        yield pa.Table.from_batches(pending)
-
-
-def _slices(values: pa.Array, length: int) -> Iterator[pa.Array]:
+        arrays = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.column_names}
+        changes = np.any([arrays[key][1:] != arrays[key][:-1] for key in keys], axis=0)
+        columns = {name: array.tolist() for name, array in arrays.items()}
+        for start, end in pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]):
+            if group and any(group[key][0] != columns[key][start] for key in keys):
+                yield group
+                group = {}
+            for name, values in columns.items():
+                group.setdefault(name, []).extend(values[start:end])
+    if group:
+        yield group
+
+
+def _bounds(values: pa.Array, length: int) -> Iterator[tuple[int, int]]:
+    if pa.types.is_struct(values.type):
+        values = values.field(0)
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     reached = np.cumsum(measure(values).to_numpy()) // length
-    starts = np.flatnonzero(np.diff(reached, prepend=-1))
-    for start, end in pairwise([*starts.tolist(), len(values)]):
-        yield values.slice(start, end - start)
+    return pairwise([*np.flatnonzero(np.diff(reached, prepend=-1)).tolist(), len(values)])

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SUMS_PER_STEP = 256
+_CHARACTERS_PER_PAGE = 1024
 
 
 def text_or_empty() -> Column:
@@ -73,6 +74,24 @@ def runs(values: Column, key: Callable[[Column], Column]) -> Column:
     return let(values, cut)
 
 
+def substrings(text: Column, spans: Column) -> Column:
+    """The text of each span ``(start, end)``, in code points from 0 and without the end.
+
+    Finding an offset in UTF-8 means walking to it, so the text is first cut into short pages.
+    """
+
+    def read(pages: Column, span: Column) -> Column:
+        first, last = ((span[at] / _CHARACTERS_PER_PAGE).cast("int") for at in ("start", "end"))
+        nearby = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+        offset = span["start"] % _CHARACTERS_PER_PAGE
+        return F.substr(nearby, offset + 1, span["end"] - span["start"])
+
+    return let(
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHARACTERS_PER_PAGE}}}+"), 0),
+        lambda pages: F.transform(spans, lambda span: read(pages, span)),
+    )
+
+
 def computed_once(value: Column) -> Column:
     """``value`` as a column that the optimizer will not copy into later filters and lambdas."""
     return F.explode(F.array(value))

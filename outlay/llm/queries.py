@@ -9,12 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlay.llm import byte_bpe
+from outlay.llm.decontamination import benchmark_matches
 from outlay.llm.expressions import text_bytes
 from outlay.llm.language import identify_language, learn_dictionaries
 from outlay.llm.merging import tokenizer_file
+from outlay.llm.near_duplicates import near_duplicate_groups
 from outlay.llm.quality import score_quality, train_quality_model
+from outlay.llm.repeated_passages import remove_repeated_passages
 from outlay.llm.sampling import held_out
+from outlay.llm.secrets import PATTERN_KINDS, find_secrets, labelled_tokens, train_token_model
 from outlay.llm.token_counts import count_tokens
+from outlay.plans.joins import join_on
 from outlay.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -22,6 +27,27 @@ BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_LENGTH = 2048
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and how much of the closest."""
+    documents = read_table(spark, data_dir, "documents")
+    leaks = (
+        benchmark_matches(documents, read_table(spark, data_dir, "benchmark"))
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n_items"), F.max("similarity").alias("similarity"))
+    )
+    return join_on(documents.select("doc_id"), leaks, ["doc_id"], "left").select(
+        "doc_id",
+        F.col("n_items").isNotNull().alias("contaminated"),
+        F.zeroifnull("n_items").alias("n_items"),
+        F.zeroifnull("similarity").alias("similarity"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from the documents that are not held out."""
     documents = read_table(spark, data_dir, "documents")
@@ -31,6 +57,37 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in passages of 200 bytes that occur again."""
+    n_bytes = F.length(text_bytes()).cast("long")
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        _sha256(F.col("kept_bytes")).alias("kept_sha256"),
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those the patterns find, and all spans."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    documents = read_table(spark, data_dir, "documents")
+    return find_secrets(documents, train_token_model(labelled_tokens(documents))).select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS],
+        _sha256(listed(of_kind(*PATTERN_KINDS))).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it overflows a model's context."""
     documents = read_table(spark, data_dir, "documents")
