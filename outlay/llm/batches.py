@@ -22,19 +22,18 @@ def with_computed(
     source: Column,
     compute: Callable[[pa.Array], Sequence[Any]],
     schema: str,
-    slice_length: int = _SLICE_LENGTH,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns for a slice of ``source`` values.
 
     ``source`` holds texts, arrays or structs that begin with one, and no nulls. A slice is never
-    empty, and holds about ``slice_length`` bytes or elements unless one value is longer.
+    empty, and holds a few million bytes or elements unless one value is longer.
     """
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_schema(fields))
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for start, end in _bounds(batch, slice_length):
+            for start, end in slice_bounds(batch, _SLICE_LENGTH):
                 columns = zip(compute(batch[start:end]), arrow_fields, strict=True)
                 arrays = [pa.array(column, field.type) for column, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
@@ -61,7 +60,7 @@ def once_per_worker(spark: SparkSession, build: Callable, data: Any) -> Callable
 def bounded_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that hold a few megabytes of ``column`` and are never empty."""
     for batch in batches:
-        for start, end in _bounds(batch[column], _SLICE_LENGTH):
+        for start, end in slice_bounds(batch[column], _SLICE_LENGTH):
             yield batch[start:end]
 
 
@@ -84,7 +83,8 @@ def adjacent_groups(
         yield group
 
 
-def _bounds(values: pa.Array, length: int) -> Iterator[tuple[int, int]]:
+def slice_bounds(values: pa.Array, length: int) -> Iterator[tuple[int, int]]:
+    """Ranges of ``values`` that hold about ``length`` bytes or array elements each."""
     if pa.types.is_struct(values.type):
         values = values.field(0)
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length

@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding as SQL, run by an in-process DuckDB inside each task."""
 
 import base64
-from itertools import chain, filterfalse, pairwise
+from itertools import batched, chain, filterfalse, pairwise
 from pathlib import Path
 
 import duckdb
@@ -11,7 +11,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outlay.llm.batches import once_per_worker, with_computed
+from outlay.llm.batches import once_per_worker, slice_bounds, with_computed
 from outlay.llm.expressions import text_or_empty
 from outlay.llm.merging import apply_merges, distinct_chunks, trim_cache
 
@@ -56,7 +56,8 @@ GROUP BY text
 
 # The recursion visits all of a word's rows for every merge, which is quadratic in its length.
 _LONGEST_SQL_WORD = 512
-_TOKENS_PER_QUERY = 1 << 19
+_TOKENS_PER_QUERY = 1 << 18
+_WORDS_PER_QUERY = 30_000
 _DATABASE_SETTINGS = {"threads": 1, "temp_directory": "", "autoinstall_known_extensions": False}
 
 
@@ -85,9 +86,20 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """
     decoder = once_per_worker(encoded.sparkSession, Decoder, ranks)
     token_ids = F.coalesce(F.col("token_ids"), F.array()).cast("array<int>")
-    return with_computed(
-        encoded, token_ids, lambda ids: [decoder().decode(ids)], "decoded binary", _TOKENS_PER_QUERY
-    )
+    return with_computed(encoded, token_ids, lambda ids: [decoder().decode(ids)], "decoded binary")
+
+
+def round_trip(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker to a task instead of two."""
+    coders = once_per_worker(documents.sparkSession, lambda of: (Encoder(of), Decoder(of)), ranks)
+
+    def there_and_back(texts: pa.Array) -> tuple:
+        encoder, decoder = coders()
+        token_ids = encoder.encode(texts)
+        return token_ids, decoder.decode(token_ids)
+
+    schema = "token_ids array<int>, decoded binary"
+    return with_computed(documents, text_or_empty(), there_and_back, schema)
 
 
 class Encoder:
@@ -134,8 +146,8 @@ class Encoder:
                 ids[word] = self._merge_long_word(spelled)
             else:
                 unmerged[word] = spelled
-        if unmerged:
-            ids.update(zip(unmerged, self._merge_words(list(unmerged.values()))))
+        for words in batched(unmerged, _WORDS_PER_QUERY):
+            ids.update(zip(words, self._merge_words([unmerged[word] for word in words])))
         for chunk, words in zip(chunks, chunk_words):
             self._chunk_ids[chunk] = b"".join(map(ids.__getitem__, words))
 
@@ -174,6 +186,10 @@ class Decoder:
 
     def decode(self, token_ids: pa.ListArray) -> list[bytes | None]:
         """The bytes of each array of ids, or None if an id is not in the vocabulary."""
+        slices = slice_bounds(token_ids, _TOKENS_PER_QUERY)
+        return [text for start, end in slices for text in self._decode_slice(token_ids[start:end])]
+
+    def _decode_slice(self, token_ids: pa.ListArray) -> list[bytes | None]:
         lengths = token_ids.value_lengths().to_numpy()
         rows = {
             "text": np.repeat(np.arange(len(lengths), dtype=np.int32), lengths),

@@ -104,8 +104,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that those ids decode to."""
     ranks = byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks)
-    return byte_bpe.decode(encoded, ranks).select(
+    return byte_bpe.round_trip(read_table(spark, data_dir, "documents"), ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _sha256(F.concat_ws(",", F.col("token_ids").cast("array<string>"))).alias("ids_sha256"),
