@@ -62,7 +62,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, token_ids, n_tokens, round_trip_ok)`` for each row; a null text has no tokens."""
     ranks = byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS))
     text = F.coalesce("text", F.lit("")).cast("binary")
-    return byte_bpe.decode(byte_bpe.encode(docs.select("doc_id", "text"), ranks), ranks).select(
+    return byte_bpe.round_trip(docs.select("doc_id", "text"), ranks).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
