@@ -10,7 +10,7 @@ _L2_PENALTY = 1.0
 class Forest(NamedTuple):
     """Complete binary trees, one to a row: the children of node n are 2n + 1 and 2n + 2.
 
-    A case goes right where its value of ``features[tree, node]`` exceeds ``thresholds[tree, node]``.
+    A case goes right if its value of ``features[tree, node]`` exceeds ``thresholds[tree, node]``.
     A node that was not worth splitting has an infinite threshold.
     """
 

@@ -70,7 +70,8 @@ def audit_conversations(parts: DataFrame) -> DataFrame:
     ``turns_sha256`` covers each turn's role and text, each followed by a line feed. A digest runs
     over its bytes in order, so this step, unlike formatting, holds a conversation in one row.
     """
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    end = F.lit("\n")
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], end, turn["text"], end))
     read = parts.withColumn("turns", computed_once(read_turns(F.col("formatted")))).select(
         "conv_id",
         F.size("turns").alias("n_turns"),

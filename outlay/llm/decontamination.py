@@ -30,7 +30,7 @@ def benchmark_matches(
     min_item_words: int = 7,
     index_rows_per_pass: int = 2_000_000,
 ) -> DataFrame:
-    """``(doc_id, item_id, similarity)`` for each item of ``benchmark(item_id, text)`` in a document.
+    """``(doc_id, item_id, similarity)`` for each ``benchmark(item_id, text)`` row in a document.
 
     Words are runs of letters and digits, in lower case. An item's window size is the largest of
     3, 7, 15 and 31 words that it fills. Every window of a document within Hamming distance
@@ -74,8 +74,10 @@ def _words() -> Column:
 
 def _shingles(words: Column) -> Column:
     def all_shingles(bound: Column) -> Column:
-        starts = indices(F.size(bound) - SHINGLE_WORDS + 1)
-        return F.transform(starts, lambda at: F.array_join(F.slice(bound, at + 1, SHINGLE_WORDS), " "))
+        return F.transform(
+            indices(F.size(bound) - SHINGLE_WORDS + 1),
+            lambda at: F.array_join(F.slice(bound, at + 1, SHINGLE_WORDS), " "),
+        )
 
     return F.array_distinct(let(words, all_shingles))
 
@@ -146,5 +148,6 @@ def _shingle_weights(items: DataFrame) -> DataFrame:
     """Inverse item frequencies, in whole thousandths so that their sums are exact."""
     shingles = items.select("item", F.explode(_shingles(F.col("words"))).alias("shingle"))
     rarity = F.ceil(1000 * F.log1p(items.count() / F.count("*")))
-    weighted = join_on(shingles, shingles.groupBy("shingle").agg(rarity.alias("weight")), ["shingle"])
+    weights = shingles.groupBy("shingle").agg(rarity.alias("weight"))
+    weighted = join_on(shingles, weights, ["shingle"])
     return weighted.join(weighted.groupBy("item").agg(F.sum("weight").alias("item_weight")), "item")

@@ -94,6 +94,6 @@ def _fewest_matches(hashes: int, threshold: Fraction, risk: float) -> int:
     Under a uniform prior, m matches in n hashes give a Beta(m + 1, n - m + 1) posterior. Its mass
     above t is the probability of at most m successes in n + 1 trials of probability t.
     """
-    trials = hashes + 1
-    terms = (comb(trials, m) * threshold**m * (1 - threshold) ** (trials - m) for m in range(trials))
+    trials, failure = hashes + 1, 1 - threshold
+    terms = (comb(trials, m) * threshold**m * failure ** (trials - m) for m in range(trials))
     return next((m for m, mass in enumerate(accumulate(terms)) if mass >= risk), hashes)

@@ -76,9 +76,9 @@ def drop_near_duplicates(documents: DataFrame, scheme: MinHashScheme | None = No
 
     Of rows that share the kept id, the one with the first text stays. Rows without an id all stay.
     """
-    kept = near_duplicate_groups(documents, scheme).where("kept").groupBy("doc_id").count()
+    groups = near_duplicate_groups(documents, scheme).where("kept")
+    kept = staged(groups.groupBy("doc_id").agg((F.count("doc_id") > 1).alias("repeats")))
     rows = documents.select(F.struct("*").alias("row"), "doc_id")
-    kept = staged(kept.select("doc_id", F.expr("count > 1 AND doc_id IS NOT NULL").alias("repeats")))
     single, repeated = (
         lookup(rows, kept.where(which).select("doc_id"), ["doc_id"], "left_semi")
         for which in ("NOT repeats", "repeats")

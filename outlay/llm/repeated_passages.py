@@ -154,7 +154,7 @@ def _compare_in_bucket(
         return
     bucket = pa.concat_batches(batches)
     at = bucket["at"].to_numpy()
-    suffixes, leads = (bucket[of].to_numpy(zero_copy_only=False).tolist() for of in ("suffix", "lead"))
+    suffixes, leads = (np.array(bucket[name]).tolist() for name in ("suffix", "lead"))
     repeated, at_boundary = compare_bucket(suffixes, leads, window)
     rows = (repeated.farthest >= 0).nonzero()[0]
     starts, ends = (at - repeated.farthest)[rows], (at - repeated.nearest + window)[rows]

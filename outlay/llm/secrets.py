@@ -22,6 +22,7 @@ from outlay.llm.expressions import (
     text_or_empty,
 )
 from outlay.llm.sampling import sample_documents
+from outlay.plans.partitions import spread_by
 
 PATTERN_KINDS = ("assign", "access", "hex")
 MODEL_KIND = "random"
@@ -47,9 +48,13 @@ def labelled_tokens(documents: DataFrame, sample_size: int = 500) -> DataFrame:
     The ordinary ones are words of at most ``sample_size`` documents, joined as names in code are.
     The random ones are digests of those, written as keys usually are.
     """
+
+    def triples(words: Column) -> Column:
+        return F.transform(indices(F.size(words), 3), lambda at: F.slice(words, at + 1, 3))
+
     words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit("[a-z]+"), 0)
-    triples = let(words, lambda all: F.transform(indices(F.size(all), 3), lambda at: F.slice(all, at + 1, 3)))
-    phrases = sample_documents(documents, sample_size).select(F.explode(triples).alias("words"))
+    sample = sample_documents(documents, sample_size)
+    phrases = spread_by(sample, "doc_id").select(F.explode(let(words, triples)).alias("words"))
 
     capitalized = F.replace(F.initcap(F.array_join("words", " ")), F.lit(" "))
     number = F.pmod(F.hash("words"), F.lit(3000)).cast("string")
@@ -115,7 +120,7 @@ def find_secrets(documents: DataFrame, model: Sequence[int], min_ratio: float =
 
     - ``assign``: a name such as ``password`` or ``api_key`` given a value of 12 or more characters;
     - ``access``: an access key id; ``hex``: 16 or more lower-case hexadecimal digits;
-    - ``random``: a token of 16 or more characters whose ratio under ``model`` reaches ``min_ratio``.
+    - ``random``: a token of 16 or more characters to which ``model`` gives ``min_ratio`` or more.
 
     Null and empty texts have no spans. Texts of any length are scanned whole.
     """
@@ -133,18 +138,16 @@ def find_secrets(documents: DataFrame, model: Sequence[int], min_ratio: float =
         )
         return F.sort_array(F.flatten(F.array_compact(found)))
 
-    kinds = F.lit([*PATTERN_KINDS, MODEL_KIND])
-    secrets = F.transform(
-        let(text_or_empty(), scan),
-        lambda span: F.struct(
-            kinds[span["kind"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
-        ),
-    )
+    def named(span: Column) -> Column:
+        kind = F.lit([*PATTERN_KINDS, MODEL_KIND])[span["kind"]]
+        return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+
+    secrets = F.transform(let(text_or_empty(), scan), named)
     return documents.withColumn("secrets", computed_once(secrets))
 
 
 def redact(text: Column, secrets: Column, placeholder: str = "[SECRET]") -> Column:
-    """``text`` with one placeholder for each run of spans that overlap or touch. Null stays null."""
+    """``text`` with one placeholder for each run of spans that overlap or touch, or null."""
     bounds = F.zip_with(
         F.array_prepend(F.sort_array(secrets["end"]), 0),
         F.array_append(F.sort_array(secrets["start"]), F.length(text)),

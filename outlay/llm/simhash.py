@@ -57,7 +57,7 @@ def block_keys(
 
 
 def _count_bits(terms: dict[str, str], first: int, size: int) -> list[str]:
-    """Add the SQL terms that count the set bits of ``size`` hashes; name the digits, low to high."""
+    """Add SQL terms that count the set bits of ``size`` hashes; name the digits, lowest first."""
     if size == 1:
         terms[f"hash_{first}"] = f"coalesce(get(hashes, at + {first}), 0)"
         return [f"hash_{first}"]

@@ -49,8 +49,9 @@ def test_reading_back_restores_every_turn_however_hostile(spark):
 
     expected = {}
     for conv_id in {turn[0] for turn in turns}:
-        own = [(n is None, n or 0, role or "", text or "") for c, n, role, text in turns if c == conv_id]
-        said = [turn[2:] for turn in sorted(own)]
+        own = [turn[1:] for turn in turns if turn[0] == conv_id]
+        ordered = sorted((n is None, n or 0, role or "", text or "") for n, role, text in own)
+        said = [turn[2:] for turn in ordered]
         transcript = "".join(f"{role}\n{text}\n" for role, text in said)
         loss = "".join(text for role, text in said if role == "assistant")
         expected[conv_id] = (len(said), digest(transcript), len(loss), digest(loss))

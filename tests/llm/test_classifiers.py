@@ -31,7 +31,7 @@ def test_unseen_texts_get_their_language(spark, dictionaries):
     assert all(0.01 <= row.score <= 1 and not row.rejected for row in result)
 
 
-def test_narrow_margins_are_rejected_and_texts_without_letters_are_undetermined(spark, dictionaries):
+def test_narrow_margins_are_rejected_and_letterless_texts_undetermined(spark, dictionaries):
     texts = [None, "", "12 + 34 🎉", "12 + 34 🎉", "ひらがなだけのぶんしょう"]
     rows = documents(spark, texts, ids=[None] * 5).withColumn("score", F.lit("mine"))
     result = identify_language(rows, dictionaries).select("lang_pred", "score", "rejected")

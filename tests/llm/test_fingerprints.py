@@ -5,6 +5,7 @@ from statistics import mean
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from outlay.llm.expressions import computed_once
 from outlay.llm.fingerprints import as_hex, fingerprint_documents, likeness, order_minhash
 from tests.builders import table
 from tests.llm.corpus import ODD_TEXTS, documents, edited, plan_of, prose, words
@@ -35,7 +36,7 @@ def brute_force_tuples(text):
 
 def likenesses(spark, pairs, **settings):
     rows = table(spark, "a string, b string", pairs).repartition(1)
-    both = rows.select(*[F.explode(F.array(order_minhash(rows[c], **settings))).alias(c) for c in "ab"])
+    both = rows.select([computed_once(order_minhash(rows[c], **settings)).alias(c) for c in "ab"])
     return [row[0] for row in both.select(likeness(both.a, both.b)).collect()]
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from outlay.llm.secrets import find_secrets, labelled_tokens, redact, train_token_model
-from tests.builders import table
+from tests.builders import bag, table
 from tests.llm.corpus import ODD_TEXTS, column_by_id, documents, plan_of, prose, words
 
 # Every key and password in this file is made up for the test.
@@ -16,7 +16,11 @@ FRAGMENTS = [
     *("0123456789ab", "deadbeef", "MADEUP12", "ZZZZZZ", "x.y/z+", "f"),
 ]
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
-RULES = [("assign", ASSIGNMENT, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+RULES = [
+    ("assign", ASSIGNMENT, 2, 12),
+    ("access", "AKIA[A-Z0-9]+", 0, 18),
+    ("hex", "[0-9a-f]+", 0, 16),
+]
 
 
 def pattern_spans(text):
@@ -78,4 +82,4 @@ def test_redaction_merges_overlapping_spans_and_leaves_the_rest(spark, model):
     }
     rows = documents(spark, [*cases, *cases], ids=[None] * 12).withColumn("secrets", F.lit("mine"))
     redacted = find_secrets(rows, model).select("text", redact(F.col("text"), F.col("secrets")))
-    assert sorted(map(tuple, redacted.collect()), key=repr) == sorted([*cases.items()] * 2, key=repr)
+    assert bag(redacted) == dict.fromkeys(cases.items(), 2)
