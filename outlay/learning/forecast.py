@@ -6,8 +6,10 @@ its year-end surge, are therefore taken from the whole ledger. Months are number
 """
 
 import math
+from collections import defaultdict
 from datetime import date
-from statistics import fmean, median, variance
+from statistics import fmean, median
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,45 +19,60 @@ from outlay.functions.money import pounds, pounds_or_zero
 from outlay.operators.spend import spend_by
 from outlay.plans.checkpoints import materialize
 
-# Each year counts this much of the one after it. Years before the fifth would hardly count.
+# Each year counts this much of the one after it.
 _YEARLY_DECAY = 0.25
-_MONTHS_OF_HISTORY = 60
 
 # The part of a forecast that comes from the category's own spend in that month of earlier years.
 _OWN_PATTERN_SHARE = 0.3
 
-# A month with under this part of the median lines was not fully published, and teaches nothing.
-_COMPLETE_MONTH = 0.5
 
-# A larger yearly change in log spend means that publishers joined or left, which will not recur.
-_MAX_GROWTH = 0.1
+class _Month(NamedTuple):
+    """The whole ledger's spend in a past month, and how far, up to 1, it looks fully published."""
 
+    spend: float
+    trust: float
 
-def forecast_monthly_spend(clean: DataFrame, start: date, by: str = "supplier_type") -> DataFrame:
+
+def forecast_monthly_spend(
+    clean: DataFrame,
+    start: date,
+    by: str = "supplier_type",
+    complete_share: float = 0.5,
+    max_growth: float = 0.1,
+) -> DataFrame:
     """Forecast the twelve months from that of ``start``, beside the spend recorded for them.
 
-    Only lines from before that month are learned from; a category without any has no forecast.
+    Every line from before that month is learned from; a category without any has no forecast. A
+    month with under ``complete_share`` of the lines that the same calendar month has in other
+    years was not fully published, and counts the less the thinner it is. A yearly change in log
+    spend beyond ``max_growth`` means that publishers joined or left, and is not carried forward.
     """
     first_month, offset = F.lit(start.replace(day=1)), F.col("offset")
     lines = clean.dropna(subset=["payment_date", "amount"])
     months_after_start = month_number("payment_month") - month_number(first_month)
     months = materialize(spend_by(lines, by, months_after_start.alias("offset")))
 
-    history = _complete_months(months)
-    weights = {month: _YEARLY_DECAY ** (-1 - month // 12) for month in history}
-    weight_list = F.lit([weights.get(month, 0.0) for month in range(-_MONTHS_OF_HISTORY, 0)])
-    # As decimals, the weighted sums do not depend on the order in which rows are added.
-    weight = F.get(weight_list, offset + _MONTHS_OF_HISTORY).cast("decimal(9,8)")
+    history = _history(months, complete_share)
+    latest_year = max(history, default=0) // 12
+    ages = {month: latest_year - month // 12 for month in history}
+    weights = {month: history[month].trust * _YEARLY_DECAY ** ages[month] for month in history}
+    # What each past month would have contributed at a forecast level of one pound.
+    shrink = _YEARLY_DECAY / (growth := _yearly_growth(history, max_growth))
+    units = {month: history[month].trust * shrink ** ages[month] / growth for month in history}
+
+    listed = ",".join(str(weights.get(-1 - n, 0.0)) for n in range(-min(history, default=-1)))
+    weight = F.get(F.split(F.lit(listed), ",").cast("array<double>"), -1 - offset)
     year = [
         F.struct(
             F.add_months(first_month, ahead).alias("payment_month"),
             forecast.alias("forecast_spend"),
             pounds_or_zero(F.sum(F.when(offset == ahead, F.col("spend")))).alias("actual_spend"),
         )
-        for ahead, forecast in enumerate(_forecasts(history, weights))
+        for ahead, forecast in enumerate(_forecasts(units, _seasonal_factors(history)))
     ]
+    # As decimals, the weighted sums do not depend on the order in which rows are added.
     return (
-        months.withColumn("weighted", F.col("spend") * weight)
+        months.withColumn("weighted", (pounds("spend") * weight).cast("decimal(38,12)"))
         .groupBy(by)
         .agg(F.min(offset).alias("earliest"), F.array(*year).alias("year"))
         .where("earliest < 0")
@@ -63,56 +80,60 @@ def forecast_monthly_spend(clean: DataFrame, start: date, by: str = "supplier_ty
     )
 
 
-def _forecasts(history: dict[int, float], weights: dict[int, float]) -> list[Column]:
+def _forecasts(units: dict[int, float], season: list[float]) -> list[Column]:
     """Twelve aggregates over a category's ``weighted`` monthly spend."""
-    season, growth = _seasonal_factors(history), _yearly_growth(history)
-    # What each past month would have contributed at a forecast level of one pound.
-    unit = {month: weight * growth ** (month // 12) for month, weight in weights.items()}
 
-    def level(included: Column, units: float) -> Column:
+    def level(included: Column, expected: float) -> Column:
         total = pounds_or_zero(F.sum(F.when(included, F.col("weighted"))))
-        return F.try_divide(total, F.lit(float(units)))
+        return F.try_divide(total, F.lit(float(expected)))
 
-    yearly = level(F.lit(True), sum(unit[month] * season[month % 12] for month in unit))
+    yearly = level(F.lit(True), sum(units[month] * season[month % 12] for month in units))
     forecasts = []
     for ahead in range(12):
         shared = F.zeroifnull(yearly * season[ahead])
-        same_month = sum(unit[month] for month in unit if month % 12 == ahead)
+        same_month = sum(units[month] for month in units if month % 12 == ahead)
         own = F.coalesce(level(F.pmod("offset", F.lit(12)) == ahead, same_month), shared)
         forecasts.append(shared + _OWN_PATTERN_SHARE * (own - shared))
     return forecasts
 
 
-def _complete_months(months: DataFrame) -> dict[int, float]:
-    """The whole ledger's spend in each fully published month of the history: 60 at most."""
-    totals = (
-        months.where(F.col("offset").between(-_MONTHS_OF_HISTORY, -1))
+def _history(months: DataFrame, complete_share: float) -> dict[int, _Month]:
+    """Every past month that has a line. The calendar bounds their number."""
+    totals = sorted(
+        months.where("offset < 0")
         .groupBy("offset")
         .agg(pounds(F.sum("spend")).alias("spend"), F.sum("txns").alias("txns"))
         .collect()
     )
-    enough = _COMPLETE_MONTH * median(row.txns for row in totals) if totals else 0
-    return {row.offset: row.spend for row in sorted(totals) if row.txns >= enough}
+    history = {}
+    for calendar_month in range(12):
+        same_month = [row for row in totals if row.offset % 12 == calendar_month]
+        for row in same_month:
+            usual = median([other.txns for other in same_month if other is not row] or [row.txns])
+            history[row.offset] = _Month(row.spend, min(1, row.txns / usual / complete_share) ** 2)
+    return history
 
 
-def _seasonal_factors(history: dict[int, float]) -> list[float]:
+def _seasonal_factors(history: dict[int, _Month]) -> list[float]:
     """For each of the twelve months, its usual spend against the mean month of its year."""
-    ratios: list[list[float]] = [[] for _ in range(12)]
-    for month, spend in history.items():
-        year_mean = fmean(other for m, other in history.items() if m // 12 == month // 12)
-        if year_mean > 0:
-            ratios[month % 12].append(spend / year_mean)
-    return [fmean(seen) if seen else 1.0 for seen in ratios]
+    years, ratios = defaultdict(list), defaultdict(list)
+    for month, figures in history.items():
+        years[month // 12].append(figures)
+    for month, (spend, trust) in history.items():
+        if (year_mean := fmean(*zip(*years[month // 12]))) > 0:
+            # A year of which little is known says little about any of its months.
+            ratios[month % 12].append((spend / year_mean, trust * len(years[month // 12])))
+    return [fmean(*zip(*ratios[month])) if ratios[month] else 1.0 for month in range(12)]
 
 
-def _yearly_growth(history: dict[int, float]) -> float:
+def _yearly_growth(history: dict[int, _Month], max_growth: float) -> float:
     """The factor by which months exceed the year before, shrunk to 1 as far as it may be chance."""
-    changes = [
-        math.log(spend / history[month - 12])
-        for month, spend in history.items()
-        if spend > 0 and history.get(month - 12, 0) > 0
-    ]
-    if len(changes) < 6 or (mean := fmean(changes)) == 0:
+    pairs = [(now, history.get(month - 12)) for month, now in history.items()]
+    pairs = [(now, before) for now, before in pairs if before and min(now.spend, before.spend) > 0]
+    changes = [math.log(now.spend / before.spend) for now, before in pairs]
+    trusts = [now.trust * before.trust for now, before in pairs]
+    if sum(trusts) < 6 or (mean := fmean(changes, trusts)) == 0:
         return 1.0
-    trusted = mean * max(0.0, 1 - variance(changes) / len(changes) / mean**2)
-    return math.exp(max(-_MAX_GROWTH, min(trusted, _MAX_GROWTH)))
+    doubt = fmean([(change - mean) ** 2 for change in changes], trusts) / (sum(trusts) - 1)
+    trusted = mean * max(0.0, 1 - doubt / mean**2)
+    return math.exp(max(-max_growth, min(trusted, max_growth)))

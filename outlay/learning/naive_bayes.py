@@ -20,13 +20,6 @@ from outlay.plans.partitions import spread_by
 from outlay.plans.ranking import top
 from outlay.plans.totals import with_overall
 
-# The number of examples from which a field of several words is a stock phrase.
-_MIN_PHRASE_LINES = 5
-
-# A clue that moves the label's distribution by less than this many nats, such as "see remittance",
-# is left out of the model. It would hardly change a score, and it occurs with every label.
-_MIN_INFORMATION = 0.1
-
 # Scores are summed as whole millionths, so that near ties fall the same way in every run.
 _SCORE_UNIT = 1e-6
 
@@ -52,8 +45,20 @@ class NaiveBayes:
     commonest: str | None
 
     @classmethod
-    def fit(cls, examples: DataFrame, label: str, *fields: Column) -> "NaiveBayes":
-        """Learn the column ``label`` from the fields, in one pass over the examples."""
+    def fit(
+        cls,
+        examples: DataFrame,
+        label: str,
+        *fields: Column,
+        min_phrase_lines: int = 5,
+        min_information: float = 0.1,
+    ) -> "NaiveBayes":
+        """Learn the column ``label`` from the fields, in one pass over the examples.
+
+        A field of several words is a stock phrase from ``min_phrase_lines`` examples on. A clue
+        that moves the label's distribution by less than ``min_information`` nats, such as "see
+        remittance", gets no weight: it would hardly change a score, and occurs with every label.
+        """
         all_fields = F.array(*fields).alias("fields")
         counts = materialize(
             _each_field(examples.select(all_fields, F.col(label).alias("label")))
@@ -62,7 +67,7 @@ class NaiveBayes:
         )
         stock_phrases = broadcast_if_small(
             _lines_by(counts.where(F.size("elements") > 1), "phrase")
-            .where(F.col("n") >= _MIN_PHRASE_LINES)
+            .where(F.col("n") >= min_phrase_lines)
             .select("phrase", F.lit(True).alias("as_phrase"))
         )
         # Words are learned from stock phrases too, for the texts in which they turn up anew.
@@ -72,13 +77,14 @@ class NaiveBayes:
             )
         )
         labels = _lines_by(counts.where("field = 0"), "label")
-        weights = broadcast_if_small(_weigh(_lines_by(clues, "clue", "label"), labels))
+        pairs = _lines_by(clues, "clue", "label")
+        weights = broadcast_if_small(_weigh(pairs, labels, min_information))
         commonest = labels.orderBy(F.desc("n"), "label").first()
         return cls(all_fields, stock_phrases, weights, commonest.label if commonest else None)
 
     def predict(self, lines: DataFrame, output: str) -> DataFrame:
         """Add the likeliest label as ``output``. Lines with the same fields are scored once."""
-        case = F.xxhash64(F.col("fields").cast("string"))
+        case = F.unhex(F.md5(F.to_json("fields")))
         cases = materialize(lines.select("*", self.fields).withColumn("case", case))
         # A case grows into a row per candidate label, to be summed and ranked where it arises.
         fields = _each_field(spread_by(cases.select("case", "fields").distinct(), "case"))
@@ -119,7 +125,7 @@ def _each_clue(fields: DataFrame) -> DataFrame:
     )
 
 
-def _weigh(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+def _weigh(pairs: DataFrame, labels: DataFrame, min_information: float) -> DataFrame:
     """The weights of the informative clues, from the lines ``n`` of each pair and each label."""
     priors = with_overall(labels, total=F.sum("n")).selectExpr("label", "n / total AS prior")
     pairs = materialize(join_on(pairs, priors, ["label"]))
@@ -127,7 +133,7 @@ def _weigh(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     informative = (
         pairs.groupBy("clue")
         .agg((F.sum(n * F.log(n / prior)) / F.sum(n) - F.log(F.sum(n))).alias("information"))
-        .where(F.col("information") >= _MIN_INFORMATION)
+        .where(F.col("information") >= min_information)
     )
     # Smoothed by one example spread like the prior. A pair never seen then weighs exactly 0, and
     # needs no row.

@@ -17,9 +17,6 @@ from outlay.plans.checkpoints import materialize
 # The legal forms with which a company's stem may end.
 _LEGAL_FORM = r"(LTD|PLC|LLP)\z"
 
-# Beyond this many edits names are simply different, which keeps the distance linear in length.
-_FAR = 24
-
 
 @dataclass(frozen=True)
 class NameMatcher:
@@ -70,7 +67,7 @@ def _with_likeness(pairs: DataFrame) -> DataFrame:
         )
 
     def distance(left: Column, right: Column) -> Column:
-        return F.log1p(F.pmod(F.levenshtein(left, right, _FAR), F.lit(_FAR + 2)))
+        return F.log1p(F.levenshtein(left, right))
 
     a, b = F.col("_a"), F.col("_b")
     shared_length = F.least(a["length"], b["length"])

@@ -122,6 +122,31 @@ def test_the_forecast_keeps_the_march_surge_and_skips_an_unpublished_month(spark
     assert forecasts == pytest.approx([100, 100, 300] + [100] * 9, rel=0.01)
 
 
+def monthly_forecasts(spark, lines) -> list[float]:
+    result = forecast_monthly_spend(clean_ledger(spark, "payment_date amount", lines), SPLIT)
+    return [forecast for (forecast,) in rows(result.sort("payment_month"), "forecast_spend")]
+
+
+def lumpy_septembers(years) -> list[tuple]:
+    days = [date(year, month, 9) for year in years for month in range(1, 13)]
+    payments = [[(day, 10_000)] * 4 if day.month == 9 else [(day, 100)] * 10 for day in days]
+    return [line for month in payments for line in month]
+
+
+@pytest.mark.parametrize("years", [range(2021, 2024), range(2014, 2019)], ids=["recent", "old"])
+def test_a_month_of_few_but_large_payments_is_forecast(spark, years):
+    expected = [1000] * 8 + [40_000] + [1000] * 3
+    assert monthly_forecasts(spark, lumpy_septembers(years)) == pytest.approx(expected)
+
+
+def test_a_half_published_month_hardly_counts_and_a_distant_year_still_does(spark):
+    lines = [line for line in lumpy_septembers(range(2021, 2024)) if line[0] != date(2023, 6, 9)]
+    forecasts = monthly_forecasts(spark, [*lines, (date(2023, 6, 9), 100)])
+    assert forecasts[5] == pytest.approx(1000, rel=0.06)
+    distant = [(date(2010, month, 9), 900 if month == 3 else 100) for month in range(1, 13)] * 10
+    assert monthly_forecasts(spark, lines + distant)[2] > 2 * forecasts[2]
+
+
 def test_the_forecast_continues_steady_growth(spark):
     spend = {2021: 10_000, 2022: 10_500, 2023: 11_025}
     lines = [(date(year, month, 9), spend[year]) for year in spend for month in range(1, 13)]
