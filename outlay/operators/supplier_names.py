@@ -42,14 +42,11 @@ def supplier_name_variants(clean: DataFrame) -> DataFrame:
     """
     names = _with_stems(clean.select("supplier").distinct())
     stems = materialize(_stems(names))
-    meetings = materialize(_meetings(stems))
-    replaced = (F.col("cut") == F.col("other_cut")) & (F.col("stem_id") < F.col("other_stem_id"))
-    inserted = (F.col("cut") == 0) & (F.col("other_cut") > 0)
+    longer, shorter = edit_sides(materialize(_meetings(stems)))
     one_edit = (
-        meetings.join(meetings.toDF("other_stem_id", "other_cut", "key"), "key")
-        .where(replaced | inserted)
+        longer.join(shorter.withColumnRenamed("stem_id", "other_stem_id"), ["key", "cut"])
+        .where("cut = 0 OR stem_id < other_stem_id")
         .selectExpr("stem_id", "other_stem_id", "1 AS edits")
-        .distinct()
     )
     no_edit = stems.where("names > 1").selectExpr("stem_id", "stem_id other_stem_id", "0 edits")
     return _name_pairs(one_edit.unionByName(no_edit), names, stems)
@@ -112,7 +109,7 @@ def _meetings(stems: DataFrame) -> DataFrame:
     """``(stem_id, cut, key)`` wherever a stem, whole (cut 0) or less one character, meets another.
 
     The key is a 128-bit hash of the text, so a long name shuffles bytes in proportion to its
-    length. No key is hot: it has at most one stem for each position and letter of the alphabet.
+    length.
     """
     stem, cut = F.col("stem"), F.col("cut")
     text = F.when(cut == 0, stem).otherwise(F.overlay(stem, F.lit(""), cut, 1))
@@ -130,6 +127,17 @@ def _meetings(stems: DataFrame) -> DataFrame:
     )
 
 
+def edit_sides(meetings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two tables of ``(stem_id, cut, key)`` whose join on key and cut pairs stems one edit apart.
+
+    A replacement meets at its own cut. For an insertion, the shortened stem meets the whole one at
+    cut 0, just once, although every cut in a run of equal letters gives the same text. So no join
+    key has more rows than there are stems that belong to it.
+    """
+    shortened = meetings.where("cut > 0")
+    return shortened.union(shortened.withColumn("cut", F.lit(0)).distinct()), meetings
+
+
 def _name_pairs(stem_pairs: DataFrame, names: DataFrame, stems: DataFrame) -> DataFrame:
     """Turn pairs of stems into the pairs of their names, one block of names at a time."""
     blocks = F.ceil(F.col("names") / _NAMES_PER_BLOCK)

@@ -3,8 +3,10 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
-from outlay.operators.supplier_names import supplier_entities, supplier_name_variants
+from outlay.operators import supplier_names
+from outlay.operators.supplier_names import edit_sides, supplier_entities, supplier_name_variants
 from tests.builders import bag, clean_ledger, rows
 
 
@@ -64,3 +66,12 @@ def test_an_edit_is_found_at_the_end_of_a_long_name(spark):
     start = "".join(random.Random(5).choices("ABCDEFG", k=3000))
     variants = supplier_name_variants(ledger_of(spark, [start + end for end in ("XY", "XZ", "QQ")]))
     assert rows(variants) == [(start + "XY", start + "XZ", 1)]
+
+
+def test_a_long_run_of_one_letter_crowds_no_join_key(spark):
+    names = ["A" * 1999, "A" * 2000, "A" * 1000 + "B" + "A" * 999]
+    with patch.object(supplier_names, "edit_sides", wraps=edit_sides) as joined:
+        variants = supplier_name_variants(ledger_of(spark, names))
+    assert sorted(rows(variants)) == [(a, b, 1) for a, b in combinations(names, 2)]
+    for side in edit_sides(*joined.call_args.args):
+        assert max(rows(side.groupBy("key", "cut").count(), "count")) <= (2,)
