@@ -1,7 +1,6 @@
 """Choosing how rows are spread over tasks and files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -16,7 +15,8 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def cluster_by(rows: DataFrame, key: str) -> DataFrame:
-    """Bring each key's rows together for writing few files, but split a large key among tasks."""
-    # Cutting by the task that a row comes from parts even rows that are equal in every column.
-    origin = F.spark_partition_id()
-    return rows.withColumn("_origin", origin).repartitionByRange(key, "_origin").drop("_origin")
+    """Bring each key's rows together for writing few files, but split a large key among tasks.
+
+    Adaptive execution does the splitting from the shuffle's sizes, so ``rows`` is computed once.
+    """
+    return rows.hint("rebalance", key)

@@ -130,11 +130,19 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert all(component in nodes for component, nodes in members.items())
 
 
-def test_clustering_splits_a_large_key_even_of_equal_rows(spark, like_a_cluster):
+def test_clustering_splits_a_large_key_even_of_equal_rows(spark, like_a_cluster, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200"})
     lines = spark.range(4000, numPartitions=20).selectExpr("if(id % 4 > 0, 0, id % 5) AS key")
     assert largest_task_share(cluster_by(lines, "key")) < 0.3
 
 
+def test_clustering_computes_its_input_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+    key = F.udf(lambda number: computed.add(1) or number % 3, "long")
+    cluster_by(spark.range(100, numPartitions=2).select(key("id").alias("key")), "key").collect()
+    assert computed.value == 100
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert run_together(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):
