@@ -11,18 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outlay import queries
 from outlay.jobs.analysis_run import run_spend_analysis
-from outlay.jobs.cleaning import CLEAN, CONTROL_TOTALS, update_clean_ledger
+from outlay.jobs.cleaning import (
+    CLEAN,
+    CONTROL_TOTALS,
+    RefusedFiles,
+    replay_quarantine,
+    update_clean_ledger,
+)
 from outlay.jobs.loading import load_new_files
 from outlay.jobs.publishing import EXTRACT, REPORT_ITEMS, export_extract, publish_kpis
-from outlay.jobs.reissues import LINES
+from outlay.operators.cleaning import ReadingRules
+from outlay.schema import SOURCE_COLUMNS
 from outlay.session import build_session
 from outlay.sources.csv_files import LATIN_1
 from outlay.sources.drop_folder import DropFolder
-from outlay.sources.extract import read_extract
+from outlay.sources.extract import read_extract, write_extract_file
 from outlay.sources.store import Store
 
 _ROWS_SHOWN = 50
-_PARTITIONED = {table.name: table for table in (CLEAN, LINES)}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -33,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         options["spark"] = SparkSession.getActiveSession() or build_session()
     try:
         command(**options)
-    except (AnalysisException, FileNotFoundError) as error:
+    except (AnalysisException, OSError, RefusedFiles) as error:
         raise SystemExit(f"outlay: {str(error).splitlines()[0]}") from error
 
 
@@ -49,13 +55,29 @@ def query_catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _run(spark: SparkSession, folder: str, output: str, encoding: str, single_file: bool) -> None:
+def _run(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    columns: list[tuple[str, str]],
+    labels: str | None,
+    extract_path: str | None,
+    **options,
+) -> None:
     """Load, profile, clean, audit, report and export a folder of CSV files."""
-    summary = run_spend_analysis(spark, folder, output, encoding, single_file)
+    summary = run_spend_analysis(
+        spark,
+        folder,
+        output,
+        column_names=dict(columns),
+        labels=_read_labels(spark, labels) if labels else None,
+        extract_path=extract_path,
+        **options,
+    )
     _show(spark, output, REPORT_ITEMS)
     summary.show(vertical=True)
     _show(spark, output, [])
-    print(f"Extract: {Store(spark, output).folder(EXTRACT)}")
+    print(f"Extract: {extract_path or Store(spark, output).folder(EXTRACT)}")
 
 
 def _load(spark: SparkSession, folder: str, output: str, encoding: str) -> None:
@@ -70,6 +92,12 @@ def _clean(spark: SparkSession, raw_store: str, output: str) -> None:
     _show(spark, output, [CONTROL_TOTALS])
 
 
+def _replay(spark: SparkSession, clean_store: str, date_formats: list[str], credits: bool) -> None:
+    """Retry a clean store's quarantine under wider rules, and merge the lines now readable."""
+    rules = ReadingRules(tuple(date_formats), credits)
+    replay_quarantine(Store(spark, clean_store), rules).groupBy("outcome").count().show()
+
+
 def _kpis(spark: SparkSession, clean_store: str, output: str) -> None:
     """Publish the five KPI reports of a clean store."""
     publish_kpis(_stored_ledger(spark, clean_store), Store(spark, output))
@@ -78,9 +106,12 @@ def _kpis(spark: SparkSession, clean_store: str, output: str) -> None:
 
 def _export(spark: SparkSession, clean_store: str, output: str, single_file: bool) -> None:
     """Export a clean store as date-ordered CSV."""
-    store = Store(spark, output)
-    rows = export_extract(_stored_ledger(spark, clean_store), store, single_file)
-    print(f"Exported {rows:,} rows to {store.folder(EXTRACT)}")
+    clean = _stored_ledger(spark, clean_store)
+    if single_file:
+        print(f"Exported {write_extract_file(clean, output):,} rows to {output}")
+    else:
+        store = Store(spark, output)
+        print(f"Exported {export_extract(clean, store):,} rows to {store.folder(EXTRACT)}")
 
 
 def _show(spark: SparkSession, store: str, tables: Iterable[str]) -> None:
@@ -93,7 +124,7 @@ def _show(spark: SparkSession, store: str, tables: Iterable[str]) -> None:
         if name == EXTRACT:
             table = read_extract(spark, source.folder(EXTRACT))
         else:
-            table = source.read(_PARTITIONED.get(name, name))
+            table = source.read(source.describe(name))
         table.show(_ROWS_SHOWN, truncate=False)
 
 
@@ -120,6 +151,19 @@ def _stored_ledger(spark: SparkSession, clean_store: str) -> DataFrame:
     return store.read(CLEAN)
 
 
+def _read_labels(spark: SparkSession, path: str) -> DataFrame:
+    if path.endswith(".csv"):
+        return spark.read.csv(path, header=True, escape='"', multiLine=True)
+    return spark.read.parquet(path)
+
+
+def _header_and_column(text: str) -> tuple[str, str]:
+    header, _, name = text.rpartition("=")
+    if not header or name not in SOURCE_COLUMNS:
+        raise argparse.ArgumentTypeError(f"COLUMN must be one of {', '.join(SOURCE_COLUMNS)}")
+    return header, name
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("outlay", description="Analyse published payment ledgers.")
     commands = parser.add_subparsers(required=True)
@@ -127,13 +171,37 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"choices": query_catalog(), "metavar": "name"},
         "tables": {"nargs": "*"},
         "--encoding": {"default": LATIN_1, "help": "of the CSV files (default: %(default)s)"},
-        "--single-file": {"action": "store_true", "help": "write the extract as one file"},
+        "--column": {
+            "dest": "columns",
+            "action": "append",
+            "default": [],
+            "type": _header_and_column,
+            "metavar": "HEADER=COLUMN",
+            "help": "read this header as that source column, such as 'Net Value=amount'",
+        },
+        "--date-format": {
+            "dest": "date_formats",
+            "action": "append",
+            "default": [],
+            "metavar": "PATTERN",
+            "help": "also read dates written like this, such as d-M-yyyy",
+        },
+        "--credits": {"action": "store_true", "help": "read '(5)' and '5 CR' as minus five"},
+        "--strict": {"action": "store_true", "help": "leave out files with an unreadable value"},
+        "--fail-on-refusal": {"action": "store_true", "help": "stop if there is such a file"},
+        "--labels": {"help": "a CSV or Parquet table of accounting_label and readable_label"},
+        "--extract": {"dest": "extract_path", "help": "keep the extract as one file at this path"},
+        "--single-file": {"action": "store_true", "help": "write one file, at the path given"},
         "--save-to": {"help": "write the whole result to this new Parquet folder"},
     }
     arguments = {
-        _run: ["folder", "output", "--encoding", "--single-file"],
+        _run: [
+            *("folder", "output", "--encoding", "--column", "--date-format"),
+            *("--strict", "--fail-on-refusal", "--labels", "--extract"),
+        ],
         _load: ["folder", "output", "--encoding"],
         _clean: ["raw_store", "output"],
+        _replay: ["clean_store", "--date-format", "--credits"],
         _kpis: ["clean_store", "output"],
         _export: ["clean_store", "output", "--single-file"],
         _show: ["store", "tables"],

@@ -1,5 +1,7 @@
 """Reading payment dates and placing them in calendar and fiscal periods."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,13 @@ _YEAR = r"(?!0000)[0-9]{4}"
 _DATE_TEXT = rf"^(?:[0-9][0-9]?/[0-9][0-9]?/{_YEAR}|{_YEAR}-[0-9][0-9]-[0-9][0-9])\z"
 _MONTH_IN_FILENAME = rf"^[^_]*_({_YEAR}-(?:0[1-9]|1[0-2]))"
 
+# What each field of a datetime pattern may look like. Spark itself would take "003" for a day.
+_FIELD_SHAPES = {
+    **dict.fromkeys(["d", "M", "H"], "[0-9][0-9]?"),
+    **dict.fromkeys(["dd", "MM", "yy", "HH", "mm", "ss"], "[0-9][0-9]"),
+    "yyyy": _YEAR,
+}
+
 
 def parse_date(text: ColumnOrName) -> Column:
     """The date written ``d/M/yyyy`` or ``yyyy-MM-dd``; null for any other text or no real day.
@@ -24,6 +33,22 @@ def parse_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_DATE_TEXT), year_first.try_cast("date"))
 
 
+def parse_date_as(text: ColumnOrName, pattern: str) -> Column:
+    """The date in trimmed text that follows a Spark datetime pattern, such as ``d-M-yy``; or null.
+
+    Two-digit years are those from 2000, and a time of day is dropped.
+    """
+
+    def shape(part: str) -> str:
+        if part.isalpha():
+            return _FIELD_SHAPES.get(part, ".+")
+        return re.escape(part.strip("'"))
+
+    parts = (match[0] for match in re.finditer(r"'[^']*'|(.)\1*", pattern))
+    text = trim_text(text)
+    return F.when(text.rlike(rf"^{''.join(map(shape, parts))}\z"), F.try_to_date(text, pattern))
+
+
 def month_bucket(date: ColumnOrName) -> Column:
     """The first day of the date's calendar month."""
     return F.trunc(column(date), "month")

@@ -19,6 +19,8 @@ DECIMAL_NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?
 # The thousands separator and the currency sign that amounts are written with.
 AMOUNT_SYMBOLS = ",£"
 
+_CREDIT = rf"^\s*+(?:\((?![+-])({DECIMAL_NUMBER})\)|(?![+-])({DECIMAL_NUMBER}) CR)\s*+\z"
+
 # A zero with any exponent, and any number with an exponent of -100000 or less.
 _VANISHING = r"^\s*+[+-]?[0.]++[eE]|[eE]-0*+[0-9]{6}"
 _ENORMOUS = r"[eE]\+?0*+[0-9]{6}"
@@ -50,6 +52,13 @@ def parse_money(text: ColumnOrName, strip: str = AMOUNT_SYMBOLS, strict: bool =
     return F.when(text.isNotNull(), F.coalesce(amount, failure))
 
 
+def parse_credit(text: ColumnOrName) -> Column:
+    """Minus N, where ``text`` is a credit as accountants write it, ``(N)`` or ``N CR``."""
+    plain = F.translate(column(text), AMOUNT_SYMBOLS, "")
+    size = F.concat(*[F.regexp_extract(plain, _CREDIT, notation) for notation in (1, 2)])
+    return -parse_money(size, strip="")
+
+
 def exact(number: float) -> Column:
     """A threshold or factor as a decimal literal, so that comparing a sum with it is exact."""
     return F.lit(Decimal(str(number)))

@@ -1,88 +1,163 @@
 """The whole analysis in one run: from a folder of monthly CSV files to reports and an extract."""
 
+import logging
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outlay.jobs.cleaning import QUARANTINE
+from outlay.jobs.cleaning import FILE_VERDICTS, QUARANTINE, require_no_refusal
+from outlay.jobs.labels import REJECTED_LABELS
 from outlay.jobs.loading import RAW, write_raw
+from outlay.jobs.profiling import PROFILE_SUMMARY, write_profile
 from outlay.jobs.publishing import EXTRACT
-from outlay.operators.cleaning import deduplicate, standardize, unreadable_lines
+from outlay.operators.categories import map_labels, rejected_labels
+from outlay.operators.cleaning import (
+    LINE_IDENTITY,
+    ReadingRules,
+    file_verdicts,
+    readable_lines,
+    unread_lines,
+    with_month,
+    with_readings,
+)
 from outlay.operators.duplicates import duplicate_candidates, duplicate_summary, split_payments
 from outlay.operators.kpis import kpi_reports
-from outlay.operators.profiling import profile_reports
 from outlay.operators.reconciliation import amount_sanity
-from outlay.plans.checkpoints import materialize
 from outlay.plans.concurrency import run_together
-from outlay.plans.totals import side_by_side
+from outlay.plans.joins import lookup
+from outlay.plans.totals import side_by_side, stack
+from outlay.schema import CLEAN_COLUMNS, RAW_COLUMNS
 from outlay.sources.csv_files import LATIN_1
 from outlay.sources.drop_folder import DropFolder
-from outlay.sources.extract import write_extract
+from outlay.sources.extract import require_replaceable, write_extract, write_extract_file
 from outlay.sources.store import Change, Store
 
 STANDARDIZED = "standardized"
+CONSOLIDATED = "consolidated"
+UNREADABLE_FILES = "unreadable_files"
 RUN_SUMMARY = "run_summary"
 
+_log = logging.getLogger(__name__)
+
 
 def run_spend_analysis(
     spark: SparkSession,
     input_folder: str,
     output_folder: str,
     encoding: str = LATIN_1,
-    single_file: bool = False,
+    *,
+    column_names: Mapping[str, str] | None = None,
+    date_formats: Sequence[str] = (),
+    loaded_lines: DataFrame | None = None,
+    strict: bool = False,
+    fail_on_refusal: bool = False,
+    labels: DataFrame | None = None,
+    extract_path: str | None = None,
 ) -> DataFrame:
     """Load, profile, clean, audit, report and export. Returns the run's one-row summary.
 
-    Every table and the extract go into one commit of the store at ``output_folder``. A run that
-    is stopped leaves the previous results in force, and the next run replaces them whole.
+    Every table goes into one commit of the store at ``output_folder``. A run that is stopped
+    leaves the previous results in force, and the next run replaces them whole.
+
+    - ``column_names`` maps a publisher's own headers to source columns.
+    - ``date_formats`` are further Spark datetime patterns in which dates may be written.
+    - ``loaded_lines`` is a raw ledger to analyse together with the folder. Each clean line's
+      ``source`` then tells whether the ``table``, the ``folder`` or ``both`` gave it.
+    - ``strict`` leaves out every file that has an unreadable date or amount. ``fail_on_refusal``
+      instead raises :class:`RefusedFiles` if there is such a file.
+    - ``labels`` has ``(accounting_label, readable_label)``, for the reports and the extract.
+    - ``extract_path`` names one CSV file to hold the extract, in place of parts inside the store.
+      It is replaced when all else is written, just before the commit.
     """
+    if extract_path:
+        require_replaceable(spark, extract_path)
     store = Store(spark, output_folder)
     with store.replace() as change:
-        write_raw(change, DropFolder(spark, input_folder, encoding).parse())
-        raw = change.read(RAW)
-        _, rows_exported = run_together(
-            spark,
-            partial(change.write_all, {**profile_reports(raw), QUARANTINE: unreadable_lines(raw)}),
-            partial(_clean_and_report, change, raw, single_file),
-        )
+        write_raw(change, DropFolder(spark, input_folder, encoding).parse(), column_names)
+        raw = change.read(RAW).withColumn("from_folder", F.lit(True))
+        if loaded_lines is not None:
+            raw = stack(raw, loaded_lines.select(*RAW_COLUMNS, F.lit(False).alias("from_folder")))
+        readings = with_readings(raw, ReadingRules(tuple(date_formats)))
+
+        def clean_and_report() -> None:
+            _standardize(change, readings, strict, fail_on_refusal)
+            run_together(spark, partial(_audit, change), partial(_report, change, labels))
+
+        profile = partial(write_profile, change, raw.drop("from_folder"))
+        run_together(spark, profile, clean_and_report)
+        clean = change.read(CONSOLIDATED)
+        if extract_path:
+            rows_exported = write_extract_file(clean, extract_path)
+        else:
+            rows_exported = write_extract(clean, change.folder(EXTRACT))
         change.write(RUN_SUMMARY, _summary(change, rows_exported))
     return store.read(RUN_SUMMARY)
 
 
-def _clean_and_report(change: Change, raw: DataFrame, single_file: bool) -> int:
-    """Write the audits, the KPI reports and the extract; return the rows exported."""
-    change.write(STANDARDIZED, standardize(raw))
-    standardized = change.read(STANDARDIZED)
-    # The audits look for repeats, so they must see the lines before de-duplication.
-    audits = {
-        "amount_sanity": amount_sanity(standardized),
-        "duplicate_candidates": duplicate_candidates(standardized),
-        "duplicate_summary": duplicate_summary(standardized),
-        "split_payments": split_payments(standardized),
+def _standardize(change: Change, readings: DataFrame, strict: bool, fail_on_refusal: bool) -> None:
+    """Write the standardized lines, the quarantine and the verdict on each file."""
+    tables = {
+        FILE_VERDICTS: file_verdicts(readings),
+        QUARANTINE: unread_lines(readings).drop("from_folder"),
     }
-    clean = materialize(deduplicate(standardized))
-    *_, rows_exported = run_together(
-        raw.sparkSession,
-        lambda: change.write_all(audits),
-        lambda: change.write_all(kpi_reports(clean)),
-        lambda: write_extract(clean, change.folder(EXTRACT), single_file),
+    if not strict:
+        tables[STANDARDIZED] = readable_lines(readings, "from_folder")
+    change.write_all(tables)
+    verdicts = change.read(FILE_VERDICTS)
+    if fail_on_refusal:
+        require_no_refusal(verdicts)
+    if strict:
+        refused = verdicts.where("NOT accepted").select("filename")
+        accepted = lookup(readings, refused, ["filename"], "anti")
+        change.write(STANDARDIZED, readable_lines(accepted, "from_folder"))
+
+
+def _audit(change: Change) -> None:
+    """Write the audits, which look for repeats and so read the lines before de-duplication."""
+    standardized = change.read(STANDARDIZED).select(*CLEAN_COLUMNS)
+    set_aside = change.read(QUARANTINE).groupBy("filename").agg(F.count("*").alias("rows"))
+    change.write_all(
+        {
+            "amount_sanity": amount_sanity(standardized),
+            "duplicate_candidates": duplicate_candidates(standardized),
+            "duplicate_summary": duplicate_summary(standardized),
+            "split_payments": split_payments(standardized),
+            UNREADABLE_FILES: change.read(FILE_VERDICTS).join(set_aside, set_aside.columns, "semi"),
+        }
     )
-    return rows_exported
+    if example := change.read(UNREADABLE_FILES).first():
+        _log.warning("No line of %s is readable; see %s", example.filename, UNREADABLE_FILES)
+
+
+def _report(change: Change, labels: DataFrame | None) -> None:
+    """Write the clean lines with their source, and the KPI reports of them."""
+    only_folder, any_folder = F.min("from_folder"), F.max("from_folder")
+    source = F.when(only_folder, "folder").when(any_folder, "both").otherwise("table")
+    distinct = change.read(STANDARDIZED).groupBy(*LINE_IDENTITY).agg(source.alias("source"))
+    clean = with_month(distinct, "source")
+    if labels is not None:
+        change.write(REJECTED_LABELS, rejected_labels(labels))
+        clean = map_labels(clean, labels).drop("mapped")
+    change.write(CONSOLIDATED, clean)
+    change.write_all(kpi_reports(change.read(CONSOLIDATED)))
 
 
 def _summary(change: Change, rows_exported: int) -> DataFrame:
-    """Where every loaded line went, and the headline figures, all from the written tables."""
+    """Where every loaded line went, and the headline figures, all from the written tables.
+
+    In a strict run, every line of a refused file counts as bad.
+    """
     return side_by_side(
         change.read("headline_kpis"),
         change.read("supplier_concentration"),
-        change.read("profile_summary").selectExpr("files", "total_rows AS raw_rows"),
-        change.read(QUARANTINE).agg(F.count("*").alias("bad_rows")),
+        change.read(PROFILE_SUMMARY).selectExpr("files", "total_rows AS raw_rows"),
         change.read(STANDARDIZED).agg(F.count("*").alias("standardized_rows")),
     ).select(
         "files",
         "raw_rows",
-        "bad_rows",
+        (F.col("raw_rows") - F.col("standardized_rows")).alias("bad_rows"),
         (F.col("standardized_rows") - F.col("transactions")).alias("rows_removed"),
         "transactions",
         "suppliers",

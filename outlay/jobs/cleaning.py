@@ -1,15 +1,22 @@
 """Building the stored clean ledger, leniently or strictly, and merging late lines into it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.jobs.loading import RAW
 from outlay.operators.cleaning import (
     LINE_IDENTITY,
+    ReadingRules,
     clean_lines,
+    deduplicate,
     file_verdicts,
+    readable_lines,
     standardize,
+    unread_lines,
     unreadable_lines,
+    with_readings,
 )
 from outlay.operators.reconciliation import control_totals
 from outlay.plans.checkpoints import materialize
@@ -45,21 +52,57 @@ def merge_lines(raw: DataFrame, store: Store, progress: int | None = None) -> No
     matching hash are compared in full. Merging the same lines again adds nothing, to the
     quarantine either. Each merge adds one row of control totals for the lines it inserted.
     """
-    incoming = materialize(clean_lines(raw))
-    line_hash = F.xxhash64(*LINE_IDENTITY).alias("line_hash")
-    stored = store.read(CLEAN).where(in_months_of(incoming)).select(*LINE_IDENTITY, line_hash)
-    alike = lookup(stored, incoming.select(line_hash), ["line_hash"], "semi")
+    new_lines = missing_lines(materialize(clean_lines(raw)), store)
+    with store.append(progress) as change:
+        change.write_all({CLEAN: new_lines, QUARANTINE: not_yet_quarantined(raw, store)})
+        change.write(CONTROL_TOTALS, control_totals(change.read(CLEAN)))
+
+
+def replay_quarantine(store: Store, rules: ReadingRules) -> DataFrame:
+    """Read a clean store's quarantine again under wider ``rules``, and merge what is now readable.
+
+    In one commit the recovered lines are added, each once, and the quarantine becomes the lines
+    that are still held. Returns every line that was tried, with its ``outcome``: ``held``,
+    ``recovered``, or ``known`` if the ledger had it already.
+    """
+    readings = with_readings(store.read(QUARANTINE).drop("reason"), rules)
+    as_written = {"raw_date": F.col("date_of_payment"), "raw_amount": F.col("amount")}
+    tried = readings.withColumns(as_written)
+    readable = materialize(readable_lines(tried, "filename", *as_written))
+    with store.append(renewing=[QUARANTINE]) as change:
+        recovered = missing_lines(deduplicate(readable), store)
+        change.write_all({CLEAN: recovered, QUARANTINE: unread_lines(readings)})
+        change.write(CONTROL_TOTALS, control_totals(change.read(CLEAN)))
+
+    inserted = change.read(CLEAN).select(*LINE_IDENTITY, F.lit("recovered").alias("outcome"))
+    merged = join_on(readable, inserted, LINE_IDENTITY, "left").fillna({"outcome": "known"})
+    origin = ["filename", "transaction_number", *as_written]
+    held = unread_lines(tried).select(*origin, F.lit("held").alias("outcome"))
+    return stack(held, merged.select(*held.columns, "payment_date", "amount"))
+
+
+def missing_lines(incoming: DataFrame, store: Store) -> DataFrame:
+    """The clean lines of ``incoming`` that the store lacks. Only their months are read."""
+    return not_yet_stored(incoming, store.read(CLEAN).where(in_months_of(incoming)), LINE_IDENTITY)
+
 
+def not_yet_stored(incoming: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that ``stored`` lacks. Of that, only rows with a matching hash are shuffled."""
+    if stored.isEmpty():
+        return incoming
+    row_hash = F.xxhash64(*columns).alias("row_hash")
+    hashed = stored.select(*columns, row_hash)
+    alike = lookup(hashed, incoming.select(row_hash), ["row_hash"], "semi")
+    return join_on(incoming, alike, columns, "anti")
+
+
+def not_yet_quarantined(raw: DataFrame, store: Store) -> DataFrame:
+    """The unreadable lines of ``raw`` that are not in the store's quarantine."""
     unreadable = unreadable_lines(raw)
+    if not store.commits():
+        return unreadable
     set_aside = stack(unreadable.limit(0), store.read(QUARANTINE)).to(unreadable.schema)
-    with store.append(progress) as change:
-        change.write_all(
-            {
-                CLEAN: join_on(incoming, alike, LINE_IDENTITY, "anti"),
-                QUARANTINE: join_on(unreadable, set_aside.distinct(), unreadable.columns, "anti"),
-            }
-        )
-        change.write(CONTROL_TOTALS, control_totals(change.read(CLEAN)))
+    return join_on(unreadable, set_aside.distinct(), unreadable.columns, "anti")
 
 
 def update_clean_ledger(raw_store: Store, store: Store) -> None:
@@ -87,14 +130,10 @@ def publish_sound_files(raw: DataFrame, store: Store, fail_on_refusal: bool = Fa
     The verdict on every file is stored too, with an offending value for each refused one. With
     ``fail_on_refusal``, one refused file raises :class:`RefusedFiles` and nothing is written.
     """
-    verdicts = materialize(file_verdicts(raw))
-    refused = verdicts.where("NOT accepted")
-    if fail_on_refusal and not refused.isEmpty():
-        offences = refused.select("filename", "offending_date", "offending_amount")
-        examples = [row.asDict() for row in offences.orderBy("filename").take(_REFUSALS_IN_MESSAGE)]
-        raise RefusedFiles(f"{refused.count()} file(s) refused, such as {examples}")
-
-    sound = lookup(raw, refused.select("filename"), ["filename"], "anti")
+    verdicts = materialize(file_verdicts(with_readings(raw)))
+    if fail_on_refusal:
+        require_no_refusal(verdicts)
+    sound = lookup(raw, verdicts.where("NOT accepted").select("filename"), ["filename"], "anti")
     with store.replace() as change:
         change.write(PUBLISHED, standardize(sound, "filename").distinct())
         published_rows = F.count("*").alias("published_rows")
@@ -102,9 +141,17 @@ def publish_sound_files(raw: DataFrame, store: Store, fail_on_refusal: bool = Fa
         change.write(FILE_VERDICTS, verdicts.join(written, "filename", "left").fillna(0))
 
 
+def require_no_refusal(verdicts: DataFrame) -> None:
+    """Raise :class:`RefusedFiles`, with a few offending values, if any file was refused."""
+    refused = verdicts.where("NOT accepted")
+    offences = refused.select("filename", "offending_date", "offending_amount").orderBy("filename")
+    if examples := [row.asDict() for row in offences.take(_REFUSALS_IN_MESSAGE)]:
+        raise RefusedFiles(f"{refused.count()} file(s) refused, such as {examples}")
+
+
 def in_months_of(rows: DataFrame) -> Column:
     """A filter that prunes a table partitioned by ``payment_month`` to the months of ``rows``."""
     months = rows.select(F.col("payment_month").cast("string")).distinct().collect()
-    listed = ", ".join(["NULL", *[f"DATE '{month}'" for (month,) in months if month]])
+    listed = ", ".join(f"DATE '{month}'" for (month,) in months if month) or "NULL"
     undated = " OR payment_month IS NULL" if (None,) in months else ""
     return F.expr(f"payment_month IN ({listed}){undated}")

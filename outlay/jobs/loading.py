@@ -1,25 +1,27 @@
 """Loading a drop folder into the stored raw table, at once or a batch of files at a time."""
 
+from collections.abc import Mapping
 from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from outlay.operators.column_types import apply_column_types, infer_column_types
-from outlay.plans.checkpoints import cached, materialize
-from outlay.sources.csv_files import (
-    align_columns,
-    header_names,
-    is_csv,
-    malformed_records,
-    raw_lines,
-)
+from pyspark.sql.types import ArrayType, StringType, StructType
+
+from outlay.operators.column_types import apply_column_types, infer_cell_types
+from outlay.plans.checkpoints import materialize
+from outlay.schema import LOADED_SCHEMA
+from outlay.sources.csv_files import align_columns, cells, is_csv, tagged_records
 from outlay.sources.drop_folder import DropFolder
 from outlay.sources.store import Change, Store, Table
 
-RAW = "raw"
-MALFORMED = "malformed_records"
+RAW = Table("raw", LOADED_SCHEMA)
+MALFORMED = Table(
+    "malformed_records",
+    StructType()
+    .add("filename", "string")
+    .add("header", ArrayType(StringType()))
+    .add("fields", ArrayType(StringType())),
+)
 COLUMN_TYPES = "column_types"
 TYPED = "typed"
 LOADED_FILES = Table(
@@ -55,24 +57,32 @@ def load_new_files(
         if not filenames:
             break
         with store.append() as change:
-            _load_and_record(change, batch, folder.parse(filenames))
+            _load_and_record(change, batch, folder.only(filenames).parse())
         last_name, loaded = filenames[-1], loaded + len(filenames)
     return loaded
 
 
-def write_raw(change: Change, pieces: DataFrame) -> None:
-    """Write parsed files as raw lines with every column met, and set malformed records aside."""
-    with cached(pieces):
-        change.write_all({RAW: raw_lines(pieces), MALFORMED: malformed_records(pieces)})
+def write_raw(
+    change: Change, pieces: DataFrame, column_names: Mapping[str, str] | None = None
+) -> None:
+    """In one pass, write files as raw lines with every column met, and malformed records aside."""
+    records = tagged_records(pieces, column_names).where("is_sound IS NOT NULL")
+    table_name = F.when(F.col("is_sound"), RAW.name).otherwise(MALFORMED.name)
+    change.write_split(records, table_name, [RAW, MALFORMED])
 
 
 def load_typed(pieces: DataFrame, store: Store) -> None:
-    """Store parsed files under their own header names, each column typed from all its values."""
-    with cached(pieces), store.replace() as change:
+    """Store parsed files under their own header names, each column typed from all its values.
+
+    A header under which no file has a value is listed with the types, but gets no column.
+    """
+    with store.replace() as change:
         # The loader's own tag keeps its name, even if a file has a header of that name.
-        lines = align_columns(pieces, {n: n for n in header_names(pieces) if n != "filename"})
-        change.write(COLUMN_TYPES, infer_column_types(lines))
-        change.write(TYPED, apply_column_types(lines, change.read(COLUMN_TYPES)))
+        values = cells(pieces).where("column_name != 'filename'")
+        change.write(COLUMN_TYPES, infer_cell_types(values))
+        types = change.read(COLUMN_TYPES).where("non_null > 0")
+        names = sorted(row.column_name for row in types.collect())
+        change.write(TYPED, apply_column_types(align_columns(pieces, names), types))
 
 
 def _csv_files(folder: DropFolder) -> DataFrame:

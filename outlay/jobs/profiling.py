@@ -4,8 +4,13 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from outlay.operators.profiling import drop_sparse_columns, profile_reports, sparse_column_decisions
-from outlay.sources.store import Store
+from outlay.operators.profiling import (
+    drop_sparse_columns,
+    profile_reports,
+    profile_summary,
+    sparse_column_decisions,
+)
+from outlay.sources.store import Change, Store
 
 PROFILE_SUMMARY = "profile_summary"
 COLUMN_DECISIONS = "column_decisions"
@@ -15,7 +20,14 @@ NARROWED = "narrowed"
 def publish_profile(raw: DataFrame, store: Store) -> None:
     """Replace the stored profile: a one-row summary, and the detailed reports behind it."""
     with store.replace() as change:
-        change.write_all(profile_reports(raw))
+        write_profile(change, raw)
+
+
+def write_profile(change: Change, raw: DataFrame) -> None:
+    """Write the detailed reports, and then their summary."""
+    reports = profile_reports(raw)
+    change.write_all(reports)
+    change.write(PROFILE_SUMMARY, profile_summary({name: change.read(name) for name in reports}))
 
 
 def narrow_table(

@@ -45,7 +45,10 @@ def published_figures(store: Store) -> DataFrame:
     return stack(*reports).select("report", "item", "metric", "value", "tier")
 
 
-def export_extract(clean: DataFrame, store: Store, single_file: bool = False) -> int:
-    """Replace the CSV extract and return its number of rows. It is in ``store.folder(EXTRACT)``."""
+def export_extract(clean: DataFrame, store: Store) -> int:
+    """Replace the CSV extract and return its number of rows. It is in ``store.folder(EXTRACT)``.
+
+    For one file at a fixed path, use :func:`outlay.sources.extract.write_extract_file`.
+    """
     with store.replace() as change:
-        return write_extract(clean, change.folder(EXTRACT), single_file)
+        return write_extract(clean, change.folder(EXTRACT))

@@ -1,16 +1,16 @@
 """A stored raw ledger in which only the latest version of each source file counts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from outlay.functions.dates import month_bucket
 from outlay.functions.money import pounds
-from outlay.jobs.cleaning import QUARANTINE
+from outlay.jobs.cleaning import QUARANTINE, in_months_of
 from outlay.operators.cleaning import deduplicate, readable_lines, with_readings
 from outlay.operators.reissues import latest_versions
 from outlay.plans.checkpoints import materialize
-from outlay.plans.joins import lookup
+from outlay.plans.joins import broadcast_if_small, join_on, lookup
 from outlay.plans.totals import stack
 from outlay.schema import DELIVERY_SCHEMA, MONEY, RAW_COLUMNS, RAW_SCHEMA
 from outlay.sources.store import Change, Commit, Store, Table
@@ -29,6 +29,11 @@ LINES = Table(
     partition_column="payment_month",
 )
 
+# The months in which any version of a file has a line, to find its lines without a full scan.
+FILE_MONTHS = Table("file_months", StructType([LINES.schema["filename"], LINES.schema[-1]]))
+
+_MOST_LISTED_IDS = 1000
+
 
 class VersionedLedger:
     """Raw lines tagged with the delivery that brought them, and the deliveries accepted so far.
@@ -59,14 +64,24 @@ class VersionedLedger:
         known = self.store.read(VERSIONS)
         newest = latest_versions(known.unionByName(deliveries.to(DELIVERY_SCHEMA)))
         accepted = materialize(newest.join(known, "delivery_id", "left_anti"))
-        lines = lookup(delivery_lines, accepted.drop("received_at"), ["delivery_id"], "inner")
         with self.store.append(progress) as change:
-            _write(change, lines, accepted)
+            _write(change, lines_of(accepted, delivery_lines), accepted)
 
     def lines(self, commits: list[Commit] | None = None) -> DataFrame:
         """The lines in force, now or as of ``commits``. Only reissued ones have a delivery id."""
         return self._in_force(LINES, commits or self.store.commits())
 
+    def reissued_lines(self, commits: list[Commit], after: int) -> DataFrame:
+        """The lines of every version of the files reissued since commit ``after``.
+
+        Only the months that those files have lines in are read.
+        """
+        later = [commit for commit in commits if commit.number > after]
+        reissued = broadcast_if_small(self.store.read(VERSIONS, later).select("filename"))
+        months = join_on(self.store.read(FILE_MONTHS, commits), reissued, ["filename"], "semi")
+        lines = self.store.read(LINES, commits).where(in_months_of(months))
+        return join_on(lines, reissued, ["filename"], "semi")
+
     def clean(self) -> DataFrame:
         """The current clean ledger."""
         return deduplicate(readable_lines(self.lines()))
@@ -101,11 +116,30 @@ class VersionedLedger:
         return tagged.where("delivery_id <=> in_force").drop("in_force")
 
 
+def lines_of(deliveries: DataFrame, delivery_lines: DataFrame) -> DataFrame:
+    """The lines of ``deliveries`` with their file's name. The ids are pushed into the scan."""
+    likely = delivery_lines.where(_among_ids_of(deliveries))
+    return lookup(likely, deliveries.drop("received_at"), ["delivery_id"], "inner")
+
+
+def _among_ids_of(deliveries: DataFrame) -> Column:
+    ids = [row.delivery_id for row in deliveries.take(_MOST_LISTED_IDS + 1)]
+    if len(ids) <= _MOST_LISTED_IDS:
+        return F.expr(f"delivery_id IN ({', '.join(map(str, ids))})") if ids else F.lit(False)
+    bounds = deliveries.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+    return F.col("delivery_id").between(*bounds)
+
+
 def _write(change: Change, lines: DataFrame, versions: DataFrame) -> None:
     tagged_raw = [*RAW_COLUMNS, "delivery_id"]
     readings = with_readings(lines.select(*tagged_raw))
     change.write_all(
         {LINES: readings.withColumn("payment_month", month_bucket("read_date")), VERSIONS: versions}
     )
-    unreadable = change.read(LINES).where("reason IS NOT NULL")
-    change.write(QUARANTINE, unreadable.select(*tagged_raw, "reason"))
+    written = change.read(LINES)
+    change.write_all(
+        {
+            QUARANTINE: written.where("reason IS NOT NULL").select(*tagged_raw, "reason"),
+            FILE_MONTHS: written.select(*FILE_MONTHS.schema.names).distinct(),
+        }
+    )

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from outlay.functions.money import pounds
 from outlay.functions.text import normalize_name
 from outlay.jobs.cleaning import in_months_of
-from outlay.jobs.reissues import LINES, VERSIONS, VersionedLedger
+from outlay.jobs.reissues import VersionedLedger
 from outlay.operators.cleaning import deduplicate, readable_lines
 from outlay.operators.spend import spend_by
-from outlay.plans.joins import broadcast_if_small, join_on, lookup
+from outlay.plans.joins import broadcast_if_small, join_on
 from outlay.plans.totals import stack
 from outlay.sources.keyed_table import REVISION, KeyedTable
-from outlay.sources.store import Commit, Store
+from outlay.sources.store import Store
 
 GROUP = ("supplier", "payment_month")
 
@@ -53,21 +53,14 @@ class SupplierMonths:
         stored = self.table.read()
         # After a compaction the superseded lines are gone, and any group may have changed.
         if commits[0].number <= reflected:
-            touched = broadcast_if_small(self._touched_groups(commits, after=reflected))
+            reissued = _with_group(self.ledger.reissued_lines(commits, after=reflected))
+            touched = broadcast_if_small(reissued.select(*GROUP).distinct())
             lines = lines.where(in_months_of(touched))
             lines = join_on(_with_group(lines), touched, GROUP, "semi")
             stored = join_on(stored, touched, GROUP, "semi")
         changes = _differences(stored, _summarize(lines))
         self.table.upsert(changes, latest, delete_when=F.col("state") == "deleted")
 
-    def _touched_groups(self, commits: list[Commit], after: int) -> DataFrame:
-        """The groups with a line in any version of a file reissued since commit ``after``."""
-        source = self.ledger.store
-        reissued = source.read(VERSIONS, [commit for commit in commits if commit.number > after])
-        lines = _with_group(source.read(LINES, commits))
-        touched = lookup(lines, reissued.select("filename"), ["filename"], "semi")
-        return touched.select(*GROUP).distinct()
-
 
 def _with_group(stored_lines: DataFrame) -> DataFrame:
     """Stored lines already have their month; this makes their supplier comparable too."""

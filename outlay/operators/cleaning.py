@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.columns import column
-from outlay.functions.dates import month_bucket, parse_date
-from outlay.functions.money import parse_money
+from outlay.functions.dates import month_bucket, parse_date, parse_date_as
+from outlay.functions.money import parse_credit, parse_money
 from outlay.functions.text import default_blank, normalize_name, trim_text
 from outlay.schema import CLEAN_COLUMNS, USED_COLUMNS
 
@@ -18,6 +18,17 @@ from outlay.schema import CLEAN_COLUMNS, USED_COLUMNS
 LINE_IDENTITY = tuple(name for name in CLEAN_COLUMNS if name != "payment_month")
 
 
+class ReadingRules(NamedTuple):
+    """The further ways in which dates and amounts may be written. Nothing else is guessed.
+
+    ``date_formats`` are Spark datetime patterns, tried in order after the usual two. With
+    ``credit_notations``, ``(5.00)`` and ``5.00 CR`` are minus five pounds.
+    """
+
+    date_formats: tuple[str, ...] = ()
+    credit_notations: bool = False
+
+
 def adopt_columns(
     table: DataFrame, names: Mapping[str, str], date_formats: Sequence[str] = ()
 ) -> DataFrame:
@@ -28,18 +39,19 @@ def adopt_columns(
     """
     adopted = {name: column(names.get(name, name)).cast("string") for name in USED_COLUMNS}
     written = adopted["date_of_payment"]
-    dates = [F.try_to_date(trim_text(written), form).cast("string") for form in date_formats]
+    dates = [parse_date_as(written, form).cast("string") for form in date_formats]
     return table.withColumns(adopted | {"date_of_payment": F.coalesce(*dates, written)})
 
 
-def with_readings(raw: DataFrame) -> DataFrame:
+def with_readings(raw: DataFrame, wider: ReadingRules = ReadingRules()) -> DataFrame:
     """Add each line's ``read_date`` and ``read_amount``, and the ``reason`` it is unreadable.
 
     The reason is ``date``, ``amount`` or ``both``, and null for a sound line. A missing value is
     no fault; blank or garbled text is.
     """
     rules = _rules(raw.sparkSession.sparkContext)
-    return raw.select("*", rules.readings).select("*", rules.reason)
+    readings = _readings(wider) if any(wider) else rules.readings
+    return raw.select("*", readings).select("*", rules.reason)
 
 
 def readable_lines(readings: DataFrame, *keep: str) -> DataFrame:
@@ -48,6 +60,11 @@ def readable_lines(readings: DataFrame, *keep: str) -> DataFrame:
     return readings.where("reason IS NULL").select(*rules.standard_columns, *keep)
 
 
+def unread_lines(readings: DataFrame) -> DataFrame:
+    """The other lines of :func:`with_readings`, unchanged, with the ``reason``."""
+    return readings.where("reason IS NOT NULL").drop("read_date", "read_amount")
+
+
 def standardize(raw: DataFrame, *keep: str, strict: bool = False) -> DataFrame:
     """The raw lines as ten typed, normalized columns and the ``keep`` columns, repeats kept.
 
@@ -65,7 +82,7 @@ def standardize(raw: DataFrame, *keep: str, strict: bool = False) -> DataFrame:
 
 def unreadable_lines(raw: DataFrame) -> DataFrame:
     """The lines that :func:`standardize` leaves out, unchanged, with the ``reason``."""
-    return with_readings(raw).where("reason IS NOT NULL").drop("read_date", "read_amount")
+    return unread_lines(with_readings(raw))
 
 
 def deduplicate(standardized: DataFrame) -> DataFrame:
@@ -84,14 +101,13 @@ def with_month(lines: DataFrame, *keep: str) -> DataFrame:
     return lines.withColumn("payment_month", month).select(*CLEAN_COLUMNS, *keep)
 
 
-def file_verdicts(raw: DataFrame) -> DataFrame:
-    """For each file, its faults with an example of each kind; a file without any is accepted."""
+def file_verdicts(readings: DataFrame) -> DataFrame:
+    """Each file's faults in :func:`with_readings`, with examples; one without any is accepted."""
     bad_date = F.col("reason").isin("date", "both")
     bad_amount = F.col("reason").isin("amount", "both")
     # Counting by offending text first keeps the slower string aggregate off the sound lines.
     return (
-        with_readings(raw)
-        .groupBy(
+        readings.groupBy(
             "filename",
             F.when(bad_date, F.col("date_of_payment")).alias("bad_date"),
             F.when(bad_amount, F.col("amount")).alias("bad_amount"),
@@ -118,13 +134,17 @@ class _Rules(NamedTuple):
 @lru_cache(maxsize=1)
 def _rules(_application: SparkContext) -> _Rules:
     """The cleaning expressions, built once for each application: that takes many JVM calls."""
-    return _Rules(_readings(), _reason(), _standard_columns())
+    return _Rules(_readings(ReadingRules()), _reason(), _standard_columns())
 
 
-def _readings() -> Column:
+def _readings(wider: ReadingRules) -> Column:
     # Catalyst copies a projected expression into every filter that tests it. Emitting the two
     # values from a one-row generator instead has each line parsed once.
     date, amount = parse_date("date_of_payment"), parse_money("amount")
+    for pattern in wider.date_formats:
+        date = F.coalesce(date, parse_date_as("date_of_payment", pattern))
+    if wider.credit_notations:
+        amount = F.coalesce(amount, parse_credit("amount"))
     return F.inline(F.array(F.struct(date.alias("read_date"), amount.alias("read_amount"))))
 
 

@@ -23,6 +23,16 @@ def infer_column_types(lines: DataFrame, keep_text: Collection[str] = IDENTIFIER
     Any other column is a string, as is one without values or named in ``keep_text``.
     """
     names = data_columns(lines)
+    listed = F.lit(names).cast("array<string>")
+    values = F.array(*[column(name) for name in names]).cast("array<string>")
+    cells = lines.select(F.explode(F.map_from_arrays(listed, values)).alias("column_name", "value"))
+    # A placeholder for each column, so that the columns of an empty table are reported too.
+    one_row = lines.sparkSession.range(1, numPartitions=1)
+    return infer_cell_types(cells.union(one_row.select(F.explode(listed), F.lit(None))), keep_text)
+
+
+def infer_cell_types(cells: DataFrame, keep_text: Collection[str] = IDENTIFIERS) -> DataFrame:
+    """:func:`infer_column_types` for any number of columns, given as ``(column_name, value)``."""
     value = F.col("value")
     # Most values are words. One look at the first character spares them the three attempts.
     narrowest = (
@@ -31,15 +41,6 @@ def infer_column_types(lines: DataFrame, keep_text: Collection[str] = IDENTIFIER
         .when(_read_as("double", value).isNotNull(), "double")
         .when(_read_as("date", value).isNotNull(), "date")
     )
-    listed = F.lit(names).cast("array<string>")
-    cells = F.array(*[column(name) for name in names]).cast("array<string>")
-    values = (
-        lines.select(F.posexplode(cells).alias("index", "value"))
-        .where(value.isNotNull())
-        .select("index", "value", narrowest.alias("type"))
-    )
-    # A placeholder for each column, so that a column without any value is reported too.
-    every_column = lines.sparkSession.range(len(names), numPartitions=1).toDF("index")
 
     def all_are(*types: str) -> Column:
         return F.count_if(F.col("type").isin(*types)) == F.count(value)
@@ -52,8 +53,7 @@ def infer_column_types(lines: DataFrame, keep_text: Collection[str] = IDENTIFIER
         .otherwise("string")
     )
     return (
-        values.unionByName(every_column, allowMissingColumns=True)
-        .withColumn("column_name", F.get(listed, F.col("index").cast("int")))
+        cells.withColumn("type", narrowest)
         .groupBy("column_name")
         .agg(F.count(value).alias("non_null"), column_type.alias("column_type"))
     )

@@ -160,31 +160,45 @@ def column_value_profile(table: DataFrame) -> DataFrame:
 
 
 def profile_reports(raw: DataFrame) -> dict[str, DataFrame]:
-    """The reports to read before trusting a new load, by name, led by a one-row summary."""
-    duplicates = duplicate_candidates_raw(raw)
+    """The reports to read before trusting a new load, by name. Each reads only its own columns."""
+    unreadable_dates = (F.count("date_of_payment") - F.count("date")).alias("unreadable_dates")
+    dated = raw.withColumn("date", parse_date("date_of_payment"))
     return {
-        "profile_summary": _summary(raw, duplicates),
         "raw_columns": describe_schema(raw),
         "rows_per_file": rows_per_file(raw),
-        "null_profile": null_profile(raw),
+        "null_profile": null_profile(raw, exclude=("filename", "other_columns")),
         "uncastable_amounts": uncastable_amounts(raw),
-        "duplicate_candidates_raw": duplicates,
+        "duplicate_candidates_raw": duplicate_candidates_raw(raw),
+        "coverage": side_by_side(
+            dated.agg(*_coverage(), unreadable_dates), distinct_count(raw), split_payments_raw(raw)
+        ),
     }
 
 
-def _summary(raw: DataFrame, duplicates: DataFrame) -> DataFrame:
-    # Each part reads only its own few columns, which costs less than one wide shuffle for all.
-    total_rows, *date_range = _coverage()
-    line_checks = raw.withColumn("date", parse_date("date_of_payment")).agg(
-        total_rows,
-        F.count_distinct("filename").alias("files"),
-        *date_range,
-        (F.count("date_of_payment") - F.count("date")).alias("unreadable_dates"),
-        *_null_counters(WATCHED_NULLS),
-        F.count_if(parse_money("amount").isNull()).alias("uncastable_amounts"),
+def profile_summary(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """One row of key figures from stored :func:`profile_reports`, without reading the ledger."""
+    nulls = [
+        F.max(F.when(F.col("column_name") == name, F.col("null_count"))).alias(alias)
+        for alias, name in WATCHED_NULLS.items()
+    ]
+    return side_by_side(
+        reports["coverage"],
+        reports["rows_per_file"].agg(F.count("filename").alias("files")),
+        reports["null_profile"].agg(*nulls),
+        reports["uncastable_amounts"].agg(F.zeroifnull(F.sum("n")).alias("uncastable_amounts")),
+        reports["duplicate_candidates_raw"].agg(F.count("*").alias("duplicate_groups")),
+    ).select(
+        "total_rows",
+        "files",
+        "earliest",
+        "latest",
+        "unreadable_dates",
+        *WATCHED_NULLS,
+        "uncastable_amounts",
+        "distinct_suppliers",
+        "duplicate_groups",
+        "txn_numbers_with_varied_amounts",
     )
-    duplicate_groups = duplicates.agg(F.count("*").alias("duplicate_groups"))
-    return side_by_side(line_checks, distinct_count(raw), duplicate_groups, split_payments_raw(raw))
 
 
 def _coverage() -> list[Column]:

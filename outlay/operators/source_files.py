@@ -50,15 +50,22 @@ def audit_source_files(files: DataFrame) -> DataFrame:
 
 
 def header_layouts(pieces: DataFrame) -> DataFrame:
-    """Each header layout among the parsed files, with the source columns it lacks and adds."""
+    """Each header layout among the parsed files, with the source columns it lacks and adds.
+
+    Where a ``|`` inside a name makes two headers read alike, the first file's is described.
+    """
     expected = F.lit(list(SOURCE_HEADERS))
     missing, extra = F.array_except(expected, "header"), F.array_except("header", expected)
     return (
         pieces.where("header IS NOT NULL")
-        .groupBy("header")
-        .agg(F.count_distinct("filename").alias("files"), F.min("filename").alias("first_file"))
+        .groupBy(F.array_join("header", "|").alias("layout"))
+        .agg(
+            F.count_distinct("filename").alias("files"),
+            F.min("filename").alias("first_file"),
+            F.min_by("header", "filename").alias("header"),
+        )
         .select(
-            F.array_join("header", "|").alias("layout"),
+            "layout",
             "files",
             "first_file",
             F.size("header").cast("long").alias("n_columns"),

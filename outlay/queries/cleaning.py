@@ -5,7 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from outlay.jobs import cleaning
 from outlay.jobs.publishing import EXTRACT, export_extract
 from outlay.jobs.sql_stages import register_stages, stage_counts
-from outlay.queries.stages import STAGES_SQL, clean, new_store, raw, standardized
+from outlay.operators.cleaning import ReadingRules
+from outlay.queries.stages import (
+    OTHER_DATE_FORMATS,
+    STAGES_SQL,
+    clean,
+    new_store,
+    raw,
+    restated_dates_sql,
+    stages_sql,
+    standardized,
+)
+from outlay.schema import CLEAN_COLUMNS
 from outlay.sources.extract import read_extract
 
 
@@ -42,6 +53,36 @@ SELECT filename, transaction_number, supplier, date_of_payment, amount,
 FROM readings WHERE bad_date OR bad_amount"""
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retry the quarantine with more date formats and credit notations; list the outcomes."""
+    store = new_store(spark, "clean")
+    cleaning.build_clean_ledger(raw(spark, data_dir), store)
+    rules = ReadingRules(OTHER_DATE_FORMATS, credit_notations=True)
+    return cleaning.replay_quarantine(store, rules)
+
+
+# The stages carry ``filename`` through, so it holds a line's raw values here.
+REPLAY_OUTCOMES_SQL = rf"""{STAGES_SQL},
+tried AS (
+    SELECT * EXCLUDE (read_date, read_amount, bad_date, bad_amount) REPLACE (
+        {{filename: filename, transaction_number: transaction_number,
+            raw_date: date_of_payment, raw_amount: amount}} AS filename,
+        regexp_replace(
+            translate(amount, ',£', ''), '^\s*(?:\((\S+)\)|(\S+) CR)\s*$', '-\1\2'
+        ) AS amount
+    ) FROM readings WHERE bad_date OR bad_amount
+),
+restated AS ({restated_dates_sql("tried")}),{stages_sql("restated", "new_")}
+SELECT unnest(filename), outcome, payment_date, amount FROM (
+    SELECT filename, 'held' AS outcome FROM new_readings WHERE bad_date OR bad_amount
+    UNION ALL BY NAME
+    SELECT filename, if(clean.supplier_type IS NULL, 'recovered', 'known') AS outcome,
+        new.payment_date, new.amount
+    FROM new_with_origin AS new LEFT JOIN clean
+    ON {" AND ".join(f"new.{name} IS NOT DISTINCT FROM clean.{name}" for name in CLEAN_COLUMNS)}
+)"""
+
+
 def strict_clean_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish only the files in which every date and amount is readable; return each verdict."""
     store = new_store(spark, "gate")
@@ -70,7 +111,7 @@ def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_extract(spark, store.folder(EXTRACT))
 
 
-EXTRACT_LINES_SQL = f"""{STAGES_SQL}
+AS_READ_BACK_SQL = """
 SELECT * REPLACE (
     nullif(supplier, '') AS supplier,
     nullif(expense_type, '') AS expense_type,
@@ -78,7 +119,9 @@ SELECT * REPLACE (
     nullif(supplier_post_code, '') AS supplier_post_code,
     nullif(transaction_number, '') AS transaction_number,
     nullif(description, '') AS description
-) FROM clean"""
+)"""
+
+EXTRACT_LINES_SQL = f"{STAGES_SQL}{AS_READ_BACK_SQL} FROM clean"
 
 
 def register_sql_stages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outlay.operators import payment_controls
+from outlay.operators import commitments, payment_controls
 from outlay.queries.stages import STAGES_SQL, clean
 
 _TRANSACTIONS_SQL = f"""{STAGES_SQL},
@@ -126,3 +126,24 @@ FROM credits LEFT JOIN clean AS paid
 QUALIFY 1 = row_number() OVER (
     PARTITION BY id ORDER BY paid.payment_date DESC, paid.transaction_number
 )"""
+
+
+def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amounts that a recipient gets in three or more months, with their rhythm."""
+    return commitments.recurring_payments(clean(spark, data_dir))
+
+
+RECURRING_PAYMENTS_SQL = f"""{STAGES_SQL},
+paid_months AS (
+    SELECT supplier, amount, payment_month, count(*) AS lines,
+        datediff('month', lag(payment_month) OVER in_order, payment_month) AS gap,
+        payment_month - to_months((row_number() OVER in_order)::INT) AS run
+    FROM clean WHERE supplier <> '' AND amount > 0 AND payment_month IS NOT NULL
+    GROUP BY supplier, amount, payment_month
+    WINDOW in_order AS (PARTITION BY supplier, amount ORDER BY payment_month)
+)
+SELECT supplier, amount, sum(lines)::BIGINT AS txns, sum(lines * amount)::DOUBLE AS spend,
+    count(*) AS months, min(payment_month) AS first_month, max(payment_month) AS last_month,
+    median(gap) AS usual_gap, max(run_length) AS longest_run
+FROM (SELECT *, count(*) OVER (PARTITION BY supplier, amount, run) AS run_length FROM paid_months)
+GROUP BY supplier, amount HAVING count(*) >= 3"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outlay.jobs.cleaning import CLEAN, build_clean_ledger, merge_lines
 from outlay.jobs.reissues import VersionedLedger
+from outlay.jobs.spend_mart import load_mart, read_mart
 from outlay.jobs.supplier_months import SupplierMonths
 from outlay.operators import reissues
 from outlay.queries.stages import STAGES_SQL, new_store, raw, reissued_stages_sql, stages_sql
@@ -34,6 +35,14 @@ WITH both_tables AS (SELECT * FROM payment_lines UNION ALL BY NAME SELECT * FROM
 SELECT * FROM clean"""
 
 
+def build_spend_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ledger as facts and dimensions, add the delivered lines, and return the facts."""
+    store = new_store(spark, "mart")
+    load_mart(raw(spark, data_dir), store)
+    load_mart(read_table(spark, data_dir, "delivery_lines"), store)
+    return read_mart(store).drop("category_load", "date_load")
+
+
 def replace_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger, replace each reissued file by its latest version, and return it clean."""
     ledger = VersionedLedger(new_store(spark, "ledger"))

@@ -61,16 +61,20 @@ def header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HEADER_LAYOUTS_SQL = f"""{CSV_RECORDS_SQL},
-compared AS (SELECT filename, header, {list(SOURCE_HEADERS)} AS expected FROM headers)
+compared AS (
+    SELECT array_to_string(header, '|') AS layout, count(*) AS files, min(filename) AS first_file,
+        arg_min(header, filename) AS header, {list(SOURCE_HEADERS)} AS expected
+    FROM headers GROUP BY layout
+)
 SELECT
-    array_to_string(header, '|') AS layout,
-    count(*) AS files,
-    min(filename) AS first_file,
+    layout,
+    files,
+    first_file,
     len(header) AS n_columns,
     array_to_string(list_sort([n FOR n IN expected IF n NOT IN header]), '|') AS missing_columns,
     array_to_string(list_sort(list_distinct([n FOR n IN header IF n NOT IN expected])), '|')
         AS extra_columns
-FROM compared GROUP BY header, expected"""
+FROM compared"""
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ from outlay.plans.checkpoints import work_folder
 from outlay.sources.store import Store
 from outlay.sources.tables import read_table
 
+# The ways of writing a date that some publishers use instead of the usual two.
+OTHER_DATE_FORMATS = ("d-M-yyyy", "d/M/yy", "d/M/yyyy HH:mm")
+
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment lines as they were loaded."""
@@ -28,6 +31,17 @@ def new_store(spark: SparkSession, label: str) -> Store:
     return Store(spark, work_folder(spark, label))
 
 
+def restated_dates_sql(source: str) -> str:
+    """SQL for the lines of a table with dates in :data:`OTHER_DATE_FORMATS` put the usual way."""
+    return rf"""
+SELECT * REPLACE (
+    regexp_replace(regexp_replace(regexp_replace(
+        trim(date_of_payment), '^(\d\d?)-(\d\d?)-(\d\d\d\d)$', '\1/\2/\3'),
+        '^(\d\d?/\d\d?)/(\d\d)$', '\1/20\2'),
+        '^(\d\d?/\d\d?/\d\d\d\d) ([01]\d|2[0-3]):[0-5]\d$', '\1') AS date_of_payment
+) FROM {source}"""
+
+
 def stages_sql(source: str, prefix: str = "") -> str:
     """SQL that defines ``readings``, ``with_origin``, ``standardized`` and ``clean`` of a table."""
     return rf"""

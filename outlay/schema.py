@@ -8,6 +8,7 @@ A line has no key at any stage: one transaction number may cover several lines o
 """
 
 from pyspark.sql.types import (
+    ArrayType,
     DateType,
     DecimalType,
     LongType,
@@ -50,6 +51,10 @@ SOURCE_COLUMNS = USED_COLUMNS + CODING_COLUMNS
 RAW_COLUMNS = ("filename", *SOURCE_COLUMNS)
 RAW_SCHEMA = StructType([StructField(name, StringType()) for name in RAW_COLUMNS])
 
+# A loaded line also keeps what its file has under any other header; null if there is none.
+_NAMED_VALUE = StructType().add("name", "string").add("value", "string")
+LOADED_SCHEMA = StructType([*RAW_SCHEMA, StructField("other_columns", ArrayType(_NAMED_VALUE))])
+
 CLEAN_SCHEMA = StructType(
     [
         StructField("payment_date", DateType()),

@@ -3,25 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outlay.plans.partitions import spread_by
 from outlay.sources.csv_files import LATIN_1, decode, is_csv, parse_files
-from outlay.sources.large_files import LINES_PER_PIECE, WHOLE_FILE_BYTES, parse_lines
+from outlay.sources.large_files import PIECE_BYTES, parse_runs
 
 
 def parse_archive(
-    files: DataFrame,
-    encoding: str = LATIN_1,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-    lines_per_piece: int = LINES_PER_PIECE,
+    files: DataFrame, encoding: str = LATIN_1, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
-    """The parsed pieces of the ``.csv`` files; those over ``whole_file_bytes`` are shared out."""
-    is_large = F.length("file_bytes") > whole_file_bytes
+    """The ``.csv`` files in pieces of about ``piece_bytes`` or less, shared among tasks."""
+    is_large = F.length("file_bytes") > piece_bytes
     pieces = parse_files(files.where(~is_large), encoding)
     large_files = files.where(is_large & is_csv("filename"))
     if large_files.isEmpty():
         return pieces
-    lines = large_files.select(
-        "filename",
-        F.lit(0).alias("split"),
-        F.posexplode(F.split(decode("file_bytes", encoding), "\n")).alias("line", "text"),
-    )
-    return pieces.unionByName(parse_lines(lines, lines_per_piece))
+    whole_lines = F.lit(rf"(?s).{{1,{piece_bytes}}}+[^\n]*+\n?")
+    texts = F.regexp_extract_all(decode("file_bytes", encoding), whole_lines, 0)
+    runs = large_files.select("filename", F.posexplode(texts).alias("run", "text"))
+    return pieces.unionByName(parse_runs(spread_by(runs, "filename", "run")))

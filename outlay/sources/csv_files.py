@@ -1,37 +1,35 @@
 """Aligning CSV files whose headers differ into one table.
 
-Spark's CSV source applies one schema to all files by position, so a reordered header silently
-puts values in the wrong columns. Here records travel with their own file's header, in *parsed
-pieces* ``(filename, header: array<string>, records: array<array<string>>)``. A small file is one
-piece and a large file many. One plan thus serves any number of layouts, without a shuffle.
+Spark's CSV source and ``from_csv`` apply one schema of fixed width by position, so a reordered
+header silently puts values in the wrong columns. Here records travel with their own file's header,
+in *pieces* ``(filename, header: array<string>, records: array<string>)``, one or more to a file.
+One plan thus serves any number of layouts and header names, without a look at them beforehand.
 """
 
 import codecs
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.columns import ColumnOrName, column
-from outlay.functions.text import trim_text
-from outlay.schema import SOURCE_COLUMNS
+from outlay.functions.text import SPACE_SEPARATORS, trim_text
+from outlay.schema import LOADED_SCHEMA, SOURCE_COLUMNS
 
 LATIN_1 = "ISO-8859-1"
 
 # Each source column under its header name, as that reads in lower case.
 SOURCE_HEADERS = {name.replace("_", " "): name for name in SOURCE_COLUMNS}
 
-# More header names than this means that files without a header row have got into the folder.
-MAX_COLUMNS = 1000
-
 # Python's names of the supported encodings, and the JVM's.
 _CHARSETS = {"iso8859-1": LATIN_1, "utf-8": "UTF-8", "ascii": "US-ASCII"}
 
-# A quote opens a quoted field only at the start of a field. No quantifier gives anything back,
-# so matching takes linear time and no stack, however long a field is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_NEXT_RECORD = rf'\G(?:\r?\n)*+((?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++)'
-_NEXT_FIELD = rf"\G((?:{_QUOTED})?+[^,]*+),"
+# The one rule of quoting: a quote opens a quoted field only at the start of a field. No quantifier
+# gives anything back, so matching takes linear time and no stack, however long a field is.
+QUOTED_FIELD = r'(?<![^,\n])"(?:[^"]++|"")*+"'
+_NEXT_RECORD = rf'\G(?:\r?\n)*+((?:[^"\r\n]++|{QUOTED_FIELD}|"|\r(?!\n|\z))++)'
+_NEXT_FIELD = rf"\G((?:{QUOTED_FIELD})?+[^,]*+),"
 
 
 def is_csv(filename: ColumnOrName) -> Column:
@@ -50,27 +48,17 @@ def decode(content: ColumnOrName, encoding: str = LATIN_1) -> Column:
 def header_of(text: ColumnOrName) -> Column:
     """The names in the first record, trimmed and in lower case; null if there is no record."""
     first_record = F.nullif(F.regexp_extract(column(text), "^" + _NEXT_RECORD, 1), F.lit(""))
-    return F.transform(_fields_of(first_record), lambda name: F.lower(trim_text(name)))
+    return F.transform(_fields_of(first_record), lambda name: F.lower(trim_text(_unquoted(name))))
 
 
 def records_of(text: ColumnOrName, has_header: Column) -> Column:
-    """The data records of a text, each an array of its fields. Empty lines are skipped."""
+    """The data records of a text, as written. Empty lines are skipped."""
     records = F.regexp_extract_all(column(text), F.lit(_NEXT_RECORD), 1)
-    data_records = F.filter(records, lambda _, index: (index > 0) | ~has_header)
-    return F.transform(data_records, _fields_of)
-
-
-def _fields_of(record: Column) -> Column:
-    def unquoted(field: Column) -> Column:
-        inner = F.substring(field, 2, F.length(field) - 2)
-        return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    return F.transform(fields, unquoted)
+    return F.filter(records, lambda _, index: (index > 0) | ~has_header)
 
 
 def parse_files(files: DataFrame, encoding: str = LATIN_1) -> DataFrame:
-    """One parsed piece for each ``.csv`` file in a table of ``(filename, file_bytes)``."""
+    """One piece for each ``.csv`` file in a table of ``(filename, file_bytes)``."""
     return (
         files.where(is_csv("filename"))
         .select("filename", decode("file_bytes", encoding).alias("text"))
@@ -82,41 +70,100 @@ def parse_files(files: DataFrame, encoding: str = LATIN_1) -> DataFrame:
     )
 
 
-def header_names(pieces: DataFrame) -> list[str]:
-    """Every header name met, sorted."""
-    names = pieces.select(F.explode("header")).distinct().limit(MAX_COLUMNS + 1).collect()
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"The files have over {MAX_COLUMNS} header names; check their layouts")
-    return sorted(name for (name,) in names)
+def tagged_records(pieces: DataFrame, column_names: Mapping[str, str] | None = None) -> DataFrame:
+    """Every record, with the columns of both :func:`raw_lines` and :func:`malformed_records`.
+
+    ``is_sound`` says which of the two sets is filled.
+    """
+    headers = {name: [header] for header, name in SOURCE_HEADERS.items()}
+    for header, name in (column_names or {}).items():
+        if name not in headers:
+            raise ValueError(f"{name!r} is no source column; use one of {', '.join(headers)}")
+        headers[name].append(header.strip(SPACE_SEPARATORS).lower())
+
+    def other_column(place: Column) -> Column:
+        return F.struct(F.col("header")[place].alias("name"), _value_at(place).alias("value"))
+
+    every_place = F.transform("header", lambda _, place: place)
+    placed = _with_places(pieces, list(headers.values()))
+    records = _records(placed.withColumn("others", F.array_except(every_place, "places")))
+    sound, others = F.col("is_sound"), F.transform("others", other_column)
+    values = {name: _value_at(F.col("places")[n]) for n, name in enumerate(headers)}
+    return records.select(
+        "filename",
+        "is_sound",
+        *[F.when(sound, value).alias(name) for name, value in values.items()],
+        F.when(sound & (F.size("others") > 0), others).alias("other_columns"),
+        F.when(~sound, F.col("header")).alias("header"),
+        F.when(~sound, F.transform("fields", _unquoted)).alias("fields"),
+    )
 
 
-def align_columns(pieces: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """One row per well-formed record: ``filename``, then a column for each header in ``columns``.
+def raw_lines(pieces: DataFrame, column_names: Mapping[str, str] | None = None) -> DataFrame:
+    """The raw ledger: ``filename``, the source columns, and all others in ``other_columns``.
 
-    ``columns`` maps header names to column names. Values stay as written, except that an empty
-    field is null, as is a column that the record's file does not have.
+    Values stay as written, except that an empty field is null, as is a column that the file lacks.
+    ``column_names`` maps further headers to the source columns they give where the usual one is
+    missing, as in ``{"Net Value": "amount"}``.
     """
-    places = F.transform(
-        F.lit(list(columns)).cast("array<string>"),
-        lambda name: F.array_position("header", name).cast("int") - 1,
-    )
-    values = [f"nullif(get(fields, places[{index}]), '')" for index in range(len(columns))]
+    return tagged_records(pieces, column_names).where("is_sound").select(*LOADED_SCHEMA.names)
+
+
+def malformed_records(pieces: DataFrame) -> DataFrame:
+    """The records with more or fewer fields than their header, whose values cannot be placed."""
+    return tagged_records(pieces).where("NOT is_sound").select("filename", "header", "fields")
+
+
+def align_columns(pieces: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """One row per well-formed record: ``filename``, then a column for each of ``headers``."""
+    records = _records(_with_places(pieces, [[header] for header in headers])).where("is_sound")
+    values = [f"values[{n}]" for n in range(len(headers))]
     return (
-        pieces.withColumns({"places": places, "width": F.size("header")})
-        .select("filename", "places", "width", F.explode_outer("records").alias("fields"))
-        .where(F.array_size("fields") == F.col("width"))
+        records.withColumn("values", F.transform("places", _value_at))
         .selectExpr("filename", *values)
-        .toDF("filename", *columns.values())
+        .toDF("filename", *headers)
+    )
+
+
+def cells(pieces: DataFrame) -> DataFrame:
+    """``(column_name, value)`` for each field of a well-formed record.
+
+    Each header name of a file without such records comes too, with a null.
+    """
+    named = _records(pieces).select("*", F.posexplode("header").alias("place", "column_name"))
+    value = F.when(F.col("is_sound"), _value_at(F.col("place")))
+    return named.select("column_name", value.alias("value"))
+
+
+def _with_places(pieces: DataFrame, choices: Sequence[Sequence[str]]) -> DataFrame:
+    """Add ``places``: for each choice of names, the index of the first that the header has."""
+
+    def place(names: Column) -> Column:
+        found = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+        return F.get(F.array_remove(found, -1), 0)
+
+    listed = F.from_json(F.lit(json.dumps(choices)), "array<array<string>>")
+    return pieces.withColumn("places", F.transform(listed, place))
+
+
+def _records(pieces: DataFrame) -> DataFrame:
+    """A row for each record. That of a piece without any has null for ``is_sound``."""
+    return (
+        pieces.withColumn("records", F.explode_outer("records"))
+        .withColumn("fields", F.explode(F.array(_fields_of(F.col("records")))))
+        .withColumn("is_sound", F.array_size("fields") == F.array_size("header"))
     )
 
 
-def raw_lines(pieces: DataFrame) -> DataFrame:
-    """The raw ledger: ``filename``, the source columns, and ``extra_<header>`` for any other."""
-    extras = {name: f"extra_{name}" for name in header_names(pieces) if name not in SOURCE_HEADERS}
-    return align_columns(pieces, SOURCE_HEADERS | extras)
+def _fields_of(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+
 
+def _unquoted(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-def malformed_records(pieces: DataFrame) -> DataFrame:
-    """The records with more or fewer fields than their header, whose values cannot be placed."""
-    misfits = F.filter("records", lambda fields: F.size(fields) != F.size("header"))
-    return pieces.select("filename", "header", F.explode(misfits).alias("fields"))
+
+def _value_at(place: Column) -> Column:
+    field = F.get("fields", place)
+    return F.when(~field.isin("", '""'), _unquoted(field))

@@ -1,20 +1,27 @@
 """The folder into which publishers drop their CSV files."""
 
-import logging
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlay.plans.joins import lookup
+from outlay.plans.totals import stack
 from outlay.sources.csv_files import LATIN_1, decode, is_csv, parse_files
 from outlay.sources.filesystem import list_names, literal_path
-from outlay.sources.large_files import LINES_PER_PIECE, WHOLE_FILE_BYTES, parse_lines
+from outlay.sources.hidden_files import HIDDEN_CSV_FILES, HIDDEN_PREFIXES, read_hidden_files
+from outlay.sources.large_files import PIECE_BYTES, parse_runs
 
-_log = logging.getLogger(__name__)
+# The usual local file system cannot open a name with a colon.
+_READER_OPTIONS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+# A generous guess, by which the size of a piece is turned into a number of lines.
+_BYTES_PER_LINE = 512
 
 
 def source_filename() -> Column:
@@ -24,83 +31,107 @@ def source_filename() -> Column:
     return F.url_decode(encoded).alias("filename")
 
 
+@dataclass(frozen=True)
 class DropFolder:
-    """The files directly in ``path``, as listed when this object is first used.
+    """The files directly in ``path``, whatever their names, as listed when first used.
 
-    Names starting with ``_`` or ``.`` are uploads in progress and are not seen. A file of up to
-    ``whole_file_bytes`` is parsed by one task; a larger one is shared among tasks in pieces of
-    about ``lines_per_piece`` lines.
+    A task parses about ``piece_bytes`` at most, so a large file is shared among many.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        encoding: str = LATIN_1,
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
-        lines_per_piece: int = LINES_PER_PIECE,
-    ):
-        self.spark = spark
-        self.path = str(path)
-        self.encoding = encoding
-        self.whole_file_bytes = whole_file_bytes
-        self.lines_per_piece = lines_per_piece
+    spark: SparkSession
+    path: str
+    encoding: str = LATIN_1
+    piece_bytes: int = PIECE_BYTES
+    filenames: Sequence[str] | None = None
+
+    def only(self, filenames: Sequence[str]) -> "DropFolder":
+        """Just these files of the folder, which are then read without listing the others."""
+        return replace(self, filenames=sorted(set(filenames)))
 
     @cached_property
-    def _scan(self) -> DataFrame:
-        if hidden := list_names(self.spark, self.path, "[_.]*.csv"):
-            _log.warning("Skipping %d hidden CSV file(s), such as %s", len(hidden), hidden[0])
-        return self.spark.read.format("binaryFile").load(literal_path(self.path))
+    def hidden_names(self) -> list[str]:
+        """The ``.csv`` files that Spark's own sources do not show."""
+        if self.filenames is None:
+            return list_names(self.spark, str(self.path), HIDDEN_CSV_FILES)
+        return [name for name in self.filenames if self._is_hidden(name) and name.endswith(".csv")]
 
     def listing(self) -> DataFrame:
         """``(filename, size_bytes)`` of every file, without reading any."""
-        sizes = self._scan.select(source_filename(), "length")
-        return self._with_empty_files(sizes).select(
-            "filename", F.zeroifnull("length").alias("size_bytes")
-        )
+        sizes = self._scan.select(source_filename(), F.col("length").alias("size_bytes"))
+        empty = self._empty_files().withColumn("size_bytes", F.lit(0))
+        return stack(sizes, empty, *self._hidden(run_bytes=0)).select(sizes.columns)
 
     def contents(self) -> DataFrame:
         """``(filename, received_at, file_bytes)`` of every file; an empty one has no time."""
-        empty = self.listing().where("size_bytes = 0").select("filename", F.lit(None), F.lit(b""))
-        return self._scan.select(
+        filled = self._scan.select(
             source_filename(),
             F.col("modificationTime").alias("received_at"),
             F.col("content").alias("file_bytes"),
-        ).union(empty)
+        )
+        empty = self._empty_files().withColumn("file_bytes", F.lit(b""))
+        return stack(filled, empty, *self._hidden(run_bytes=None)).select(filled.columns)
 
-    def parse(self, filenames: Sequence[str] | None = None) -> DataFrame:
-        """The parsed pieces of all ``.csv`` files, or of the named ones alone."""
+    def parse(self) -> DataFrame:
+        """The pieces of all ``.csv`` files. A file that makes just one piece is not shuffled."""
         wanted = is_csv(source_filename())
-        if filenames is not None:
-            wanted &= source_filename().isin(*filenames)
-        is_large = F.col("_metadata.file_size") > self.whole_file_bytes
-
-        small_files = self._scan.where(wanted & ~is_large).select(
+        is_large = F.col("_metadata.file_size") > self.piece_bytes
+        whole = self._scan.where(wanted & ~is_large).select(
             source_filename(), F.col("content").alias("file_bytes")
         )
-        pieces = parse_files(small_files, self.encoding)
+        text = decode("file_bytes", self.encoding).alias("text")
+        runs = [hidden.select("filename", "run", text) for hidden in self._hidden(self.piece_bytes)]
         large_files = self._scan.where(wanted & is_large).select(source_filename())
-        if large_files.isEmpty():
-            return pieces
-        # Reading by line lists the folder again. A file that has arrived meanwhile must wait.
-        split = parse_lines(self._lines(wanted & is_large), self.lines_per_piece)
-        return pieces.unionByName(lookup(split, large_files, ["filename"], "semi"))
+        if not large_files.isEmpty():
+            # Reading by line lists the files again. One that has arrived meanwhile must wait.
+            runs.append(lookup(self._runs(wanted & is_large), large_files, ["filename"], "semi"))
+        return stack(parse_files(whole, self.encoding), *map(parse_runs, runs))
 
-    def _lines(self, wanted: Column) -> DataFrame:
+    @cached_property
+    def _scan(self) -> DataFrame:
+        return self._read("binaryFile")
+
+    def _is_hidden(self, name: str) -> bool:
+        # A path that has to be escaped goes through pattern matching, which fails on a colon.
+        path = f"{self.path}/{name}"
+        return name.startswith(HIDDEN_PREFIXES) or (":" in name and literal_path(path) != path)
+
+    def _read(self, source: str, **options: str) -> DataFrame:
+        paths = [str(self.path)]
+        if self.filenames is not None:
+            paths = [f"{self.path}/{name}" for name in self.filenames if not self._is_hidden(name)]
+        reader = self.spark.read.options(**options, **_READER_OPTIONS, pathGlobFilter="[!_.]*")
+        return reader.load(list(map(literal_path, paths)), source)
+
+    def _runs(self, wanted: Column) -> DataFrame:
         # The text source passes bytes through undecoded, and numbers a split's lines in order.
-        return (
-            self.spark.read.text(literal_path(self.path), lineSep="\n")
-            .where(wanted)
-            .select(
-                source_filename(),
-                F.col("_metadata.file_block_start").alias("split"),
-                F.monotonically_increasing_id().alias("line"),
-                decode(F.col("value").cast("binary"), self.encoding).alias("text"),
-            )
+        text = decode(F.col("value").cast("binary"), self.encoding)
+        scanned = self._read("text", lineSep="\n").where(wanted)
+        lines = scanned.select(
+            source_filename(),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("line"),
+            F.concat(text, F.lit("\n")).alias("text"),
         )
+        number = F.expr(f"line DIV {max(1, self.piece_bytes // _BYTES_PER_LINE):d}").alias("number")
+        in_order = F.sort_array(F.collect_list(F.struct("line", "text")))
+        return lines.groupBy("filename", F.struct("split", number).alias("run")).agg(
+            F.array_join(in_order["text"], "").alias("text")
+        )
+
+    def _hidden(self, run_bytes: int | None) -> list[DataFrame]:
+        if not self.hidden_names:
+            return []
+        return [read_hidden_files(self.spark, str(self.path), self.hidden_names, run_bytes)]
 
-    def _with_empty_files(self, scanned: DataFrame) -> DataFrame:
+    def _empty_files(self) -> DataFrame:
         # A scan gives no row for a file of zero bytes; only the list it was planned from has it.
-        names = [unquote(uri.rpartition("/")[2]) for uri in self._scan.inputFiles()]
-        listed = self.spark.createDataFrame(pa.table({"filename": pa.array(names, pa.string())}))
-        return listed.join(scanned, "filename", "left")
+        # That list becomes a table without leaving the JVM.
+        jvm = self.spark._jvm
+        uris = self.spark._jsparkSession.createDataset(
+            jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._scan._jdf.inputFiles()),
+            jvm.org.apache.spark.sql.Encoders.STRING(),
+        )
+        file_name = F.substring_index("value", "/", -1).alias("file_name")
+        listed = DataFrame(uris.toDF(), self.spark).select(F.struct(file_name).alias("_metadata"))
+        scanned = self._scan.select(source_filename())
+        return listed.select(source_filename()).join(scanned, "filename", "left_anti")

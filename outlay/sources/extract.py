@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outlay.plans.checkpoints import work_folder
 from outlay.plans.partitions import shuffle_partitions
 from outlay.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
-from outlay.sources.filesystem import literal_path
+from outlay.sources.filesystem import concatenate, list_names, literal_path, read_start
 
-# One task writes a single file, so that form is only for extracts of desktop size.
-MAX_SINGLE_FILE_ROWS = 10_000_000
+_HEADER = f"{','.join(CLEAN_COLUMNS)}\n".encode()
 
 # Spark numbers part files with five digits; with more files, name order would not be date order.
 _MAX_PARTS = 100_000
 
 # Standard CSV. By default Spark would trim values and escape quotes with a backslash.
 _DIALECT = {
-    "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -25,7 +24,7 @@ _DIALECT = {
 }
 
 
-def write_extract(clean: DataFrame, folder: str, single_file: bool = False) -> int:
+def write_extract(clean: DataFrame, folder: str, header: bool = True) -> int:
     """Write ``clean`` into a new folder, and return the number of records found there after.
 
     Records run by date, undated ones last, through the files taken by name.
@@ -33,20 +32,35 @@ def write_extract(clean: DataFrame, folder: str, single_file: bool = False) -> i
     spark = clean.sparkSession
     # The hash lets the lines of one busy date spread over several files.
     order = [F.asc_nulls_last("payment_date"), F.xxhash64(*CLEAN_COLUMNS)]
-    lines = clean.select(*CLEAN_COLUMNS)
-    if single_file:
-        if lines.count() > MAX_SINGLE_FILE_ROWS:
-            raise ValueError(f"A single file takes {MAX_SINGLE_FILE_ROWS:,} rows; export in parts")
-        parts = lines.repartition(1)
-    elif shuffle_partitions(spark) > _MAX_PARTS:
-        parts = lines.repartitionByRange(_MAX_PARTS, *order)
-    else:
-        parts = lines.repartitionByRange(*order)
-    parts.sortWithinPartitions(order[0]).write.options(**_DIALECT, maxRecordsPerFile=0).csv(folder)
-    return read_extract(spark, folder).count()
-
-
-def read_extract(spark: SparkSession, folder: str) -> DataFrame:
+    count = [_MAX_PARTS] if shuffle_partitions(spark) > _MAX_PARTS else []
+    parts = clean.select(*CLEAN_COLUMNS).repartitionByRange(*count, *order)
+    writer = parts.sortWithinPartitions(order[0]).write
+    writer.options(**_DIALECT, header=header, maxRecordsPerFile=0).csv(folder)
+    return read_extract(spark, folder, header).count()
+
+
+def write_extract_file(clean: DataFrame, path: str) -> int:
+    """Write ``clean`` as one file of any size at exactly ``path``; return its number of records.
+
+    The cluster sorts and formats the parts, and only their finished bytes are strung together. An
+    earlier extract at ``path`` is replaced in one step. Any other file there is refused.
+    """
+    spark = clean.sparkSession
+    require_replaceable(spark, path)
+    folder = work_folder(spark, "extract-parts")
+    records = write_extract(clean, folder, header=False)
+    parts = [f"{folder}/{name}" for name in list_names(spark, folder, "part-*")]
+    concatenate(spark, _HEADER, parts, path)
+    return records
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``OSError`` unless ``path`` is free or holds an extract."""
+    if read_start(spark, path, len(_HEADER)) not in (b"", _HEADER):
+        raise FileExistsError(f"{path} is not an extract, so it is not replaced")
+
+
+def read_extract(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """The lines of an extract, typed again. CSV cannot tell empty text from null: both are null."""
     reader = spark.read.schema(CLEAN_SCHEMA).options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.csv(literal_path(folder))
+    return reader.csv(literal_path(path), header=header)

@@ -1,9 +1,15 @@
 """The few file operations Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+import uuid
+from collections.abc import Sequence
+from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_COPY_BUFFER_BYTES = 1 << 20
+
 
 def literal_path(path: str) -> str:
     """Escape ``path`` for Spark's readers, which take brackets, braces and stars as patterns."""
@@ -12,16 +18,93 @@ def literal_path(path: str) -> str:
 
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in a folder that match a glob pattern; none if there is no such folder."""
-    file_system, path = _resolve(spark, f"{literal_path(folder)}/{pattern}")
-    return sorted(match.getPath().getName() for match in file_system.globStatus(path) or ())
+    file_system, path = _resolve(spark, folder)
+    try:
+        found = file_system.listStatus(path, _hadoop(spark).fs.GlobFilter(pattern))
+    except Py4JJavaError:
+        if file_system.exists(path):
+            raise
+        return []
+    return sorted(status.getPath().getName() for status in found)
+
+
+def folder_uri(spark: SparkSession, folder: str) -> str:
+    """The absolute, percent-encoded URI of a folder."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+def read_start(spark: SparkSession, location: str, size: int) -> bytes:
+    """Up to ``size`` bytes from the start of a file; none if there is no such file."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return b""
+    if file_system.getFileStatus(path).isDirectory():
+        raise IsADirectoryError(f"{location} is a folder")
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readNBytes(size))
 
 
-def create_empty_file(spark: SparkSession, location: str) -> None:
-    """Create an empty file and its folders; fail if the file is already there."""
+def create_file(spark: SparkSession, location: str, content: bytes = b"") -> None:
+    """Create a small file and its folders; fail if the file is already there."""
     file_system, path = _resolve(spark, location)
-    file_system.create(path, False).close()
+    with closing(file_system.create(path, False)) as output:
+        output.write(content)
+
+
+def claim_folder(spark: SparkSession, folder: str, owner: str) -> bool:
+    """Create ``folder`` with the empty file ``owner`` in it, in one step, unless it is taken.
+
+    The folder is prepared aside and renamed. Of two such renames only the first gets the name.
+    """
+    file_system, path = _resolve(spark, folder)
+    prepared = _unused_sibling(spark, path)
+    create_file(spark, f"{prepared.toString()}/{owner}")
+    file_system.rename(prepared, path)
+    return file_system.exists(_hadoop(spark).fs.Path(path, owner))
+
+
+def concatenate(spark: SparkSession, start: bytes, parts: Sequence[str], location: str) -> None:
+    """Make ``start`` and then the bytes of ``parts`` the file at ``location``.
+
+    The file is written aside and renamed, so a reader sees the old one or the new one, whole.
+    """
+    hadoop = _hadoop(spark)
+    file_system, path = _resolve(spark, location)
+    prepared = _unused_sibling(spark, path)
+    try:
+        with closing(file_system.create(prepared, False)) as output:
+            output.write(start)
+            for source, part in (_resolve(spark, part) for part in parts):
+                with closing(source.open(part)) as stream:
+                    hadoop.io.IOUtils.copyBytes(stream, output, _COPY_BUFFER_BYTES)
+        _rename_over(spark, file_system, prepared, path)
+    except BaseException:
+        file_system.delete(prepared, False)
+        raise
+
+
+def _rename_over(spark: SparkSession, file_system, source, target) -> None:
+    # A plain rename replaces a local file. Other file systems have to be told to.
+    if not file_system.rename(source, target):
+        package = _hadoop(spark).fs
+        overwrite = spark.sparkContext._gateway.new_array(package.Options.Rename, 1)
+        overwrite[0] = package.Options.Rename.OVERWRITE
+        files = package.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        files.rename(source, target, overwrite)
+
+
+def _hadoop(spark: SparkSession):
+    return spark._jvm.org.apache.hadoop
+
+
+def _unused_sibling(spark: SparkSession, path):
+    return _hadoop(spark).fs.Path(path.getParent(), f"_unfinished-{uuid.uuid4().hex}")
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    path = _hadoop(spark).fs.Path(location)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    # The usual local file system keeps checksum files beside the real ones, and trips over colons.
+    is_local = file_system.getUri().getScheme() == "file"
+    return file_system.getRawFileSystem() if is_local else file_system, path

@@ -1,32 +1,31 @@
-"""Parsing a large CSV file in many tasks, although its quoted fields may hold line breaks.
+"""Parsing one CSV file in many tasks, although its quoted fields may hold line breaks.
 
-A task that starts in the middle of a file cannot see whether it starts inside quotes. The number
-of quotes before that point tells: it is odd exactly inside a quoted field. So the lines are
-gathered into short runs, the quotes of each run are counted, and a run that starts inside a field
-hands its first lines back to the run in which that record began.
+A file comes in *runs* of whole lines. A run starts either between records or inside a quoted field,
+and its task cannot see which. So the task works out how the run ends in both cases, and these two
+answers are chained from the start of the file. A run that turns out to start inside a field hands
+the rest of that record back to the run in which the record began.
 
-A stray quote in an unquoted field upsets the count. From there on, a piece may end within a record
-that spans lines; its halves are then reported as malformed, and all other records still load.
+Every piece thus starts where a record does, and the records are the same wherever runs are cut.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from outlay.plans.checkpoints import materialize
+from outlay.plans.checkpoints import materialize_as_table
 from outlay.plans.joins import lookup
-from outlay.sources.csv_files import header_of, records_of
+from outlay.sources.csv_files import QUOTED_FIELD, header_of, records_of
 
-# A file of up to this size is parsed whole by one task; a larger one in pieces of so many lines.
-WHOLE_FILE_BYTES = 8 * 1024 * 1024
-LINES_PER_PIECE = 10_000
+# The most that one task parses, unless a single record is longer. It changes no result.
+PIECE_BYTES = 8 * 1024 * 1024
 
+_QUOTES = rf'{QUOTED_FIELD}|(?<=[^,\n])"'
+_CLOSES_ALL_QUOTES = rf'^(?:[^"]++|{_QUOTES})*+\z'
+_FIRST_RECORD = rf'^(?:[^"\n]++|{_QUOTES})*+\n'
 
-def parse_lines(lines: DataFrame, lines_per_run: int) -> DataFrame:
-    """The parsed pieces of files given as ``(filename, split, line, text)``.
 
-    ``line`` counts up by one within a ``split``, and ``text`` has no final line feed.
-    """
-    pieces = _end_runs_with_records(materialize(_runs(lines, lines_per_run)), lines_per_run)
+def parse_runs(runs: DataFrame) -> DataFrame:
+    """The pieces of files given as ``(filename, run, text)``, where ``run`` sorts in file order."""
+    pieces = _end_runs_with_records(materialize_as_table(_with_outcomes(runs)))
     headers = (
         pieces.select("filename", "run", header_of("text").alias("header"))
         .where("header IS NOT NULL")
@@ -37,48 +36,52 @@ def parse_lines(lines: DataFrame, lines_per_run: int) -> DataFrame:
     return lookup(pieces, headers, ["filename"]).select("filename", "header", records)
 
 
-def _runs(lines: DataFrame, lines_per_run: int) -> DataFrame:
-    """Each run's lines, how many of them have an odd number of quotes, and which is the first."""
-    run = F.struct("split", F.expr(f"line DIV {lines_per_run:d}").alias("number")).alias("run")
-    is_odd = (F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))) % 2 == 1
-    return lines.groupBy("filename", run).agg(
-        F.sort_array(F.collect_list(F.struct("line", "text")))["text"].alias("lines"),
-        F.count_if(is_odd).alias("odd_lines"),
-        (F.min(F.when(is_odd, F.col("line"))) - F.min("line") + 1).cast("int").alias("first_odd"),
+def _with_outcomes(runs: DataFrame) -> DataFrame:
+    """Whether each run ends inside quotes if it starts outside, and how it goes if it does not."""
+    reopened = F.concat(F.lit('"'), "text")
+    rest_of_record = F.nullifzero(F.length(F.regexp_extract(reopened, _FIRST_RECORD, 0))) - 1
+    return runs.withColumns(
+        {
+            "opens": ~F.col("text").rlike(_CLOSES_ALL_QUOTES),
+            "stays_open": ~reopened.rlike(_CLOSES_ALL_QUOTES),
+            "closes_field": reopened.rlike("^" + QUOTED_FIELD),
+            "rest_of_record": rest_of_record,
+        }
     )
 
 
-def _end_runs_with_records(runs: DataFrame, lines_per_run: int) -> DataFrame:
+def _end_runs_with_records(runs: DataFrame) -> DataFrame:
     """``(filename, run, text)``, where each text holds whole records only."""
-    runs = lookup(runs, _lines_to_hand_back(runs, lines_per_run), ["filename", "run"])
-    handed = F.struct("run", F.slice("lines", 1, F.col("handed_back")).alias("lines"))
+    runs = lookup(runs, _continuing_runs(runs), ["filename", "run"])
+    continues = F.col("opened_in").isNotNull()
+    handed_back = F.when(continues, F.coalesce("rest_of_record", F.length("text"))).otherwise(0)
+    handed = F.struct("run", F.left("text", handed_back).alias("text"))
+    in_order = F.sort_array(F.collect_list(handed))
     endings = (
-        runs.where("handed_back IS NOT NULL")
+        runs.where(continues)
         .groupBy("filename", "opened_in")
-        .agg(F.flatten(F.sort_array(F.collect_list(handed))["lines"]).alias("ending"))
+        .agg(F.array_join(in_order["text"], "").alias("ending"))
         .withColumnRenamed("opened_in", "run")
     )
-    kept = F.slice("lines", F.zeroifnull("handed_back") + 1, F.size("lines"))
-    whole_lines = F.concat(kept, F.coalesce("ending", F.array()), F.array(F.lit("")))
-    return lookup(runs, endings, ["filename", "run"]).select(
-        "filename", "run", F.array_join(whole_lines, "\n").alias("text")
-    )
+    text = F.concat_ws("", F.substr("text", handed_back + 1), "ending")
+    return lookup(runs, endings, ["filename", "run"]).select("filename", "run", text.alias("text"))
 
 
-def _lines_to_hand_back(runs: DataFrame, lines_per_run: int) -> DataFrame:
-    """For the runs that start inside quotes: the lines to hand back, and the run they go to."""
+def _continuing_runs(runs: DataFrame) -> DataFrame:
+    """``(filename, run, opened_in)`` for the runs that start inside a quoted field."""
     in_file = Window.partitionBy("filename").orderBy("run")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    quote_is_open = F.zeroifnull(F.sum("odd_lines").over(earlier)) % 2 == 1
-    # No real field outlasts a full run. Cutting there keeps every piece small, even in a file
-    # with a quote that never closes.
-    never_closes = F.col("first_odd").isNull() & (F.col("size") == lines_per_run)
-    opens_records = ~F.col("inside") | F.col("first_odd").isNotNull()
-    handed_back = F.coalesce("first_odd", "size").alias("handed_back")
+    from_the_end = Window.partitionBy("filename").orderBy(F.desc("run"))
+    opens, stays_open, flipped = F.col("opens"), F.col("stays_open"), F.col("flipped")
+    # A run keeps the state, flips it or sets it. What counts is the last setting, and flips since.
+    last_set = F.last(F.when(opens == stays_open, opens != flipped), True).over(earlier)
+    # A quote that nothing closes is ordinary text, so the runs after it start outside after all.
+    inside = (last_set.eqNullSafe(True) != flipped) & F.max("closes_field").over(from_the_end)
+    starts_records = ~F.col("inside") | F.col("rest_of_record").isNotNull()
     return (
-        runs.select("filename", "run", "odd_lines", "first_odd", F.size("lines").alias("size"))
-        .withColumn("inside", quote_is_open & ~never_closes)
-        .withColumn("opened_in", F.last(F.when(opens_records, F.col("run")), True).over(earlier))
+        runs.withColumn("flipped", F.count_if(opens & ~stays_open).over(earlier) % 2 == 1)
+        .withColumn("inside", inside)
+        .withColumn("opened_in", F.last(F.when(starts_records, F.col("run")), True).over(earlier))
         .where("inside")
-        .select("filename", "run", "opened_in", handed_back)
+        .select("filename", "run", "opened_in")
     )

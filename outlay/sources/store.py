@@ -2,31 +2,41 @@
 
 Spark's ``overwrite`` deletes the old table before it writes the new one, and its ``append`` shows
 the files of a half-finished job. A job that is stopped would thus lose or double spend. Here each
-change is written to a new folder, and counts only once an empty marker file names that folder::
+change is written to a new folder, and counts only once it has claimed the next commit number::
 
     <root>/commit=0000000001-replace-0-5f0c1a2b/table=clean/part-....parquet
-    <root>/_commits/0000000001-replace-0-5f0c1a2b
+    <root>/_commits/0000000001/0000000001-replace-0-5f0c1a2b
 
-Nothing is ever deleted or overwritten, so readers are not disturbed by a writer. A store takes one
-writer at a time.
+Nothing is ever deleted or overwritten, so readers are not disturbed by a writer. Of two writers
+that start from the same state, only one commits.
 """
 
+import json
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from outlay.plans.concurrency import run_together
 from outlay.plans.partitions import cluster_by
-from outlay.sources.filesystem import create_empty_file, list_names, literal_path
+from outlay.sources.filesystem import (
+    claim_folder,
+    create_file,
+    list_names,
+    literal_path,
+    read_start,
+)
 
 _APPEND, _REPLACE = "append", "replace"
 
+# Kept with a table whose Parquet files alone would not tell its columns.
+_DECLARATION = "_declaration.json"
+
 _log = logging.getLogger(__name__)
 
 
@@ -65,6 +75,10 @@ class Commit:
     def name(self) -> str:
         return f"{self.number:010d}-{self.kind}-{self.progress}-{self.attempt}"
 
+    def renews(self, table_name: str) -> bool:
+        """Whether the table's earlier rows stop counting with this commit."""
+        return self.kind == _REPLACE or table_name in self.kind.split(".")[1:]
+
 
 class Store:
     """The committed tables under the folder ``root``."""
@@ -73,15 +87,19 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._markers = f"{self.root}/_commits"
+        self._known: dict[str, Commit] = {}
 
     def commits(self) -> list[Commit]:
         """The commits that make up the tables now: the last replacement and the appends since."""
         live: list[Commit] = []
-        for commit in map(Commit.parse, list_names(self.spark, self._markers)):
-            if commit.kind == _REPLACE:
-                live.clear()
-            live.append(commit)
-        return live
+        for number in reversed(list_names(self.spark, self._markers, "[0-9]*")):
+            if number not in self._known:
+                (name,) = list_names(self.spark, f"{self._markers}/{number}", "[0-9]*")
+                self._known[number] = Commit.parse(name)
+            live.append(self._known[number])
+            if live[-1].kind == _REPLACE:
+                break
+        return live[::-1]
 
     def progress(self) -> int:
         """The progress recorded with the last commit, from which a restarted writer goes on."""
@@ -92,7 +110,8 @@ class Store:
         """A table as it stands now, or the part of it that the given commits wrote."""
         table = Table.of(table)
         commits = self.commits() if commits is None else commits
-        folders = [literal_path(self.folder(table, commit)) for commit in commits]
+        first = max((n for n, commit in enumerate(commits) if commit.renews(table.name)), default=0)
+        folders = [literal_path(self.folder(table, commit)) for commit in commits[first:]]
         if table.schema is None:
             if not folders:
                 raise FileNotFoundError(f"Nothing has been committed to {self.root}")
@@ -104,7 +123,8 @@ class Store:
 
     def folder(self, table: Table | str, commit: Commit | None = None) -> str:
         """Where a commit, by default the last one, keeps its files of a table."""
-        commit = commit or self.commits()[-1]
+        if commit is None and not (commit := next(reversed(self.commits()), None)):
+            raise FileNotFoundError(f"Nothing has been committed to {self.root}")
         return f"{self.root}/commit={commit.name}/table={Table.of(table).name}"
 
     def table_names(self) -> list[str]:
@@ -117,7 +137,7 @@ class Store:
 
     def unused_paths(self) -> list[str]:
         """What replaced and unfinished commits have left. It may be expired between runs."""
-        live = {commit.name for commit in self.commits()}
+        live = {key for commit in self.commits() for key in (commit.name, f"{commit.number:010d}")}
         return [
             f"{folder}/{name}"
             for folder, prefix in ((self.root, "commit="), (self._markers, ""))
@@ -125,22 +145,34 @@ class Store:
             if name.removeprefix(prefix) not in live
         ]
 
-    def append(self, progress: int | None = None) -> AbstractContextManager["Change"]:
-        """Add rows to the tables when the block ends. It must write every table of the store."""
-        return self._change(_APPEND, progress)
+    def append(
+        self, progress: int | None = None, renewing: Sequence[str] = ()
+    ) -> AbstractContextManager["Change"]:
+        """Add rows to the tables when the block ends. It must write every table of the store.
+
+        The tables named in ``renewing`` are replaced instead.
+        """
+        return self._change(".".join([_APPEND, *renewing]), progress)
 
     def replace(self, progress: int | None = None) -> AbstractContextManager["Change"]:
         """Replace all tables, when the block ends, by the ones written in it."""
         return self._change(_REPLACE, progress)
 
-    def compact(self, *partitioned: Table) -> None:
+    def compact(self) -> None:
         """Rewrite many appends as one commit with the same rows, so that reads list less."""
         commits = self.commits()
-        declared = {table.name: table for table in partitioned}
-        tables = [declared.get(name, name) for name in self.table_names()]
+        tables = [self.describe(name) for name in self.table_names()]
         with self.replace() as change:
             change.write_all({table: self.read(table, commits) for table in tables})
 
+    def describe(self, name: str) -> Table:
+        """The declaration that a table was last written with."""
+        declared = read_start(self.spark, f"{self.folder(name)}/{_DECLARATION}", 2**31 - 1)
+        if not declared:
+            return Table(name)
+        schema, partition_column = json.loads(declared)
+        return Table(name, StructType.fromJson(schema), partition_column)
+
     @contextmanager
     def _change(self, kind: str, progress: int | None) -> Iterator["Change"]:
         commits = self.commits()
@@ -148,9 +180,8 @@ class Store:
         progress = reached if progress is None else progress
         commit = Commit(number + 1, kind, progress, uuid.uuid4().hex[:8])
         yield Change(self, commit)
-        if self.commits() != commits:
+        if not claim_folder(self.spark, f"{self._markers}/{commit.number:010d}", commit.name):
             raise RuntimeError(f"Another writer has changed {self.root}; nothing was committed")
-        create_empty_file(self.spark, f"{self._markers}/{commit.name}")
         _log.info("Committed %s to %s", commit.name, self.root)
 
 
@@ -160,6 +191,7 @@ class Change:
 
     store: Store
     commit: Commit
+    _written: dict[str, Table] = field(default_factory=dict)
 
     def folder(self, table: Table | str) -> str:
         """Where this change keeps a table, for output that is not Parquet."""
@@ -167,9 +199,20 @@ class Change:
 
     def write(self, table: Table | str, rows: DataFrame) -> None:
         """Write this change's rows of one table."""
-        key = Table.of(table).partition_column
+        table = Table.of(table)
+        self._written[table.name] = table if table.schema else Table(table.name, rows.schema)
+        key = table.partition_column
         writer = cluster_by(rows, key).write.partitionBy(key) if key else rows.write
         writer.parquet(self.folder(table))
+        if key:
+            self._declare(table)
+
+    def write_split(self, rows: DataFrame, table_name: Column, tables: Sequence[Table]) -> None:
+        """Write each row, in one pass, to whichever of the declared ``tables`` it names."""
+        commit_folder = self.folder(tables[0]).rpartition("/")[0]
+        rows.withColumn("table", table_name).write.parquet(commit_folder, "append", ["table"])
+        for table in tables:
+            self._declare(table)
 
     def write_all(self, tables: Mapping[Table | str, DataFrame]) -> None:
         """Write several tables concurrently."""
@@ -177,4 +220,8 @@ class Change:
 
     def read(self, table: Table | str) -> DataFrame:
         """The rows this change has written to a table, for its later steps to build on."""
-        return self.store.read(table, [self.commit])
+        return self.store.read(self._written.get(Table.of(table).name, table), [self.commit])
+
+    def _declare(self, table: Table) -> None:
+        described = json.dumps([table.schema.jsonValue(), table.partition_column]).encode()
+        create_file(self.store.spark, f"{self.folder(table)}/{_DECLARATION}", described)

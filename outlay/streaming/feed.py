@@ -43,6 +43,9 @@ class Feed:
         self, spark: SparkSession, schema: StructType | str, source: str = "parquet"
     ) -> DataFrame:
         """The folder's files as a stream of rows with the declared ``schema``."""
+        if source == "parquet" and literal_path(str(self.folder)) != str(self.folder):
+            # Spark would read each file of a batch as many times as the batch has files.
+            raise ValueError(f"A feed's path must not look like a pattern: {self.folder}")
         reader = spark.readStream.format(source).schema(schema)
         reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.load(literal_path(str(self.folder)))

@@ -1,6 +1,7 @@
 """Streams over whole files: new CSV files in a drop folder, and notices of reissued ones."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -10,6 +11,7 @@ from outlay.operators.source_files import file_quality
 from outlay.schema import DELIVERY_SCHEMA
 from outlay.sources.csv_files import LATIN_1
 from outlay.sources.drop_folder import DropFolder, source_filename
+from outlay.sources.hidden_files import HIDDEN_PREFIXES, name_table
 from outlay.sources.store import Store, Table
 from outlay.streaming.feed import Feed
 
@@ -24,6 +26,9 @@ FILE_QUALITY = Table(
     .add("spend", "double"),
 )
 
+# The files that were ingested without the stream's own record of files knowing of them.
+_HIDDEN_FILES = Table("hidden_files", StructType().add("filename", "string"))
+
 # The fixed schema of Spark's binary file source.
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -32,17 +37,35 @@ def start_file_ingest(feed: Feed, store: Store, encoding: str = LATIN_1) -> Stre
     """Append the lines of each new ``.csv`` file to the raw table, with a record of its quality.
 
     The stream carries only the names of a batch, at most ``feed.files_per_batch`` of them. The
-    batch loader reads the files, so it handles new layouts and splits large files here too.
+    batch loader reads just those files, so it handles new layouts and splits large files here too.
+
+    Spark's file source does not show names that start with ``_`` or ``.``. A clock therefore adds
+    one nameless row to each look at the folder, upon which such files are taken too.
     """
-    arrivals = feed.read(store.spark, _FILE_SCHEMA, "binaryFile").select(source_filename())
+    spark = store.spark
+    arrivals = feed.read(spark, _FILE_SCHEMA, "binaryFile").select(source_filename())
+    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+    ticks = clock.option("numPartitions", 1).load().select(F.lit(None).cast("string"))
 
     def commit_batch(batch: DataFrame, progress: int) -> None:
-        filenames = [name for (name,) in batch.collect()]
-        with store.append(progress) as change:
-            write_raw(change, DropFolder(store.spark, feed.folder, encoding).parse(filenames))
-            change.write(FILE_QUALITY, file_quality(change.read(RAW)))
+        folder = DropFolder(spark, feed.folder, encoding)
+        names = [name for (name,) in batch.distinct().collect()]
+        hidden = _not_yet_taken(folder.hidden_names, store) if None in names else []
+        filenames = [name for name in names if name and not name.startswith(HIDDEN_PREFIXES)]
+        if filenames or hidden:
+            with store.append(progress) as change:
+                write_raw(change, folder.only(filenames + hidden).parse())
+                quality = file_quality(change.read(RAW))
+                change.write_all({FILE_QUALITY: quality, _HIDDEN_FILES: name_table(spark, hidden)})
+
+    return feed.start(arrivals.union(ticks), store, commit_batch)
+
 
-    return feed.start(arrivals, store, commit_batch)
+def _not_yet_taken(hidden_names: list[str], store: Store) -> list[str]:
+    if not hidden_names:
+        return []
+    new = name_table(store.spark, hidden_names).join(store.read(_HIDDEN_FILES), "filename", "anti")
+    return [name for (name,) in new.collect()]
 
 
 def start_reissues(feed: Feed, delivery_lines_path: str, ledger: VersionedLedger) -> StreamingQuery:

@@ -11,33 +11,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from outlay.functions.money import pounds
-from outlay.jobs.cleaning import CLEAN, QUARANTINE
-from outlay.operators.cleaning import LINE_IDENTITY, standardize, unreadable_lines
+from outlay.jobs.cleaning import CLEAN, QUARANTINE, missing_lines
+from outlay.operators.cleaning import (
+    LINE_IDENTITY,
+    deduplicate,
+    readable_lines,
+    standardize,
+    unread_lines,
+    with_readings,
+)
 from outlay.operators.duplicates import PAYMENT_KEYS, repeated_groups
 from outlay.operators.kpis import trend_report
-from outlay.plans.checkpoints import cached, materialize
-from outlay.plans.joins import lookup
+from outlay.plans.checkpoints import materialize
+from outlay.plans.joins import join_on
 from outlay.plans.totals import stack
-from outlay.schema import CLEAN_COLUMNS, RAW_SCHEMA
+from outlay.schema import RAW_SCHEMA
 from outlay.sources.keyed_table import KeyedTable
 from outlay.sources.store import Store
 from outlay.streaming.feed import Feed
 
 
 def start_clean_ledger(feed: Feed, store: Store) -> StreamingQuery:
-    """Append each line to the clean table the first time it comes; quarantine unreadable ones."""
-    raw = feed.read(store.spark, RAW_SCHEMA)
-    outcomes = stack(
-        _first_copies(standardize(raw), CLEAN_COLUMNS).select(F.struct("*").alias("clean")),
-        unreadable_lines(raw).select(F.struct("*").alias("unreadable")),
-    )
+    """Append each line to the clean table the first time it comes; quarantine unreadable ones.
+
+    The stream keeps no state: a batch is compared with the stored months that it falls in.
+    """
 
     def commit_batch(batch: DataFrame, progress: int) -> None:
-        with cached(batch), store.append(progress) as change:
-            change.write(CLEAN, batch.where("clean IS NOT NULL").select("clean.*"))
-            change.write(QUARANTINE, batch.where("clean IS NULL").select("unreadable.*"))
+        readings = materialize(batch)
+        new_lines = missing_lines(materialize(deduplicate(readable_lines(readings))), store)
+        with store.append(progress) as change:
+            change.write_all({CLEAN: new_lines, QUARANTINE: unread_lines(readings)})
 
-    return feed.start(outcomes, store, commit_batch)
+    return feed.start(with_readings(feed.read(store.spark, RAW_SCHEMA)), store, commit_batch)
 
 
 def start_monthly_trend(feed: Feed, store: Store) -> StreamingQuery:
@@ -77,7 +83,8 @@ def _first_copies(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     On a stream, ``dropDuplicates`` shuffles all copies of a line to one task, whereas an aggregate
     merges them first. It emits the values that a batch has touched, and such a value is new if all
-    its copies so far carry the timestamp of one batch.
+    its copies so far carry the timestamp of one batch. This relies on no two batches starting in
+    the same millisecond, which holds unless the clock is set back.
     """
     return (
         lines.withColumn("batch", F.current_timestamp())
@@ -108,7 +115,7 @@ def _start_totals(feed: Feed, table: KeyedTable) -> StreamingQuery:
     def commit_batch(batch: DataFrame, progress: int) -> None:
         totals = materialize(add_up(batch))
         if store.commits():
-            totals = add_up(stack(totals, lookup(table.read(), totals.select(*keys), keys, "semi")))
+            totals = add_up(stack(totals, join_on(table.read(), totals, keys, "semi")))
         table.upsert(totals, progress)
 
     return feed.start(new_lines, store, commit_batch)

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from outlay.schema import CLEAN_SCHEMA, DELIVERY_SCHEMA, RAW_SCHEMA
-from outlay.sources.filesystem import create_empty_file
+from outlay.sources.filesystem import claim_folder
 
 # Settings that plan small data as large data is planned: in many tasks, with nothing broadcast.
 LIKE_A_CLUSTER = {
@@ -32,6 +32,17 @@ RAW_LINE = {
     "amount": "100.00",
 }
 
+# Files that Spark's own sources would pass over or fail on, with the amounts 1 to 5.
+AWKWARD_FILES = {
+    "a.csv": b"Amount\n1\n",
+    "_b.csv": b"Amount\n2\n",
+    ".c.csv": b"Amount\n3\n",
+    "d [10:30].csv": b"Amount\n4\n",
+    "wide.csv": b"Amount" + b"".join(b",c%d" % n for n in range(1001)) + b"\n5" + b"," * 1001,
+    "_empty.csv": b"",
+    "empty 10:30.csv": b"",
+}
+
 
 def table(spark: SparkSession, schema: StructType | str, records) -> DataFrame:
     """A DataFrame of tuples or dictionaries."""
@@ -101,13 +112,14 @@ def stopped_at_commit(number: int = 1, after: bool = False) -> Iterator[None]:
     """Stop the job in the block just before its ``number``-th commit, or just ``after`` it."""
     commits = []
 
-    def commit(*marker) -> None:
+    def commit(*marker) -> bool:
         commits.append(marker)
         if len(commits) < number or after:
-            create_empty_file(*marker)
+            claim_folder(*marker)
         if len(commits) == number:
             raise InterruptedError("stopped by the test")
+        return True
 
-    with patch("outlay.sources.store.create_empty_file", commit):
+    with patch("outlay.sources.store.claim_folder", commit):
         with pytest.raises(Exception, match="stopped by the test"):
             yield

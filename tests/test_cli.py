@@ -21,14 +21,34 @@ def outlay(spark, capsys):
 
 
 def extract_text(output: str) -> list[str]:
-    (part,) = Path(output.split()[-1]).glob("*.csv")
-    return part.read_text(encoding="utf-8").splitlines()[1:]
+    return Path(output.split()[-1]).read_text(encoding="utf-8").splitlines()[1:]
 
 
 def test_one_run_prints_the_reports_and_where_the_extract_is(outlay, tmp_path):
-    output = outlay("run", write_files(tmp_path / "in", JANUARY), tmp_path / "out", "--single-file")
+    folder, extract = write_files(tmp_path / "in", JANUARY), tmp_path / "spend.csv"
+    output = outlay("run", folder, tmp_path / "out", "--extract", extract)
     assert "|CAFÉ    |2.5    |1   |" in output
-    assert extract_text(output) == ["2024-01-09,2024-01-01,CAFÉ,,,Unknown,,2500000.00,,"]
+    expected = ["2024-01-09,2024-01-01,CAFÉ,,,Unknown,,2500000.00,,"]
+    assert extract_text(output) == expected
+
+    write_files(tmp_path / "in", FEBRUARY)
+    with pytest.raises(SystemExit, match="^outlay: 1 file.* refused.*2024-02.csv.*n/a"):
+        outlay("run", folder, tmp_path / "out", "--extract", extract, "--fail-on-refusal")
+    assert extract_text(output) == expected
+
+
+def test_a_run_takes_headers_date_formats_labels_and_strict_mode(outlay, tmp_path):
+    own = b"Paid On,Net=Value,Expense Type\n02-01-2024,5,EXP 1\n02-01-2024,5,EXP 2"
+    labels = tmp_path / "labels.csv"
+    labels.write_text("accounting_label,readable_label\nEXP 1,Rent\nEXP 2,Rent\n")
+    output = outlay(
+        *("run", write_files(tmp_path / "in", {"own.csv": own} | FEBRUARY), tmp_path / "out"),
+        *("--column", "Paid On=date_of_payment", "--column", "Net=Value=amount"),
+        *("--date-format", "dd-MM-yyyy", "--labels", labels, "--strict"),
+        *("--extract", tmp_path / "spend.csv"),
+    )
+    assert extract_text(output) == ["2024-01-02,2024-01-01,,Rent,,Unknown,,5.00,,"] * 2
+    assert "n/a" in outlay("show", tmp_path / "out", "file_verdicts", "malformed_records")
 
 
 def test_the_steps_can_be_run_as_files_arrive(outlay, tmp_path):
@@ -40,7 +60,8 @@ def test_the_steps_can_be_run_as_files_arrive(outlay, tmp_path):
     assert outlay("show", clean) == "Tables: clean, control_totals, quarantine\n"
     assert "BOLT" in outlay("show", clean, "clean")
     assert "1500000.0" in outlay("kpis", clean, tmp_path / "kpis")
-    assert len(extract_text(outlay("export", clean, tmp_path / "extract", "--single-file"))) == 2
+    assert "|   held|    1|" in outlay("replay", clean, "--credits")
+    assert len(extract_text(outlay("export", clean, tmp_path / "all.csv", "--single-file"))) == 2
 
 
 def test_queries_are_listed_and_run_by_name(spark, outlay, awkward_dir, tmp_path):

@@ -1,6 +1,7 @@
 """Reading CSV files and writing the extract. The broken files are made up for the tests."""
 
 import csv
+import io
 import random
 from collections import Counter
 from pathlib import Path
@@ -12,14 +13,14 @@ from hypothesis import strategies as st
 from outlay.operators.source_files import audit_source_files, header_layouts
 from outlay.schema import CLEAN_COLUMNS
 from outlay.sources.archive import parse_archive
-from outlay.sources.csv_files import align_columns, header_names, malformed_records, raw_lines
+from outlay.sources.csv_files import align_columns, malformed_records, raw_lines
 from outlay.sources.drop_folder import DropFolder
-from outlay.sources.extract import read_extract, write_extract
+from outlay.sources.extract import read_extract, write_extract, write_extract_file
 from tests.builders import bag, clean_ledger, rows, table, write_files
 from tests.made_up_data import csv_bytes
 
 TRICKY = ['"', ",", "\n", "\r\n", "\r", "\\", " ", "\t", "\x00", "\x85", "£", "é", "#", "a"]
-ABC = {"a": "a", "b": "b", "c": "c"}
+ABC = ["a", "b", "c"]
 
 fields = st.lists(st.sampled_from(TRICKY), max_size=5).map("".join)
 
@@ -56,13 +57,23 @@ def test_columns_are_aligned_by_header_name(spark, tmp_path):
         {
             "filename": "b +100% [x].csv",
             "amount": "6",
-            "extra_ref. no": "7",
-            "extra_date_of_payment": "8",
-            "extra_filename": "9",
+            "other_columns": [
+                {"name": "ref. no", "value": "7"},
+                {"name": "date_of_payment", "value": "8"},
+                {"name": "filename", "value": "9"},
+            ],
         },
         {"filename": "a.csv", "supplier": "Café", "amount": "£5"},
     ]
-    assert "extra_unused" in lines.columns
+
+
+def test_a_publishers_own_header_stands_in_only_where_the_usual_one_is_missing(spark):
+    files = {"own.csv": b"net value \n1", "both.csv": b"Net Value,Amount\n2,\n3,4"}
+    lines = raw_lines(archive(spark, files), {" NET Value": "amount"})
+    expected = [("1", None), (None, "2"), ("4", "3")]
+    assert bag(lines.selectExpr("amount", "other_columns[0].value")) == Counter(expected)
+    with pytest.raises(ValueError, match="no source column"):
+        raw_lines(archive(spark, files), {"Net Value": "total"})
 
 
 def test_records_with_too_few_or_many_fields_are_set_aside(spark):
@@ -100,7 +111,7 @@ def test_large_files_are_split_among_tasks_without_cutting_a_record(spark, confi
         "small.csv": csv_bytes([list(ABC), *small]),
     }
     path = write_files(tmp_path / "in", files)
-    pieces = DropFolder(spark, path, whole_file_bytes=1000, lines_per_piece=12).parse()
+    pieces = DropFolder(spark, path, piece_bytes=2048).parse()
     assert bag(align_columns(pieces, ABC), *ABC) == as_loaded(first + second + small)
     assert malformed_records(pieces).isEmpty()
     assert max(len(records) for (records,) in rows(pieces, "records")) <= 12
@@ -109,7 +120,7 @@ def test_large_files_are_split_among_tasks_without_cutting_a_record(spark, confi
 
 def test_a_file_that_arrives_after_the_listing_is_left_for_the_next_load(spark, tmp_path):
     content = csv_bytes([list(ABC), *random_records(20)])
-    folder = DropFolder(spark, write_files(tmp_path / "in", {"a.csv": content}), whole_file_bytes=9)
+    folder = DropFolder(spark, write_files(tmp_path / "in", {"a.csv": content}), piece_bytes=9)
     assert rows(folder.listing()) == [("a.csv", len(content))]
     write_files(tmp_path / "in", {"large.csv": content, "small.csv": b"a\n1\n"})
     assert bag(align_columns(folder.parse(), ABC), "filename") == {("a.csv",): 20}
@@ -118,31 +129,63 @@ def test_a_file_that_arrives_after_the_listing_is_left_for_the_next_load(spark,
 def test_a_large_archived_file_is_split_even_after_a_stray_quote(spark):
     records = [[str(number), "x", "y"] for number in range(300)]
     content = b'a,b,c\n0,5" pipe,z\n' + csv_bytes(records)
-    pieces = archive(spark, {"f.csv": content}, whole_file_bytes=100, lines_per_piece=20)
+    pieces = archive(spark, {"f.csv": content}, piece_bytes=100)
     assert bag(align_columns(pieces, ABC), *ABC) == as_loaded([["0", '5" pipe', "z"], *records])
     assert max(len(records) for (records,) in rows(pieces, "records")) < 40
 
 
+def treacherous_file(seed: int) -> bytes:
+    """Stray quotes before fields that span lines, and fields that look like many records."""
+    ghosts = '"' + "GHOST,y,1000\n" * 150 + '"'
+    values = ["", "x", '5" pipe', 'a""b', 'c"', '""', '"two\r\nlines"', '"\n"', '",""\n"",\n"']
+    rng = random.Random(seed)
+    records = [rng.choices([*values, ghosts], [20] * len(values) + [2], k=3) for _ in range(120)]
+    lines = (",".join(record) + rng.choice(["\n", "\r\n", "\n\n"]) for record in [ABC, *records])
+    return "".join(lines).encode()
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 37, 1024, 1_000_000])
+@pytest.mark.parametrize("source", ["folder", "table"])
+def test_records_are_those_of_the_csv_module_at_every_piece_size(
+    spark, tmp_path, source, piece_bytes
+):
+    names = ["a.csv", "_b.csv", ".c.csv", "d 10:30.csv", "_e=f:%20.csv"]
+    files = {name: treacherous_file(seed) for seed, name in enumerate(names)}
+    if source == "folder":
+        path = write_files(tmp_path / "in 5%", files)
+        pieces = DropFolder(spark, path, piece_bytes=piece_bytes).parse()
+    else:
+        pieces = archive(spark, files, piece_bytes=piece_bytes)
+    assert bag(align_columns(pieces, ABC)) == as_loaded(
+        [name, *record]
+        for name, content in files.items()
+        for record in csv.reader(io.StringIO(content.decode(), newline=""))
+        if record not in ([], ABC)
+    )
+
+
+def test_a_quote_that_never_closes_neither_swallows_records_nor_makes_one_huge_piece(spark):
+    records = [[str(number), "x", "y"] for number in range(300)]
+    pieces = archive(spark, {"f.csv": b'a,b,c\n0,"open,z\n' + csv_bytes(records)}, piece_bytes=100)
+    assert bag(align_columns(pieces, ABC), *ABC) == as_loaded([["0", '"open', "z"], *records])
+    assert max(len(records) for (records,) in rows(pieces, "records")) < 40
+
+
 def test_encodings_go_by_their_usual_names(spark):
     files = {"f.csv": "é\n".encode()}
-    assert header_names(archive(spark, files, encoding="utf8")) == ["é"]
-    assert header_names(archive(spark, files, encoding="latin-1")) == ["ã©"]
+    assert rows(archive(spark, files, encoding="utf8"), "header") == [(["é"],)]
+    assert rows(archive(spark, files, encoding="latin-1"), "header") == [(["ã©"],)]
     with pytest.raises(ValueError, match="Unsupported encoding"):
         archive(spark, files, encoding="utf-16")
 
 
-def test_a_flood_of_header_names_is_refused(spark):
-    with pytest.raises(ValueError, match="header names"):
-        header_names(archive(spark, {"f.csv": csv_bytes([list(range(1001))])}))
-
-
 def test_a_drop_folder_can_be_audited_in_place(spark, tmp_path):
-    files = {"a.csv": b"\xa35", "b.txt": b"\xa35", "c.csv": "£5".encode(), "d.csv": b""}
+    files = {"a.csv": b"\xa35", "b.txt": b"\xa35", "_c.csv": "£5".encode(), "d.csv": b""}
     audit = audit_source_files(DropFolder(spark, write_files(tmp_path / "in", files)).contents())
     assert sorted(rows(audit)) == [
+        ("_c.csv", 3, 2, "utf8", None),
         ("a.csv", 2, 1, "latin1", None),
         ("b.txt", 2, 1, "latin1", "a.csv"),
-        ("c.csv", 3, 2, "utf8", None),
         ("d.csv", 0, 0, "empty", None),
     ]
 
@@ -161,7 +204,8 @@ def exported_records(folder: Path) -> list[list[list[str]]]:
 def test_the_extract_runs_by_date_through_its_files(spark, like_a_cluster, tmp_path, single_file):
     days = [None] * 20 + ["2024-02-02"] * 300 + [f"2024-{n % 12 + 1:02}-10" for n in range(80)]
     clean = clean_ledger(spark, "payment_date amount", [(day, 123456789) for day in days])
-    assert write_extract(clean, str(tmp_path / "new" / "out"), single_file) == 400
+    write, path = (write_extract_file, "out/all.csv") if single_file else (write_extract, "out")
+    assert write(clean, str(tmp_path / "new" / path)) == 400
     parts = exported_records(tmp_path / "new" / "out")
     assert [record[0] for part in parts for record in part] == sorted(days[20:]) + [""] * 20
     assert parts[0][0][7] == "123456789.00"
@@ -177,7 +221,14 @@ def test_any_values_survive_the_extract(spark, tmp_path):
     assert bag(read_extract(spark, str(tmp_path / "out"))) == bag(clean)
 
 
-def test_a_single_file_is_refused_for_a_large_extract(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("outlay.sources.extract.MAX_SINGLE_FILE_ROWS", 1)
-    with pytest.raises(ValueError, match="export in parts"):
-        write_extract(clean_ledger(spark, "amount", [(1,), (2,)]), str(tmp_path / "out"), True)
+def test_a_rerun_replaces_the_extract_file_and_nothing_else(spark, tmp_path):
+    notes, path = tmp_path / "notes.csv", tmp_path / "spend [live].csv"
+    notes.write_text("somebody else's file")
+    for amounts in ([(1,), (2,)], [(3,)], []):
+        assert write_extract_file(clean_ledger(spark, "amount", amounts), str(path)) == len(amounts)
+        assert sorted(rows(read_extract(spark, str(path)), "amount")) == amounts
+    for taken in (notes, tmp_path):
+        with pytest.raises(OSError, match="not an extract|is a folder"):
+            write_extract_file(clean_ledger(spark, "amount", []), str(taken))
+    assert sorted(tmp_path.iterdir()) == [notes, path]
+    assert notes.read_text() == "somebody else's file"

@@ -3,22 +3,25 @@
 The unreadable values and broken files are made up for the tests.
 """
 
+import re
 from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
-from outlay.jobs import cleaning, loading, profiling, publishing
+from outlay.jobs import cleaning, loading, profiling, publishing, spend_mart
 from outlay.jobs.analysis_run import run_spend_analysis
-from outlay.jobs.reissues import LINES, VersionedLedger
+from outlay.jobs.reissues import LINES, VersionedLedger, lines_of
 from outlay.jobs.sql_stages import register_stages, stage_counts
 from outlay.jobs.supplier_months import SupplierMonths
+from outlay.operators.cleaning import ReadingRules
 from outlay.schema import DELIVERY_SCHEMA
 from outlay.sources.drop_folder import DropFolder
 from outlay.sources.extract import read_extract
 from outlay.sources.store import Store
 from tests.builders import (
+    AWKWARD_FILES,
     RAW_LINE,
     bag,
     delivered_lines,
@@ -29,6 +32,7 @@ from tests.builders import (
     table,
     write_files,
 )
+from tests.comparison import assert_same_rows
 
 FILES = {
     "a.csv": b"Supplier,Amount,Date of Payment\nAcme,5,1/1/2024\nacme ,5.00,2024-01-01\nBolt,?,\n",
@@ -50,7 +54,7 @@ def test_the_analysis_run_is_complete_after_a_stop(spark, store, tmp_path):
     assert rows(summary) == [(2, 4, 1, 1, 2, 2, 0.0, 10.0, 100.0, 100.0, 2)]
     sizes = {"raw": 4, "malformed_records": 1, "quarantine": 1}
     sizes |= {"raw_columns": 20, "rows_per_file": 2, "duplicate_candidates_raw": 0}
-    sizes |= {"null_profile": 19, "uncastable_amounts": 1, "duplicate_candidates": 1}
+    sizes |= {"null_profile": 18, "uncastable_amounts": 1, "duplicate_candidates": 1}
     sizes |= {"split_payments": 1, "top_suppliers": 2, "monthly_trend": 2, "expense_tiers": 1}
     assert {name: store.read(name).count() for name in sizes} == sizes
     assert rows(store.read("duplicate_summary")) == [(1, 2, 1)]
@@ -70,11 +74,45 @@ def test_a_resumed_load_equals_an_unbroken_one(spark, store, tmp_path, after):
     unbroken = Store(spark, tmp_path / "unbroken")
     loading.load_folder(folder, unbroken)
     for name in (loading.RAW, loading.LOADED_FILES):
-        assert bag(store.read(name)) == bag(unbroken.read(name))
+        assert_same_rows(rows(store.read(name)), rows(unbroken.read(name)))
     record = rows(store.read(loading.LOADED_FILES), "filename", "loaded_rows", "malformed_records")
     assert sorted(record) == [("a.csv", 3, 0), ("b.csv", 1, 1), ("c.csv", 0, 0), ("d.csv", 0, 0)]
 
 
+def test_no_name_or_header_keeps_a_file_from_being_loaded(spark, store, tmp_path):
+    folder = DropFolder(spark, write_files(tmp_path / "in", AWKWARD_FILES))
+    at_once, typed = Store(spark, tmp_path / "at once"), Store(spark, tmp_path / "typed")
+    loading.load_folder(folder, at_once)
+    assert loading.load_new_files(folder, store, files_per_batch=4) == len(AWKWARD_FILES)
+    for loaded in (store, at_once):
+        assert sorted(rows(loaded.read(loading.RAW), "amount")) == [(n,) for n in "12345"]
+        sizes = dict(rows(loaded.read(loading.LOADED_FILES), "filename", "size_bytes"))
+        assert sizes == {name: len(content) for name, content in AWKWARD_FILES.items()}
+    loading.load_typed(folder.parse(), typed)
+    types = bag(typed.read(loading.COLUMN_TYPES), "non_null", "column_type")
+    assert types == {(5, "bigint"): 1, (0, "string"): 1001}
+
+
+def test_the_run_consolidates_a_folder_with_its_own_ways_and_a_table(spark, store, tmp_path):
+    files = {
+        "own.csv": b"Paid,Amount\n2-1-2024,1\n02/01/24,2\n",
+        "serial.csv": b"Paid,Amount\n45293,3\n002-1-2024,3\n",
+        "_wide 10:30.csv": AWKWARD_FILES["wide.csv"],
+    }
+    blank = {"supplier": None, "transaction_number": None, "date_of_payment": "2024-01-02"}
+    run_spend_analysis(
+        spark,
+        write_files(tmp_path / "in", files),
+        store.root,
+        column_names={"Paid": "date_of_payment"},
+        date_formats=["d-M-yyyy", "d/M/yy"],
+        loaded_lines=raw_ledger(spark, [blank | {"amount": amount} for amount in "24"]),
+    )
+    sources = sorted(rows(store.read("consolidated"), "amount", "source"))
+    assert sources == [(1, "folder"), (2, "both"), (4, "table"), (5, "folder")]
+    assert rows(store.read("unreadable_files"), "filename", "rows") == [("serial.csv", 2)]
+
+
 def test_typed_lines_are_stored_under_their_header_names(spark, store, tmp_path):
     loading.load_typed(DropFolder(spark, write_files(tmp_path / "in", FILES)).parse(), store)
     typed = store.read(loading.TYPED).where("filename = 'b.csv' OR amount = '5'").sort("filename")
@@ -113,6 +151,42 @@ def test_merging_twice_or_after_a_stop_adds_each_line_once(spark, store):
         assert bag(store.read(cleaning.QUARANTINE), "amount") == {("?",): 1, ("!",): 1}
 
 
+def test_a_replay_recovers_each_line_once_and_holds_the_rest(spark, store):
+    amounts = ["-5", "(£5.00)", " 7 CR", "(7)", "(-7)", "7CR", "7CR"]
+    lines = [{"amount": amount} for amount in amounts] + [{"date_of_payment": "15/1/2024 23:59"}]
+    lines += [{"date_of_payment": "15/1/2024 24:00", "amount": "(1)"}]
+    cleaning.build_clean_ledger(raw_ledger(spark, lines), store)
+    rules = ReadingRules(("d/M/yyyy HH:mm",), credit_notations=True)
+    with stopped_at_commit():
+        cleaning.replay_quarantine(store, rules)
+    outcomes = {("held", None): 4, ("known", -5): 1, ("recovered", -7): 2, ("recovered", 100): 1}
+    for expected in (outcomes, {("held", None): 4}):
+        assert bag(cleaning.replay_quarantine(store, rules), "outcome", "amount") == expected
+        assert sorted(rows(store.read(cleaning.CLEAN), "amount")) == [(-7,), (-5,), (100,)]
+        assert bag(store.read(cleaning.QUARANTINE), "reason") == {("amount",): 3, ("date",): 1}
+        store.compact()
+
+
+def test_the_mart_keeps_its_keys_and_adds_nothing_twice(spark, store):
+    first = [{"supplier": name} for name in ("M", None, "")] + [{"amount": "?"}]
+    spend_mart.load_mart(raw_ledger(spark, first), store)
+    before = bag(spend_mart.read_mart(store))
+    second = [*first, {"supplier": "A"}, {"supplier": "m", "date_of_payment": None}]
+    for _ in range(2):
+        spend_mart.load_mart(raw_ledger(spark, second), store)
+    facts = spend_mart.read_mart(store).collect()
+    assert before < Counter(map(tuple, facts)) and len(facts) == 5
+    members = {fact.supplier_key: (fact.supplier, fact.supplier_load) for fact in facts}
+    assert Counter(members.values()) == Counter([("M", 1), (None, 1), ("", 1), ("A", 2)])
+    assert len({fact.date_key for fact in facts} - {None}) == 2
+    assert store.read(cleaning.QUARANTINE).count() == 1
+
+    stored = {name: store.read(spend_mart.dimension(name)) for name in spend_mart.DIMENSIONS}
+    doubled = stored | {"date": stored["date"].union(stored["date"])}
+    with pytest.raises(ValueError, match="date_key . has 2 members"):
+        spend_mart.require_one_member_each(store.read(spend_mart.FACTS), doubled)
+
+
 def test_a_merge_reads_only_the_months_it_touches(spark, store):
     cleaning.build_clean_ledger(raw_ledger(spark, [{}, {"date_of_payment": "1/2/2024"}]), store)
     january = cleaning.in_months_of(table(spark, "payment_month date", [(JANUARY,)]))
@@ -168,6 +242,20 @@ def test_a_reissue_is_all_or_nothing_and_never_undone_by_an_older_one(spark, sto
     assert store.read(LINES).count() == 3
 
 
+def test_a_reissue_reads_only_its_own_deliveries_and_months(spark, store, tmp_path):
+    ledger = VersionedLedger(store)
+    ledger.initialize(raw_ledger(spark, [{"filename": "a"}, {"date_of_payment": "1/2/2024"}]))
+    reissue(ledger, 1, "a", 1, [{"date_of_payment": "1/3/2024"}])
+    plan = final_plan(ledger.reissued_lines(store.commits(), after=1))
+    months = re.search(r"PartitionFilters: \[payment_month#\d+ IN \((.*?)\)", plan)[1]
+    assert sorted(months.split(",")) == ["2024-01-01", "2024-03-01"]
+
+    delivered_lines(spark, {1: [{}], 2: [{}]}).write.parquet(str(tmp_path / "lines"))
+    every_version, accepted = spark.read.parquet(str(tmp_path / "lines")), store.read("versions")
+    assert "EqualTo(delivery_id,1)" in final_plan(lines_of(accepted, every_version))
+    assert "FileScan" not in final_plan(lines_of(accepted.limit(0), every_version))
+
+
 @pytest.mark.parametrize("compacted", [False, True])
 def test_a_refresh_inserts_updates_and_deletes_groups(spark, store, tmp_path, compacted):
     ledger = VersionedLedger(store)

@@ -18,6 +18,7 @@ from outlay.queries import (
     suppliers,
     timing,
 )
+from outlay.schema import CLEAN_COLUMNS
 from outlay.session import temporary_settings
 from tests.builders import LIKE_A_CLUSTER
 from tests.comparison import assert_matches_sql
@@ -45,6 +46,7 @@ STATEMENTS = {
     cleaning.standardize_ledger: cleaning.STANDARDIZED_LINES_SQL,
     cleaning.clean_ledger: cleaning.CLEAN_LINES_SQL,
     cleaning.quarantine_bad_lines: cleaning.UNREADABLE_LINES_SQL,
+    cleaning.replay_quarantine: cleaning.REPLAY_OUTCOMES_SQL,
     cleaning.strict_clean_gate: cleaning.FILE_VERDICTS_SQL,
     cleaning.export_clean_csv: cleaning.EXTRACT_LINES_SQL,
     cleaning.register_sql_stages: cleaning.STAGE_COUNTS_SQL,
@@ -81,6 +83,7 @@ STATEMENTS = {
     payment_controls.threshold_splitting: payment_controls.THRESHOLD_SPLITTING_SQL,
     payment_controls.amount_outliers: payment_controls.AMOUNT_OUTLIERS_SQL,
     payment_controls.repeat_payments: payment_controls.REPEAT_PAYMENTS_SQL,
+    payment_controls.recurring_payments: payment_controls.RECURRING_PAYMENTS_SQL,
     payment_controls.match_credits: payment_controls.CREDIT_MATCHES_SQL,
     suppliers.supplier_scorecard: suppliers.SUPPLIER_SCORECARD_SQL,
     suppliers.supplier_turnover: suppliers.SUPPLIER_TURNOVER_SQL,
@@ -132,6 +135,14 @@ def test_the_query_matches_its_statement(comparisons, query):
     comparisons[query].result()
 
 
-def test_only_estimates_and_models_have_no_statement():
-    topics = {query.__module__ for query in query_catalog().values() if query not in STATEMENTS}
+def test_only_estimates_models_and_surrogate_keys_have_no_statement():
+    unstated = set(query_catalog().values()) - STATEMENTS.keys() - {reissues.build_spend_mart}
+    topics = {query.__module__ for query in unstated}
     assert topics == {"outlay.queries.estimates", "outlay.queries.learning"}
+
+
+@pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
+def test_the_mart_restores_the_merged_ledger(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    restored = reissues.build_spend_mart(spark, data_dir).select(*CLEAN_COLUMNS)
+    assert_matches_sql(restored, reissues.MERGED_LINES_SQL, data_dir)

@@ -1,12 +1,16 @@
 """Stores and keyed tables."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from outlay.sources.filesystem import claim_folder
 from outlay.sources.keyed_table import KeyedTable
 from outlay.sources.store import Store, Table
 from tests.builders import bag, rows, stopped_at_commit, table
@@ -19,8 +23,13 @@ def test_appends_add_up_and_a_replacement_starts_anew(spark, store):
             change.write_all({"a": spark.range(size), "b": spark.range(size)})
         assert store.read("a").count() == store.read("b").count() == expected
     unused = [Path(path) for path in store.unused_paths()]
-    assert [path.is_dir() for path in unused] == [True, True, False, False]
-    assert all("-append-" in path.name and path.exists() for path in unused)
+    assert [path.name[:25] for path in unused] == [
+        "commit=0000000001-append-",
+        "commit=0000000002-append-",
+        "0000000001",
+        "0000000002",
+    ]
+    assert all(path.is_dir() for path in unused)
 
 
 def test_an_unfinished_change_is_never_seen(spark, store):
@@ -54,6 +63,26 @@ def test_a_writer_that_was_overtaken_commits_nothing(spark, store):
     assert store.read("a").count() == 2
 
 
+def test_of_writers_that_commit_at_the_same_moment_only_one_succeeds(spark, store, monkeypatch):
+    writers = 6
+    at_the_line = Barrier(writers)
+
+    def claim_together(*marker):
+        at_the_line.wait(timeout=120)
+        return claim_folder(*marker)
+
+    def write(progress):
+        with suppress(RuntimeError):
+            with Store(spark, store.root).append(progress):
+                pass
+            return progress
+
+    monkeypatch.setattr("outlay.sources.store.claim_folder", claim_together)
+    with ThreadPoolExecutor(writers) as pool:
+        winners = list(filter(None, pool.map(write, range(1, writers + 1))))
+    assert [commit.progress for commit in store.commits()] == winners and len(winners) == 1
+
+
 def test_only_a_declared_table_can_be_read_before_a_commit(store):
     assert store.read(Table("a", StructType().add("n", "long"))).isEmpty()
     with pytest.raises(FileNotFoundError):
@@ -70,7 +99,7 @@ def test_a_partitioned_table_spans_commits_and_survives_compaction(spark, tmp_pa
         assert bag(store.read(parts)) == Counter([(1, 1), (None, 2), (1, 3)])
         assert store.read("log").count() == 3
         assert (len(store.commits()), store.progress()) == (commits, 7)
-        store.compact(parts)
+        store.compact()
 
 
 def test_a_keyed_table_follows_upserts_and_deletes_through_folding(spark, store):

@@ -1,6 +1,7 @@
 """The streams against their batch results, each stopped halfway and started again."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from outlay.schema import DELIVERY_SCHEMA
 from outlay.streaming import files, lines
 from outlay.streaming.feed import Feed
 from tests.builders import (
+    AWKWARD_FILES,
     bag,
     delivered_lines,
     raw_ledger,
@@ -51,6 +53,7 @@ def test_each_clean_line_is_appended_once(raw, feed, store):
     run_interrupted(lines.start_clean_ledger, feed, store)
     assert bag(store.read(CLEAN)) == bag(clean_lines(raw))
     assert bag(store.read(QUARANTINE)) == bag(unreadable_lines(raw))
+    assert not Path(store.root, "_stream", "state").exists()
 
 
 def test_the_trend_ends_as_the_batch_report(raw, feed, store):
@@ -108,10 +111,20 @@ def test_files_are_ingested_once_whatever_their_layout(spark, store, tmp_path):
         ("b +1%.csv", 1, 0, None, None, None),
         ("d.csv", 1, 0, date(2024, 4, 3), date(2024, 4, 3), 7),
     ]
-    assert bag(store.read(RAW), "extra_vat") == {(None,): 3, ("20",): 1}
+    assert bag(store.read(RAW).selectExpr("inline(other_columns)")) == {("vat", "20"): 1}
+    assert store.read(RAW).count() == 4
     assert rows(store.read(MALFORMED), "filename", "fields") == [("a.csv", ["1", "2"])]
 
 
+def test_files_are_ingested_once_whatever_their_names(spark, store, tmp_path):
+    feed = Feed(write_files(tmp_path / "in", AWKWARD_FILES), files_per_batch=3)
+    run_interrupted(files.start_file_ingest, feed, store)
+    write_files(tmp_path / "in", {"_alone.csv": b"Amount\n6"})
+    for _ in range(2):
+        files.start_file_ingest(feed, store).awaitTermination()
+    assert sorted(rows(store.read(files.FILE_QUALITY), "spend")) == [(n + 1,) for n in range(6)]
+
+
 def test_a_late_notice_does_not_undo_a_newer_one(spark, store, tmp_path):
     ledger = VersionedLedger(store)
     ledger.initialize(raw_ledger(spark, [{"filename": name} for name in "abc"]))
