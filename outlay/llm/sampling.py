@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from outlay.plans.joins import lookup
 from outlay.plans.ranking import top
 
+_SPARE_ROWS = 50
+
 
 def held_out() -> Column:
     """True for the third of all ``doc_id`` values that is set aside to measure accuracy."""
@@ -17,10 +19,11 @@ def held_out() -> Column:
 def sample_documents(documents: DataFrame, size: int, per: Sequence[str] = ()) -> DataFrame:
     """``(doc_id, *per, text)`` of at most ``size`` rows, overall or ``per`` group.
 
-    Ids are drawn first, by their hash, so that only the chosen texts are shuffled.
+    They are the rows of lowest hash. The groups are counted first, so that the scan can let
+    through little more than twice that many, and only those are ranked.
     """
-    keys = ["doc_id", *per]
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    drawn = top(documents.select(keys), order, size, per).select(keys)
-    chosen = lookup(documents.select(*keys, "text"), drawn, keys, "left_semi")
-    return top(chosen, [*order, F.col("text")], size, per).drop("position")
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1) / 2.0**63
+    rows = documents.select("doc_id", *per, "text", F.struct(F.lit(0), *per).alias("stratum"))
+    shares = rows.groupBy("stratum").agg(((2 * size + _SPARE_ROWS) / F.count("*")).alias("share"))
+    likely = lookup(rows, shares, ["stratum"]).where(draw <= F.col("share"))
+    return top(likely, [draw, F.col("text")], size, per).select("doc_id", *per, "text")
