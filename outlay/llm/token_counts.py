@@ -15,6 +15,7 @@ from outlay.llm.expressions import text_or_empty
 from outlay.llm.merging import apply_merges, distinct_chunks, trim_cache
 
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_TRIAL_TEXT = "It's done.\n\n  Is it, though? See www.example.com:80;\r\nCafé camelCase!\t12345 end."
 _UNSUPPORTED_MODEL_OPTIONS = (
     "dropout",
     "unk_token",
@@ -33,7 +34,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str | Path) -> DataFrame:
     and empty texts have no tokens, and texts and words of any length are counted whole.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    _require_supported(json.loads(definition))
+    _require_supported(definition)
     counter = once_per_worker(documents.sparkSession, TokenCounter, definition)
     return with_computed(
         documents, text_or_empty(), lambda texts: [counter().count(texts)], "n_tokens long"
@@ -95,13 +96,18 @@ class TokenCounter:
         return count
 
 
-def _require_supported(settings: dict) -> None:
+def _require_supported(definition: str) -> None:
+    settings = json.loads(definition)
     model, splitter = settings["model"], settings.get("pre_tokenizer") or {}
-    last_step = splitter.get("pretokenizers", [splitter])[-1]
     if (
         "merges" not in model
         or any(model.get(option) for option in _UNSUPPORTED_MODEL_OPTIONS)
-        or last_step.get("type") != "ByteLevel"
-        or last_step.get("add_prefix_space")
+        or splitter.get("pretokenizers", [splitter])[-1].get("type") != "ByteLevel"
     ):
         raise ValueError("Only plain byte-level BPE tokenizers can be counted")
+
+    specials = [token["content"] for token in settings["added_tokens"]]
+    trial = _TRIAL_TEXT + "".join(f" {special} a{special}b" for special in specials)
+    expected = Tokenizer.from_str(definition).encode(trial, add_special_tokens=False)
+    if TokenCounter(definition).count(pa.array([trial]))[0] != len(expected):
+        raise ValueError("This tokenizer's words reach across white space or punctuation")

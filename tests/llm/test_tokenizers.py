@@ -54,6 +54,12 @@ def test_a_tokenizer_of_another_kind_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="byte-level BPE"):
         count_tokens(documents(spark, []), path)
 
+    settings = json.loads(tokenizer_file(WORD_TOKENIZER).read_text(encoding="utf-8"))
+    del settings["pre_tokenizer"]["pretokenizers"][0]
+    path.write_text(json.dumps(settings))
+    with pytest.raises(ValueError, match="reach across white space"):
+        count_tokens(documents(spark, []), path)
+
 
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, texts, ranks):
     library = tiktoken.Encoding(
