@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from outlay.sources.filesystem import remove_on_exit
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
@@ -42,9 +44,11 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, through a Parquet table, so the planner sees the true size.
 
     Loops need this: a checkpoint inherits its plan's size estimate, and every join in every pass
-    multiplies that estimate until merely computing it stalls the planner.
+    multiplies that estimate until merely computing it stalls the planner. The table is removed
+    when the application ends.
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "table")
     rows.write.parquet(folder)
+    remove_on_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -52,6 +52,12 @@ def create_file(spark: SparkSession, location: str, content: bytes = b"") -> Non
         output.write(content)
 
 
+def remove_on_exit(spark: SparkSession, folder: str) -> None:
+    """Have a scratch folder that this application has just made removed when it ends."""
+    file_system, path = _resolve(spark, folder)
+    file_system.deleteOnExit(path)
+
+
 def claim_folder(spark: SparkSession, folder: str, owner: str) -> bool:
     """Create ``folder`` with the empty file ``owner`` in it, in one step, unless it is taken.
 
