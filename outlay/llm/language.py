@@ -25,6 +25,8 @@ _NOISE = (string.punctuation + string.digits).encode()
 _BREAKS_AS_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 # Without something that surely compresses, a short text is stored raw under every dictionary.
 _PADDING = bytes(64)
+# Lower levels search so little of a large dictionary that the smallest one tends to win.
+_LEVEL = 5
 
 
 def learn_dictionaries(
@@ -105,6 +107,6 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     # A match of four bytes is a two-letter word between its spaces.
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        3, dict_size=len(content), min_match=4, write_content_size=False
+        _LEVEL, dict_size=len(content), min_match=4, write_content_size=False
     )
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
