@@ -94,13 +94,14 @@ def _candidate_passages(
         .select(
             "key",
             F.col("simhash").alias("item_simhash"),
+            F.col("size").alias("item_size"),
             "item",
             F.col("at").alias("offset"),
             n_words.alias("n_words"),
         )
     )
-    rows_by_size = dict(index.groupBy(F.least("n_words", F.lit(31))).count().collect())
-    sizes = sorted({size for n in rows_by_size for size in _sizes_for(n)}) or [_EXCERPT_WORDS]
+    rows_by_size = dict(index.groupBy("item_size").count().collect())
+    sizes = sorted(rows_by_size) or [_EXCERPT_WORDS]
     passes = max(1, ceil(sum(rows_by_size.values()) / rows_per_pass))
 
     probes = block_keys(window_fingerprints(documents, _words(), sizes), sizes, blocks)
@@ -115,11 +116,6 @@ def _candidate_passages(
     return near.select("doc_id", "item", start.alias("start"), length.alias("length")).distinct()
 
 
-def _sizes_for(n_words: int) -> list[int]:
-    fitting = [size for size in WINDOW_SIZES if size <= n_words]
-    return [size for size in fitting if size >= min(_EXCERPT_WORDS, fitting[-1])]
-
-
 def _similarities(documents: DataFrame, passages: DataFrame, items: DataFrame) -> DataFrame:
     """``(doc_id, item, similarity)`` of each passage, from the words themselves."""
     by_document = passages.groupBy("doc_id").agg(

@@ -6,18 +6,31 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from outlay.llm.expressions import computed_once
+
 # Over 2^k - 1 words, the top bit of a k-bit counter is the majority vote, and there are no ties.
-WINDOW_SIZES = (1, 3, 7, 15, 31)
+WINDOW_SIZES = (3, 7, 15, 31)
+
+# Words this short are in every window, and on their own would make unrelated windows look alike.
+SHORT_WORD_BYTES = 4
 
 
 def window_fingerprints(rows: DataFrame, words: Column, sizes: Sequence[int]) -> DataFrame:
     """A row for each word position ``at``, with ``room``, the number of words from there on.
 
     Its column ``simhash_<size>`` is the bitwise majority of the hashes of the next ``size`` words.
+    A short word is hashed with the one after it, except in a place where some window size ends.
     All 64 votes are counted at once by adders made of bit operations, which Spark compiles.
     """
-    positions = rows.withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word))).select(
-        "*", F.posexplode("hashes").alias("at", "first_hash")
+
+    def feature(word: Column, at: Column) -> Column:
+        is_short = F.octet_length(word) <= SHORT_WORD_BYTES
+        return F.xxhash64(word, F.when(is_short, F.get("voters", at + 1)))
+
+    positions = (
+        rows.withColumn("voters", computed_once(words))
+        .withColumn("hashes", computed_once(F.transform("voters", feature)))
+        .select("*", F.posexplode("hashes").alias("at", "first_hash"))
     )
     terms: dict[str, str] = {}
     votes = {f"simhash_{size}": F.col(_count_bits(terms, 0, size)[-1]) for size in sizes}
@@ -59,7 +72,8 @@ def block_keys(
 def _count_bits(terms: dict[str, str], first: int, size: int) -> list[str]:
     """Add SQL terms that count the set bits of ``size`` hashes; name the digits, lowest first."""
     if size == 1:
-        terms[f"hash_{first}"] = f"coalesce(get(hashes, at + {first}), 0)"
+        alone, usual = f"xxhash64(get(voters, at + {first}))", f"nvl(get(hashes, at + {first}), 0)"
+        terms[f"hash_{first}"] = alone if first + 1 in WINDOW_SIZES else usual
         return [f"hash_{first}"]
     half = size // 2
     left, right = _count_bits(terms, first, half), _count_bits(terms, first + half, half)

@@ -4,9 +4,10 @@ from math import ceil, log1p
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from outlay.llm.decontamination import benchmark_matches, drop_contaminated
-from outlay.llm.simhash import WINDOW_SIZES, block_keys, window_fingerprints
+from outlay.llm.simhash import SHORT_WORD_BYTES, WINDOW_SIZES, block_keys, window_fingerprints
 from tests.builders import table
 from tests.llm.corpus import ODD_TEXTS, documents, edited, plan_of, prose, words
 
@@ -69,11 +70,16 @@ def test_only_leaking_rows_go_whatever_the_ids_items_and_other_columns(spark):
 
 
 def test_a_fingerprint_is_the_majority_of_its_words_hashes(spark):
-    row = table(spark, "words array<string>", [(words(40, 1),)])
-    hashes = row.select(F.transform("words", lambda word: F.xxhash64(word))).first()[0]
+    def vote(split, at):
+        hashed = xxh64_intdigest(split[at].encode(), 42)
+        is_paired = len(split[at]) <= SHORT_WORD_BYTES and at + 1 not in WINDOW_SIZES
+        return xxh64_intdigest(split[at + 1].encode(), hashed) if is_paired else hashed
+
+    text = words(60, 1)
+    row = table(spark, "words array<string>", [(text,)])
     for window in window_fingerprints(row, F.col("words"), WINDOW_SIZES).collect():
         for size in (size for size in WINDOW_SIZES if size <= window.room):
-            votes = hashes[window.at : window.at + size]
+            votes = [vote(text[window.at : window.at + size], at) for at in range(size)]
             bits = [2 * sum(vote >> bit & 1 for vote in votes) > size for bit in range(64)]
             assert [window[f"simhash_{size}"] >> bit & 1 for bit in range(64)] == bits
 
