@@ -180,7 +180,8 @@ class Store:
         progress = reached if progress is None else progress
         commit = Commit(number + 1, kind, progress, uuid.uuid4().hex[:8])
         yield Change(self, commit)
-        if not claim_folder(self.spark, f"{self._markers}/{commit.number:010d}", commit.name):
+        marker = f"{self._markers}/{commit.number:010d}"
+        if self.commits() != commits or not claim_folder(self.spark, marker, commit.name):
             raise RuntimeError(f"Another writer has changed {self.root}; nothing was committed")
         _log.info("Committed %s to %s", commit.name, self.root)
 
