@@ -5,7 +5,7 @@ raw-content dictionary made of its commonest words, and the smallest encoding na
 """
 
 import string
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 import zstandard
@@ -89,8 +89,7 @@ def identify_language(
 class _Classifier:
     def __init__(self, dictionaries: Mapping[str, bytes]):
         self._languages = list(dictionaries)
-        self._compressors = list(map(_compressor, dictionaries.values()))
-        self._plain = _compressor(b"")
+        self._plain, *self._compressors = _compressors([b"", *dictionaries.values()])
 
     def classify(self, text: str) -> tuple[str | None, float]:
         if not self._languages or not any(map(str.isalpha, text)):
@@ -103,10 +102,12 @@ class _Classifier:
         return self._languages[best], max(0.0, 1 - smallest / runner_up)
 
 
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+def _compressors(contents: list[bytes]) -> Iterator[zstandard.ZstdCompressor]:
+    """Compressors that differ only in their dictionary. A bare level adapts to its size."""
     # A match of four bytes is a two-letter word between its spaces.
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        _LEVEL, dict_size=len(content), min_match=4, write_content_size=False
+        _LEVEL, dict_size=max(map(len, contents)), min_match=4, write_content_size=False
     )
-    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
+    for content in contents:
+        words = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        yield zstandard.ZstdCompressor(dict_data=words, compression_params=parameters)

@@ -15,7 +15,7 @@ from outlay.llm.expressions import text_or_empty
 from outlay.llm.merging import apply_merges, distinct_chunks, trim_cache
 
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-_TRIAL_TEXT = "It's done.\n\n  Is it, though? See www.example.com:80;\r\nCafé camelCase!\t12345 end."
+_TRIAL_TEXT = "It's done.\n\n  Is it, so? See www.example.com:80;\r\nCafé camelCase!\t12345 end."
 _UNSUPPORTED_MODEL_OPTIONS = (
     "dropout",
     "unk_token",
