@@ -71,6 +71,12 @@ def run_spend_analysis(
     - ``extract_path`` names one CSV file to hold the extract, in place of parts inside the store.
       It is replaced when all else is written, just before the commit.
     """
+
+    def clean_and_report(change: Change, readings: DataFrame) -> int:
+        lines = _standardize(change, readings, strict, fail_on_refusal)
+        report = partial(_report, change, lines, labels, with_extract=not extract_path)
+        return run_together(spark, report, partial(_audit, change, lines.select(*CLEAN_COLUMNS)))[0]
+
     if extract_path:
         require_replaceable(spark, extract_path)
     store = Store(spark, output_folder)
@@ -80,43 +86,39 @@ def run_spend_analysis(
         if loaded_lines is not None:
             raw = stack(raw, loaded_lines.select(*RAW_COLUMNS, F.lit(False).alias("from_folder")))
         readings = with_readings(raw, ReadingRules(tuple(date_formats)))
-
-        def clean_and_report() -> None:
-            _standardize(change, readings, strict, fail_on_refusal)
-            run_together(spark, partial(_audit, change), partial(_report, change, labels))
-
-        profile = partial(write_profile, change, raw.drop("from_folder"))
-        run_together(spark, profile, clean_and_report)
-        clean = change.read(CONSOLIDATED)
+        _, rows_exported = run_together(
+            spark,
+            partial(write_profile, change, raw.drop("from_folder")),
+            partial(clean_and_report, change, readings),
+        )
         if extract_path:
-            rows_exported = write_extract_file(clean, extract_path)
-        else:
-            rows_exported = write_extract(clean, change.folder(EXTRACT))
+            rows_exported = write_extract_file(change.read(CONSOLIDATED), extract_path)
         change.write(RUN_SUMMARY, _summary(change, rows_exported))
     return store.read(RUN_SUMMARY)
 
 
-def _standardize(change: Change, readings: DataFrame, strict: bool, fail_on_refusal: bool) -> None:
-    """Write the standardized lines, the quarantine and the verdict on each file."""
-    tables = {
-        FILE_VERDICTS: file_verdicts(readings),
-        QUARANTINE: unread_lines(readings).drop("from_folder"),
-    }
-    if not strict:
-        tables[STANDARDIZED] = readable_lines(readings, "from_folder")
-    change.write_all(tables)
+def _standardize(
+    change: Change, readings: DataFrame, strict: bool, fail_on_refusal: bool
+) -> DataFrame:
+    """Write the readable lines, the others and each file's verdict; return the lines to use."""
+    change.write_all(
+        {
+            STANDARDIZED: readable_lines(readings, "filename", "from_folder"),
+            QUARANTINE: unread_lines(readings).drop("from_folder"),
+        }
+    )
+    standardized = change.read(STANDARDIZED)
+    every_line = stack(change.read(QUARANTINE), standardized.select("filename"))
+    change.write(FILE_VERDICTS, file_verdicts(every_line))
     verdicts = change.read(FILE_VERDICTS)
     if fail_on_refusal:
         require_no_refusal(verdicts)
-    if strict:
-        refused = verdicts.where("NOT accepted").select("filename")
-        accepted = lookup(readings, refused, ["filename"], "anti")
-        change.write(STANDARDIZED, readable_lines(accepted, "from_folder"))
+    refused = verdicts.where("NOT accepted").select("filename")
+    return lookup(standardized, refused, ["filename"], "anti") if strict else standardized
 
 
-def _audit(change: Change) -> None:
+def _audit(change: Change, standardized: DataFrame) -> None:
     """Write the audits, which look for repeats and so read the lines before de-duplication."""
-    standardized = change.read(STANDARDIZED).select(*CLEAN_COLUMNS)
     set_aside = change.read(QUARANTINE).groupBy("filename").agg(F.count("*").alias("rows"))
     change.write_all(
         {
@@ -131,17 +133,24 @@ def _audit(change: Change) -> None:
         _log.warning("No line of %s is readable; see %s", example.filename, UNREADABLE_FILES)
 
 
-def _report(change: Change, labels: DataFrame | None) -> None:
-    """Write the clean lines with their source, and the KPI reports of them."""
+def _report(
+    change: Change, standardized: DataFrame, labels: DataFrame | None, with_extract: bool
+) -> int:
+    """Write the clean lines and their KPI reports, and maybe the extract; return its rows."""
     only_folder, any_folder = F.min("from_folder"), F.max("from_folder")
     source = F.when(only_folder, "folder").when(any_folder, "both").otherwise("table")
-    distinct = change.read(STANDARDIZED).groupBy(*LINE_IDENTITY).agg(source.alias("source"))
-    clean = with_month(distinct, "source")
+    clean = with_month(standardized.groupBy(*LINE_IDENTITY).agg(source.alias("source")), "source")
     if labels is not None:
         change.write(REJECTED_LABELS, rejected_labels(labels))
         clean = map_labels(clean, labels).drop("mapped")
     change.write(CONSOLIDATED, clean)
-    change.write_all(kpi_reports(change.read(CONSOLIDATED)))
+    clean = change.read(CONSOLIDATED)
+    _, rows_exported = run_together(
+        clean.sparkSession,
+        lambda: change.write_all(kpi_reports(clean)),
+        lambda: write_extract(clean, change.folder(EXTRACT)) if with_extract else 0,
+    )
+    return rows_exported
 
 
 def _summary(change: Change, rows_exported: int) -> DataFrame:
@@ -153,7 +162,7 @@ def _summary(change: Change, rows_exported: int) -> DataFrame:
         change.read("headline_kpis"),
         change.read("supplier_concentration"),
         change.read(PROFILE_SUMMARY).selectExpr("files", "total_rows AS raw_rows"),
-        change.read(STANDARDIZED).agg(F.count("*").alias("standardized_rows")),
+        change.read("amount_sanity").agg(F.max("rows").alias("standardized_rows")),
     ).select(
         "files",
         "raw_rows",
