@@ -17,8 +17,8 @@ from outlay.plans.joins import join_on, lookup
 
 SHINGLE_WORDS = 3
 
-# Longer items are also indexed by windows of this size, to find them cut short or edited.
-_EXCERPT_WORDS = 15
+# Half-size windows find an item that was cut short or edited. Smaller ones would find any phrase.
+_SHORTEST_EXCERPT = 7
 
 
 def benchmark_matches(
@@ -33,8 +33,8 @@ def benchmark_matches(
     """``(doc_id, item_id, similarity)`` for each ``benchmark(item_id, text)`` row in a document.
 
     Words are runs of letters and digits, in lower case. An item's window size is the largest of
-    3, 7, 15 and 31 words that it fills. Every window of a document within Hamming distance
-    ``radius`` of one of the item's is found, so any 15 words in a row from an item are.
+    3, 7, 15 and 31 words that it fills, and from 15 on also the size below. Every window of a
+    document within Hamming distance ``radius`` of one of the item's is found.
     ``similarity`` is the weighted share of the item's 3-word shingles that the best item-sized
     passage around such a window holds; shingles that many items use weigh less.
 
@@ -88,20 +88,21 @@ def _candidate_passages(
     """``(doc_id, item, start, length)``: word ranges that share a near fingerprint with an item."""
     item_windows = window_fingerprints(items, F.col("words"), WINDOW_SIZES)
     n_words = F.col("at") + F.col("room")
+    size, filled = F.col("size"), F.least(n_words, F.lit(WINDOW_SIZES[-1]))
     index = staged(
         block_keys(item_windows, WINDOW_SIZES, blocks, radius // blocks)
-        .where((n_words <= 2 * F.col("size")) | (F.col("size") >= _EXCERPT_WORDS))
+        .where((filled <= 2 * size) | ((filled <= 4 * size + 2) & (size >= _SHORTEST_EXCERPT)))
         .select(
             "key",
             F.col("simhash").alias("item_simhash"),
-            F.col("size").alias("item_size"),
+            size.alias("item_size"),
             "item",
             F.col("at").alias("offset"),
             n_words.alias("n_words"),
         )
     )
     rows_by_size = dict(index.groupBy("item_size").count().collect())
-    sizes = sorted(rows_by_size) or [_EXCERPT_WORDS]
+    sizes = sorted(rows_by_size) or [_SHORTEST_EXCERPT]
     passes = max(1, ceil(sum(rows_by_size.values()) / rows_per_pass))
 
     probes = block_keys(window_fingerprints(documents, _words(), sizes), sizes, blocks)

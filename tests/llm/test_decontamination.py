@@ -33,6 +33,7 @@ def test_planted_items_are_found_with_the_similarity_of_brute_force(spark, index
         " ".join(items[6].split()[40:]),
         " ".join(items[6].split()[:30]),
         " ".join([*items[5].split()[:25], "two more", *items[5].split()[25:]]),
+        items[2].replace(items[2].split()[7], "changed"),
         template,
     ]
     texts = [f"{prose(n, 500 + n)} {part} {prose(n, 600 + n)}" for n, part in enumerate(planted)]
