@@ -1,7 +1,7 @@
 """Preparing text corpora for language-model training: filtering, de-duplication and tokenizing.
 
 Operators take a DataFrame of documents with a long ``doc_id`` and a string ``text``. Those that
-judge each document on its own add columns to it: every input row gives one output row, other
+treat each document on its own add columns to it: every input row gives one output row, other
 columns pass through, and a column that has the name of an added one is replaced.
 """
 

@@ -23,7 +23,9 @@ def sample_documents(documents: DataFrame, size: int, per: Sequence[str] = ()) -
     through little more than twice that many, and only those are ranked.
     """
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1) / 2.0**63
-    rows = documents.select("doc_id", *per, "text", F.struct(F.lit(0), *per).alias("stratum"))
-    shares = rows.groupBy("stratum").agg(((2 * size + _SPARE_ROWS) / F.count("*")).alias("share"))
-    likely = lookup(rows, shares, ["stratum"]).where(draw <= F.col("share"))
-    return top(likely, [draw, F.col("text")], size, per).select("doc_id", *per, "text")
+    rows = documents.select("doc_id", *per, "text")
+    shares = rows.groupBy(*per).agg(F.try_divide(F.lit(2 * size + _SPARE_ROWS), F.count("*")))
+    shares = shares.toDF(*per, "share")
+    rated = lookup(rows, shares, per) if per else rows.withColumn("share", shares.scalar())
+    likely = rated.where(draw <= F.col("share"))
+    return top(likely, [draw, F.col("text")], size, per).select(rows.columns)

@@ -72,4 +72,5 @@ def test_equal_texts_have_equal_fingerprints_and_no_words_give_none(spark):
     assert set(found.values()) == {2}
     assert {text for text, fingerprint in found if not fingerprint} == set(ODD_TEXTS[:3])
     assert likenesses(spark, [(None, ""), ("", "word")]) == [1.0, 0.0]
+    assert fingerprint_documents(rows.limit(0)).isEmpty()
     assert "Python" not in plan_of(result)
