@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from outlay.llm.expressions import with_fields
 
-_SLICE_LENGTH = 4 << 20
+_SLICE_LENGTH = 2 << 20
 
 
 def with_computed(
@@ -37,6 +37,7 @@ def with_computed(
                 columns = zip(compute(batch[start:end]), arrow_fields, strict=True)
                 arrays = [pa.array(column, field.type) for column, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+            pa.default_memory_pool().release_unused()
 
     return with_fields(rows, F.arrow_udf(evaluate, fields)(source), fields.names)
 

@@ -1,19 +1,21 @@
 """Byte-level BPE encoding and decoding as SQL, run by an in-process DuckDB inside each task."""
 
 import base64
-from itertools import batched, chain, filterfalse, pairwise
+from collections.abc import Iterable
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay.llm.batches import once_per_worker, slice_bounds, with_computed
 from outlay.llm.expressions import text_or_empty
-from outlay.llm.merging import apply_merges, distinct_chunks, trim_cache
+from outlay.llm.merging import apply_merges, distinct_chunks
 
 # The words that the rank files were made for: contractions, letters, digits, symbols and spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -56,7 +58,8 @@ GROUP BY text
 
 # The recursion visits all of a word's rows for every merge, which is quadratic in its length.
 _LONGEST_SQL_WORD = 512
-_TOKENS_PER_QUERY = 1 << 18
+_CACHED_ID_BYTES = 20 << 20
+_TOKENS_PER_QUERY = 1 << 17
 _WORDS_PER_QUERY = 30_000
 _DATABASE_SETTINGS = {"threads": 1, "temp_directory": "", "autoinstall_known_extensions": False}
 
@@ -119,28 +122,33 @@ class Encoder:
         columns = zip(("left_token", "right_token", "merged"), rows.reshape(-1, 3).T)
         self._database = _database_with("merges", pa.table(dict(columns)))
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._chunk_ids: dict[str, bytes] = {}
+        # As two Arrow arrays, the cache takes a fifth of the memory of a dictionary.
+        self._chunks = pa.array([], pa.large_string())
+        self._chunk_ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         chunks, order, starts = distinct_chunks(texts)
-        self._learn(list(filterfalse(self._chunk_ids.__contains__, chunks)))
-        packed = list(map(self._chunk_ids.__getitem__, chunks))
-        trim_cache(self._chunk_ids)
-        offsets = np.cumsum([0, *map(len, packed)]) // 4
-        by_chunk = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
-        in_order = by_chunk.take(order)
+        # The cache is looked up in the batch, which makes the smaller hash table of the two.
+        met = pc.index_in(self._chunks, chunks)
+        places = np.full(len(chunks), -1)
+        places[met.drop_null()] = pc.indices_nonzero(met.is_valid())
+        is_new = places < 0
+        places[is_new] = len(self._chunks) + np.arange(is_new.sum())
+        new = chunks.filter(is_new)
+        chunk_ids = pa.concat_arrays([self._chunk_ids, self._encode_chunks(np.array(new))])
+        if chunk_ids.nbytes <= _CACHED_ID_BYTES:
+            self._chunks, self._chunk_ids = pa.concat_arrays([self._chunks, new]), chunk_ids
+        in_order = chunk_ids.take(places[order])
         return pa.ListArray.from_arrays(in_order.offsets.take(starts), in_order.values)
 
-    def _learn(self, chunks: list[str]) -> None:
-        """Remember the ids of new chunks, packed as 32-bit integers."""
+    def _encode_chunks(self, chunks: Iterable[str]) -> pa.ListArray:
         chunk_words = list(map(self._split, chunks))
+        # Each word's ids, packed as 32-bit integers.
         ids, unmerged = {}, {}
         for word in set(chain.from_iterable(chunk_words)):
             spelled = word.encode()
-            if word in self._chunk_ids:
-                ids[word] = self._chunk_ids[word]
-            elif spelled in self._ranks:
+            if spelled in self._ranks:
                 ids[word] = np.int32(self._ranks[spelled]).tobytes()
             elif len(spelled) > _LONGEST_SQL_WORD:
                 ids[word] = self._merge_long_word(spelled)
@@ -148,8 +156,9 @@ class Encoder:
                 unmerged[word] = spelled
         for words in batched(unmerged, _WORDS_PER_QUERY):
             ids.update(zip(words, self._merge_words([unmerged[word] for word in words])))
-        for chunk, words in zip(chunks, chunk_words):
-            self._chunk_ids[chunk] = b"".join(map(ids.__getitem__, words))
+        packed = [b"".join(map(ids.__getitem__, words)) for words in chunk_words]
+        offsets = np.cumsum([0, *map(len, packed)]) // 4
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 
     def _merge_words(self, words: list[bytes]) -> list[bytes]:
         lengths = np.fromiter(map(len, words), np.int32)

@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
+# A full cache takes no more: common words are the first to turn up.
 _CACHE_ENTRIES = 800_000
 
 # Unicode's White_Space characters.
@@ -38,7 +39,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
-def distinct_chunks(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+def distinct_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Cut texts where white space or punctuation ends a word, which no token reaches across.
 
     Returns the distinct chunks, the index into them of every chunk in order, and the offsets at
@@ -56,12 +57,11 @@ def distinct_chunks(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]
     cuts = np.flatnonzero(is_cut)
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     coded = chunks.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return distinct, coded.indices.to_numpy(), np.searchsorted(cuts, offsets)
+    return coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, offsets)
 
 
 def trim_cache(cache: dict) -> None:
-    """Bound a cache by forgetting its newest entries: common words are the first to turn up."""
+    """Bound a cache by forgetting its newest entries."""
     for key in list(islice(reversed(cache), max(0, len(cache) - _CACHE_ENTRIES))):
         del cache[key]
 

@@ -69,7 +69,8 @@ class TokenCounter:
         """The number of tokens in each text."""
         chunks, order, starts = distinct_chunks(texts)
         known = self._chunk_counts.get
-        counts = np.array([known(chunk) or self._count_chunk(chunk) for chunk in chunks], np.int64)
+        found = (known(chunk) or self._count_chunk(chunk) for chunk in np.array(chunks))
+        counts = np.fromiter(found, np.int64)
         trim_cache(self._chunk_counts)
         trim_cache(self._word_counts)
         return np.diff(np.concatenate([[0], np.cumsum(counts[order])])[starts])

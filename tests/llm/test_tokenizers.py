@@ -89,5 +89,7 @@ def test_a_full_cache_changes_no_result(monkeypatch, ranks):
     counter = TokenCounter(tokenizer_file(WORD_TOKENIZER).read_text(encoding="utf-8"))
     encoder = byte_bpe.Encoder(ranks)
     monkeypatch.setattr(merging, "_CACHE_ENTRIES", 50)
+    encoder.encode(batch[:2])
+    monkeypatch.setattr(byte_bpe, "_CACHED_ID_BYTES", 50)
     first = counter.count(batch).tolist(), encoder.encode(batch)
     assert (counter.count(batch).tolist(), encoder.encode(batch)) == first
