@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.llm.expressions import computed_once, let, running_sums, substrings, text_or_empty
+from outlay.plans.joins import lookup
 
 OPEN, TEXT, CLOSE = "<turn>", "<text>", "</turn>\n"
 
@@ -23,11 +24,11 @@ _MARKER_TAIL = r"\\*(?:/?turn|text)>"
 def format_conversations(
     turns: DataFrame, loss_role: str = "assistant", turns_per_part: int = 512
 ) -> DataFrame:
-    """``(conv_id, part, formatted, loss_spans)`` from rows of ``(conv_id, turn, role, text)``.
+    """``(conv_id, part, is_whole, formatted, loss_spans)`` from ``(conv_id, turn, role, text)``.
 
     ``loss_spans`` are the ranges ``(start, end)``, in code points from 0, of the texts of
     ``loss_role``. A conversation comes in parts, ``floor(turn / turns_per_part)``, each complete in
-    itself, so that one of any length is shared among tasks.
+    itself, so that one of any length is shared among tasks. ``is_whole`` marks an only part.
 
     A null role or text is empty. Rows with the same turn all stay, ordered by role and text. Rows
     without a turn form a last part, whose number is null. Rows without an id are one conversation.
@@ -35,13 +36,16 @@ def format_conversations(
     said = F.struct(
         "turn", F.coalesce("role", F.lit("")).alias("role"), text_or_empty().alias("text")
     )
-    parts = turns.groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part")).agg(
-        F.sort_array(F.collect_list(said)).alias("turns")
-    )
+    part = F.floor(F.col("turn") / turns_per_part).alias("part")
+    by_part = turns.select("conv_id", part, said.alias("said")).groupBy("conv_id", "part")
+    divided = by_part.count().groupBy("conv_id").agg(F.count("*").alias("parts")).where("parts > 1")
+    gathered = by_part.agg(F.sort_array(F.collect_list("said")).alias("turns"))
+    parts = lookup(gathered, divided, ["conv_id"])
     pieces = F.transform(_merge_turns(F.col("turns")), lambda merged: _pieces(merged, loss_role))
     return parts.withColumn("pieces", computed_once(F.flatten(pieces))).select(
         "conv_id",
         "part",
+        F.col("parts").isNull().alias("is_whole"),
         F.array_join("pieces.text", "").alias("formatted"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),
     )
@@ -68,28 +72,37 @@ def audit_conversations(parts: DataFrame) -> DataFrame:
     """For each conversation, counts and digests of what reading its formatted parts gives back.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line feed. A digest runs
-    over its bytes in order, so this step, unlike formatting, holds a conversation in one row.
+    over its bytes in order, so the parts of a divided conversation meet in one row here. Of all
+    other conversations only the digests are shuffled.
     """
-    end = F.lit("\n")
+
+    def early(text: Column) -> Column:
+        return F.when(F.col("is_whole"), F.sha2(text, 256)).otherwise(text)
+
+    def late(name: str) -> Column:
+        joined = F.array_join(F.sort_array(F.collect_list("texts"))[name], "")
+        return F.when(F.max("is_whole"), joined).otherwise(F.sha2(joined, 256))
+
+    formatted, end = F.col("formatted"), F.lit("\n")
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], end, turn["text"], end))
-    read = parts.withColumn("turns", computed_once(read_turns(F.col("formatted")))).select(
-        "conv_id",
-        F.size("turns").alias("n_turns"),
-        F.length("formatted").alias("formatted_chars"),
-        F.struct(
-            F.col("part").isNull(),
-            "part",
-            F.array_join(lines, "").alias("transcript"),
-            read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),
-        ).alias("texts"),
+    texts = F.struct(
+        F.col("part").isNull(),
+        "part",
+        early(F.array_join(lines, "")).alias("transcript"),
+        early(F.col("loss")).alias("loss"),
     )
-    in_order = F.sort_array(F.collect_list("texts"))
-    return read.groupBy("conv_id").agg(
-        F.sum("n_turns").alias("n_turns"),
-        F.sha2(F.array_join(in_order["transcript"], ""), 256).alias("turns_sha256"),
-        F.sum(F.length("texts.loss")).alias("loss_chars"),
-        F.sha2(F.array_join(in_order["loss"], ""), 256).alias("loss_sha256"),
-        F.sum("formatted_chars").alias("formatted_chars"),
+    return (
+        parts.withColumn("turns", computed_once(read_turns(formatted)))
+        .withColumn("loss", computed_once(read_loss_text(formatted, F.col("loss_spans"))))
+        .withColumn("texts", texts)
+        .groupBy("conv_id")
+        .agg(
+            F.sum(F.size("turns")).alias("n_turns"),
+            late("transcript").alias("turns_sha256"),
+            F.sum(F.length("loss")).alias("loss_chars"),
+            late("loss").alias("loss_sha256"),
+            F.sum(F.length(formatted)).alias("formatted_chars"),
+        )
     )
 
 
