@@ -15,6 +15,17 @@ from pyspark.sql.types import StructType
 from outlay.llm.expressions import with_fields
 
 _SLICE_LENGTH = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python small batches, unless its owner has chosen a size.
+
+    A batch is held several times over, outside the JVM's heap and in the worker, so the default of
+    64 MB costs hundreds of megabytes a task. The setting changes no result.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _SLICE_LENGTH)
 
 
 def with_computed(
@@ -28,6 +39,7 @@ def with_computed(
     ``source`` holds texts, arrays or structs that begin with one, and no nulls. A slice is never
     empty, and holds a few million bytes or elements unless one value is longer.
     """
+    prefer_small_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_schema(fields))
 
@@ -89,5 +101,6 @@ def slice_bounds(values: pa.Array, length: int) -> Iterator[tuple[int, int]]:
     if pa.types.is_struct(values.type):
         values = values.field(0)
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    reached = np.cumsum(measure(values).to_numpy()) // length
+    sizes = measure(values).to_numpy()
+    reached = (np.cumsum(sizes) - sizes) // length
     return pairwise([*np.flatnonzero(np.diff(reached, prepend=-1)).tolist(), len(values)])

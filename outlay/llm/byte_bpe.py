@@ -60,7 +60,7 @@ GROUP BY text
 _LONGEST_SQL_WORD = 512
 _CACHED_ID_BYTES = 20 << 20
 _TOKENS_PER_QUERY = 1 << 17
-_WORDS_PER_QUERY = 30_000
+_WORDS_PER_QUERY = 15_000
 _DATABASE_SETTINGS = {"threads": 1, "temp_directory": "", "autoinstall_known_extensions": False}
 
 

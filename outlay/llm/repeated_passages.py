@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from outlay.llm.batches import bounded_batches, with_computed
+from outlay.llm.batches import bounded_batches, prefer_small_batches, with_computed
 from outlay.llm.expressions import text_bytes
 from outlay.llm.staging import staged
 from outlay.llm.suffixes import SEED_LENGTH, choose_suffixes, compare_bucket
@@ -52,6 +52,7 @@ def remove_repeated_passages(
     """
     if not SEED_LENGTH <= min_bytes <= 4096:
         raise ValueError(f"min_bytes must be between {SEED_LENGTH} and 4096")
+    prefer_small_batches(documents.sparkSession)
     version = F.hash(text_bytes())
     texts = documents.select(
         F.col("doc_id").cast("long"), version.alias("version"), text_bytes().alias("text")
