@@ -11,20 +11,23 @@ from math import comb
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-SIGNATURE_TYPE = np.dtype("<u2")
-
 # A signature is compared up to each of these lengths in turn.
 _BATCH_ENDS = (32, 64, 128, 256)
 _HASHES = _BATCH_ENDS[-1]
 _SHINGLES_PER_STEP = 512
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
+SIGNATURE_TYPE = np.dtype("<u2")
+SIGNATURE_BYTES = _HASHES * SIGNATURE_TYPE.itemsize
+NARROW_BAND_LENGTH = 2
+
 
 class MinHashScheme:
     """How texts are sketched and compared to find the pairs of Jaccard similarity ``threshold``.
 
-    Such a pair shares no band with probability at most ``miss_probability``, and a pair is pruned
-    only once the posterior probability that it reaches the threshold is below that too.
+    Such a pair shares no band with probability at most ``miss_probability``, and fewer than
+    ``narrow_bands_shared`` narrow bands just as rarely. A pair is pruned only once the posterior
+    probability that it reaches the threshold is below that too.
     """
 
     def __init__(
@@ -41,6 +44,9 @@ class MinHashScheme:
             raise ValueError(f"No banding finds similarity {threshold} as surely as that")
         self.band_length = max(safe_lengths)
         self.bands = _HASHES // self.band_length
+        self.narrow_bands_shared = _binomial_quantile(
+            _HASHES // NARROW_BAND_LENGTH, self.threshold**NARROW_BAND_LENGTH, miss_probability
+        )
         risk = miss_probability / len(_BATCH_ENDS)
         self.matches_needed = [_fewest_matches(n, self.threshold, risk) for n in _BATCH_ENDS]
         seeds = np.array([xxh3_64_intdigest(b"", seed) for seed in range(_HASHES)], np.uint64)
@@ -94,6 +100,10 @@ def _fewest_matches(hashes: int, threshold: Fraction, risk: float) -> int:
     Under a uniform prior, m matches in n hashes give a Beta(m + 1, n - m + 1) posterior. Its mass
     above t is the probability of at most m successes in n + 1 trials of probability t.
     """
-    trials, failure = hashes + 1, 1 - threshold
-    terms = (comb(trials, m) * threshold**m * failure ** (trials - m) for m in range(trials))
-    return next((m for m, mass in enumerate(accumulate(terms)) if mass >= risk), hashes)
+    return min(hashes, _binomial_quantile(hashes + 1, threshold, risk))
+
+
+def _binomial_quantile(trials: int, chance: Fraction, risk: float) -> int:
+    """The smallest m for which at most m successes have probability ``risk`` or more."""
+    terms = (comb(trials, m) * chance**m * (1 - chance) ** (trials - m) for m in range(trials))
+    return next((m for m, mass in enumerate(accumulate(terms)) if mass >= risk), trials)

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from outlay.llm.banding import candidate_groups
 from outlay.llm.batches import with_computed
 from outlay.llm.expressions import text_bytes
 from outlay.llm.linking import link_within_groups
-from outlay.llm.minhash import SIGNATURE_TYPE, MinHashScheme
+from outlay.llm.minhash import SIGNATURE_BYTES, SIGNATURE_TYPE, MinHashScheme
 from outlay.llm.staging import staged
 from outlay.plans.components import connected_components
 from outlay.plans.joins import join_on, lookup
@@ -46,8 +47,9 @@ def near_duplicate_groups(
     linkable = _with_original(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"))
     originals = linkable.where("doc_id = original")
 
+    candidates = candidate_groups(originals, scheme, block_size)
     plausible = link_within_groups(
-        _shared_bands(originals, scheme),
+        candidates.withColumn("n_bytes", F.lit(SIGNATURE_BYTES)),
         sketches.select("doc_id", F.col("signature").alias("payload")),
         partial(_signature_matcher, scheme),
         block_size,
@@ -110,35 +112,6 @@ def _with_original(sketches: DataFrame) -> DataFrame:
     return found.withColumn("original", F.coalesce("original", "doc_id"))
 
 
-def _shared_bands(sketches: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """``(group, doc_id, n_bytes)``: each set of documents that some band brings together, once."""
-    width = scheme.band_length * SIGNATURE_TYPE.itemsize
-    bands = F.array(
-        *[
-            F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
-            for band in range(scheme.bands)
-        ]
-    )
-    banded = sketches.select(
-        F.explode(bands).alias("group"), "doc_id", F.length("signature").alias("n_bytes")
-    )
-    # Near copies share most of their bands. Sums of hashes tell which buckets hold the same ids.
-    roll_call = {
-        "first": F.min("doc_id"),
-        "last": F.max("doc_id"),
-        "high_sum": F.sum(F.shiftright(F.xxhash64("doc_id"), 32)),
-        "low_sum": F.sum(F.hash("doc_id")),
-    }
-    distinct_buckets = (
-        banded.groupBy("group")
-        .agg(*[value.alias(name) for name, value in roll_call.items()])
-        .where("first != last")
-        .groupBy(*roll_call)
-        .agg(F.min("group").alias("group"))
-    )
-    return lookup(banded, distinct_buckets, ["group"], "left_semi").distinct()
-
-
 def _signature_matcher(scheme: MinHashScheme, payloads: list[bytes]) -> Callable:
     signatures = np.frombuffer(b"".join(payloads), SIGNATURE_TYPE).reshape(len(payloads), -1)
     return partial(scheme.plausible, signatures)

@@ -1,12 +1,13 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from outlay.llm.banding import candidate_groups
 from outlay.llm.linking import link_within_groups
-from outlay.llm.minhash import MinHashScheme
+from outlay.llm.minhash import NARROW_BAND_LENGTH, MinHashScheme
 from outlay.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.builders import table
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
@@ -82,6 +83,47 @@ def test_a_crowd_of_matching_documents_gives_about_one_edge_each(spark):
     assert len(edges) <= compared.value < 1.1 * size
 
 
+def groups_of(spark, signatures, crowd_size):
+    rows = [(n, signature.tobytes()) for n, signature in enumerate(signatures)]
+    sketches = table(spark, "doc_id long, signature binary", rows)
+    groups = defaultdict(set)
+    for group, doc_id in candidate_groups(sketches, MinHashScheme(), crowd_size).collect():
+        groups[group].add(doc_id)
+    return list(groups.values())
+
+
+def test_a_passage_that_all_documents_share_makes_no_crowd(spark):
+    scheme, licence = MinHashScheme(), prose(60, 1)
+    texts = [f"{licence} {prose(90, seed)}".encode() for seed in range(2, 3000)]
+    signatures = [scheme.signature(scheme.shingles(text)) for text in texts]
+    buckets = Counter(
+        (at, signature[at : at + scheme.band_length].tobytes())
+        for signature in signatures
+        for at in range(0, scheme.bands * scheme.band_length, scheme.band_length)
+    )
+    assert max(map(len, groups_of(spark, signatures, crowd_size=64))) <= 64 < max(buckets.values())
+
+
+def test_near_duplicates_still_meet_if_their_only_common_band_is_crowded(spark):
+    length = MinHashScheme().band_length
+    signatures = np.random.default_rng(0).integers(2**16, size=(200, 256)).astype("<u2")
+    is_shared = np.arange(256) % length > 0
+    for copy, original in [(1, 0), *((n, 100) for n in range(101, 120))]:
+        signatures[copy, is_shared] = signatures[original, is_shared]
+    signatures[:, :length] = 0
+    groups = groups_of(spark, signatures, crowd_size=64)
+    assert sorted(groups, key=min) == [{0, 1}, set(range(100, 120))]
+
+
+def test_pairs_at_the_threshold_share_enough_narrow_bands():
+    scheme = MinHashScheme()
+    for start in range(0, 300_000, 1000):
+        texts = [numbered_words(start, start + size).encode() for size in (104, 79)]
+        a, b = (scheme.signature(scheme.shingles(text)) for text in texts)
+        shared = (a == b).reshape(-1, NARROW_BAND_LENGTH).all(axis=1).sum()
+        assert shared >= scheme.narrow_bands_shared
+
+
 def test_the_sequential_test_keeps_pairs_at_the_threshold_and_prunes_distant_ones():
     scheme = MinHashScheme()
     assert (1 - 0.75**scheme.band_length) ** scheme.bands <= 1e-6
