@@ -39,7 +39,7 @@ def benchmark_matches(
     passage around such a window holds; shingles that many items use weigh less.
 
     Documents are not shuffled. The index has fixed-width rows and is broadcast in parts of about
-    ``index_rows_per_pass``, each of which takes one scan of the documents.
+    ``index_rows_per_pass``, one after another, each of which takes one scan of the documents.
 
     Null texts are empty. Items of fewer than ``min_item_words`` words are mere phrases and match
     nothing. Rows that share an id, null included, are reported as one document or item.
@@ -107,8 +107,15 @@ def _candidate_passages(
 
     probes = block_keys(window_fingerprints(documents, _words(), sizes), sizes, blocks)
     part = F.pmod(F.xxhash64("item", "offset"), F.lit(passes))
-    parts = [probes.join(F.broadcast(index.where(part == n)), "key") for n in range(passes)]
-    near = reduce(DataFrame.union, parts).where(f"bit_count(simhash ^ item_simhash) <= {radius}")
+    # Each pass is finished before the next starts, so that only one part is broadcast at a time.
+    found = [staged(_near_passages(probes, index.where(part == n), radius)) for n in range(passes)]
+    return reduce(DataFrame.union, found)
+
+
+def _near_passages(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
+    """The passages around the ``probes`` that lie within ``radius`` of a bounded ``index``."""
+    distance = F.expr("bit_count(simhash ^ item_simhash)")
+    near = probes.join(F.broadcast(index), "key").where(distance <= radius)
     # Starts are rounded, so that the windows of one copy agree, with some slack for added words.
     slack = F.expr("int(n_words / 8) + 1")
     aligned = F.col("at") - F.col("offset")
@@ -120,7 +127,7 @@ def _candidate_passages(
 def _similarities(documents: DataFrame, passages: DataFrame, items: DataFrame) -> DataFrame:
     """``(doc_id, item, similarity)`` of each passage, from the words themselves."""
     by_document = passages.groupBy("doc_id").agg(
-        F.collect_list(F.struct("item", "start", "length")).alias("passages")
+        F.collect_set(F.struct("item", "start", "length")).alias("passages")
     )
     held = (
         lookup(documents, by_document, ["doc_id"], "inner")
