@@ -25,6 +25,9 @@ SOURCE_HEADERS = {name.replace("_", " "): name for name in SOURCE_COLUMNS}
 # Python's names of the supported encodings, and the JVM's.
 _CHARSETS = {"iso8859-1": LATIN_1, "utf-8": "UTF-8", "ascii": "US-ASCII"}
 
+# Spreadsheets start UTF-8 files with this. Read as Latin-1, its three bytes are ordinary text.
+_BYTE_ORDER_MARK = "\ufeff"
+
 # The one rule of quoting: a quote opens a quoted field only at the start of a field. No quantifier
 # gives anything back, so matching takes linear time and no stack, however long a field is.
 QUOTED_FIELD = r'(?<![^,\n])"(?:[^"]++|"")*+"'
@@ -48,7 +51,8 @@ def decode(content: ColumnOrName, encoding: str = LATIN_1) -> Column:
 def header_of(text: ColumnOrName) -> Column:
     """The names in the first record, trimmed and in lower case; null if there is no record."""
     first_record = F.nullif(F.regexp_extract(column(text), "^" + _NEXT_RECORD, 1), F.lit(""))
-    return F.transform(_fields_of(first_record), lambda name: F.lower(trim_text(_unquoted(name))))
+    names = _fields_of(F.ltrim(first_record, F.lit(_BYTE_ORDER_MARK)))
+    return F.transform(names, lambda name: F.lower(trim_text(_unquoted(name))))
 
 
 def records_of(text: ColumnOrName, has_header: Column) -> Column:

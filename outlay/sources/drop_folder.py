@@ -1,5 +1,6 @@
 """The folder into which publishers drop their CSV files."""
 
+from codecs import BOM_UTF8
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -80,11 +81,14 @@ class DropFolder:
         )
         text = decode("file_bytes", self.encoding).alias("text")
         runs = [hidden.select("filename", "run", text) for hidden in self._hidden(self.piece_bytes)]
+        pieces = [parse_files(whole, self.encoding), *map(parse_runs, runs)]
         large_files = self._scan.where(wanted & is_large).select(source_filename())
         if not large_files.isEmpty():
             # Reading by line lists the files again. One that has arrived meanwhile must wait.
-            runs.append(lookup(self._runs(wanted & is_large), large_files, ["filename"], "semi"))
-        return stack(parse_files(whole, self.encoding), *map(parse_runs, runs))
+            listed = lookup(self._runs(wanted & is_large), large_files, ["filename"], "semi")
+            # Spark's line reader drops a byte order mark, whatever the encoding.
+            pieces.append(parse_runs(listed, decode(F.lit(BOM_UTF8), self.encoding)))
+        return stack(*pieces)
 
     @cached_property
     def _scan(self) -> DataFrame:
@@ -111,11 +115,15 @@ class DropFolder:
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("line"),
             F.concat(text, F.lit("\n")).alias("text"),
+            (F.octet_length("value") + 1).alias("line_bytes"),
+            F.col("_metadata.file_size").alias("size_bytes"),
         )
         number = F.expr(f"line DIV {max(1, self.piece_bytes // _BYTES_PER_LINE):d}").alias("number")
         in_order = F.sort_array(F.collect_list(F.struct("line", "text")))
         return lines.groupBy("filename", F.struct("split", number).alias("run")).agg(
-            F.array_join(in_order["text"], "").alias("text")
+            F.array_join(in_order["text"], "").alias("text"),
+            F.sum("line_bytes").alias("run_bytes"),
+            F.max("size_bytes").alias("size_bytes"),
         )
 
     def _hidden(self, run_bytes: int | None) -> list[DataFrame]:

@@ -8,7 +8,7 @@ the rest of that record back to the run in which the record began.
 Every piece thus starts where a record does, and the records are the same wherever runs are cut.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.plans.checkpoints import materialize_as_table
@@ -23,9 +23,16 @@ _CLOSES_ALL_QUOTES = rf'^(?:[^"]++|{_QUOTES})*+\z'
 _FIRST_RECORD = rf'^(?:[^"\n]++|{_QUOTES})*+\n'
 
 
-def parse_runs(runs: DataFrame) -> DataFrame:
-    """The pieces of files given as ``(filename, run, text)``, where ``run`` sorts in file order."""
-    pieces = _end_runs_with_records(materialize_as_table(_with_outcomes(runs)))
+def parse_runs(runs: DataFrame, skipped_start: Column | None = None) -> DataFrame:
+    """The pieces of files given as ``(filename, run, text)``, where ``run`` sorts in file order.
+
+    If the reader passes over a certain text at the start of a file, give it as ``skipped_start``,
+    and the columns ``run_bytes`` and ``size_bytes``. It is put back where the runs fall short.
+    """
+    runs = materialize_as_table(_with_outcomes(runs))
+    if skipped_start is not None:
+        runs = _restore_starts(runs, skipped_start)
+    pieces = _end_runs_with_records(runs)
     headers = (
         pieces.select("filename", "run", header_of("text").alias("header"))
         .where("header IS NOT NULL")
@@ -36,6 +43,16 @@ def parse_runs(runs: DataFrame) -> DataFrame:
     return lookup(pieces, headers, ["filename"]).select("filename", "header", records)
 
 
+def _restore_starts(runs: DataFrame, start: Column) -> DataFrame:
+    """Put ``start`` before the first run of each file that is longer than its runs together."""
+    missing = (F.max("size_bytes") - F.sum("run_bytes")).alias("missing")
+    short = runs.groupBy("filename").agg(F.min("run").alias("run"), missing).where("missing > 0")
+    if short.isEmpty():
+        return runs
+    first, others = (lookup(runs, short, ["filename", "run"], how) for how in ("semi", "anti"))
+    return others.unionByName(_with_outcomes(first.withColumn("text", F.concat(start, "text"))))
+
+
 def _with_outcomes(runs: DataFrame) -> DataFrame:
     """Whether each run ends inside quotes if it starts outside, and how it goes if it does not."""
     reopened = F.concat(F.lit('"'), "text")

@@ -164,6 +164,23 @@ def test_records_are_those_of_the_csv_module_at_every_piece_size(
     )
 
 
+@pytest.mark.parametrize("piece_bytes", [8, 1_000_000])
+@pytest.mark.parametrize(("encoding", "first_name"), [("latin-1", "ï»¿a"), ("utf-8", "a")])
+def test_a_byte_order_mark_is_read_alike_at_every_piece_size(
+    spark, configure, tmp_path, encoding, first_name, piece_bytes
+):
+    configure({"spark.sql.files.maxPartitionBytes": 16})
+    plain = b"a,b\r\n1,2\r\n\n3,4\n5,6"
+    files = {"plain.csv": plain, "ended.csv": plain + b"\n"}
+    files |= {f"marked {name}": b"\xef\xbb\xbf" + content for name, content in files.items()}
+    pieces = DropFolder(spark, write_files(tmp_path / "in", files), encoding, piece_bytes).parse()
+    assert bag(pieces.selectExpr("filename", "header[0]", "explode(records)")) == Counter(
+        (name, first_name if name.startswith("marked") else "a", record)
+        for name in files
+        for record in ("1,2", "3,4", "5,6")
+    )
+
+
 def test_a_quote_that_never_closes_neither_swallows_records_nor_makes_one_huge_piece(spark):
     records = [[str(number), "x", "y"] for number in range(300)]
     pieces = archive(spark, {"f.csv": b'a,b,c\n0,"open,z\n' + csv_bytes(records)}, piece_bytes=100)
