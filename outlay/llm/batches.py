@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from outlay.llm.expressions import with_fields
 
-_SLICE_LENGTH = 2 << 20
+_SLICE_LENGTH = 1 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -37,7 +37,7 @@ def with_computed(
     """Add the columns of ``schema``, which ``compute`` returns for a slice of ``source`` values.
 
     ``source`` holds texts, arrays or structs that begin with one, and no nulls. A slice is never
-    empty, and holds a few million bytes or elements unless one value is longer.
+    empty, and holds about a million bytes or elements unless one value is longer.
     """
     prefer_small_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
@@ -71,7 +71,7 @@ def once_per_worker(spark: SparkSession, build: Callable, data: Any) -> Callable
 
 
 def bounded_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that hold a few megabytes of ``column`` and are never empty."""
+    """The same rows, in batches that hold about a megabyte of ``column`` and are never empty."""
     for batch in batches:
         for start, end in slice_bounds(batch[column], _SLICE_LENGTH):
             yield batch[start:end]

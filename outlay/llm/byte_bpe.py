@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding as SQL, run by an in-process DuckDB inside each task."""
 
 import base64
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import batched, chain, pairwise
 from pathlib import Path
 
@@ -61,7 +61,14 @@ _LONGEST_SQL_WORD = 512
 _CACHED_ID_BYTES = 20 << 20
 _TOKENS_PER_QUERY = 1 << 17
 _WORDS_PER_QUERY = 15_000
-_DATABASE_SETTINGS = {"threads": 1, "temp_directory": "", "autoinstall_known_extensions": False}
+_DATABASE_SETTINGS = {
+    "threads": 1,
+    "temp_directory": "",
+    "autoinstall_known_extensions": False,
+    # Hand a finished query's memory back, since it counts against the executor's.
+    "allocator_flush_threshold": "4MB",
+    "allocator_bulk_deallocation_flush_threshold": "4MB",
+}
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -111,15 +118,9 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._merges = {
-            (ranks[token[:cut]], ranks[token[cut:]]): rank
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        }
-        self._products = range(max(ranks.values()) + 1)
-        rows = np.array([(*pair, rank) for pair, rank in self._merges.items()], np.int32)
-        columns = zip(("left_token", "right_token", "merged"), rows.reshape(-1, 3).T)
+        self._spellings = {rank: token for token, rank in ranks.items()}
+        rows = np.fromiter(_merge_rows(ranks), (np.int32, 3))
+        columns = zip(("left_token", "right_token", "merged"), rows.T)
         self._database = _database_with("merges", pa.table(dict(columns)))
         self._split = regex.compile(SPLIT_PATTERN).findall
         # As two Arrow arrays, the cache takes a fifth of the memory of a dictionary.
@@ -179,9 +180,13 @@ class Encoder:
         return [packed[start:end] for start, end in pairwise(bounds.tolist())]
 
     def _merge_long_word(self, word: bytes) -> bytes:
-        symbols = self._byte_tokens[np.frombuffer(word, np.uint8)].tolist()
-        apply_merges(symbols, self._merges, self._products)
-        return np.array([symbol for symbol in symbols if symbol is not None], np.int32).tobytes()
+        symbols = [word[at : at + 1] for at in range(len(word))]
+        apply_merges(symbols, self._rank_of_pair, self._spellings)
+        return np.array([self._ranks[symbol] for symbol in symbols if symbol], np.int32).tobytes()
+
+    def _rank_of_pair(self, pair: tuple[bytes | None, bytes | None]) -> int | None:
+        left, right = pair
+        return self._ranks.get(left + right) if left and right else None
 
 
 class Decoder:
@@ -213,6 +218,14 @@ class Decoder:
         return texts
 
 
+def _merge_rows(ranks: dict[bytes, int]) -> Iterator[tuple[int, int, int]]:
+    """``(left, right, merged)`` for every way to make a token from two others."""
+    for token, rank in ranks.items():
+        for cut in range(1, len(token)):
+            if token[:cut] in ranks and token[cut:] in ranks:
+                yield ranks[token[:cut]], ranks[token[cut:]], rank
+
+
 def _database_with(name: str, table: pa.Table) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect(config=_DATABASE_SETTINGS)
     database.from_arrow(table).create(name)

@@ -2,7 +2,7 @@
 
 import os
 import string
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from heapq import heapify, heappop, heappush
 from itertools import islice, pairwise
 from pathlib import Path
@@ -67,15 +67,14 @@ def trim_cache(cache: dict) -> None:
 
 
 def apply_merges(
-    symbols: list[int | None], ranks: Mapping[tuple[int, int], int], products: Sequence[int]
+    symbols: list, rank_of: Callable[[tuple], int | None], products: Sequence | Mapping
 ) -> int:
     """Merge the adjacent pair of lowest rank, leftmost first, until none is left; count the merges.
 
     A heap holds the mergeable pairs and a linked list the symbols, so a word of n symbols takes
     n log n steps. The pair of rank r becomes ``products[r]``. ``symbols`` is changed in place, and
-    holds None wherever no symbol is left.
+    holds None wherever no symbol is left; a pair with a None must have no rank.
     """
-    rank_of = ranks.get
     pairs = enumerate(map(rank_of, pairwise(symbols)))
     heap = [(rank, left) for left, rank in pairs if rank is not None]
     heapify(heap)

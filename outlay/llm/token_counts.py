@@ -92,7 +92,7 @@ class TokenCounter:
         if (count := self._word_counts.get(word)) is None:
             symbols = list(map(self._symbols.__getitem__, word))
             symbols[-1] = self._symbols[word[-1] + self._word_end]
-            count = len(word) - apply_merges(symbols, self._ranks, self._products)
+            count = len(word) - apply_merges(symbols, self._ranks.get, self._products)
             self._word_counts[word] = count
         return count
 
