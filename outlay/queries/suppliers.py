@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outlay.operators import supplier_names, suppliers
+from outlay.operators import sourcing, supplier_names, suppliers
 from outlay.queries.stages import STAGES_SQL, clean, raw, stages_sql
 
 
@@ -56,6 +56,77 @@ SELECT
 FROM yearly AS later LEFT JOIN yearly AS earlier ON earlier.year = later.year - 1"""
 
 
+def spend_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each expense type's yearly change, from suppliers that started, stopped, grew or shrank."""
+    return sourcing.spend_change_causes(clean(spark, data_dir))
+
+
+SPEND_CHANGE_CAUSES_SQL = f"""{STAGES_SQL},
+yearly AS (
+    SELECT expense_type, supplier, year(payment_date)::INT AS paid_in, sum(amount) AS paid
+    FROM clean WHERE payment_date IS NOT NULL AND amount IS NOT NULL GROUP BY ALL
+)
+SELECT
+    coalesce(later.expense_type, earlier.expense_type) AS expense_type,
+    coalesce(later.paid_in, earlier.paid_in + 1) AS year,
+    sum(coalesce(earlier.paid, 0))::DOUBLE AS prior_spend,
+    sum(if(earlier.paid IS NULL, later.paid, 0))::DOUBLE AS started,
+    sum(if(later.paid IS NULL, -earlier.paid, 0))::DOUBLE AS stopped,
+    sum(greatest(later.paid - earlier.paid, 0))::DOUBLE AS grown,
+    sum(least(later.paid - earlier.paid, 0))::DOUBLE AS shrunk,
+    sum(coalesce(later.paid, 0))::DOUBLE AS spend
+FROM yearly AS later FULL JOIN yearly AS earlier
+    ON earlier.expense_type IS NOT DISTINCT FROM later.expense_type
+    AND earlier.supplier IS NOT DISTINCT FROM later.supplier
+    AND earlier.paid_in + 1 = later.paid_in
+WHERE year > (SELECT min(paid_in) FROM yearly) AND year <= (SELECT max(paid_in) FROM yearly)
+GROUP BY 1, 2"""
+
+
+def joint_buying(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What three or more spending areas buy from one vendor, and could buy under one contract."""
+    return sourcing.joint_buying(clean(spark, data_dir))
+
+
+JOINT_BUYING_SQL = f"""{STAGES_SQL}
+SELECT
+    supplier,
+    expense_type,
+    count(*) AS areas,
+    sum(lines)::BIGINT AS txns,
+    sum(paid)::DOUBLE AS spend,
+    first(expense_area ORDER BY paid DESC, expense_area) AS lead_area,
+    100 * max(paid) / sum(paid) AS lead_pct
+FROM (
+    SELECT supplier, expense_type, expense_area, count(*) AS lines, sum(amount) AS paid FROM clean
+    WHERE upper(supplier_type) = 'VENDOR' AND amount > 0
+        AND supplier <> '' AND expense_type <> '' AND expense_area <> ''
+    GROUP BY ALL
+)
+GROUP BY supplier, expense_type HAVING areas >= 3"""
+
+
+def post_code_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new post codes of recipients that were known for a year, and what was paid there."""
+    return sourcing.post_code_changes(clean(spark, data_dir))
+
+
+POST_CODE_CHANGES_SQL = f"""{STAGES_SQL}
+SELECT
+    supplier,
+    post_code,
+    min(min(payment_date)) OVER (PARTITION BY supplier) AS known_since,
+    min(payment_date) AS first_payment,
+    count(*) AS txns,
+    sum(amount)::DOUBLE AS spend
+FROM (
+    SELECT *, upper(regexp_replace(supplier_post_code, '[^A-Za-z0-9]', '', 'g')) AS post_code
+    FROM clean
+)
+WHERE supplier <> '' AND post_code <> '' AND payment_date IS NOT NULL
+GROUP BY supplier, post_code QUALIFY first_payment - known_since >= 365"""
+
+
 def supplier_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw spellings that name normalization merges."""
     return supplier_names.supplier_spellings(raw(spark, data_dir))

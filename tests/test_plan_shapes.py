@@ -21,6 +21,7 @@ from tests.builders import final_plan
         payment_controls.big_ticket_payments,
         suppliers.supplier_scorecard,
         suppliers.supplier_turnover,
+        suppliers.joint_buying,
         estimates.approx_column_cardinality,
         estimates.approx_supplier_reach,
     ],

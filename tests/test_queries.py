@@ -87,6 +87,9 @@ STATEMENTS = {
     payment_controls.match_credits: payment_controls.CREDIT_MATCHES_SQL,
     suppliers.supplier_scorecard: suppliers.SUPPLIER_SCORECARD_SQL,
     suppliers.supplier_turnover: suppliers.SUPPLIER_TURNOVER_SQL,
+    suppliers.spend_change_causes: suppliers.SPEND_CHANGE_CAUSES_SQL,
+    suppliers.joint_buying: suppliers.JOINT_BUYING_SQL,
+    suppliers.post_code_changes: suppliers.POST_CODE_CHANGES_SQL,
     suppliers.supplier_spellings: suppliers.SUPPLIER_SPELLINGS_SQL,
     suppliers.supplier_name_variants: suppliers.NAME_VARIANTS_SQL,
     suppliers.supplier_entities: suppliers.SUPPLIER_ENTITIES_SQL,

@@ -226,3 +226,33 @@ def test_a_run_of_payments_crosses_the_year_end(run):
     lines += [("Acme", "7.01", day) for day in days[1:4]]
     result = run(payment_controls.recurring_payments, "supplier amount date_of_payment", lines)
     assert rows(result) == [("ACME", 7, 6, 42, 5, date(2023, 11, 1), date(2024, 9, 1), 1.5, 3)]
+
+
+def test_the_causes_add_up_to_the_change_even_across_an_empty_year(run):
+    lines = [(name, "1/6/2020", "10") for name in ("Grows", "Shrinks", "Stops", None)]
+    lines += [("Grows", "1/6/2021", "14"), ("Shrinks", "1/6/2021", "-1"), (None, "1/1/2021", "10")]
+    lines += [("Starts", "31/12/2021", "5"), ("Stops", "1/6/2021", None), ("Stops", None, "99")]
+    lines += [("Grows", "1/1/2023", "2")]
+    result = run(suppliers.spend_change_causes, "supplier date_of_payment amount", lines)
+    assert rows(result.sort("year")) == [
+        (None, 2021, 40, 5, -10, 4, -11, 28),
+        (None, 2022, 28, 0, -28, 0, 0, 0),
+        (None, 2023, 0, 2, 0, 0, 0, 2),
+    ]
+
+
+def test_joint_buying_needs_three_named_areas_that_pay_a_vendor(run):
+    paid = [("B", "4"), ("A", "3"), ("A", "1"), ("C", "2"), ("A", "-3"), (" ", "9"), (None, "9")]
+    lines = [("vendor", "Rent", area, amount) for area, amount in paid]
+    lines += [("Grant", "Aid", area, amount) for area, amount in paid]
+    lines += [("Vendor", "Fuel", area, amount) for area, amount in paid[1:]]
+    result = run(suppliers.joint_buying, "supplier_type expense_type expense_area amount", lines)
+    assert rows(result) == [("ACME LTD", "Rent", 3, 4, 10, "A", 40)]
+
+
+def test_a_post_code_is_a_change_from_a_year_after_the_first_however_it_is_spelled(run):
+    lines = [("AB1 2CD", "1/1/2023"), ("ab12cd", "1/6/2024"), ("EF3 4GH", "31/12/2023")]
+    lines += [("JK5 6LM", "1/1/2024"), ("jk5  6lm", "2/1/2024"), ("JK5 6LM", None)]
+    lines += [(None, "1/1/2020"), (" - ", "1/6/2024")]
+    result = run(suppliers.post_code_changes, "supplier_post_code date_of_payment", lines)
+    assert rows(result) == [("ACME LTD", "JK56LM", date(2023, 1, 1), JANUARY, 2, 200)]
