@@ -191,7 +191,8 @@ def test_a_merge_reads_only_the_months_it_touches(spark, store):
     cleaning.build_clean_ledger(raw_ledger(spark, [{}, {"date_of_payment": "1/2/2024"}]), store)
     january = cleaning.in_months_of(table(spark, "payment_month date", [(JANUARY,)]))
     stored = store.read(cleaning.CLEAN).where(january)
-    assert "PartitionFilters: [payment_month" in final_plan(stored)
+    partition_filters = re.search(r"PartitionFilters: \[(.*?)\]", final_plan(stored))[1]
+    assert re.search(rf"payment_month#\d+ = {JANUARY}", partition_filters)
     assert stored.count() == 1
 
 
