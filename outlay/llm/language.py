@@ -27,6 +27,8 @@ _BREAKS_AS_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _PADDING = bytes(64)
 # Lower levels search so little of a large dictionary that the smallest one tends to win.
 _LEVEL = 5
+# A dictionary only helps near the start of a frame: further on, a text matches itself instead.
+_PIECE_BYTES = 4096
 
 
 def learn_dictionaries(
@@ -73,7 +75,8 @@ def identify_language(
     undercuts plain compression if only one language is known. Below ``min_margin`` the document
     is ``rejected``, and ``lang_pred`` is only a best guess; ties go to the first dictionary.
     A text that is null or has no letter, and every text when there are no dictionaries, is ``und``
-    with score 0 and rejected. Texts of any length are compressed whole.
+    with score 0 and rejected. A text is compressed in consecutive pieces of at most 4 KB whose
+    sizes are added up, so all its parts count alike and the margin does not shrink with its length.
     """
     classifier = once_per_worker(documents.sparkSession, _Classifier, dict(dictionaries))
 
@@ -94,14 +97,22 @@ class _Classifier:
     def classify(self, text: str) -> tuple[str | None, float]:
         if not self._languages or not any(map(str.isalpha, text)):
             return None, 0.0
-        words = f" {text.lower()} ".encode().translate(_BREAKS_AS_SPACES, _NOISE) + _PADDING
-        sizes = [len(compressor.compress(words)) for compressor in self._compressors]
+        words = f" {text.lower()} ".encode().translate(_BREAKS_AS_SPACES, _NOISE)
+        sizes = [_encoded_size(compressor, words) for compressor in self._compressors]
         best = sizes.index(min(sizes))
         smallest = sizes.pop(best)
-        runner_up = min(sizes) if sizes else len(self._plain.compress(words))
+        runner_up = min(sizes) if sizes else _encoded_size(self._plain, words)
         return self._languages[best], max(0.0, 1 - smallest / runner_up)
 
 
+def _encoded_size(compressor: zstandard.ZstdCompressor, words: bytes) -> int:
+    """The bytes that ``words`` take when each piece of them is a frame of its own."""
+    return sum(
+        len(compressor.compress(words[start : start + _PIECE_BYTES] + _PADDING))
+        for start in range(0, len(words), _PIECE_BYTES)
+    )
+
+
 def _compressors(contents: list[bytes]) -> Iterator[zstandard.ZstdCompressor]:
     """Compressors that differ only in their dictionary. A bare level adapts to its size."""
     # A match of four bytes is a two-letter word between its spaces.

@@ -90,6 +90,15 @@ def test_every_stage_of_the_pipeline_takes_effect_and_clean_documents_stay(spark
     assert all(row.round_trip_ok and row.n_tokens == len(row.token_ids) for row in result)
 
 
+def test_the_language_stage_keeps_a_clean_megabyte_and_drops_a_foreign_one(spark):
+    rows = [(n, prose(200, n, name), name) for n, name in enumerate(list(SYLLABLES) * 10)]
+    rows += [(100 + n, prose(150_000, 100, name), None) for n, name in enumerate(SYLLABLES)]
+    foreign = prose(150_000, 101).translate({97 + n: 0x3042 + n for n in range(26)})
+    docs = table(spark, "doc_id long, text string, lang string", [*rows, (200, foreign, None)])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").select("doc_id")
+    assert sorted(row.doc_id for row in kept.collect()) == [row[0] for row in rows]
+
+
 @pytest.mark.parametrize(
     "stage", [corpus_pipeline.keep_known_languages, corpus_pipeline.redact_secrets]
 )
