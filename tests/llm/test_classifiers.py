@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -45,6 +46,13 @@ def test_one_language_or_none_will_do_also_for_a_long_text(spark, dictionaries,
     assert column_by_id(result, "lang_pred") == [expected]
 
 
+def test_a_long_text_gets_the_language_of_its_bulk_whatever_it_opens_with(spark, dictionaries):
+    pairs = list(permutations(SYLLABLES, 2))
+    texts = [f"{prose(20_000, 1, opening)} {prose(200_000, 2, bulk)}" for opening, bulk in pairs]
+    result = identify_language(documents(spark, texts), dictionaries)
+    assert column_by_id(result, "lang_pred") == [bulk for _, bulk in pairs]
+
+
 def test_too_many_languages_are_refused(spark):
     rows = table(spark, LABELLED, [(n, "word", str(n)) for n in range(3)])
     with pytest.raises(ValueError, match="more than 2 languages"):
