@@ -2,12 +2,14 @@
 
 Windows sized to the items slide over every document. Those whose SimHash lies near that of a
 window of some item point to a passage, and the passage is then compared with the whole item.
+Dense edits change every fingerprint, so passages are also found by the shingles they share with an
+item. That search misses no passage that is similar enough.
 """
 
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.llm.expressions import computed_once, indices, let, text_or_empty
@@ -20,6 +22,9 @@ SHINGLE_WORDS = 3
 # Half-size windows find an item that was cut short or edited. Smaller ones would find any phrase.
 _SHORTEST_EXCERPT = 7
 
+# Passages start at steps of about an eighth of their item, and have some room for added words.
+_STEPS_PER_ITEM, _SPARE_STEPS = 8, 3
+
 
 def benchmark_matches(
     documents: DataFrame,
@@ -33,12 +38,13 @@ def benchmark_matches(
     """``(doc_id, item_id, similarity)`` for each ``benchmark(item_id, text)`` row in a document.
 
     Words are runs of letters and digits, in lower case. An item's window size is the largest of
-    3, 7, 15 and 31 words that it fills, and from 15 on also the size below. Every window of a
+    7, 15 and 31 words that it fills, and from 15 on also the size below. Every window of a
     document within Hamming distance ``radius`` of one of the item's is found.
     ``similarity`` is the weighted share of the item's 3-word shingles that the best item-sized
-    passage around such a window holds; shingles that many items use weigh less.
+    passage holds; shingles that many items use weigh less. A passage that reaches
+    ``min_similarity`` is found however it was edited, also if none of its windows is near.
 
-    Documents are not shuffled. The index has fixed-width rows and is broadcast in parts of about
+    Documents are not shuffled. The indexes of windows and shingles are broadcast in parts of about
     ``index_rows_per_pass``, one after another, each of which takes one scan of the documents.
 
     Null texts are empty. Items of fewer than ``min_item_words`` words are mere phrases and match
@@ -52,8 +58,13 @@ def benchmark_matches(
     )
     texts = items.select("item", "words").distinct()
     documents = documents.select("doc_id", "text")
-    passages = _candidate_passages(documents, texts, radius, blocks, index_rows_per_pass)
-    found = _similarities(documents, passages, texts).where(F.col("similarity") >= min_similarity)
+    weights = staged(_shingle_weights(texts))
+    index = _shingle_index(texts, weights, min_similarity)
+    hits = _occurrences(documents, staged(index), index_rows_per_pass)
+
+    near = _candidate_passages(documents, texts, radius, blocks, index_rows_per_pass)
+    passages = near.union(_overlapping_passages(hits))
+    found = _similarities(documents, passages, weights).where(F.col("similarity") >= min_similarity)
     return (
         join_on(found, items.select("item", "item_id"), ["item"])
         .groupBy("doc_id", "item_id")
@@ -117,14 +128,78 @@ def _near_passages(probes: DataFrame, index: DataFrame, radius: int) -> DataFram
     distance = F.expr("bit_count(simhash ^ item_simhash)")
     near = probes.join(F.broadcast(index), "key").where(distance <= radius)
     # Starts are rounded, so that the windows of one copy agree, with some slack for added words.
-    slack = F.expr("int(n_words / 8) + 1")
+    slack = _step()
     aligned = F.col("at") - F.col("offset")
     start = F.greatest(aligned - F.pmod(aligned, slack) - slack, F.lit(0))
-    length = F.col("n_words") + 3 * slack
-    return near.select("doc_id", "item", start.alias("start"), length.alias("length")).distinct()
+    return _passages(near, start)
+
+
+def _step() -> Column:
+    return (F.col("n_words") / _STEPS_PER_ITEM).cast("int") + 1
+
+
+def _passages(hits: DataFrame, start: Column) -> DataFrame:
+    length = F.col("n_words") + _SPARE_STEPS * _step()
+    return hits.select("doc_id", "item", start.alias("start"), length.alias("length")).distinct()
+
+
+def _shingle_index(items: DataFrame, weights: DataFrame, min_similarity: float) -> DataFrame:
+    """The shingles to look for, and the weight of them that is ``needed`` for ``min_similarity``.
+
+    An item's commonest shingles would be found everywhere, so every passage is credited with them
+    instead. They make up at most half of what it has to hold.
+    """
+    item = Window.partitionBy("item")
+    bar = F.floor(min_similarity * F.col("item_weight"))
+    so_far = F.sum("weight").over(item.orderBy("weight", F.length("shingle"), "shingle"))
+    credit = F.sum(F.when(F.col("credited"), F.col("weight")).otherwise(0)).over(item)
+    return (
+        weights.withColumn("credited", 2 * so_far <= bar)
+        .withColumn("needed", bar - credit)
+        .where(~F.col("credited"))
+        .select("item", "shingle", F.lit(SHINGLE_WORDS).alias("size"), "weight", "needed")
+        .join(items.select("item", F.size("words").alias("n_words")), "item")
+    )
+
+
+def _occurrences(documents: DataFrame, index: DataFrame, rows_per_pass: int) -> DataFrame:
+    """The rows of ``index`` with each ``doc_id`` and word position ``at`` of their shingle."""
+    rows_by_size = dict(index.groupBy("size").count().collect())
+    passes = max(1, ceil(sum(rows_by_size.values()) / rows_per_pass))
+
+    def shingle(size: int) -> Column:
+        words = [F.get("words", F.col("at") + n) for n in range(size)]
+        return F.when(words[-1].isNotNull(), F.concat_ws(" ", *words))
+
+    shingles = F.array(*map(shingle, sorted(rows_by_size) or [SHINGLE_WORDS]))
+    probes = (
+        documents.select("doc_id", computed_once(_words()).alias("words"))
+        .select("*", F.posexplode("words").alias("at", "word"))
+        .select("doc_id", "at", F.explode(shingles).alias("shingle"))
+    )
+    part = F.pmod(F.xxhash64("item", "shingle"), F.lit(passes))
+    parts = (F.broadcast(index.where(part == n)) for n in range(passes))
+    found = [staged(probes.join(some, "shingle").drop("shingle")) for some in parts]
+    return reduce(DataFrame.union, found)
+
+
+def _overlapping_passages(hits: DataFrame) -> DataFrame:
+    """Every passage around a hit that is closely followed by the ``needed`` weight of hits."""
+    reach = _STEPS_PER_ITEM + _SPARE_STEPS - 1
+    ahead = Window.partitionBy("doc_id", "item").orderBy("step").rangeBetween(0, reach)
+    first_steps = F.sequence(F.greatest(F.col("step") - reach, F.lit(0)), "step")
+    dense = (
+        hits.withColumn("step", (F.col("at") / _step()).cast("int"))
+        .groupBy("doc_id", "item", "n_words", "needed", "step")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("held", F.sum("weight").over(ahead))
+        .where(F.col("held") >= F.col("needed"))
+        .withColumn("first_step", F.explode(first_steps))
+    )
+    return _passages(dense, F.col("first_step") * _step())
 
 
-def _similarities(documents: DataFrame, passages: DataFrame, items: DataFrame) -> DataFrame:
+def _similarities(documents: DataFrame, passages: DataFrame, weights: DataFrame) -> DataFrame:
     """``(doc_id, item, similarity)`` of each passage, from the words themselves."""
     by_document = passages.groupBy("doc_id").agg(
         F.collect_set(F.struct("item", "start", "length")).alias("passages")
@@ -136,7 +211,7 @@ def _similarities(documents: DataFrame, passages: DataFrame, items: DataFrame) -
         .select("doc_id", "item", "start", F.explode("shingles").alias("shingle"))
     )
     return (
-        lookup(held, _shingle_weights(items), ["item", "shingle"], "inner")
+        lookup(held, weights, ["item", "shingle"], "inner")
         .distinct()
         .groupBy("doc_id", "item", "start")
         .agg((F.sum("weight") / F.max("item_weight")).alias("similarity"))

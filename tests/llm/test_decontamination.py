@@ -59,6 +59,25 @@ def test_planted_items_are_found_with_the_similarity_of_brute_force(spark, index
     assert "Python" not in plan_of(found)
 
 
+def test_densely_edited_copies_are_found_down_to_the_threshold(spark):
+    items = [[f"item{n}word{at}" for at in range(size)] for n, size in enumerate(range(7, 70, 3))]
+    copies = [
+        " ".join("changed" if at % gap == gap - 1 else word for at, word in enumerate(item))
+        for item in items
+        for gap in (5, 6, 7, 8)
+    ]
+    texts = [f"{prose(n, n)} {copy} {prose(20, n)}" for n, copy in enumerate(copies)]
+    items = [" ".join(item) for item in items]
+    expected = {
+        (doc_id, item_id): similarity
+        for doc_id, held in enumerate(map(shingles, texts))
+        for item_id, wanted in enumerate(map(shingles, items))
+        if (similarity := len(held & wanted) / len(wanted)) >= 0.5
+    }
+    found = benchmark_matches(documents(spark, texts), benchmark(spark, enumerate(items)))
+    assert {row[:2]: row.similarity for row in found.collect()} == pytest.approx(expected)
+
+
 def test_only_leaking_rows_go_whatever_the_ids_items_and_other_columns(spark):
     item, clean = prose(20, 1), prose(40, 2)
     items = [(None, item), (None, item), (1, None), (2, ""), (3, " ".join(clean.split()[:6]))]
