@@ -38,7 +38,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half of a benchmark item or more. Null and empty texts stay."""
+    """Drop the documents that hold half of a benchmark item or more. Null and empty texts stay.
+
+    An item of fewer than 7 words has to be held whole.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

@@ -32,7 +32,7 @@ def benchmark_matches(
     min_similarity: float = 0.5,
     radius: int = 5,
     blocks: int = 3,
-    min_item_words: int = 7,
+    min_item_words: int = 1,
     index_rows_per_pass: int = 2_000_000,
 ) -> DataFrame:
     """``(doc_id, item_id, similarity)`` for each ``benchmark(item_id, text)`` row in a document.
@@ -47,24 +47,34 @@ def benchmark_matches(
     Documents are not shuffled. The indexes of windows and shingles are broadcast in parts of about
     ``index_rows_per_pass``, one after another, each of which takes one scan of the documents.
 
-    Null texts are empty. Items of fewer than ``min_item_words`` words are mere phrases and match
-    nothing. Rows that share an id, null included, are reported as one document or item.
+    An item of fewer than 7 words matches only as a whole, with similarity 1, even if it is one
+    common word. Items of fewer than ``min_item_words`` words, or of none, match nothing. Null texts
+    are empty. Rows that share an id, null included, are reported as one document or item.
     """
     items = staged(
         benchmark.select("item_id", computed_once(_words()).alias("words"))
-        .where(F.size("words") >= max(min_item_words, SHINGLE_WORDS))
+        .where(F.size("words") >= max(min_item_words, 1))
         .withColumn("item", F.xxhash64("words"))
         .distinct()
     )
     texts = items.select("item", "words").distinct()
     documents = documents.select("doc_id", "text")
-    weights = staged(_shingle_weights(texts))
-    index = _shingle_index(texts, weights, min_similarity)
+    is_short = F.size("words") < _SHORTEST_EXCERPT
+    long_texts = texts.where(~is_short)
+    weights = staged(_shingle_weights(long_texts))
+    index = _shingle_index(long_texts, weights, min_similarity).unionByName(
+        _whole_item_index(texts.where(is_short)), allowMissingColumns=True
+    )
     hits = _occurrences(documents, staged(index), index_rows_per_pass)
-
-    near = _candidate_passages(documents, texts, radius, blocks, index_rows_per_pass)
-    passages = near.union(_overlapping_passages(hits))
-    found = _similarities(documents, passages, weights).where(F.col("similarity") >= min_similarity)
+    is_whole = F.col("size") == F.col("n_words")
+
+    near = _candidate_passages(documents, long_texts, radius, blocks, index_rows_per_pass)
+    found = (
+        _similarities(documents, near.union(_overlapping_passages(hits.where(~is_whole))), weights)
+        .select("doc_id", "item", "similarity")
+        .union(hits.where(is_whole).select("doc_id", "item", F.lit(1.0)))
+        .where(F.col("similarity") >= min_similarity)
+    )
     return (
         join_on(found, items.select("item", "item_id"), ["item"])
         .groupBy("doc_id", "item_id")
@@ -162,6 +172,12 @@ def _shingle_index(items: DataFrame, weights: DataFrame, min_similarity: float)
     )
 
 
+def _whole_item_index(items: DataFrame) -> DataFrame:
+    """Each item as one shingle of all its words."""
+    size, shingle = F.size("words"), F.array_join("words", " ")
+    return items.select("item", shingle.alias("shingle"), size.alias("size"), size.alias("n_words"))
+
+
 def _occurrences(documents: DataFrame, index: DataFrame, rows_per_pass: int) -> DataFrame:
     """The rows of ``index`` with each ``doc_id`` and word position ``at`` of their shingle."""
     rows_by_size = dict(index.groupBy("size").count().collect())

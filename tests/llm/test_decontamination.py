@@ -78,11 +78,21 @@ def test_densely_edited_copies_are_found_down_to_the_threshold(spark):
     assert {row[:2]: row.similarity for row in found.collect()} == pytest.approx(expected)
 
 
+def test_short_items_match_as_a_whole_and_only_so(spark):
+    items = [" ".join(f"item{size}word{at}" for at in range(size)) for size in range(1, 7)]
+    texts = [f"{prose(n, n)} {item.upper().replace(' ', ', ')}" for n, item in enumerate(items)]
+    texts += [f"{item}s {prose(9, 1)}" for item in items]
+    found = benchmark_matches(documents(spark, texts), benchmark(spark, enumerate(items)))
+    assert sorted(map(tuple, found.collect())) == [(n, n, 1.0) for n in range(6)]
+
+
 def test_only_leaking_rows_go_whatever_the_ids_items_and_other_columns(spark):
-    item, clean = prose(20, 1), prose(40, 2)
-    items = [(None, item), (None, item), (1, None), (2, ""), (3, " ".join(clean.split()[:6]))]
+    item, short_leak, clean = prose(20, 1), prose(40, 2), prose(40, 3)
+    short_item = " ".join(short_leak.split()[:6])
+    items = [(None, item), (None, item), (1, None), (2, ""), (3, short_item)]
     leak = item.replace(" ", ",\n")
-    rows = documents(spark, [leak, leak, clean, clean, leak, None], ids=[1, 1, 2, 2, None, 3])
+    texts = [leak, leak, clean, clean, leak, None, short_leak]
+    rows = documents(spark, texts, ids=[1, 1, 2, 2, None, 3, 4])
     clashing = dict.fromkeys(["row", "words", "item", "at", "key"], F.lit("mine"))
     kept = drop_contaminated(rows.withColumns(clashing), benchmark(spark, items))
     assert kept.columns == ["doc_id", "text", *clashing]
