@@ -1,9 +1,12 @@
 """A Spark session with the settings these jobs are tuned for. Any other session works too."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import threading
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager, suppress
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -28,6 +31,13 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+# Listing mostly waits, and a cluster that is still starting reports few cores.
+_MIN_LISTING_TASKS = 32
+
+_listing = threading.Lock()
+
 
 def build_session(
     app_name: str = "outlay", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -53,3 +63,35 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Have the readers that are opened in the block list their files in about a task per core.
+
+    By default Spark starts a task for each named file, and each returns kilobytes of metrics.
+    """
+    with _listing:
+        cores = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
+        tasks = min(int(spark.conf.get(LISTING_TASKS_SETTING)), cores)
+        with temporary_settings(spark, {LISTING_TASKS_SETTING: str(tasks)}):
+            yield
+
+
+def with_present_settings(
+    spark: SparkSession, read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """The stream that ``read`` opens, with a source that keeps the settings ``spark`` has now.
+
+    A file source lists each batch in the session that opened it, so it is opened in a copy.
+    """
+    copy, view = spark.newSession(), f"source_{uuid.uuid4().hex}"
+    for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        # Spark refuses the settings of the whole application, which the copy shares anyway.
+        with suppress(AnalysisException):
+            copy.conf.set(key, value)
+    read(copy).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

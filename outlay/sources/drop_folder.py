@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from outlay.plans.joins import lookup
 from outlay.plans.totals import stack
+from outlay.session import few_listing_tasks
 from outlay.sources.csv_files import LATIN_1, decode, is_csv, parse_files
 from outlay.sources.filesystem import list_names, literal_path
 from outlay.sources.hidden_files import HIDDEN_CSV_FILES, HIDDEN_PREFIXES, read_hidden_files
@@ -104,7 +105,8 @@ class DropFolder:
         if self.filenames is not None:
             paths = [f"{self.path}/{name}" for name in self.filenames if not self._is_hidden(name)]
         reader = self.spark.read.options(**options, **_READER_OPTIONS, pathGlobFilter="[!_.]*")
-        return reader.load(list(map(literal_path, paths)), source)
+        with few_listing_tasks(self.spark):
+            return reader.load(list(map(literal_path, paths)), source)
 
     def _runs(self, wanted: Column) -> DataFrame:
         # The text source passes bytes through undecoded, and numbers a split's lines in order.

@@ -9,6 +9,7 @@ from outlay.jobs.loading import RAW, write_raw
 from outlay.jobs.reissues import VersionedLedger
 from outlay.operators.source_files import file_quality
 from outlay.schema import DELIVERY_SCHEMA
+from outlay.session import few_listing_tasks, with_present_settings
 from outlay.sources.csv_files import LATIN_1
 from outlay.sources.drop_folder import DropFolder, source_filename
 from outlay.sources.hidden_files import HIDDEN_PREFIXES, name_table
@@ -43,7 +44,10 @@ def start_file_ingest(feed: Feed, store: Store, encoding: str = LATIN_1) -> Stre
     one nameless row to each look at the folder, upon which such files are taken too.
     """
     spark = store.spark
-    arrivals = feed.read(spark, _FILE_SCHEMA, "binaryFile").select(source_filename())
+    with few_listing_tasks(spark):
+        arrivals = with_present_settings(
+            spark, lambda own: feed.read(own, _FILE_SCHEMA, "binaryFile").select(source_filename())
+        )
     clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
     ticks = clock.option("numPartitions", 1).load().select(F.lit(None).cast("string"))
 

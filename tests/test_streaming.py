@@ -14,6 +14,7 @@ from outlay.operators.cleaning import clean_lines, standardize, unreadable_lines
 from outlay.operators.duplicates import duplicate_candidates
 from outlay.queries import stages
 from outlay.schema import DELIVERY_SCHEMA
+from outlay.session import LISTING_TASKS_SETTING
 from outlay.streaming import files, lines
 from outlay.streaming.feed import Feed
 from tests.builders import (
@@ -26,6 +27,7 @@ from tests.builders import (
     table,
     write_files,
 )
+from tests.metrics import logged_tasks
 
 
 def run_interrupted(start, *arguments):
@@ -137,3 +139,13 @@ def test_a_late_notice_does_not_undo_a_newer_one(spark, store, tmp_path):
 
     run_interrupted(files.start_reissues, feed, lines_path, ledger)
     assert sorted(rows(ledger.files())) == [("a", 1, 2, 2), ("b", 3, 0, None), ("c", None, 1, 100)]
+
+
+def test_ingesting_takes_far_fewer_tasks_than_files(spark, configure, store, tmp_path):
+    configure({LISTING_TASKS_SETTING: "10000"})
+    feed = Feed(write_files(tmp_path / "in", {f"{n}.csv": b"Amount\n1" for n in range(400)}))
+    with logged_tasks(spark) as tasks:
+        files.start_file_ingest(feed, store).awaitTermination()
+    assert len(tasks) < 100 + 10 * spark.sparkContext.defaultParallelism
+    assert bag(store.read(files.FILE_QUALITY), "spend") == {(1,): 400}
+    assert spark.conf.get(LISTING_TASKS_SETTING) == "10000"
