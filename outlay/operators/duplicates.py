@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from outlay.functions.money import pounds
 from outlay.plans.checkpoints import materialize
+from outlay.plans.sieve import Sieve
 
 # Lines that agree on these look like one payment recorded twice.
 PAYMENT_KEYS = ("supplier", "payment_date", "amount", "transaction_number")
@@ -35,7 +36,8 @@ def duplicate_candidates(
 
 def duplicate_candidates_raw(raw: DataFrame) -> DataFrame:
     """Every group of raw lines whose four payment values repeat exactly as written."""
-    return duplicate_candidates(raw, RAW_PAYMENT_KEYS, limit=None)
+    repeats = Sieve.of_repeats(raw, RAW_PAYMENT_KEYS).caught(raw)
+    return duplicate_candidates(repeats, RAW_PAYMENT_KEYS, limit=None)
 
 
 def duplicate_summary(standardized: DataFrame, keys: Sequence[str] = DUPLICATE_KEYS) -> DataFrame:
@@ -55,7 +57,8 @@ def split_payments(standardized: DataFrame) -> DataFrame:
 
 def split_payments_raw(raw: DataFrame) -> DataFrame:
     """How many transaction numbers carry different amount texts; 1,000 differs from 1000."""
-    return _count_varied(raw, F.count_distinct("amount") > 1)
+    sharing_numbers = Sieve.of_repeats(raw, ["transaction_number"]).caught(raw)
+    return _count_varied(sharing_numbers, F.count_distinct("amount") > 1)
 
 
 def split_payment_detail(clean: DataFrame) -> DataFrame:

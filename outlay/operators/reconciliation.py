@@ -7,7 +7,7 @@ from outlay.functions.money import pounds, pounds_or_zero, rounded_ratio
 from outlay.operators.cleaning import LINE_IDENTITY, standardize
 from outlay.operators.duplicates import repeated_groups
 from outlay.plans.joins import lookup
-from outlay.plans.totals import side_by_side
+from outlay.plans.totals import side_by_side, stack
 from outlay.schema import RAW_COLUMNS, SOURCE_COLUMNS, USED_COLUMNS
 
 # Why a line repeats another, from the closest likeness to the loosest.
@@ -20,13 +20,19 @@ def control_totals(lines: DataFrame) -> DataFrame:
     return lines.agg(*_amount_checks(F.lit(1)), suppliers)
 
 
-def amount_sanity(standardized: DataFrame) -> DataFrame:
-    """The amount checks before and after de-duplication, both from one pass over the lines."""
+def amount_sanity(standardized: DataFrame, singles: DataFrame | None = None) -> DataFrame:
+    """The amount checks before and after de-duplication, both from one pass over the lines.
+
+    ``singles`` are further lines that are known to have no copy, and so need no shuffle.
+    """
+    counted = _count_copies(standardized)
+    if singles is not None:
+        counted = stack(counted, singles.withColumn("copies", F.lit(1)))
     stages = F.array(
         F.struct(F.lit("standardized").alias("stage"), *_amount_checks(F.col("copies"))),
         F.struct(F.lit("clean").alias("stage"), *_amount_checks(F.lit(1))),
     )
-    return _count_copies(standardized).agg(stages.alias("stages")).select(F.inline("stages"))
+    return counted.agg(stages.alias("stages")).select(F.inline("stages"))
 
 
 def reconcile(raw: DataFrame) -> DataFrame:

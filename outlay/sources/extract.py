@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from outlay.plans.checkpoints import work_folder
 from outlay.plans.partitions import shuffle_partitions
@@ -13,6 +14,8 @@ _HEADER = f"{','.join(CLEAN_COLUMNS)}\n".encode()
 # Spark numbers part files with five digits; with more files, name order would not be date order.
 _MAX_PARTS = 100_000
 
+_TEXT_COLUMNS = [field.name for field in CLEAN_SCHEMA if field.dataType == StringType()]
+
 # Standard CSV. By default Spark would trim values and escape quotes with a backslash.
 _DIALECT = {
     "encoding": "UTF-8",
@@ -31,10 +34,10 @@ def write_extract(clean: DataFrame, folder: str, header: bool = True) -> int:
     """
     spark = clean.sparkSession
     # The hash lets the lines of one busy date spread over several files.
-    order = [F.asc_nulls_last("payment_date"), F.xxhash64(*CLEAN_COLUMNS)]
+    order = [F.asc_nulls_last("payment_date"), F.xxhash64("amount", "texts")]
     count = [_MAX_PARTS] if shuffle_partitions(spark) > _MAX_PARTS else []
-    parts = clean.select(*CLEAN_COLUMNS).repartitionByRange(*count, *order)
-    writer = parts.sortWithinPartitions(order[0]).write
+    parts = _pack_texts(clean).repartitionByRange(*count, *order)
+    writer = _unpack_texts(parts.sortWithinPartitions(order[0])).write
     writer.options(**_DIALECT, header=header, maxRecordsPerFile=0).csv(folder)
     return read_extract(spark, folder, header).count()
 
@@ -64,3 +67,15 @@ def read_extract(spark: SparkSession, path: str, header: bool = True) -> DataFra
     """The lines of an extract, typed again. CSV cannot tell empty text from null: both are null."""
     reader = spark.read.schema(CLEAN_SCHEMA).options(**_DIALECT, multiLine=True, mode="FAILFAST")
     return reader.csv(literal_path(path), header=header)
+
+
+def _pack_texts(clean: DataFrame) -> DataFrame:
+    """Hold the text columns in one, ``texts``, which takes less room in a shuffle and a sort."""
+    texts = F.to_json(F.array(*[F.col(name).cast("string") for name in _TEXT_COLUMNS]))
+    return clean.select(*CLEAN_COLUMNS, texts.alias("texts")).drop(*_TEXT_COLUMNS)
+
+
+def _unpack_texts(packed: DataFrame) -> DataFrame:
+    texts = F.from_json("texts", "array<string>", {"mode": "FAILFAST"})
+    columns = {name: F.col("texts")[place] for place, name in enumerate(_TEXT_COLUMNS)}
+    return packed.withColumn("texts", texts).withColumns(columns).select(*CLEAN_COLUMNS)

@@ -37,6 +37,8 @@ _APPEND, _REPLACE = "append", "replace"
 # Kept with a table whose Parquet files alone would not tell its columns.
 _DECLARATION = "_declaration.json"
 
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
+
 _log = logging.getLogger(__name__)
 
 
@@ -204,14 +206,15 @@ class Change:
         self._written[table.name] = table if table.schema else Table(table.name, rows.schema)
         key = table.partition_column
         writer = cluster_by(rows, key).write.partitionBy(key) if key else rows.write
-        writer.parquet(self.folder(table))
+        writer.parquet(self.folder(table), compression=self._codec())
         if key:
             self._declare(table)
 
     def write_split(self, rows: DataFrame, table_name: Column, tables: Sequence[Table]) -> None:
         """Write each row, in one pass, to whichever of the declared ``tables`` it names."""
         commit_folder = self.folder(tables[0]).rpartition("/")[0]
-        rows.withColumn("table", table_name).write.parquet(commit_folder, "append", ["table"])
+        writer = rows.withColumn("table", table_name).write
+        writer.parquet(commit_folder, "append", ["table"], compression=self._codec())
         for table in tables:
             self._declare(table)
 
@@ -223,6 +226,10 @@ class Change:
         """The rows this change has written to a table, for its later steps to build on."""
         return self.store.read(self._written.get(Table.of(table).name, table), [self.commit])
 
+    def _codec(self) -> str:
+        # Ledger text is much smaller in Zstandard than in Spark's default, Snappy.
+        return self.store.spark.conf.get(_CODEC_SETTING, "zstd")
+
     def _declare(self, table: Table) -> None:
         described = json.dumps([table.schema.jsonValue(), table.partition_column]).encode()
         create_file(self.store.spark, f"{self.folder(table)}/{_DECLARATION}", described)

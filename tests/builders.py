@@ -1,5 +1,6 @@
 """Building small ledgers from a few made-up values, and reading results back."""
 
+import random
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -56,6 +57,14 @@ def raw_ledger(spark: SparkSession, lines) -> DataFrame:
     return table(spark, RAW_SCHEMA, [RAW_LINE | line for line in lines])
 
 
+def long_lines(numbers: range) -> list[dict]:
+    """Different raw lines, each with a made-up description of 1,000 bytes that hardly compress."""
+    return [
+        {"transaction_number": str(n), "description": random.Random(n).randbytes(500).hex()}
+        for n in numbers
+    ]
+
+
 def delivered_lines(spark: SparkSession, versions: dict[int, list[dict]]) -> DataFrame:
     """The raw lines of each delivery, given like those of :func:`raw_ledger`."""
     schema = StructType([DELIVERY_SCHEMA["delivery_id"], *RAW_SCHEMA[1:]])

@@ -26,6 +26,7 @@ from tests.builders import (
     bag,
     delivered_lines,
     final_plan,
+    long_lines,
     raw_ledger,
     rows,
     stopped_at_commit,
@@ -33,6 +34,7 @@ from tests.builders import (
     write_files,
 )
 from tests.comparison import assert_same_rows
+from tests.metrics import logged_tasks, shuffled_bytes
 
 FILES = {
     "a.csv": b"Supplier,Amount,Date of Payment\nAcme,5,1/1/2024\nacme ,5.00,2024-01-01\nBolt,?,\n",
@@ -282,3 +284,15 @@ def test_a_refresh_inserts_updates_and_deletes_groups(spark, store, tmp_path, co
                 ("NEW", JANUARY, 1, 100, "inserted"),
             ]
         )
+
+
+def test_the_run_shuffles_lines_without_copies_only_for_the_extract(spark, store, tmp_path):
+    folder = write_files(tmp_path / "in", {"a.csv": b"Amount\n1"})
+    loaded = raw_ledger(spark, long_lines(range(2000)) + long_lines(range(20)))
+    with logged_tasks(spark) as tasks:
+        summary = run_spend_analysis(spark, folder, store.root, loaded_lines=loaded)
+    assert shuffled_bytes(tasks) < 1.5 * 2000 * 1000
+    assert rows(summary, "raw_rows", "rows_removed", "rows_exported") == [(2021, 20, 2001)]
+    assert rows(store.read("duplicate_summary")) == [(20, 40, 20)]
+    assert rows(store.read("amount_sanity"), "rows") == [(2021,), (2001,)]
+    assert bag(store.read("duplicate_candidates_raw"), "n") == {(2,): 20}

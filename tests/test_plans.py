@@ -18,6 +18,7 @@ from outlay.plans.joins import BROADCAST_LIMIT_SETTING, join_on, lookup
 from outlay.plans.partitions import cluster_by
 from outlay.plans.quantiles import exact_quantiles
 from outlay.plans.ranking import numbered, running_totals, top
+from outlay.plans.sieve import Sieve
 from tests.builders import bag, final_plan, rows, table
 
 
@@ -147,3 +148,11 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert run_together(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_a_sieve_catches_every_repeat_and_loses_no_row(spark, like_a_cluster):
+    lines = spark.range(5000).selectExpr("nullif(id % 4900, 0) AS key", "id")
+    repeats, singles = Sieve.of_repeats(lines, ["key"]).split(lines)
+    assert bag(repeats) + bag(singles) == bag(lines)
+    assert bag(repeats, "key") == {(key or None,): 2 for key in range(100)}
+    assert "hashpartitioning" not in final_plan(singles)
