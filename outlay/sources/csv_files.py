@@ -118,9 +118,16 @@ def malformed_records(pieces: DataFrame) -> DataFrame:
     return tagged_records(pieces).where("NOT is_sound").select("filename", "header", "fields")
 
 
-def align_columns(pieces: DataFrame, headers: Sequence[str]) -> DataFrame:
-    """One row per well-formed record: ``filename``, then a column for each of ``headers``."""
-    records = _records(_with_places(pieces, [[header] for header in headers])).where("is_sound")
+def align_columns(pieces: DataFrame, headers: Sequence[str], strict: bool = False) -> DataFrame:
+    """One row per well-formed record: ``filename``, then a column for each of ``headers``.
+
+    With ``strict``, a malformed record fails the job.
+    """
+    sound = F.col("is_sound")
+    if strict:
+        failure = F.raise_error(F.concat(F.lit("Malformed record: "), "records"))
+        sound = F.when(~sound, failure).otherwise(sound)
+    records = _records(_with_places(pieces, [[header] for header in headers])).where(sound)
     values = [f"values[{n}]" for n in range(len(headers))]
     return (
         records.withColumn("values", F.transform("places", _value_at))

@@ -80,9 +80,7 @@ class DropFolder:
         whole = self._scan.where(wanted & ~is_large).select(
             source_filename(), F.col("content").alias("file_bytes")
         )
-        text = decode("file_bytes", self.encoding).alias("text")
-        runs = [hidden.select("filename", "run", text) for hidden in self._hidden(self.piece_bytes)]
-        pieces = [parse_files(whole, self.encoding), *map(parse_runs, runs)]
+        pieces = [parse_files(whole, self.encoding), *self._hidden_pieces()]
         large_files = self._scan.where(wanted & is_large).select(source_filename())
         if not large_files.isEmpty():
             # Reading by line lists the files again. One that has arrived meanwhile must wait.
@@ -91,6 +89,10 @@ class DropFolder:
             pieces.append(parse_runs(listed, decode(F.lit(BOM_UTF8), self.encoding)))
         return stack(*pieces)
 
+    def parse_large(self) -> DataFrame:
+        """The pieces of files known to be large. Only hidden ones need to end in ``.csv``."""
+        return stack(parse_runs(self._runs(F.lit(True))), *self._hidden_pieces())
+
     @cached_property
     def _scan(self) -> DataFrame:
         return self._read("binaryFile")
@@ -133,6 +135,11 @@ class DropFolder:
             return []
         return [read_hidden_files(self.spark, str(self.path), self.hidden_names, run_bytes)]
 
+    def _hidden_pieces(self) -> list[DataFrame]:
+        text = decode("file_bytes", self.encoding).alias("text")
+        runs = [hidden.select("filename", "run", text) for hidden in self._hidden(self.piece_bytes)]
+        return list(map(parse_runs, runs))
+
     def _empty_files(self) -> DataFrame:
         # A scan gives no row for a file of zero bytes; only the list it was planned from has it.
         # That list becomes a table without leaving the JVM.

@@ -7,7 +7,10 @@ from pyspark.sql.types import StringType
 from outlay.plans.checkpoints import work_folder
 from outlay.plans.partitions import shuffle_partitions
 from outlay.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
-from outlay.sources.filesystem import concatenate, list_names, literal_path, read_start
+from outlay.sources.csv_files import align_columns
+from outlay.sources.drop_folder import DropFolder
+from outlay.sources.filesystem import concatenate, file_size, list_names, literal_path, read_start
+from outlay.sources.large_files import PIECE_BYTES
 
 _HEADER = f"{','.join(CLEAN_COLUMNS)}\n".encode()
 
@@ -63,8 +66,20 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} is not an extract, so it is not replaced")
 
 
-def read_extract(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """The lines of an extract, typed again. CSV cannot tell empty text from null: both are null."""
+def read_extract(
+    spark: SparkSession, path: str, header: bool = True, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """The lines of an extract, typed again. CSV cannot tell empty text from null: both are null.
+
+    Spark's reader gives a task a whole file if values may hold line breaks. A single-file extract
+    of more than ``piece_bytes`` is therefore shared among tasks like a large source file, and its
+    lines come in no particular order.
+    """
+    if header and file_size(spark, path) > piece_bytes:
+        folder, slash, name = path.rpartition("/")
+        source = DropFolder(spark, folder if slash else ".", "UTF-8", piece_bytes).only([name])
+        typed = [F.col(field.name).cast(field.dataType) for field in CLEAN_SCHEMA]
+        return align_columns(source.parse_large(), CLEAN_COLUMNS, strict=True).select(*typed)
     reader = spark.read.schema(CLEAN_SCHEMA).options(**_DIALECT, multiLine=True, mode="FAILFAST")
     return reader.csv(literal_path(path), header=header)
 

@@ -34,6 +34,12 @@ def folder_uri(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def file_size(spark: SparkSession, location: str) -> int:
+    """The bytes of a file; 0 for a folder, or if there is no such file."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getFileStatus(path).getLen() if file_system.isFile(path) else 0
+
+
 def read_start(spark: SparkSession, location: str, size: int) -> bytes:
     """Up to ``size`` bytes from the start of a file; none if there is no such file."""
     file_system, path = _resolve(spark, location)

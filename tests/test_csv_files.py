@@ -18,6 +18,7 @@ from outlay.sources.drop_folder import DropFolder
 from outlay.sources.extract import read_extract, write_extract, write_extract_file
 from tests.builders import bag, clean_ledger, rows, table, write_files
 from tests.made_up_data import csv_bytes
+from tests.metrics import logged_tasks
 
 TRICKY = ['"', ",", "\n", "\r\n", "\r", "\\", " ", "\t", "\x00", "\x85", "£", "é", "#", "a"]
 ABC = ["a", "b", "c"]
@@ -249,3 +250,28 @@ def test_a_rerun_replaces_the_extract_file_and_nothing_else(spark, tmp_path):
             write_extract_file(clean_ledger(spark, "amount", []), str(taken))
     assert sorted(tmp_path.iterdir()) == [notes, path]
     assert notes.read_text() == "somebody else's file"
+
+
+def test_a_large_extract_file_is_read_by_many_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    texts = [(f'{n} "{"x" * 500}",\n' * 10,) for n in range(2000)]
+    clean, path = clean_ledger(spark, "description", texts), tmp_path / "spend.csv"
+    write_extract_file(clean, str(path))
+    with logged_tasks(spark) as tasks:
+        lines = bag(read_extract(spark, str(path)))
+    assert max(task["Input Metrics"]["Bytes Read"] for task in tasks) < path.stat().st_size / 4
+    assert lines == bag(clean)
+
+
+def test_any_values_survive_cutting_the_extract_file(spark, like_a_cluster, tmp_path):
+    texts = [a + b for a in [*TRICKY, "007", "ẞ", "null"] for b in ["", *TRICKY]] + [None]
+    lines = [(text, text, "0202-01-31", "-0.05") for text in texts] + [(None,) * 4]
+    clean = clean_ledger(spark, "supplier description payment_date amount", lines)
+    path = tmp_path / "spend [live].dat"
+    write_extract_file(clean, str(path))
+    extract = read_extract(spark, str(path), piece_bytes=100)
+    assert extract.dtypes == clean.dtypes and bag(extract) == bag(clean)
+
+    path.write_bytes(path.read_bytes() + b"2024-01-15,cut short\n")
+    with pytest.raises(Exception, match="Malformed record: 2024-01-15,cut short"):
+        read_extract(spark, str(path), piece_bytes=100).collect()
