@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from outlay.operators.column_types import apply_column_types, infer_cell_types
 from outlay.plans.checkpoints import materialize
+from outlay.plans.ranking import numbered
 from outlay.schema import LOADED_SCHEMA
 from outlay.sources.csv_files import align_columns, cells, is_csv, tagged_records
 from outlay.sources.drop_folder import DropFolder
@@ -49,16 +50,20 @@ def load_new_files(
     is either loaded and on record or neither, so the next run simply takes what is left.
     """
     on_record = store.read(LOADED_FILES)
-    pending = materialize(_csv_files(folder).join(on_record, "filename", "left_anti"))
-    name, last_name, loaded = F.col("filename"), "", 0
+    unrecorded = _csv_files(folder).join(on_record, "filename", "left_anti")
+    # Numbered once, each name is collected once. For the next few by name, every task would send
+    # its own first few, again with each batch.
+    pending = materialize(numbered(unrecorded.hint("rebalance"), [F.col("filename")]))
+    loaded = 0
     for _ in islice(count(), max_batches):
-        batch = pending.where(name > last_name).orderBy(name).limit(files_per_batch)
+        in_batch = F.col("position").between(loaded + 1, loaded + files_per_batch)
+        batch = pending.where(in_batch).drop("position")
         filenames = [row.filename for row in batch.collect()]
         if not filenames:
             break
         with store.append() as change:
             _load_and_record(change, batch, folder.only(filenames).parse())
-        last_name, loaded = filenames[-1], loaded + len(filenames)
+        loaded += len(filenames)
     return loaded
 
 

@@ -17,6 +17,7 @@ from outlay.jobs.sql_stages import register_stages, stage_counts
 from outlay.jobs.supplier_months import SupplierMonths
 from outlay.operators.cleaning import ReadingRules
 from outlay.schema import DELIVERY_SCHEMA
+from outlay.session import LISTING_TASKS_SETTING
 from outlay.sources.drop_folder import DropFolder
 from outlay.sources.extract import read_extract
 from outlay.sources.store import Store
@@ -296,3 +297,18 @@ def test_the_run_shuffles_lines_without_copies_only_for_the_extract(spark, store
     assert rows(store.read("duplicate_summary")) == [(20, 40, 20)]
     assert rows(store.read("amount_sanity"), "rows") == [(2021,), (2001,)]
     assert bag(store.read("duplicate_candidates_raw"), "n") == {(2,): 20}
+
+
+def test_a_batch_of_files_takes_tasks_for_its_own_files_only(spark, configure, tmp_path):
+    # Each file gets a scanning task of its own, as each few dozen do in a large folder.
+    configure({LISTING_TASKS_SETTING: "10000", "spark.sql.files.openCostInBytes": "128m"})
+    files = {f"{n:03}.csv": b"Amount\n1" for n in range(150)}
+    folder, counts = DropFolder(spark, write_files(tmp_path / "in", files)), []
+    for batches in (1, 2):
+        store = Store(spark, tmp_path / str(batches))
+        with logged_tasks(spark) as tasks:
+            assert loading.load_new_files(folder, store, 3, batches) == 3 * batches
+        counts.append(len(tasks))
+    assert counts[1] - counts[0] < len(files) / 2
+    record = rows(store.read(loading.LOADED_FILES), "filename", "loaded_rows")
+    assert sorted(record) == [(name, 1) for name in list(files)[:6]]
