@@ -21,6 +21,7 @@ from outlay.operators.cleaning import (
 from outlay.operators.reconciliation import control_totals
 from outlay.plans.checkpoints import materialize
 from outlay.plans.joins import join_on, lookup
+from outlay.plans.sieve import Sieve
 from outlay.plans.totals import stack
 from outlay.schema import CLEAN_SCHEMA
 from outlay.sources.store import Store, Table
@@ -87,13 +88,12 @@ def missing_lines(incoming: DataFrame, store: Store) -> DataFrame:
 
 
 def not_yet_stored(incoming: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that ``stored`` lacks. Of that, only rows with a matching hash are shuffled."""
+    """The rows that ``stored`` lacks. Of both tables, only rows that may match are shuffled."""
     if stored.isEmpty():
         return incoming
-    row_hash = F.xxhash64(*columns).alias("row_hash")
-    hashed = stored.select(*columns, row_hash)
-    alike = lookup(hashed, incoming.select(row_hash), ["row_hash"], "semi")
-    return join_on(incoming, alike, columns, "anti")
+    shared = Sieve.of_shared(stored, incoming, columns)
+    doubtful, new = shared.split(incoming)
+    return stack(new, join_on(doubtful, shared.caught(stored), columns, "anti"))
 
 
 def not_yet_quarantined(raw: DataFrame, store: Store) -> DataFrame:

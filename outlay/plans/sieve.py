@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from outlay.functions.columns import column
 from outlay.plans.checkpoints import materialize
+from outlay.plans.joins import lookup
 
 _HASH = "_hash"
 
@@ -33,6 +34,12 @@ class Sieve:
         """For the values that several of ``rows`` have. Only hashes are shuffled to find them."""
         return cls(rows.groupBy(_hash(keys)).count().where("count > 1"), keys)
 
+    @classmethod
+    def of_shared(cls, rows: DataFrame, fewer: DataFrame, keys: Sequence[str]) -> "Sieve":
+        """For the values that both tables have. At most their hashes are shuffled."""
+        hashes, fewer_hashes = rows.select(_hash(keys)), fewer.select(_hash(keys))
+        return cls(lookup(hashes, fewer_hashes, [_HASH], "semi"), keys)
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that are caught, and the others. Each reads ``rows``, and neither shuffles."""
         hashed = rows.select("*", _hash(self._keys))

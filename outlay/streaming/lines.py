@@ -37,8 +37,7 @@ def start_clean_ledger(feed: Feed, store: Store) -> StreamingQuery:
     The stream keeps no state: a batch is compared with the stored months that it falls in.
     """
 
-    def commit_batch(batch: DataFrame, progress: int) -> None:
-        readings = materialize(batch)
+    def commit_batch(readings: DataFrame, progress: int) -> None:
         new_lines = missing_lines(materialize(deduplicate(readable_lines(readings))), store)
         with store.append(progress) as change:
             change.write_all({CLEAN: new_lines, QUARANTINE: unread_lines(readings)})

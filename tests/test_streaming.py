@@ -21,13 +21,14 @@ from tests.builders import (
     AWKWARD_FILES,
     bag,
     delivered_lines,
+    long_lines,
     raw_ledger,
     rows,
     stopped_at_commit,
     table,
     write_files,
 )
-from tests.metrics import logged_tasks
+from tests.metrics import logged_tasks, shuffled_bytes
 
 
 def run_interrupted(start, *arguments):
@@ -149,3 +150,13 @@ def test_ingesting_takes_far_fewer_tasks_than_files(spark, configure, store, tmp
     assert len(tasks) < 100 + 10 * spark.sparkContext.defaultParallelism
     assert bag(store.read(files.FILE_QUALITY), "spend") == {(1,): 400}
     assert spark.conf.get(LISTING_TASKS_SETTING) == "10000"
+
+
+def test_a_large_batch_does_not_shuffle_the_stored_lines(spark, like_a_cluster, store, tmp_path):
+    feed = Feed(str(tmp_path / "feed"))
+    for numbers in (range(2000), range(1990, 2200)):
+        raw_ledger(spark, long_lines(numbers)).write.parquet(feed.folder, mode="append")
+        with logged_tasks(spark) as tasks:
+            lines.start_clean_ledger(feed, store).awaitTermination()
+    assert shuffled_bytes(tasks) < 2000 * 1000 / 2
+    assert bag(store.read(CLEAN), "transaction_number") == {(str(n),): 1 for n in range(2200)}
