@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from outlay.jobs.cleaning import QUARANTINE, not_yet_quarantined, not_yet_stored
 from outlay.operators.cleaning import clean_lines
 from outlay.plans.checkpoints import materialize
-from outlay.plans.joins import join_on, lookup
+from outlay.plans.joins import join_on, lookup, lookup_frequent_first
 from outlay.plans.ranking import numbered
 from outlay.plans.totals import stack
 from outlay.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
@@ -20,6 +20,7 @@ DIMENSIONS = {
     "date": ("payment_date", "payment_month"),
 }
 KEYS = tuple(f"{name}_key" for name in DIMENSIONS)
+_SMALL_DIMENSIONS = ("category", "date")
 
 FACTS = Table(
     "payments",
@@ -48,10 +49,14 @@ def load_mart(raw: DataFrame, store: Store) -> None:
         change.write_all({**added, QUARANTINE: not_yet_quarantined(raw, store)})
         members = {table.name: stack(store.read(table), change.read(table)) for table in added}
 
+        # Keys replace the small dimensions' columns before a line may have to be shuffled.
         keyed = incoming
-        for name, columns in DIMENSIONS.items():
-            keyed = lookup(keyed, members[name], columns)
+        for name in _SMALL_DIMENSIONS:
+            keyed = lookup(keyed, members[name], DIMENSIONS[name])
+        keyed = lookup_frequent_first(keyed, members["supplier"], DIMENSIONS["supplier"])
         facts = keyed.select(*FACTS.schema.names)
+        if store.commits():
+            facts = materialize(facts)
         change.write(FACTS, not_yet_stored(facts, store.read(FACTS), facts.columns))
         require_one_member_each(change.read(FACTS), members)
 
@@ -59,8 +64,9 @@ def load_mart(raw: DataFrame, store: Store) -> None:
 def read_mart(store: Store) -> DataFrame:
     """Each fact with its ten ledger columns restored, its keys and the loads of its members."""
     commits = store.commits()
-    facts = store.read(FACTS, commits)
-    for name in DIMENSIONS:
+    suppliers = store.read(dimension("supplier"), commits)
+    facts = lookup_frequent_first(store.read(FACTS, commits), suppliers, ["supplier_key"])
+    for name in _SMALL_DIMENSIONS:
         facts = lookup(facts, store.read(dimension(name), commits), [f"{name}_key"])
     return facts.select(*CLEAN_COLUMNS, *KEYS, *[f"{name}_load" for name in DIMENSIONS])
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, Stru
 
 from outlay.functions.columns import column
 from outlay.plans.checkpoints import materialize
+from outlay.plans.totals import stack
 
 BROADCAST_LIMIT_SETTING = "spark.outlay.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -37,9 +38,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     Adaptive execution would come to the same choice, but only after shuffling the large side.
     """
     table = materialize(table)
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    size = table.agg(F.sum(_bytes_of(F.struct("*"), table.schema))).first()[0] or 0
-    return F.broadcast(table) if size <= int(limit) else table.hint("merge")
+    return F.broadcast(table) if _size_of(table) <= _limit_for(table) else table.hint("merge")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -47,6 +46,31 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return join_on(rows, broadcast_if_small(table), keys, how)
 
 
+def lookup_frequent_first(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left :func:`lookup` that shuffles fewer ``rows``, but may read them several times.
+
+    Of a large table, the entries that a sample of the rows needs are broadcast, as many as fit.
+    Only the rows with other keys are shuffled. The sample decides a row's route, never its result.
+    """
+    table = materialize(table)
+    size, limit = _size_of(table), max(_limit_for(table), 0)
+    if size <= limit:
+        return join_on(rows, F.broadcast(table), keys, "left")
+    fitting = table.count() * limit // size
+    sample = rows.select(*map(column, keys)).sample(min(fitting / max(rows.count(), 1), 1.0), 0)
+    frequent = broadcast_if_small(join_on(table, sample.distinct(), keys, "semi"))
+    rare = join_on(rows, frequent, keys, "anti")
+    return stack(join_on(rows, frequent, keys), join_on(rare, table.hint("merge"), keys, "left"))
+
+
+def _limit_for(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _size_of(table: DataFrame) -> int:
+    return table.agg(F.sum(_bytes_of(F.struct("*"), table.schema))).first()[0] or 0
+
+
 def _bytes_of(value: Column, kind: DataType) -> Column:
     """About the memory that a value takes in a broadcast table."""
     if not isinstance(kind, StructType):

@@ -312,3 +312,13 @@ def test_a_batch_of_files_takes_tasks_for_its_own_files_only(spark, configure, t
     assert counts[1] - counts[0] < len(files) / 2
     record = rows(store.read(loading.LOADED_FILES), "filename", "loaded_rows")
     assert sorted(record) == [(name, 1) for name in list(files)[:6]]
+
+
+def test_the_mart_joins_frequent_suppliers_in_place(spark, like_a_cluster, configure, store):
+    configure({"spark.outlay.broadcastLimitBytes": "3000"})
+    lines = long_lines(range(2000)) + [{"supplier": f"Firm {n}"} for n in range(100)]
+    with logged_tasks(spark) as tasks:
+        spend_mart.load_mart(raw_ledger(spark, lines), store)
+        suppliers = bag(spend_mart.read_mart(store), "supplier")
+    assert shuffled_bytes(tasks) < 1.5 * 2000 * 1000
+    assert suppliers == {("ACME LTD",): 2000} | {(f"FIRM {n}",): 1 for n in range(100)}

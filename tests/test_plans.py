@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from outlay.plans.checkpoints import shared_folder
 from outlay.plans.components import connected_components
 from outlay.plans.concurrency import run_together
-from outlay.plans.joins import BROADCAST_LIMIT_SETTING, join_on, lookup
+from outlay.plans.joins import BROADCAST_LIMIT_SETTING, join_on, lookup, lookup_frequent_first
 from outlay.plans.partitions import cluster_by
 from outlay.plans.quantiles import exact_quantiles
 from outlay.plans.ranking import numbered, running_totals, top
@@ -156,3 +156,12 @@ def test_a_sieve_catches_every_repeat_and_loses_no_row(spark, like_a_cluster):
     assert bag(repeats) + bag(singles) == bag(lines)
     assert bag(repeats, "key") == {(key or None,): 2 for key in range(100)}
     assert "hashpartitioning" not in final_plan(singles)
+
+
+@pytest.mark.parametrize("limit", [-1, 2000, 10**6])
+def test_a_lookup_gives_the_same_rows_by_either_route(spark, configure, limit):
+    configure({BROADCAST_LIMIT_SETTING: limit})
+    lines = spark.range(900).selectExpr("nullif(if(id % 3 = 0, id, id % 2), 0) AS key", "id")
+    entries = spark.range(600).selectExpr("nullif(id % 500, 0) AS key", "id AS entry")
+    expected = bag(join_on(lines, entries, ["key"], "left"))
+    assert bag(lookup_frequent_first(lines, entries, ["key"])) == expected
