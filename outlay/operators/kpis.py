@@ -10,7 +10,7 @@ from outlay.functions.money import billions, exact, millions, percentage, pounds
 from outlay.operators.concentration import CUTOFFS, top_shares
 from outlay.operators.spend import largest_first, merge_spend, spend_by, spend_measures
 from outlay.plans.checkpoints import materialize
-from outlay.plans.totals import with_overall
+from outlay.plans.totals import stack, with_overall
 
 TOP_SUPPLIERS = 10
 
@@ -84,26 +84,25 @@ def dashboard_cube(clean: DataFrame, filters: Sequence[str] = DASHBOARD_FILTERS)
     ``grain`` names the filters that are set, which tells an unset filter from a null value.
     Supplier counts do not add up across cells, so each cell has its own exact count.
     """
-    grains = [
-        "+".join(filter(None, names)) or "total"
-        for names in product(*[(name, None) for name in filters])
-    ]
-    # Lines are summed per supplier first, so that the cube multiplies sums and not lines.
-    return (
-        spend_by(clean, *filters, "supplier")
-        .cube(*filters)
-        .agg(
-            F.grouping_id().cast("int").alias("unset"),
-            F.count_distinct("supplier").alias("suppliers"),
+    finest = spend_by(clean, *filters, "supplier")
+
+    # Spark's own cube would have a task hold its suppliers once for every grain. Summed apart, the
+    # grains share the shuffle of the finest, and no task holds more groups than it reads.
+    def cells(grain: list[str]) -> DataFrame:
+        by_supplier = finest
+        if len(grain) < len(filters):
+            by_supplier = finest.groupBy(*grain, "supplier").agg(*merge_spend())
+        return by_supplier.groupBy(*grain).agg(
+            F.lit("+".join(grain) or "total").alias("grain"),
+            F.count("supplier").alias("suppliers"),
             *merge_spend(),
         )
-        .select(
-            F.get(F.lit(grains), "unset").alias("grain"),
-            *filters,
-            "txns",
-            "suppliers",
-            pounds("spend").alias("spend"),
-        )
+
+    grains = [list(filter(None, names)) for names in product(*[(name, None) for name in filters])]
+    return (
+        stack(*map(cells, grains))
+        .where("txns > 0")
+        .select("grain", *filters, "txns", "suppliers", pounds("spend").alias("spend"))
     )
 
 

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from outlay.operators.kpis import dashboard_cube
 from outlay.queries import audits, estimates, kpis, payment_controls, profiling, suppliers, timing
-from tests.builders import final_plan
+from tests.builders import final_plan, rows
+from tests.metrics import logged_tasks
 
 
 @pytest.mark.parametrize(
@@ -67,3 +69,17 @@ def test_top_suppliers_parses_each_amount_once_and_sorts_no_table(spark, sample_
     plan = final_plan(kpis.top_suppliers(spark, sample_dir))
     assert plan.count("as decimal(18,2)") == 1
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+def test_no_task_of_the_cube_multiplies_its_suppliers(spark):
+    clean = spark.range(5000, numPartitions=2).selectExpr(
+        "id % 4 AS payment_month",
+        "id % 3 AS supplier_type",
+        "id % 5 AS expense_type",
+        "string(id) AS supplier",
+        "1.00 AS amount",
+    )
+    with logged_tasks(spark) as tasks:
+        cells = rows(dashboard_cube(clean))
+    assert max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) <= 5000
+    assert len(cells) == 5 * 4 * 6 and ("total", None, None, None, 5000, 5000, 5000) in cells
