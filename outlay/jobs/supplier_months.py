@@ -9,7 +9,8 @@ from outlay.jobs.cleaning import in_months_of
 from outlay.jobs.reissues import VersionedLedger
 from outlay.operators.cleaning import deduplicate, readable_lines
 from outlay.operators.spend import spend_by
-from outlay.plans.joins import broadcast_if_small, join_on
+from outlay.plans.checkpoints import materialize
+from outlay.plans.sieve import Sieve
 from outlay.plans.totals import stack
 from outlay.sources.keyed_table import REVISION, KeyedTable
 from outlay.sources.store import Store
@@ -54,10 +55,11 @@ class SupplierMonths:
         # After a compaction the superseded lines are gone, and any group may have changed.
         if commits[0].number <= reflected:
             reissued = _with_group(self.ledger.reissued_lines(commits, after=reflected))
-            touched = broadcast_if_small(reissued.select(*GROUP).distinct())
-            lines = lines.where(in_months_of(touched))
-            lines = join_on(_with_group(lines), touched, GROUP, "semi")
-            stored = join_on(stored, touched, GROUP, "semi")
+            touched = materialize(reissued.select(*GROUP).distinct())
+            # A group that is caught by chance is rebuilt whole too, and so shows no difference.
+            in_months, groups = in_months_of(touched), Sieve.of_values(touched, GROUP)
+            lines = groups.caught(_with_group(lines.where(in_months)))
+            stored = groups.caught(stored.where(in_months))
         changes = _differences(stored, _summarize(lines))
         self.table.upsert(changes, latest, delete_when=F.col("state") == "deleted")
 
@@ -68,7 +70,7 @@ def _with_group(stored_lines: DataFrame) -> DataFrame:
 
 
 def _summarize(stored_lines: DataFrame) -> DataFrame:
-    clean = deduplicate(readable_lines(stored_lines))
+    clean = deduplicate(readable_lines(stored_lines), sift=True)
     return spend_by(clean, *GROUP).select(*GROUP, "txns", "spend")
 
 

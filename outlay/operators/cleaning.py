@@ -12,6 +12,8 @@ from outlay.functions.columns import column
 from outlay.functions.dates import month_bucket, parse_date, parse_date_as
 from outlay.functions.money import parse_credit, parse_money
 from outlay.functions.text import default_blank, normalize_name, trim_text
+from outlay.plans.sieve import Sieve
+from outlay.plans.totals import stack
 from outlay.schema import CLEAN_COLUMNS, USED_COLUMNS
 
 # What makes two standardized lines the same line. The month follows from the date.
@@ -85,9 +87,17 @@ def unreadable_lines(raw: DataFrame) -> DataFrame:
     return unread_lines(with_readings(raw))
 
 
-def deduplicate(standardized: DataFrame) -> DataFrame:
-    """Each line once. Lines that share a transaction number but differ in anything all stay."""
-    return with_month(standardized.select(*LINE_IDENTITY).distinct())
+def deduplicate(standardized: DataFrame, sift: bool = False) -> DataFrame:
+    """Each line once. Lines that share a transaction number but differ in anything all stay.
+
+    With ``sift``, only the lines that may have a copy are shuffled. The price is that all lines are
+    read three times, the first time now.
+    """
+    lines = standardized.select(*LINE_IDENTITY)
+    if not sift:
+        return with_month(lines.distinct())
+    repeats, singles = Sieve.of_repeats(lines, LINE_IDENTITY).split(lines)
+    return with_month(stack(singles, repeats.distinct()))
 
 
 def clean_lines(raw: DataFrame, strict: bool = False) -> DataFrame:

@@ -29,6 +29,11 @@ class Sieve:
         self._words = F.broadcast(materialize(words.agg(F.bit_or(F.expr(_BITS)).alias("_bits"))))
         self._keys = keys
 
+    @classmethod
+    def of_values(cls, rows: DataFrame, keys: Sequence[str]) -> "Sieve":
+        """For all values that ``rows`` have."""
+        return cls(rows.select(_hash(keys)), keys)
+
     @classmethod
     def of_repeats(cls, rows: DataFrame, keys: Sequence[str]) -> "Sieve":
         """For the values that several of ``rows`` have. Only hashes are shuffled to find them."""

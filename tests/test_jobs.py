@@ -322,3 +322,19 @@ def test_the_mart_joins_frequent_suppliers_in_place(spark, like_a_cluster, confi
         suppliers = bag(spend_mart.read_mart(store), "supplier")
     assert shuffled_bytes(tasks) < 1.5 * 2000 * 1000
     assert suppliers == {("ACME LTD",): 2000} | {(f"FIRM {n}",): 1 for n in range(100)}
+
+
+def test_a_refresh_of_many_groups_shuffles_no_single_lines(
+    spark, like_a_cluster, configure, store, tmp_path
+):
+    configure({"spark.outlay.broadcastLimitBytes": "1000"})
+    ledger = VersionedLedger(store)
+    summary = SupplierMonths(Store(spark, tmp_path / "summary"), ledger)
+    ledger.initialize(raw_ledger(spark, long_lines(range(2000))))
+    late = long_lines(range(1999, 2001)) + [{"supplier": f"Firm {n}"} for n in range(50)]
+    with logged_tasks(spark) as tasks:
+        summary.refresh()
+        reissue(ledger, 1, "late", 1, late)
+        summary.refresh()
+    assert shuffled_bytes(tasks) < 2000 * 1000 / 2
+    assert bag(summary.read(), "txns", "state") == {(2001, "updated"): 1, (1, "inserted"): 50}
