@@ -42,15 +42,15 @@ class RefusedFiles(ValueError):
 def build_clean_ledger(raw: DataFrame, store: Store, progress: int = 0) -> None:
     """Replace the clean table and its quarantine, with control totals taken from the new table."""
     with store.replace(progress) as change:
-        change.write_all({CLEAN: clean_lines(raw), QUARANTINE: unreadable_lines(raw)})
+        change.write_all({CLEAN: clean_lines(raw, sift=True), QUARANTINE: unreadable_lines(raw)})
         change.write(CONTROL_TOTALS, control_totals(change.read(CLEAN)))
 
 
 def merge_lines(raw: DataFrame, store: Store, progress: int | None = None) -> None:
     """Add to a stored clean ledger the lines of ``raw`` that it lacks. Nothing else changes.
 
-    Only the months that the new lines fall in are read, and of those only the lines with a
-    matching hash are compared in full. Merging the same lines again adds nothing, to the
+    Only the months that the new lines fall in are read, and of those only the lines that may
+    match are compared in full. Merging the same lines again adds nothing, to the
     quarantine either. Each merge adds one row of control totals for the lines it inserted.
     """
     new_lines = missing_lines(materialize(clean_lines(raw)), store)

@@ -100,9 +100,9 @@ def deduplicate(standardized: DataFrame, sift: bool = False) -> DataFrame:
     return with_month(stack(singles, repeats.distinct()))
 
 
-def clean_lines(raw: DataFrame, strict: bool = False) -> DataFrame:
+def clean_lines(raw: DataFrame, strict: bool = False, sift: bool = False) -> DataFrame:
     """The clean ledger. Lines that differ only in format, file or a coding column become one."""
-    return deduplicate(standardize(raw, strict=strict))
+    return deduplicate(standardize(raw, strict=strict), sift)
 
 
 def with_month(lines: DataFrame, *keep: str) -> DataFrame:

@@ -338,3 +338,13 @@ def test_a_refresh_of_many_groups_shuffles_no_single_lines(
         summary.refresh()
     assert shuffled_bytes(tasks) < 2000 * 1000 / 2
     assert bag(summary.read(), "txns", "state") == {(2001, "updated"): 1, (1, "inserted"): 50}
+
+
+def test_building_and_merging_shuffle_the_ledger_once(spark, like_a_cluster, store):
+    first = raw_ledger(spark, long_lines(range(2000)) + long_lines(range(10)))
+    with logged_tasks(spark) as tasks:
+        cleaning.build_clean_ledger(first, store)
+        cleaning.merge_lines(raw_ledger(spark, long_lines(range(1990, 2010))), store)
+    assert shuffled_bytes(tasks) < 1.5 * 2000 * 1000
+    numbers = bag(store.read(cleaning.CLEAN), "transaction_number")
+    assert numbers == {(str(n),): 1 for n in range(2010)}
