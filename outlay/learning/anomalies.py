@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.plans.checkpoints import materialize
-from outlay.plans.joins import join_on, lookup
+from outlay.plans.joins import join_on, lookup, lookup_frequent_first
 from outlay.plans.ranking import numbered
 from outlay.schema import CLEAN_COLUMNS
 
@@ -77,7 +77,7 @@ def _with_norms(lines: DataFrame) -> DataFrame:
     suppliers = pairs.groupBy("supplier").agg(own.alias("own"))
     categories = pairs.groupBy("expense_type").agg(F.struct(*sums.values()).alias("category"))
     pair_norms = join_on(pairs.drop(*tallies), suppliers, ["supplier"])
-    lines = lookup(lines, pair_norms, ["supplier", "expense_type"])
+    lines = lookup_frequent_first(lines, pair_norms, ["supplier", "expense_type"])
     return lookup(lines, categories, ["expense_type"])
 
 

@@ -50,4 +50,4 @@ def cluster_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_unusual_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean line, ranked by how unusual its amount, timing and coding are."""
-    return anomalies.score_unusual_payments(clean(spark, data_dir))
+    return anomalies.score_unusual_payments(clean(spark, data_dir, sift=True))

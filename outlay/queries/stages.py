@@ -21,9 +21,9 @@ def standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize(raw(spark, data_dir))
 
 
-def clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean(spark: SparkSession, data_dir: str, sift: bool = False) -> DataFrame:
     """The standardized payment lines, each once."""
-    return clean_lines(raw(spark, data_dir))
+    return clean_lines(raw(spark, data_dir), sift=sift)
 
 
 def new_store(spark: SparkSession, label: str) -> Store:

@@ -16,8 +16,9 @@ from outlay.learning.segments import cluster_suppliers
 from outlay.queries import learning, stages
 from outlay.schema import CLEAN_COLUMNS
 from outlay.sources.tables import read_table
-from tests.builders import bag, clean_ledger, rows, table
+from tests.builders import bag, clean_ledger, long_lines, raw_ledger, rows, table
 from tests.comparison import assert_same_rows
+from tests.metrics import logged_tasks, shuffled_bytes
 
 SPLIT = learning.HELD_OUT_FROM
 CODING = [
@@ -227,3 +228,16 @@ def test_every_awkward_line_gets_a_finite_score_and_a_rank(spark, awkward_dir, l
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert rows(query(spark, empty_dir)) == []
+
+
+def test_frequent_suppliers_lines_are_shuffled_only_for_their_rank(
+    spark, like_a_cluster, configure, tmp_path
+):
+    lines = long_lines(range(2000)) + [{"supplier": f"F{n}", "amount": str(n)} for n in range(100)]
+    raw_ledger(spark, lines + lines[:10]).write.parquet(str(tmp_path / "payment_lines.parquet"))
+    expected = bag(score_unusual_payments(stages.clean(spark, tmp_path)))
+    configure({"spark.outlay.broadcastLimitBytes": "5000"})
+    with logged_tasks(spark) as tasks:
+        scored = bag(learning.score_unusual_payments(spark, tmp_path))
+    assert shuffled_bytes(tasks) < 1.5 * 2000 * 1000
+    assert scored == expected and scored.total() == 2100
